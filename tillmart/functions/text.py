@@ -19,7 +19,9 @@ MISSING_MARKERS = (
 
 def strip_white_space(text: Column) -> Column:
     """Remove outer white space of every kind; ``trim`` would remove only U+0020."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, and most texts begin and end with a visible ASCII one.
+    needs_none = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(needs_none, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_if_missing(text: Column) -> Column:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.analytics.sales import attributable, valued_orders
@@ -55,23 +55,26 @@ def _snapshots(mart: Tables, as_of: date, horizon_days: int) -> DataFrame:
     return snapshots.where("earlier_orders > 0")
 
 
+def _fit(examples: DataFrame) -> Column:
+    """The fitted model as a plain expression, so that scoring needs no model object on the executors."""
+    total, repeats = examples.agg(F.count("*"), F.count_if("ordered_again")).first()
+    if repeats in (0, total):
+        # With one outcome or none to learn from, the smoothed base rate is all there is.
+        return F.lit((repeats + 1) / (total + 2))
+    features = [F.expr(feature) for feature in _FEATURES]
+    training = examples.select(
+        array_to_vector(F.array(*features)).alias("features"), F.col("ordered_again").cast("double").alias("label")
+    )
+    model = LogisticRegression(regParam=0.001, tol=1e-4, maxIter=50).fit(training)
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def predict_repeat_purchase(mart: Tables, as_of: date, horizon_days: int = 90) -> DataFrame:
     """For each customer with an order before ``as_of``: the ``probability`` of another within the horizon.
 
     ``ordered_again`` is what then happened, as far as the mart knows, for judging the model.
     """
-    snapshots = materialize(_snapshots(mart, as_of, horizon_days), "customer-snapshots").withColumns(
-        {
-            "features": array_to_vector(F.array(*map(F.expr, _FEATURES))),
-            "label": F.col("ordered_again").cast("double"),
-        }
-    )
-    past, present = snapshots.where("days_back > 0"), snapshots.where("days_back = 0")
-    examples, repeats = past.agg(F.count("*"), F.count_if("ordered_again")).first()
-    if 0 < repeats < examples:
-        model = LogisticRegression(regParam=0.001, tol=1e-4, maxIter=50).fit(past)
-        scored = model.transform(present).withColumn("probability", vector_to_array("probability")[1])
-    else:
-        # With one outcome or none to learn from, the smoothed base rate is all there is.
-        scored = present.withColumn("probability", F.lit((repeats + 1) / (examples + 2)))
-    return scored.select("customer_id", "earlier_orders", "ordered_again", "probability")
+    snapshots = materialize(_snapshots(mart, as_of, horizon_days), "customer-snapshots")
+    probability = _fit(snapshots.where("days_back > 0")).alias("probability")
+    return snapshots.where("days_back = 0").select("customer_id", "earlier_orders", "ordered_again", probability)

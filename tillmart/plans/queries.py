@@ -14,7 +14,7 @@ from tillmart.schema import stack_tables
 from tillmart.sources.archive import restore
 from tillmart.sources.dataset import read_archive, read_mart, read_staged, table_path
 from tillmart.sources.storage import scratch_folder
-from tillmart.warehouse.queries import working_copy
+from tillmart.warehouse.tables import working_copy
 
 
 def extract_job(spark: SparkSession, dataset: str) -> DataFrame:

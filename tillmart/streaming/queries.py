@@ -12,7 +12,7 @@ from tillmart.streaming.pairing import OrdersWithItems
 from tillmart.streaming.replay import in_any_order, replay, replay_files
 from tillmart.streaming.resent import DropResentLines
 from tillmart.streaming.totals import DailyRevenue, LatestProducts, QualityMonitor, TopProducts
-from tillmart.warehouse.queries import working_copy
+from tillmart.warehouse.tables import working_copy
 
 
 def stream_csv_ingest(spark: SparkSession, dataset: str) -> DataFrame:

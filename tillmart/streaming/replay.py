@@ -33,12 +33,19 @@ def in_any_order(rows: DataFrame, waves: int) -> Column:
     return F.pmod(F.xxhash64(*rows.columns), F.lit(waves))
 
 
+def _on_every_core(rows: DataFrame) -> DataFrame:
+    """Spread a table that has fewer splits than there are cores, so that each wave has files for all of them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *rows.columns) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def replay(job: StreamJob, *tables: DataFrame, schedule: Schedule = in_delivery_order, waves: int = WAVES) -> DataFrame:
     """Stream all rows of ``tables``, one stream each, through ``job``; return its result."""
     spark = job.spark
     folders = [f"{job.folder}/input-{index}" for index in range(len(tables))]
     for rows, folder in zip(tables, folders):
-        rows.withColumn("wave", schedule(rows, waves)).write.parquet(f"{folder}/waiting", partitionBy="wave")
+        scheduled = _on_every_core(rows).withColumn("wave", schedule(rows, waves))
+        scheduled.write.parquet(f"{folder}/waiting", partitionBy="wave")
         storage.make_folder(spark, f"{folder}/inbox")
     for wave in range(waves):
         for folder in folders:

@@ -16,16 +16,11 @@ from tillmart.warehouse.layout import ACCESS_KEYS, AccessTable
 from tillmart.warehouse.load import LoadResult, load_batch
 from tillmart.warehouse.mark import as_time, missed_orders
 from tillmart.warehouse.refresh import MonthlyRevenueTable
-from tillmart.warehouse.tables import Warehouse
+from tillmart.warehouse.tables import Warehouse, working_copy
 
 DATABASE_URL_SETTING = "spark.tillmart.jdbc.url"
 
 
-def working_copy(spark: SparkSession, dataset: str, *names: str, **settings) -> Warehouse:
-    """A new warehouse that holds the named tables of the dataset's mart; all four if none is named."""
-    return Warehouse.from_tables(spark, scratch_folder(spark, "warehouse"), read_mart(spark, dataset, *names), **settings)
-
-
 def _load_by_mark(spark: SparkSession, dataset: str, *names: str) -> LoadResult:
     return load_batch(working_copy(spark, dataset, *names), read_staged(spark, dataset, *names), by_mark=True)
 
