@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.analytics.sales import attributable, valued_orders
+from tillmart.analytics.sales import attributable, latest_order_day, valued_orders
 from tillmart.functions.aggregates import MONEY, sum_or_zero
 from tillmart.functions.periods import day_of, month_number, month_start
 from tillmart.operators.ordered import lower_quantiles
@@ -19,11 +19,6 @@ _SCORED = {"r_score": "-recency_days", "f_score": "orders_count", "m_score": "re
 _SCORE_LEVELS = 5
 
 
-def _latest_day(orders: DataFrame) -> Column:
-    """The day of the latest order, as a scalar subquery."""
-    return orders.agg(F.max("invoice_date").cast("date")).scalar()
-
-
 def customer_activity(mart: Tables) -> DataFrame:
     """Per customer: days from their last order to the mart's latest, number of orders and revenue."""
     totals = attributable(valued_orders(mart, "left")).groupBy("customer_id").agg(
@@ -31,7 +26,7 @@ def customer_activity(mart: Tables) -> DataFrame:
         F.count("*").alias("orders_count"),
         sum_or_zero("revenue").cast(MONEY).alias("revenue"),
     )
-    recency = F.datediff(_latest_day(mart["orders"]), day_of("last_order"))
+    recency = F.datediff(latest_order_day(mart["orders"]), day_of("last_order"))
     return totals.select("customer_id", recency.alias("recency_days"), "orders_count", "revenue")
 
 
@@ -85,4 +80,4 @@ def reorder_gaps(orders: DataFrame) -> DataFrame:
         )
         .where("order_days > 1")
     )
-    return rhythm.withColumn("overdue", F.datediff(_latest_day(orders), "last_order_day") > F.col("max_gap_days"))
+    return rhythm.withColumn("overdue", F.datediff(latest_order_day(orders), "last_order_day") > F.col("max_gap_days"))

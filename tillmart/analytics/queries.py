@@ -4,54 +4,55 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.analytics import baskets, customers, products, reports, sales, trends
+from tillmart.analytics import baskets, customers, products, sales, trends
+from tillmart.analytics.reports import Reports
 from tillmart.sources.dataset import read_mart, read_mart_table
 from tillmart.sources.storage import scratch_folder, write_table
 
 
 def row_counts(spark: SparkSession, dataset: str) -> DataFrame:
     """The row count of each mart table."""
-    return reports.row_counts(read_mart(spark, dataset))
+    return Reports(read_mart(spark, dataset)).row_counts()
 
 
 def top_products_qty(spark: SparkSession, dataset: str) -> DataFrame:
     """The ten products with the most units sold."""
-    return reports.top_products_qty(read_mart(spark, dataset, "products", "order_items"))
+    return Reports(read_mart(spark, dataset, "products", "order_items")).top_products_qty()
 
 
 def revenue_by_country(spark: SparkSession, dataset: str) -> DataFrame:
     """The twenty countries with the most revenue, at catalogue prices."""
-    return reports.revenue_by_country(read_mart(spark, dataset))
+    return Reports(read_mart(spark, dataset)).revenue_by_country()
 
 
 def top_customers_revenue(spark: SparkSession, dataset: str) -> DataFrame:
     """The ten customers with the most revenue, at catalogue prices."""
-    return reports.top_customers_revenue(read_mart(spark, dataset))
+    return Reports(read_mart(spark, dataset)).top_customers_revenue()
 
 
 def monthly_revenue(spark: SparkSession, dataset: str) -> DataFrame:
     """Revenue per calendar month, at catalogue prices."""
-    return reports.monthly_revenue(read_mart(spark, dataset, *sales.ORDER_VALUE_TABLES))
+    return Reports(read_mart(spark, dataset, *sales.ORDER_VALUE_TABLES)).monthly_revenue()
 
 
 def monthly_orders(spark: SparkSession, dataset: str) -> DataFrame:
     """The number of orders per calendar month."""
-    return reports.monthly_orders(read_mart(spark, dataset, "orders"))
+    return Reports(read_mart(spark, dataset, "orders")).monthly_orders()
 
 
 def monthly_aov(spark: SparkSession, dataset: str) -> DataFrame:
     """Average order value, revenue and number of orders with items, per month."""
-    return reports.monthly_aov(read_mart(spark, dataset, *sales.ORDER_VALUE_TABLES))
+    return Reports(read_mart(spark, dataset, *sales.ORDER_VALUE_TABLES)).monthly_aov()
 
 
 def top3_products_per_country(spark: SparkSession, dataset: str) -> DataFrame:
     """Each country's products in the three highest revenue ranks, ties included."""
-    return reports.top3_products_per_country(read_mart(spark, dataset))
+    return Reports(read_mart(spark, dataset)).top3_products_per_country()
 
 
 def customers_most_orders(spark: SparkSession, dataset: str) -> DataFrame:
     """The twenty customers with the most orders."""
-    return reports.customers_most_orders(read_mart(spark, dataset, "customers", "orders"))
+    return Reports(read_mart(spark, dataset, "customers", "orders")).customers_most_orders()
 
 
 def sales_fact_table(spark: SparkSession, dataset: str) -> DataFrame:
@@ -69,6 +70,11 @@ def revenue_growth(spark: SparkSession, dataset: str) -> DataFrame:
     return trends.revenue_growth(read_mart(spark, dataset))
 
 
+def revenue_bridge(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each month's change in revenue, split over new, returning, growing, shrinking and lapsed customers."""
+    return trends.revenue_bridge(read_mart(spark, dataset, *sales.ORDER_VALUE_TABLES))
+
+
 def approx_order_value_quantiles(spark: SparkSession, dataset: str) -> DataFrame:
     """The approximate median and tail of order value per month."""
     return trends.order_value_quantiles(read_mart(spark, dataset, *sales.ORDER_VALUE_TABLES))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.analytics.sales import customer_totals, dated, product_totals, valued_orders
@@ -12,96 +12,88 @@ from tillmart.functions.aggregates import MONEY, money_mean, money_sum
 from tillmart.functions.periods import month_start
 from tillmart.operators.frames import stack
 from tillmart.schema import Tables
+from tillmart.sources.storage import materialize
 
 
-def _in_month_order(report: DataFrame) -> DataFrame:
-    """Sort a report of one row per month in one task, which spares the sampling pass of a global sort."""
-    return report.coalesce(1).sortWithinPartitions("month_start")
+def country_leaders(revenues: DataFrame, ranks: int = 3) -> DataFrame:
+    """The rows in each country's highest revenue ranks, ties included, with their dense rank ``rnk``.
+
+    Spark applies the rank limit in every task before the shuffle, so a large country's products do
+    not all travel to one task.
+    """
+    rank = F.dense_rank().over(Window.partitionBy("country").orderBy(F.desc("revenue")))
+    return revenues.withColumn("rnk", rank).where(F.col("rnk") <= ranks)
 
 
-def row_counts(mart: Tables) -> DataFrame:
-    """The number of rows of each table."""
-    return stack({name: rows.agg(F.count("*").alias("row_count")) for name, rows in mart.items()})
+def _per_month(orders: DataFrame, *aggregates: Column) -> DataFrame:
+    months = dated(orders).groupBy(month_start("invoice_date")).agg(*aggregates)
+    return months.orderBy("month_start")
 
 
-def top_products_qty(mart: Tables, top: int = 10) -> DataFrame:
-    """The products with the most units sold."""
-    products = product_totals(mart["order_items"], mart["products"]).select("stock_code", "description", "total_qty")
-    return products.orderBy(F.desc("total_qty"), "stock_code").limit(top)
+@dataclass(frozen=True)
+class Reports:
+    """The reports of ``mart``, which needs only the tables that the wanted report reads."""
 
+    mart: Tables
+    stored_order_values: DataFrame | None = None
 
-def revenue_by_country(mart: Tables, top: int = 20) -> DataFrame:
-    """The countries with the most revenue."""
-    countries = customer_totals(valued_orders(mart), mart["customers"]).groupBy("country").agg(money_sum("revenue"))
-    return countries.orderBy(F.desc("revenue"), "country").limit(top)
+    @classmethod
+    def sharing_order_values(cls, mart: Tables) -> Reports:
+        """For running several reports: four of them start from each order's value, which is computed once."""
+        return cls(mart, materialize(valued_orders(mart).drop("invoice_no"), "order-values"))
 
+    @property
+    def _valued_orders(self) -> DataFrame:
+        return valued_orders(self.mart) if self.stored_order_values is None else self.stored_order_values
 
-def top_customers_revenue(mart: Tables, top: int = 10) -> DataFrame:
-    """The customers with the most revenue."""
-    customers = customer_totals(valued_orders(mart), mart["customers"])
-    customers = customers.select("customer_id", "country", F.col("revenue").cast(MONEY))
-    return customers.orderBy(F.desc("revenue"), "customer_id").limit(top)
+    def row_counts(self) -> DataFrame:
+        """The number of rows of each table."""
+        return stack({name: rows.agg(F.count("*").alias("row_count")) for name, rows in self.mart.items()})
 
+    def top_products_qty(self, top: int = 10) -> DataFrame:
+        """The products with the most units sold."""
+        totals = product_totals(self.mart["order_items"], self.mart["products"])
+        products = totals.select("stock_code", "description", "total_qty")
+        return products.orderBy(F.desc("total_qty"), "stock_code").limit(top)
 
-def monthly_revenue(mart: Tables) -> DataFrame:
-    """Revenue per calendar month, whoever the customer is."""
-    return _in_month_order(dated(valued_orders(mart)).groupBy(month_start("invoice_date")).agg(money_sum("revenue")))
+    def revenue_by_country(self, top: int = 20) -> DataFrame:
+        """The countries with the most revenue."""
+        totals = customer_totals(self._valued_orders, self.mart["customers"])
+        return totals.groupBy("country").agg(money_sum("revenue")).orderBy(F.desc("revenue"), "country").limit(top)
 
+    def top_customers_revenue(self, top: int = 10) -> DataFrame:
+        """The customers with the most revenue."""
+        totals = customer_totals(self._valued_orders, self.mart["customers"])
+        customers = totals.select("customer_id", "country", F.col("revenue").cast(MONEY))
+        return customers.orderBy(F.desc("revenue"), "customer_id").limit(top)
 
-def monthly_orders(mart: Tables) -> DataFrame:
-    """Orders per calendar month, with or without items."""
-    months = dated(mart["orders"]).groupBy(month_start("invoice_date"))
-    return _in_month_order(months.agg(F.count("*").alias("orders_count")))
+    def monthly_revenue(self) -> DataFrame:
+        """Revenue per calendar month, whoever the customer is."""
+        return _per_month(self._valued_orders, money_sum("revenue"))
 
+    def monthly_orders(self) -> DataFrame:
+        """Orders per calendar month, with or without items."""
+        return _per_month(self.mart["orders"], F.count("*").alias("orders_count"))
 
-def monthly_aov(mart: Tables) -> DataFrame:
-    """Average order value, revenue and number of orders with items, per calendar month."""
-    months = dated(valued_orders(mart)).groupBy(month_start("invoice_date"))
-    return _in_month_order(
-        months.agg(
+    def monthly_aov(self) -> DataFrame:
+        """Average order value, revenue and number of orders with items, per calendar month."""
+        return _per_month(
+            self._valued_orders,
             money_mean("revenue").alias("avg_order_value"),
             money_sum("revenue"),
             F.count("*").alias("orders_in_month"),
         )
-    )
-
-
-def country_leaders(revenues: DataFrame, ranks: int = 3) -> DataFrame:
-    """The rows in each country's highest revenue ranks, ties included, with their dense rank ``rnk``.
-
-    Spark applies the rank limit in every task before the shuffle, so a large country's products do
-    not all travel to one task.
-    """
-    rank = F.dense_rank().over(Window.partitionBy("country").orderBy(F.desc("revenue")))
-    return revenues.withColumn("rnk", rank).where(F.col("rnk") <= ranks)
-
 
-def top3_products_per_country(mart: Tables) -> DataFrame:
-    """Each country's products in the three highest revenue ranks."""
-    countries = mart["orders"].join(mart["customers"], "customer_id").select("invoice_no", "country")
-    totals = product_totals(mart["order_items"].join(countries, "invoice_no"), mart["products"], "country")
-    revenues = totals.select("country", "stock_code", "description", F.col("revenue").cast(MONEY))
-    return country_leaders(revenues).orderBy("country", "rnk", "stock_code")
-
-
-def customers_most_orders(mart: Tables, top: int = 20) -> DataFrame:
-    """The customers with the most orders. Invoice numbers are unique, so rows are counted."""
-    counts = mart["orders"].groupBy("customer_id").agg(F.count("*").alias("orders_count"))
-    customers = mart["customers"].join(counts, "customer_id")
-    return customers.orderBy(F.desc("orders_count"), "customer_id").limit(top)
-
-
-STANDARD_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
-    report.__name__: report
-    for report in (
-        row_counts,
-        top_products_qty,
-        revenue_by_country,
-        top_customers_revenue,
-        monthly_revenue,
-        monthly_orders,
-        monthly_aov,
-        top3_products_per_country,
-        customers_most_orders,
-    )
-}
+    def top3_products_per_country(self) -> DataFrame:
+        """Each country's products in the three highest revenue ranks."""
+        countries = self.mart["orders"].join(self.mart["customers"], "customer_id").select("invoice_no", "country")
+        items = self.mart["order_items"].join(countries, "invoice_no")
+        totals = product_totals(items, self.mart["products"], "country")
+        revenues = totals.select("country", "stock_code", "description", F.col("revenue").cast(MONEY))
+        return country_leaders(revenues).orderBy("country", "rnk", "stock_code")
+
+    def customers_most_orders(self, top: int = 20) -> DataFrame:
+        """The customers with the most orders. Invoice numbers are unique, so rows are counted."""
+        counts = self.mart["orders"].groupBy("customer_id").agg(F.count("*").alias("orders_count"))
+        customers = self.mart["customers"].join(counts, "customer_id")
+        return customers.orderBy(F.desc("orders_count"), "customer_id").limit(top)

@@ -52,6 +52,11 @@ def attributable(orders: DataFrame) -> DataFrame:
     return orders.where("customer_id IS NOT NULL AND invoice_date IS NOT NULL")
 
 
+def latest_order_day(orders: DataFrame) -> Column:
+    """The day of the latest order, as a scalar subquery."""
+    return orders.agg(F.max("invoice_date").cast("date")).scalar()
+
+
 def customer_totals(orders: DataFrame, customers: DataFrame, *also_by: Column) -> DataFrame:
     """Revenue and number of the valued ``orders`` of each known customer, with the customer's country."""
     totals = orders.groupBy("customer_id", *also_by).agg(

@@ -1,13 +1,14 @@
-"""Revenue by country and month: subtotals, growth and the spread of order values."""
+"""Revenue over time: subtotals, growth, its sources and the spread of order values."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.analytics.sales import customer_totals, dated, valued_orders
+from tillmart.analytics.sales import attributable, customer_totals, dated, latest_order_day, valued_orders
 from tillmart.functions.aggregates import MONEY, money_sum, sum_or_zero
 from tillmart.functions.periods import month_number, month_start
+from tillmart.functions.rules import first_that_holds
 from tillmart.schema import Tables
 
 # The grains of a cube over country and month, by grouping id.
@@ -52,6 +53,49 @@ def revenue_growth(mart: Tables) -> DataFrame:
     )
 
 
+def revenue_bridge(mart: Tables) -> DataFrame:
+    """Explain each month's change in customer revenue by the customers who came, stayed and stayed away.
+
+    ``previous_revenue`` plus ``new`` (a customer's first month), ``returning`` (back after a pause),
+    ``grown`` and ``shrunk`` (active in both months) and ``lapsed`` (active only in the month before)
+    equals ``revenue``. The last month with an order ends the bridge.
+    """
+    # A customer has one row per calendar month, however many orders they place.
+    timeline = Window.partitionBy("customer_id").orderBy("month_start")
+    month, revenue = F.col("month_start"), F.col("revenue")
+    next_month = F.add_months(month, 1)
+    active = (
+        attributable(valued_orders(mart))
+        .groupBy("customer_id", month_start("invoice_date"))
+        .agg(sum_or_zero("revenue").cast(MONEY).alias("revenue"))
+        .withColumns({"before": F.lag(month).over(timeline), "after": F.lead(month).over(timeline)})
+        .withColumn("previous", F.when(F.add_months("before", 1) == month, F.lag(revenue).over(timeline)))
+        .withColumn("last_day", latest_order_day(mart["orders"]))
+    )
+    movements = {
+        "new": F.col("before").isNull(),
+        "returning": F.col("previous").isNull(),
+        "grown": revenue >= F.col("previous"),
+        "shrunk": F.lit(True),
+    }
+
+    def entry(of_month: Column, movement: Column, earlier: Column, later: Column) -> Column:
+        amounts = F.zeroifnull(earlier).cast(MONEY).alias("previous_revenue"), later.cast(MONEY).alias("revenue")
+        return F.struct(of_month.alias("month_start"), movement.alias("movement"), *amounts)
+
+    lapses = ~F.col("after").eqNullSafe(next_month) & (next_month <= F.col("last_day"))
+    entries = F.array(
+        entry(month, first_that_holds(movements), F.col("previous"), revenue),
+        entry(next_month, F.when(lapses, "lapsed"), revenue, F.lit(0)),
+    )
+    changes = (
+        sum_or_zero(F.when(F.col("movement") == name, revenue - F.col("previous_revenue"))).cast(MONEY).alias(name)
+        for name in (*movements, "lapsed")
+    )
+    months = active.select(F.inline(entries)).where("movement IS NOT NULL").groupBy("month_start")
+    return months.agg(money_sum("previous_revenue"), *changes, money_sum("revenue"))
+
+
 def order_value_quantiles(mart: Tables) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order value per month, from mergeable summaries."""
     orders = dated(valued_orders(mart)).where("revenue IS NOT NULL")

@@ -1,48 +1,13 @@
-"""Audits that show what cleaning, modelling and loading would silently merge, drop or misread."""
+"""Audits that show what modelling and loading would silently merge or drop."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.functions import parsing
-from tillmart.functions.aggregates import sum_or_zero
-from tillmart.functions.periods import day_of
-from tillmart.functions.rules import first_that_holds
 from tillmart.functions.text import fold_code
-from tillmart.operators.frames import union_all, with_costly_columns
+from tillmart.operators.frames import union_all
 from tillmart.schema import LINE_COLUMNS, Tables
-from tillmart.warehouse.mark import EMPTY_MARK, as_time
-
-_ISO_DATE_START = "^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-
-
-def date_formats(lines: DataFrame) -> DataFrame:
-    """Per delivery, how many raw dates read day first, month first, either way, as ISO or not at all."""
-    text = F.col("invoice_date")
-    # The lines of an invoice share their date text, so counting first saves most of the parsing.
-    texts = with_costly_columns(
-        lines.groupBy("delivered_on", "invoice_date").count(),
-        day_first=parsing.day_first_time(text),
-        month_first=parsing.month_first_time(text),
-    )
-    day_first, month_first = F.col("day_first"), F.col("month_first")
-    readings = {
-        "day_first_only": day_first.isNotNull() & month_first.isNull(),
-        "month_first_only": day_first.isNull() & month_first.isNotNull(),
-        "ambiguous": day_first != month_first,
-        "same_either_way": day_first == month_first,
-        "iso_like": text.rlike(_ISO_DATE_START),
-        "unreadable": F.lit(True),
-    }
-    return (
-        texts.withColumn("reading", first_that_holds(readings))
-        .groupBy("delivered_on")
-        .agg(
-            F.sum("count").alias("line_count"),
-            *(sum_or_zero(F.when(F.col("reading") == name, F.col("count"))).alias(name) for name in readings),
-        )
-    )
 
 
 def invoice_conflicts(sales: DataFrame) -> DataFrame:
@@ -83,30 +48,6 @@ def stock_code_collisions(lines: DataFrame, products: DataFrame) -> DataFrame:
     return codes.select("stock_code", "folded_code", spellings, "feed_lines", "in_mart").where("spellings > 1")
 
 
-def late_deliveries(sales: DataFrame) -> DataFrame:
-    """Per delivery, the new invoices that arrive behind or at the high-water mark of earlier deliveries."""
-    first_seen = sales.groupBy("invoice_no").agg(F.min(F.struct("delivered_on", "invoice_date")).alias("first"))
-    invoices = first_seen.select("first.*")
-    # One row per calendar day, so the global window stays small.
-    earlier_days = Window.orderBy("delivered_on").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
-        invoices.groupBy("delivered_on")
-        .agg(F.max("invoice_date").alias("latest"))
-        .select("delivered_on", F.coalesce(F.max("latest").over(earlier_days), as_time(EMPTY_MARK)).alias("mark"))
-    )
-    time, mark = F.col("invoice_date"), F.col("mark")
-    return (
-        invoices.join(F.broadcast(marks), "delivered_on")
-        .groupBy("delivered_on", "mark")
-        .agg(
-            F.count("*").alias("new_invoices"),
-            F.count_if(time < mark).alias("late_invoices"),
-            F.count_if(time == mark).alias("tied_invoices"),
-            F.max(F.datediff("delivered_on", day_of("invoice_date"))).alias("max_delay_days"),
-        )
-    )
-
-
 def reconcile(sales: DataFrame, mart: Tables) -> DataFrame:
     """Per invoice of the clean feed: whether the mart has it, and where the two disagree.
 

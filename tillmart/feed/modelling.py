@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillmart.functions.aggregates import last_known
+from tillmart.operators.versions import versions
 from tillmart.schema import Tables
 
 
@@ -52,6 +53,11 @@ class Model:
         """The total quantity, in 64 bits, of each product on each invoice."""
         return self._by("invoice_no", "stock_code").agg(F.sum("quantity").alias("quantity"))
 
+    def history(self, key: str, attribute: str) -> DataFrame:
+        """Every value that a dimension's attribute has had over all lines, with its period of validity."""
+        order = ("invoice_date", *self.position)
+        return versions(self.lines, key, attribute, order).withColumnRenamed("events", "line_count")
+
     def tables(self) -> Tables:
         return {
             "customers": self.customers(),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.feed import audits, cleaning, prices, profiling, returns
+from tillmart.feed import audits, cleaning, dates, deliveries, prices, profiling, returns
 from tillmart.feed.modelling import Model
 from tillmart.schema import LINE_COLUMNS
 from tillmart.sources.dataset import read_feed, read_mart, read_mart_table
@@ -53,7 +53,13 @@ def model_order_items(spark: SparkSession, dataset: str) -> DataFrame:
 
 def date_format_audit(spark: SparkSession, dataset: str) -> DataFrame:
     """How the dates of each delivery can be read, to spot those that are not day first."""
-    return audits.date_formats(read_feed(spark, dataset))
+    return dates.date_formats(read_feed(spark, dataset))
+
+
+def repaired_dates(spark: SparkSession, dataset: str) -> DataFrame:
+    """The lines whose dates were written month first or as ISO, with the day-first text that was meant."""
+    repaired = dates.with_repaired_dates(read_feed(spark, dataset)).where("date_written IS NOT NULL")
+    return repaired.select("line_id", "delivered_on", "date_written", "original_date", "invoice_date")
 
 
 def invoice_conflicts(spark: SparkSession, dataset: str) -> DataFrame:
@@ -68,7 +74,12 @@ def stock_code_collisions(spark: SparkSession, dataset: str) -> DataFrame:
 
 def late_deliveries(spark: SparkSession, dataset: str) -> DataFrame:
     """How many new invoices each delivery brings behind the high-water mark, and how late."""
-    return audits.late_deliveries(clean_lines(spark, dataset))
+    return deliveries.late_deliveries(clean_lines(spark, dataset))
+
+
+def delivery_volumes(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each day's number of lines against the usual one, to spot missing, cut-off and doubled deliveries."""
+    return deliveries.delivery_volumes(read_feed(spark, dataset))
 
 
 def feed_reconciliation(spark: SparkSession, dataset: str) -> DataFrame:
@@ -83,7 +94,12 @@ def repricing_gap(spark: SparkSession, dataset: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, dataset: str) -> DataFrame:
     """Every price that a product has had, with its period of validity."""
-    return prices.price_history(clean_lines(spark, dataset))
+    return Model(clean_lines(spark, dataset)).history("stock_code", "unit_price")
+
+
+def customer_country_history(spark: SparkSession, dataset: str) -> DataFrame:
+    """Every country that a customer has had, with its period of validity."""
+    return Model(clean_lines(spark, dataset)).history("customer_id", "country")
 
 
 def price_outliers(spark: SparkSession, dataset: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # The second alternative swallows any other text, which leaves the groups empty.
 _SLASHED_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}:[0-9]{2})\z|(?s).+"
+_ISO_TIME = r"^(?!0000)([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}:[0-9]{2})(?::[0-9]{2})?\z"
 _DECIMAL_NUMBER = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _WHOLE_PART = r"^([+-]?[0-9]++)(?:\.[0-9]*+)?\z"
 
@@ -30,6 +31,16 @@ def month_first_time(text: Column) -> Column:
     return _slashed_time(text, "$3-$1-$2 $4")
 
 
+def iso_time(text: Column) -> Column:
+    """Read ``year-month-day hour:minute``, with or without seconds, as a time without zone."""
+    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+
+
+def day_first_text(time: Column) -> Column:
+    """Write a time, to the minute, as ``day_first_time`` reads it."""
+    return F.regexp_replace(time.cast("string"), _ISO_TIME, "$3/$2/$1 $4")
+
+
 def price(text: Column) -> Column:
     """Read a decimal number as ``decimal(10,2)``; null if it does not fit.
 

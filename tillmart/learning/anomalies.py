@@ -36,9 +36,9 @@ def _order_traits(mart: Tables) -> DataFrame:
         .join(mart["products"].select("stock_code", "unit_price"), "stock_code", "left")
         .join(mart["orders"].where("customer_id IS NOT NULL"), "invoice_no")
     )
-    repeats = items.groupBy("customer_id", "stock_code").agg(F.count("*").alias("times_bought")).where("times_bought > 1")
+    purchases = items.groupBy("customer_id", "stock_code").agg(F.count("*").alias("times_bought"))
     orders = (
-        lookup(items, repeats, ["customer_id", "stock_code"], "left")
+        lookup(items, purchases.where("times_bought > 1"), ["customer_id", "stock_code"], "left")
         .groupBy("invoice_no", "customer_id", "invoice_date")
         .agg(
             F.count("*").alias("item_count"),
@@ -76,6 +76,6 @@ def unusual_orders(mart: Tables, threshold: float = 3.5, min_other_orders: int =
         "other_orders",
         *(_deviation(trait).alias(f"{trait}_z") for trait in TRAITS),
     )
-    strongest = F.greatest(*(F.struct(F.abs(f"{trait}_z").alias("score"), F.lit(trait).alias("reason")) for trait in TRAITS))
+    strongest = F.greatest(*(F.expr(f"struct(abs({trait}_z) AS score, '{trait}' AS reason)") for trait in TRAITS))
     flagged = compared.withColumns({"score": strongest["score"], "reason": strongest["reason"]})
     return flagged.where(F.col("score") >= threshold)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.analytics.sales import dated
@@ -38,14 +38,17 @@ def forecast_demand(mart: Tables, cut: date) -> DataFrame:
     """
     units = materialize(_period_units(mart, cut), "period-units")
     history = units.where(F.col("period").between(1, HISTORY_PERIODS))
+    # One row per period of the history.
     totals = dict(sorted(history.groupBy("period").sum("units").collect()))
     latest_total = next(iter(totals.values()), 0)
 
-    def units_in(period: int):
+    def units_in(period: int) -> Column:
         return sum_or_zero(F.when(F.col("period") == period, F.col("units")))
 
     # Periods before a product's first sale say nothing about its share.
-    rescaled = [F.when(F.max("period") >= period, units_in(period) * (latest_total / total)) for period, total in totals.items()]
+    rescaled = [
+        F.when(F.max("period") >= period, units_in(period) * (latest_total / total)) for period, total in totals.items()
+    ]
     products = units.groupBy("stock_code").agg(
         units_in(1).alias("previous_units"),
         units_in(0).alias("actual_units"),

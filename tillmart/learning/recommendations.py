@@ -29,11 +29,16 @@ _RANKS_PER_RUN = 10_000
 
 def association_rules(purchases: DataFrame) -> DataFrame:
     """Rows (owned, stock_code, confidence)."""
-    directions = "array(struct(a AS owned, b AS stock_code, count_a AS baskets), struct(b AS owned, a AS stock_code, count_b AS baskets))"
-    pairs = frequent_pairs(purchases.select("invoice_no", "stock_code"), MIN_SHARED_BASKETS)
-    confidence = F.col("together") / (F.col("baskets") + PRIOR_BASKETS)
-    rules = pairs.select("together", F.inline(F.expr(directions))).select("owned", "stock_code", confidence.alias("confidence"))
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+    directions = F.array(
+        F.expr("struct(a AS owned, b AS stock_code, count_a AS baskets)"),
+        F.expr("struct(b AS owned, a AS stock_code, count_b AS baskets)"),
+    )
+    return (
+        frequent_pairs(purchases.select("invoice_no", "stock_code"), MIN_SHARED_BASKETS)
+        .select("together", F.inline(directions))
+        .select("owned", "stock_code", (F.col("together") / (F.col("baskets") + PRIOR_BASKETS)).alias("confidence"))
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
+    )
 
 
 def _popularity(owned: DataFrame) -> DataFrame:

@@ -51,8 +51,8 @@ def _snapshots(mart: Tables, as_of: date, horizon_days: int) -> DataFrame:
         "revenue": "double(coalesce(sum(revenue) FILTER (WHERE age > 0), 0))",
         "ordered_again": f"bool_or(age <= 0 AND age > -{horizon_days})",
     }
-    snapshots = orders.groupBy("customer_id", "days_back").agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
-    return snapshots.where("earlier_orders > 0")
+    aggregates = (F.expr(formula).alias(name) for name, formula in measures.items())
+    return orders.groupBy("customer_id", "days_back").agg(*aggregates).where("earlier_orders > 0")
 
 
 def _fit(examples: DataFrame) -> Column:

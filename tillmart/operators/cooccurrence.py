@@ -25,32 +25,49 @@ TILE_SIZE = 512
 
 def frequent_pairs(members: DataFrame, min_count: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Rows (a, b, together, count_a, count_b), a < b, from the distinct rows (group, item) of ``members``."""
-    members = members.toDF("group", "item")
-    counts = materialize(members.groupBy("item").count().where(F.col("count") >= min_count), "item-counts")
-    members = members.join(counts, "item", "left_semi")
+    members = members.toDF("group", "name")
+    frequent = members.groupBy("name").count().where(F.col("count") >= min_count)
+    # Numbers are far cheaper to pair up and count than names. Storing them keeps them fixed.
+    items = materialize(frequent.withColumn("item", F.monotonically_increasing_id()), "frequent-items")
+    members = members.join(items, "name").select("group", "item")
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     oversized = materialize(sizes.where(F.col("size") > tile_size), "oversized-groups")
     if oversized.isEmpty():
         pairs = _count_in_tiles(members.withColumn("tiles", F.lit(1)))
     else:
         pairs = _count_around_oversized(members, oversized, min_count, tile_size)
-    return (
-        pairs.where(F.col("together") >= min_count)
-        .join(counts.toDF("a", "count_a"), "a")
-        .join(counts.toDF("b", "count_b"), "b")
-        .select("a", "b", "together", "count_a", "count_b")
+    return _with_names(pairs.where(F.col("together") >= min_count), items)
+
+
+def _with_names(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    for side in "ab":
+        named = items.select(F.col("item").alias(side), F.struct("name", "count").alias(f"named_{side}"))
+        pairs = pairs.join(named, side)
+    first, second = F.least("named_a", "named_b"), F.greatest("named_a", "named_b")
+    return pairs.select(
+        first["name"].alias("a"),
+        second["name"].alias("b"),
+        "together",
+        first["count"].alias("count_a"),
+        second["count"].alias("count_b"),
     )
 
 
 def _count_in_tiles(members: DataFrame) -> DataFrame:
     """Count pairs within groups that are hashed into ``tiles`` tiles each. Two tiles meet in one cell."""
-    placed = members.withColumn("tile", F.pmod(F.xxhash64("item"), "tiles")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    cell = ("group", "low", "high")
+    placed = (
+        members.withColumn("tile", F.pmod(F.xxhash64("item"), "tiles"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
     )
-    placed = placed.select("group", "item", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
-    cells = spread(placed, "group", "low", "high").groupBy("group", "low", "high").agg(
-        F.sort_array(F.collect_list(F.expr("IF(tile = low, item, NULL)"))).alias("low_items"),
-        F.collect_list(F.expr("IF(tile > low, item, NULL)")).alias("high_items"),
+    cells = (
+        spread(placed, *cell)
+        .groupBy(*cell)
+        .agg(
+            F.collect_list(F.expr("IF(tile = low, item, NULL)")).alias("low_items"),
+            F.collect_list(F.expr("IF(tile > low, item, NULL)")).alias("high_items"),
+        )
     )
     partners = F.expr("IF(low = high, slice(low_items, place + 2, size(low_items)), high_items)")
     return (

@@ -29,7 +29,7 @@ def _both_ways(edges: DataFrame, *columns: str) -> DataFrame:
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with the one of least hash among itself and its neighbours."""
-    lots = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in ("node", "neighbour"))
+    lots = (F.expr(f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)") for end in ("node", "neighbour"))
     return _both_ways(edges).groupBy("node").agg(F.min(F.least(*lots))["node"].alias("component"))
 
 
@@ -62,7 +62,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     proves that each score is within the fraction ``tolerance`` of the exact one.
     """
     flows = materialize(_flows(materialize(edges, "edges")), "flows")
-    state = flows.where("links IS NOT NULL").select("node", "links", F.lit(1.0).alias("score"), F.lit(1.0).alias("previous"))
+    nodes = flows.where("links IS NOT NULL")
+    # Where links run both ways, scores are nearly proportional to the total weight of a node's links.
+    guess = 1 - damping + damping * F.col("total") / nodes.agg(F.avg("total")).scalar()
+    state = nodes.select("node", "links", guess.alias("score"), guess.alias("previous"))
     weights = _chebyshev_weights(damping)
     while True:
         for weight in islice(weights, STEPS_PER_STRETCH):
@@ -81,16 +84,17 @@ def _flows(edges: DataFrame) -> DataFrame:
     arcs = _both_ways(edges, "weight")
     nodes = arcs.groupBy("node").agg(F.sum("weight").alias("total"), F.count("*").alias("links"))
     shard = F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("links") / LINKS_PER_SHARD))
+    share = F.col("weight") / F.col("total")
     return union_all(
         [
-            lookup(arcs, nodes, "node").select("node", shard.alias("shard"), "neighbour", F.expr("weight / total AS share")),
-            nodes.selectExpr("node", "0L AS shard", "node AS neighbour", "0D AS share", "links"),
+            lookup(arcs, nodes, "node").select("node", shard.alias("shard"), "neighbour", share.alias("share")),
+            nodes.selectExpr("node", "0L AS shard", "node AS neighbour", "0D AS share", "links", "total"),
         ]
     )
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
-    """Extrapolation weights that cut the steps to about a quarter. They rely on links running both ways."""
+    """Extrapolation weights that more than halve the steps. They rely on links running both ways."""
     yield 1.0
     weight = 2.0
     while True:

@@ -7,12 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be lopsided, to a table that was aggregated by the join key.
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare a table that is already partitioned by a key for a join with rows in which one key dominates.
 
     Adaptive execution splits an oversized join partition only if both inputs come straight from a
-    shuffle. An aggregate on the join key is already partitioned, gets no shuffle, and so would
-    leave the dominant key in one task. Rebalancing the aggregate, the smaller side, lets the
-    partition be split. If the aggregate measures small it is still broadcast.
+    shuffle. An aggregate on the join key gets no shuffle, and so would leave the dominant key in one
+    task. Rebalancing it, the smaller side, lets the partition be split. If it measures small it is
+    still broadcast.
     """
-    return rows.join(per_key.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
+    return per_key.hint("rebalance")
+
+
+def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose keys may be lopsided, to a table that was aggregated by the join key."""
+    return rows.join(splittable(per_key), [on] if isinstance(on, str) else list(on), how)

@@ -5,21 +5,26 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmart.operators.frames import stack
 from tillmart.quality import checks
-from tillmart.schema import TABLES, Tables, stack_tables
-from tillmart.sources.storage import write_tables
-
-
-def _repeated_keys(tables: Tables) -> DataFrame:
-    return stack_tables({name: checks.repeated_keys(tables, name) for name in TABLES})
+from tillmart.schema import Tables
+from tillmart.sources.storage import materialize, write_tables
 
 
 def run_audit(spark: SparkSession, layers: Mapping[str, Tables], output: str) -> DataFrame:
-    """Audit each named set of the four tables. Writes ``output/repeated_keys`` and ``output/results``, which it returns."""
-    findings = {
-        "results": stack({layer: checks.audit(tables) for layer, tables in layers.items()}, "layer"),
-        "repeated_keys": stack({layer: _repeated_keys(tables) for layer, tables in layers.items()}, "layer"),
+    """Audit each named set of the four tables and return the results.
+
+    Writes ``results``, ``repeated_keys`` and ``missing_parents`` under ``output``. All three come from
+    the same key findings, so each table's keys are shuffled once.
+    """
+    findings = stack({layer: checks.key_findings(tables) for layer, tables in layers.items()}, "layer")
+    findings = materialize(findings, "key-findings")
+    results = {layer: checks.audit(tables, findings.where(F.col("layer") == layer)) for layer, tables in layers.items()}
+    records = {
+        "results": stack(results, "layer"),
+        "repeated_keys": findings.where("holders > 1").drop("null_key", "children").withColumnRenamed("holders", "cnt"),
+        "missing_parents": checks.missing_parents(findings),
     }
-    return write_tables(spark, findings, output)["results"]
+    return write_tables(spark, records, output)["results"]

@@ -7,7 +7,7 @@ import logging
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillmart.analytics.reports import revenue_by_country
+from tillmart.analytics.reports import Reports
 from tillmart.feed.cleaning import clean
 from tillmart.plans.transform import model_and_gate
 from tillmart.schema import LINE_COLUMNS, require_columns
@@ -47,6 +47,6 @@ def run_end_to_end(feed: DataFrame, warehouse: Warehouse, output: str, *, by_mar
     ]
     results = {
         "stages": spark.createDataFrame(pa.Table.from_pylist(counts)).coalesce(1),
-        "revenue_by_country": revenue_by_country(warehouse.snapshot()),
+        "revenue_by_country": Reports(warehouse.snapshot()).revenue_by_country(),
     }
     return write_tables(spark, results, output)["revenue_by_country"]

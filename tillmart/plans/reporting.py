@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.analytics.reports import STANDARD_REPORTS
+from tillmart.analytics.reports import Reports
 from tillmart.functions.aggregates import sum_or_zero
 from tillmart.operators.frames import stack
 from tillmart.schema import Tables
 from tillmart.sources.storage import write_tables
 from tillmart.warehouse.tables import Warehouse
 
-# The column of each report whose sum lets a consumer check that their copy is whole.
+# The reports, each with the column whose sum lets a consumer check that their copy is whole.
 CONTROL_COLUMNS = {
     "row_counts": "row_count",
     "top_products_qty": "total_qty",
@@ -28,7 +28,8 @@ CONTROL_COLUMNS = {
 
 def publish_reports(mart: Tables, output: str) -> DataFrame:
     """Write each report to ``output/<report>``; return the row count and control total of what was written."""
-    reports = {name: report(mart) for name, report in STANDARD_REPORTS.items()}
+    source = Reports.sharing_order_values(mart)
+    reports = {name: getattr(source, name)() for name in CONTROL_COLUMNS}
     totals = {
         name: rows.agg(
             F.count("*").alias("row_count"),

@@ -30,10 +30,10 @@ def model_and_gate(sales: DataFrame, position: Sequence[str]) -> Tables:
 
 def _preview(tables: Tables, row_counts: dict[str, int]) -> DataFrame:
     """The first rows of each table by key, beside the table's size."""
-    heads = {
-        name: rows.orderBy(*TABLES[name].key).limit(PREVIEW_ROWS).withColumn("row_count", F.lit(row_counts[name]).cast("bigint"))
-        for name, rows in tables.items()
-    }
+    heads = {}
+    for name, rows in tables.items():
+        head = rows.orderBy(*TABLES[name].key).limit(PREVIEW_ROWS)
+        heads[name] = head.withColumn("row_count", F.lit(row_counts[name]).cast("bigint"))
     return stack_tables(heads)
 
 

@@ -7,30 +7,41 @@ its shuffle. There is no join, so neither null keys nor a dominant key can pile
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.aggregates import sum_or_zero
-from tillmart.operators.frames import union_all
-from tillmart.schema import TABLES, Table, Tables
-
-# The twelve checks of an audit, as expressions over ``measure``. An order may be without a
-# customer, while an item without an order or product is always an orphan.
-AUDIT_CHECKS = {
-    "null_customer_id": "customers_null_keys",
-    "null_stock_code": "products_null_keys",
-    "null_invoice_no": "orders_null_keys",
-    "dup_customers": "customers_repeated_keys",
-    "dup_products": "products_repeated_keys",
-    "dup_orders": "orders_repeated_keys",
-    "dup_order_items": "order_items_repeated_keys",
-    "orphan_orders_customers": "customers_named_but_absent",
-    "orphan_items_orders": "orders_named_but_absent + orders_left_unnamed",
-    "orphan_items_products": "products_named_but_absent + products_left_unnamed",
-    "non_positive_qty": "non_positive_qty",
-    "non_positive_price": "non_positive_price",
+from tillmart.operators.frames import stack, union_all
+from tillmart.schema import TABLES, Table, Tables, stack_tables
+
+# What one key finding adds to each kind of check.
+NULL_KEY_ROWS = "IF(null_key, holders, 0)"
+REPEATED_KEYS = "IF(holders > 1, 1, 0)"
+SURPLUS_ROWS = "greatest(holders - 1, 0)"
+NAMED_ORPHANS = "IF(holders = 0 AND NOT null_key, children, 0)"
+ALL_ORPHANS = "IF(holders = 0 OR null_key, children, 0)"
+
+# The ten key checks of an audit, each with the table whose key it concerns. An order may be
+# without a customer, while an item without an order or product is always an orphan.
+KEY_CHECKS = {
+    "null_customer_id": ("customers", NULL_KEY_ROWS),
+    "null_stock_code": ("products", NULL_KEY_ROWS),
+    "null_invoice_no": ("orders", NULL_KEY_ROWS),
+    "dup_customers": ("customers", REPEATED_KEYS),
+    "dup_products": ("products", REPEATED_KEYS),
+    "dup_orders": ("orders", REPEATED_KEYS),
+    "dup_order_items": ("order_items", REPEATED_KEYS),
+    "orphan_orders_customers": ("customers", NAMED_ORPHANS),
+    "orphan_items_orders": ("orders", ALL_ORPHANS),
+    "orphan_items_products": ("products", ALL_ORPHANS),
+}
+
+# The two business rules of an audit, each with its table and the rows that break it.
+VALUE_CHECKS = {
+    "non_positive_qty": ("order_items", "quantity <= 0"),
+    "non_positive_price": ("products", "unit_price <= 0"),
 }
 
 
@@ -43,48 +54,46 @@ def _census(tables: Tables, table: Table) -> DataFrame:
         + [child.select(*table.key, F.lit(False).alias("holds")) for child in children]
     )
     return mentions.groupBy(*table.key).agg(
-        F.count_if("holds").alias("holders"), F.count_if(~F.col("holds")).alias("children")
+        F.expr(" OR ".join(f"{column} IS NULL" for column in table.key)).alias("null_key"),
+        F.count_if("holds").alias("holders"),
+        F.count_if(~F.col("holds")).alias("children"),
     )
 
 
-def key_measures(tables: Tables, name: str) -> DataFrame:
-    """One row of counts about the key of table ``name``, and about the rows of ``tables`` that name it."""
-    table = TABLES[name]
-    null_key = " OR ".join(f"{column} IS NULL" for column in table.key)
-    amounts = {
-        "null_keys": f"IF({null_key}, holders, 0)",
-        "repeated_keys": "IF(holders > 1, 1, 0)",
-        "surplus_rows": "greatest(holders - 1, 0)",
-        "named_but_absent": f"IF(holders = 0 AND NOT ({null_key}), children, 0)",
-        "left_unnamed": f"IF({null_key}, children, 0)",
-    }
-    return _census(tables, table).agg(
-        *(sum_or_zero(F.expr(amount)).alias(f"{name}_{measure}") for measure, amount in amounts.items())
-    )
+def key_findings(tables: Tables, names: Iterable[str] = TABLES) -> DataFrame:
+    """The key values of the named tables that are null, repeated, or named by a child but absent.
+
+    Each comes with its ``table_name``, ``null_key``, and its numbers of ``holders`` and ``children``.
+    """
+    return stack_tables({name: _census(tables, TABLES[name]).where("null_key OR holders != 1") for name in names})
+
 
+def violations(table_name: str, amount: str) -> Column:
+    """An aggregate over key findings: the total of ``amount`` for one table."""
+    return sum_or_zero(F.when(F.col("table_name") == table_name, F.expr(amount)))
 
-def _side_by_side(*single_rows: DataFrame) -> DataFrame:
-    """One row with the columns of several one-row frames."""
-    rows = union_all(single_rows)
-    return rows.selectExpr(*(f"max({column}) AS {column}" for column in rows.columns))
 
+def as_results(counts: DataFrame) -> DataFrame:
+    """Turn one row with a column per check into rows (check_name, violations, passed)."""
+    results = counts.unpivot([], counts.columns, "check_name", "violations")
+    return results.withColumn("passed", F.col("violations") == 0)
 
-def _count_where(rows: DataFrame, condition: str, name: str) -> DataFrame:
-    return rows.where(condition).agg(F.count("*").alias(name))
+
+def _count_rows(tables: Tables, checks: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """One row with, per check, the rows of its table that meet its condition. The conditions reach the scans."""
+    offenders = stack({check: tables[name].where(breach).select() for check, (name, breach) in checks.items()}, "check")
+    return offenders.agg(*(F.count_if(F.col("check") == check).alias(check) for check in checks))
 
 
 def null_keys(tables: Tables) -> DataFrame:
-    """The rows of customers, products and orders that have no key. The filters reach the scans."""
+    """Count the rows of customers, products and orders that have no key."""
     keys = {name: TABLES[name].key[0] for name in ("customers", "products", "orders")}
-    return _side_by_side(*(_count_where(tables[name], f"{key} IS NULL", f"null_{key}") for name, key in keys.items()))
+    return _count_rows(tables, {f"null_{key}": (name, f"{key} IS NULL") for name, key in keys.items()})
 
 
 def non_positive_values(tables: Tables) -> DataFrame:
-    """The quantities and prices that are not above zero. Nulls do not count."""
-    return _side_by_side(
-        _count_where(tables["order_items"], "quantity <= 0", "non_positive_qty"),
-        _count_where(tables["products"], "unit_price <= 0", "non_positive_price"),
-    )
+    """Count the quantities and prices that are not above zero. Nulls do not count."""
+    return _count_rows(tables, VALUE_CHECKS)
 
 
 def repeated_keys(tables: Tables, name: str) -> DataFrame:
@@ -92,26 +101,19 @@ def repeated_keys(tables: Tables, name: str) -> DataFrame:
     return tables[name].groupBy(*TABLES[name].key).agg(F.count("*").alias("cnt")).where("cnt > 1")
 
 
-def orphan_count(tables: Tables, parent: str, check: str) -> DataFrame:
-    """One of the three orphan checks of ``AUDIT_CHECKS`` alone, reading only the two tables concerned."""
-    return key_measures(tables, parent).select(F.expr(AUDIT_CHECKS[check]).alias(check))
-
+def orphan_count(tables: Tables, check: str) -> DataFrame:
+    """One of the three orphan checks alone, for which ``tables`` needs only the child and the parent."""
+    parent, amount = KEY_CHECKS[check]
+    return key_findings(tables, [parent]).agg(violations(parent, amount).alias(check))
 
-def measure(tables: Tables, *further: DataFrame) -> DataFrame:
-    """One row with the key measures of all four tables and any ``further`` one-row counts."""
-    return _side_by_side(*(key_measures(tables, name) for name in TABLES), *further)
 
-
-def as_results(measures: DataFrame, labels: tuple[str, ...], checks: Mapping[tuple[str, ...], str]) -> DataFrame:
-    """Turn one row of measures into one row per check: its ``labels``, ``violations`` and ``passed``."""
-    results = (
-        F.struct(*(F.lit(value).alias(label) for label, value in zip(labels, values)), F.expr(count).alias("violations"))
-        for values, count in checks.items()
-    )
-    return measures.select(F.inline(F.array(*results))).withColumn("passed", F.col("violations") == 0)
+def missing_parents(findings: DataFrame) -> DataFrame:
+    """The absent customers, products and orders among key findings, with the ``waiting_rows`` that name each."""
+    absent = findings.where("holders = 0 AND NOT null_key")
+    return absent.drop("null_key", "holders").withColumnRenamed("children", "waiting_rows")
 
 
-def audit(tables: Tables) -> DataFrame:
-    """The twelve checks as rows (check_name, violations, passed)."""
-    measures = measure(tables, non_positive_values(tables))
-    return as_results(measures, ("check_name",), {(name,): count for name, count in AUDIT_CHECKS.items()})
+def audit(tables: Tables, findings: DataFrame) -> DataFrame:
+    """The twelve checks as rows (check_name, violations, passed), given the ``key_findings`` of ``tables``."""
+    key_counts = findings.agg(*(violations(*check).alias(name) for name, check in KEY_CHECKS.items()))
+    return as_results(key_counts).unionByName(as_results(non_positive_values(tables)))

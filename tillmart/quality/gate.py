@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillmart.quality.checks import as_results, measure
+from tillmart.quality.checks import ALL_ORPHANS, NULL_KEY_ROWS, SURPLUS_ROWS, as_results, key_findings, violations
 from tillmart.schema import TABLES, Tables
 from tillmart.sources.processed import write_processed
 from tillmart.sources.storage import materialize
@@ -18,7 +19,7 @@ class QualityGateError(ValueError):
     """A batch failed the gate. ``failures`` maps each failed ``table.check`` to its violations."""
 
     def __init__(self, failures: dict[str, int]):
-        listed = ", ".join(f"{check} ({violations})" for check, violations in failures.items())
+        listed = ", ".join(f"{check} ({count})" for check, count in failures.items())
         super().__init__(f"The batch failed these checks: {listed}")
         self.failures = failures
 
@@ -29,13 +30,15 @@ def gate_results(tables: Tables) -> DataFrame:
     The gate is stricter than an audit: a freshly modelled order always has a customer, so a null
     one counts as unknown.
     """
-    checks = {}
+    counts = []
     for name, table in TABLES.items():
-        checks[name, "null_key"] = f"{name}_null_keys"
-        checks[name, "repeated_key"] = f"{name}_surplus_rows"
+        counts.append(violations(name, NULL_KEY_ROWS).alias(f"{name}:null_key"))
+        counts.append(violations(name, SURPLUS_ROWS).alias(f"{name}:repeated_key"))
         for link in table.foreign_keys:
-            checks[name, link.violation] = f"{link.parent}_named_but_absent + {link.parent}_left_unnamed"
-    return as_results(measure(tables), ("table_name", "check_name"), checks)
+            counts.append(violations(link.parent, ALL_ORPHANS).alias(f"{name}:{link.violation}"))
+    results = as_results(key_findings(tables).agg(*counts))
+    label = F.split("check_name", ":")
+    return results.select(label[0].alias("table_name"), label[1].alias("check_name"), "violations", "passed")
 
 
 def _failures(results: DataFrame) -> dict[str, int]:

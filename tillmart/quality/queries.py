@@ -36,20 +36,23 @@ def dq_dup_order_items(spark: SparkSession, dataset: str) -> DataFrame:
 
 def dq_orphan_orders_customers(spark: SparkSession, dataset: str) -> DataFrame:
     """Count the orders that name an unknown customer."""
-    batch = read_staged(spark, dataset, "customers", "orders")
-    return checks.orphan_count(batch, "customers", "orphan_orders_customers")
+    return checks.orphan_count(read_staged(spark, dataset, "customers", "orders"), "orphan_orders_customers")
 
 
 def dq_orphan_items_orders(spark: SparkSession, dataset: str) -> DataFrame:
     """Count the items without an order header."""
-    batch = read_staged(spark, dataset, "orders", "order_items")
-    return checks.orphan_count(batch, "orders", "orphan_items_orders")
+    return checks.orphan_count(read_staged(spark, dataset, "orders", "order_items"), "orphan_items_orders")
 
 
 def dq_orphan_items_products(spark: SparkSession, dataset: str) -> DataFrame:
     """Count the items without a product."""
-    batch = read_staged(spark, dataset, "products", "order_items")
-    return checks.orphan_count(batch, "products", "orphan_items_products")
+    return checks.orphan_count(read_staged(spark, dataset, "products", "order_items"), "orphan_items_products")
+
+
+def dq_missing_parents(spark: SparkSession, dataset: str) -> DataFrame:
+    """List the customers, products and orders that the batch names but lacks, with the rows that wait for each."""
+    findings = checks.key_findings(read_staged(spark, dataset), ["customers", "products", "orders"])
+    return checks.missing_parents(findings)
 
 
 def dq_non_positive_values(spark: SparkSession, dataset: str) -> DataFrame:

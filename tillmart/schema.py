@@ -118,6 +118,9 @@ ORDER_ITEMS = Table(
 # Parents come before their children, which is also the order of loading.
 TABLES = {table.name: table for table in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)}
 
+# The same order in steps. The tables of one step do not name each other.
+LOAD_STEPS = (("customers", "products"), ("orders",), ("order_items",))
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""

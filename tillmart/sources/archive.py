@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions import csv_text
+from tillmart.operators.joins import lookup
 from tillmart.sources.file_io import write_files
 from tillmart.sources.raw_csv import with_header_check
 from tillmart.sources.records import ENCODING
+from tillmart.sources.storage import materialize
 
 
 def check_headers(archive: DataFrame) -> DataFrame:
@@ -18,6 +20,19 @@ def check_headers(archive: DataFrame) -> DataFrame:
     return checked.select("file_id", "file_name", "column_count", "missing_columns", accepted)
 
 
+def repeated_files(archive: DataFrame) -> DataFrame:
+    """The non-empty files with the same bytes as an earlier one. Read again, they double every quantity.
+
+    Only digests are shuffled, and the first of each set of copies is found by aggregation.
+    """
+    digest = F.unhex(F.sha2("file_bytes", 256)).alias("digest")
+    sized = archive.select("file_id", "file_name", F.length("file_bytes").alias("byte_count"), digest)
+    digests = materialize(sized.where("byte_count > 0"), "file-digests")
+    originals = digests.groupBy("digest").agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("copies"))
+    copies = lookup(digests, originals.where("copies > 1"), "digest").where("file_id > first_file_id")
+    return copies.select("file_id", "file_name", "byte_count", "first_file_id")
+
+
 def restore(archive: DataFrame, folder: str) -> str:
     """Put the archived files back into ``folder``, unchanged, and return the folder.
 

@@ -17,6 +17,11 @@ def csv_header_check(spark: SparkSession, dataset: str) -> DataFrame:
     return archive.check_headers(read_archive(spark, dataset))
 
 
+def repeated_files(spark: SparkSession, dataset: str) -> DataFrame:
+    """The archived files that repeat an earlier one byte for byte."""
+    return archive.repeated_files(read_archive(spark, dataset))
+
+
 def csv_read_lines(spark: SparkSession, dataset: str) -> DataFrame:
     """Restore the archived files to a folder and read their records as text, quarantining the rest."""
     work = scratch_folder(spark, "raw")

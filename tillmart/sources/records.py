@@ -29,7 +29,8 @@ PIECE_BYTES = 32 * 1024 * 1024
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty files of ``folder`` as (uri, length, content). Content is read only if it is used."""
     require_path(spark, folder)
-    return spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_path").alias("uri"), "length", "content")
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(F.col("_metadata.file_path").alias("uri"), "length", "content")
 
 
 def empty_file_pieces(files: DataFrame) -> DataFrame:
@@ -117,5 +118,5 @@ def _record_borders(blocks: DataFrame) -> DataFrame:
         "start", F.expr("start + IF(inside, spilled_bytes, 0)")
     )
     # An unclosed quote makes one record of the whole rest of a file, which must not be read in one go.
-    end = F.when(F.col("unclosed_quote"), F.col("start") + 1).otherwise(F.coalesce(F.lead("start").over(file), "length"))
+    end = F.coalesce(F.when(F.col("unclosed_quote"), F.col("start") + 1), F.lead("start").over(file), "length")
     return pieces.select("uri", "start", end.alias("end"), "unclosed_quote", "first_record_no")

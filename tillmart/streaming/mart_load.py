@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from tillmart.feed.cleaning import clean
 from tillmart.feed.modelling import Model
 from tillmart.functions.rules import first_that_holds
-from tillmart.operators.frames import cached, union_all
+from tillmart.operators.frames import cached, concurrently, union_all
 from tillmart.quality.screening import too_long
-from tillmart.schema import TABLES, stack_tables
+from tillmart.schema import LOAD_STEPS, TABLES, stack_tables
 from tillmart.sources import storage
 from tillmart.streaming.job import StreamJob
 from tillmart.warehouse.ledger import Ledger
 from tillmart.warehouse.target import LoadTarget
 
+# The delivery day that stands for "loaded before this batch".
+_BEFORE_ALL = "DATE '0001-01-01'"
+
 
 class MartLoad(StreamJob):
     """Load a stream of whole deliveries, in date order, by key.
@@ -38,10 +41,7 @@ class MartLoad(StreamJob):
         ledger, judged = self.ledger(batch_id), f"{self.folder}/ledger/_judged-{batch_id}"
         repeated = storage.exists(self.spark, judged)
         if not repeated:
-            with cached(clean(batch)) as sales:
-                tables = Model(sales, per=["delivered_on"]).tables()
-                counts = {name: ledger.record(name, self._judge(name, rows, ledger)) for name, rows in tables.items()}
-            storage.write_marker(self.spark, judged, counts)
+            storage.write_marker(self.spark, judged, self._record_verdicts(batch, ledger))
         for name, counts in storage.read_marker(self.spark, judged).items():
             if counts["inserted"]:
                 self._insert(name, ledger.inserted(name), repeated)
@@ -50,6 +50,16 @@ class MartLoad(StreamJob):
         """All rows that the stream has inserted."""
         return stack_tables({name: self.ledger().inserted(name).drop("delivered_on") for name in TABLES})
 
+    def _record_verdicts(self, batch: DataFrame, ledger: Ledger) -> dict[str, dict[str, int]]:
+        counts = {}
+        with cached(clean(batch)) as sales:
+            tables = Model(sales, per=["delivered_on"]).tables()
+            for step in LOAD_STEPS:
+                counts |= concurrently(
+                    self.spark, lambda name: ledger.record(name, self._judge(name, tables[name], ledger)), step
+                )
+        return counts
+
     def _insert(self, name: str, rows: DataFrame, repeated: bool) -> None:
         if repeated:
             absent = rows.join(self.target.read_keys(name), list(TABLES[name].key), "left_anti")
@@ -58,15 +68,15 @@ class MartLoad(StreamJob):
                 return
         self.target.append(name, rows.select(*TABLES[name].columns))
 
-    def _judge(self, name: str, rows: DataFrame, ledger: Ledger) -> DataFrame:
+    def _judge(self, name: str, offered: DataFrame, ledger: Ledger) -> DataFrame:
         """Give each delivery's row of each key its outcome. The earliest admissible one is inserted."""
         table = TABLES[name]
-        rows = rows.join(self.target.read_keys(name).withColumn("known", F.lit(True)), list(table.key), "left")
+        rows = offered.join(self.target.read_keys(name).withColumn("known", F.lit(True)), list(table.key), "left")
         defects = {"too_long": too_long(table)}
         for link in table.foreign_keys:
             parents = union_all(
                 [
-                    self.target.read(link.parent).select(link.column, F.expr("DATE '0001-01-01' AS delivered_on")),
+                    self.target.keys_named_by(offered, link.parent).withColumn("delivered_on", F.expr(_BEFORE_ALL)),
                     ledger.inserted(link.parent).select(link.column, "delivered_on"),
                 ]
             )

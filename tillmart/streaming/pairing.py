@@ -31,7 +31,8 @@ class OrdersWithItems(StreamJob):
 
     def transform(self, orders: DataFrame, items: DataFrame) -> DataFrame:
         headers = self._once(orders, ORDERS.columns).withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
-        items = self._once(items, ORDER_ITEMS.columns).withColumn("salt", F.pmod(F.hash("stock_code", "quantity"), self.salts))
+        item_salt = F.pmod(F.hash("stock_code", "quantity"), self.salts)
+        items = self._once(items, ORDER_ITEMS.columns).withColumn("salt", item_salt)
         matches = "header.invoice_no = item.invoice_no AND header.salt = item.salt"
         if self.patience:
             wait = f"INTERVAL '{self.patience}'"

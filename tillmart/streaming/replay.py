@@ -7,59 +7,70 @@ resumes from its checkpoint for the next, so a long history never has to pass in
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.operators.frames import concurrently
 from tillmart.sources import archive, storage
 from tillmart.streaming.csv_ingest import CsvIngest
 from tillmart.streaming.job import StreamJob, watch_parquet
 
 WAVES = 3
 
-# Gives each row of a table its wave, from 0 up to but excluding the number of waves.
-Schedule = Callable[[DataFrame, int], Column]
+# A wave is cut into a file per core, but not into files smaller than this.
+_MIN_ROWS_PER_FILE = 20_000
 
+# Divides a table into a number of waves: gives conditions of which each row meets exactly one.
+Schedule = Callable[[DataFrame, int], list[Column]]
 
-def in_delivery_order(lines: DataFrame, waves: int) -> Column:
-    """Whole deliveries, in date order, over equally long spans of days."""
-    day = F.unix_date("delivered_on")
-    first, last = lines.agg(F.min(day), F.max(day)).first()
-    return F.lit(0) if first is None else F.floor((day - first) * waves / (last - first + 1))
 
+def in_delivery_order(lines: DataFrame, waves: int) -> list[Column]:
+    """Whole deliveries, in date order, over equally long spans of days. The conditions reach the scan."""
+    day = F.col("delivered_on")
+    first, last = (end or date.min for end in lines.agg(F.min(day), F.max(day)).first())
+    starts = (first + timedelta(((last - first).days + 1) * wave // waves) for wave in range(1, waves))
+    reached = [F.lit(True), *(day >= start for start in starts), F.lit(False)]
+    return [this_wave & ~next_wave for this_wave, next_wave in pairwise(reached)]
 
-def in_any_order(rows: DataFrame, waves: int) -> Column:
+
+def in_any_order(rows: DataFrame, waves: int) -> list[Column]:
     """Equally large waves, for jobs to which the order does not matter."""
-    return F.pmod(F.xxhash64(*rows.columns), F.lit(waves))
+    return [F.pmod(F.xxhash64(*rows.columns), F.lit(waves)) == wave for wave in range(waves)]
+
 
+def _prepare_waves(rows: DataFrame, conditions: list[Column], folder: str) -> None:
+    spark = rows.sparkSession
+    files = len(conditions) * spark.sparkContext.defaultParallelism
+    rows_per_file = max(rows.count() // files, _MIN_ROWS_PER_FILE)
 
-def _on_every_core(rows: DataFrame) -> DataFrame:
-    """Spread a table that has fewer splits than there are cores, so that each wave has files for all of them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *rows.columns) if rows.rdd.getNumPartitions() < cores else rows
+    def write(wave: int) -> None:
+        writer = rows.where(conditions[wave]).write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(f"{folder}/waiting/wave-{wave}")
+
+    concurrently(spark, write, range(len(conditions)))
+    storage.make_folder(spark, f"{folder}/inbox")
 
 
 def replay(job: StreamJob, *tables: DataFrame, schedule: Schedule = in_delivery_order, waves: int = WAVES) -> DataFrame:
     """Stream all rows of ``tables``, one stream each, through ``job``; return its result."""
     spark = job.spark
-    folders = [f"{job.folder}/input-{index}" for index in range(len(tables))]
-    for rows, folder in zip(tables, folders):
-        scheduled = _on_every_core(rows).withColumn("wave", schedule(rows, waves))
-        scheduled.write.parquet(f"{folder}/waiting", partitionBy="wave")
-        storage.make_folder(spark, f"{folder}/inbox")
+    inputs = {f"{job.folder}/input-{index}": rows for index, rows in enumerate(tables)}
+    for folder, rows in inputs.items():
+        _prepare_waves(rows, schedule(rows, waves), folder)
     for wave in range(waves):
-        for folder in folders:
-            if storage.exists(spark, f"{folder}/waiting/wave={wave}"):
-                storage.publish(spark, f"{folder}/waiting/wave={wave}", f"{folder}/inbox/wave-{wave}")
-        streams = (watch_parquet(spark, f"{folder}/inbox", rows.schema) for rows, folder in zip(tables, folders))
+        for folder in inputs:
+            storage.publish(spark, f"{folder}/waiting/wave-{wave}", f"{folder}/inbox/wave-{wave}")
+        streams = (watch_parquet(spark, f"{folder}/inbox", rows.schema) for folder, rows in inputs.items())
         job.start(*streams).awaitTermination()
     return job.result()
 
 
 def replay_files(job: CsvIngest, files: DataFrame, waves: int = WAVES) -> DataFrame:
     """Stream all archived ``files`` through the drop folder of ``job``; return its result."""
-    wave_of_file = in_any_order(files.select("file_id"), waves)
-    for wave in range(waves):
-        archive.restore(files.where(wave_of_file == wave), job.drop)
+    for in_wave in in_any_order(files.select("file_id"), waves):
+        archive.restore(files.where(in_wave), job.drop)
         job.start(job.new_files()).awaitTermination()
     return job.result()

@@ -13,7 +13,7 @@ from tillmart.sources.storage import materialize, scratch_folder
 from tillmart.warehouse import amend, sample
 from tillmart.warehouse.database import Database
 from tillmart.warehouse.layout import ACCESS_KEYS, AccessTable
-from tillmart.warehouse.load import LoadResult, load_batch
+from tillmart.warehouse.load import LoadResult, load_batch, load_held_back
 from tillmart.warehouse.mark import as_time, missed_orders
 from tillmart.warehouse.refresh import MonthlyRevenueTable
 from tillmart.warehouse.tables import Warehouse, working_copy
@@ -63,6 +63,11 @@ def load_by_key(spark: SparkSession, dataset: str) -> DataFrame:
     return stack_tables(load_batch(working_copy(spark, dataset), read_staged(spark, dataset), by_mark=False).inserted())
 
 
+def load_held_back_rows(spark: SparkSession, dataset: str) -> DataFrame:
+    """Load the staged batch by mark, then catch up from the ledger alone; return the rows that this recovers."""
+    return stack_tables(load_held_back(_load_by_mark(spark, dataset).ledger.target).inserted())
+
+
 def load_to_database(spark: SparkSession, dataset: str) -> DataFrame:
     """Bring a SQL database up to the mart, then load the staged batch by mark; count the outcomes of both.
 

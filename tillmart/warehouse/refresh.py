@@ -7,18 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.analytics.reports import monthly_revenue
+from tillmart.analytics.reports import Reports
 from tillmart.functions.aggregates import MONEY
 from tillmart.functions.periods import month_start
 from tillmart.operators.frames import union_all
 from tillmart.schema import Tables
+from tillmart.sources.storage import materialize
 from tillmart.warehouse.tables import Warehouse
 
 
 def affected_months(mart: Tables, inserted: Tables) -> DataFrame:
     """The months of new orders, of orders with new items, and of items whose product has just arrived."""
     newly_priced = mart["order_items"].join(inserted["products"], "stock_code", "left_semi")
-    touched = union_all(rows.select("invoice_no") for rows in (inserted["orders"], inserted["order_items"], newly_priced))
+    touched = union_all([inserted["orders"], inserted["order_items"], newly_priced]).select("invoice_no")
     orders = mart["orders"].join(touched.distinct(), "invoice_no", "left_semi")
     return orders.select(month_start("invoice_date")).distinct()
 
@@ -47,8 +48,10 @@ class MonthlyRevenueTable:
         # At most one row per calendar month.
         months = F.broadcast(affected_months(mart, inserted))
         orders = mart["orders"].select("*", month_start("invoice_date")).join(months, "month_start", "left_semi")
-        self._write({**mart, "orders": orders.drop("month_start")}, "dynamic")
+        orders = materialize(orders.drop("month_start"), "affected-orders")
+        items = mart["order_items"].join(orders, "invoice_no", "left_semi")
+        self._write({**mart, "orders": orders, "order_items": items}, "dynamic")
 
     def _write(self, mart: Tables, overwrite_mode: str) -> None:
-        writer = monthly_revenue(mart).write.option("partitionOverwriteMode", overwrite_mode)
+        writer = Reports(mart).monthly_revenue().write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.folder, mode="overwrite", partitionBy="month_start")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.aggregates import sum_or_zero
-from tillmart.schema import Tables
+from tillmart.schema import ORDERS, Tables
 from tillmart.sources.storage import write_table
 
 _DRAWS = 1_000_000
@@ -21,7 +21,8 @@ def write_sample(mart: Tables, folder: str, share: float = 0.1, seed: int = 0) -
     chosen = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(_DRAWS)) < round(share * _DRAWS)
     customers = write_table(mart["customers"].where(chosen), f"{folder}/customers")
     # Repeating the draw on the orders thins them out before the join.
-    orders = write_table(mart["orders"].where(chosen).join(customers, "customer_id", "left_semi").select(*mart["orders"].columns), f"{folder}/orders")
+    orders = mart["orders"].where(chosen).join(customers, "customer_id", "left_semi")
+    orders = write_table(orders.select(*ORDERS.columns), f"{folder}/orders")
     items = write_table(mart["order_items"].join(orders, "invoice_no", "left_semi"), f"{folder}/order_items")
     sold = items.select("stock_code").distinct()
     products = write_table(mart["products"].join(sold, "stock_code", "left_semi"), f"{folder}/products")

@@ -32,6 +32,10 @@ class LoadTarget(ABC):
         """The primary keys of a table, for a one-to-one join."""
         return self.read(name).select(*TABLES[name].key)
 
+    def keys_named_by(self, children: DataFrame, name: str) -> DataFrame:
+        """At least those keys of table ``name`` that ``children`` name, for a join that may be lopsided."""
+        return self.read_keys(name)
+
     def apply_own_rules(self, name: str, verdicts: DataFrame) -> DataFrame:
         """Mark as unfit any further rows that this kind of store cannot take."""
         return verdicts
