@@ -1,7 +1,7 @@
 """Products that a customer has not bought yet, from association rules and popularity.
 
-A product's score for a customer is the share of all customers who bought it, plus the confidence
-of the strongest rule that leads to it from something the customer owns. The best scores are found
+A product's score for a customer is the share of all customers who bought it, plus how much more
+often than usual it comes along with the things that this customer buys. The best scores are found
 exactly without scoring every product for every customer: only a rule's target or one of the most
 popular unowned products can be among them.
 """
@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.analytics.baskets import MIN_SHARED_BASKETS
-from tillmart.operators.cooccurrence import frequent_pairs
+from tillmart.analytics.baskets import basket_pairs
 from tillmart.operators.frames import concurrently, spread, union_all
+from tillmart.operators.joins import lookup
 from tillmart.operators.ordered import Slices
 from tillmart.sources.storage import materialize
 
@@ -23,24 +23,35 @@ MIN_CONFIDENCE = 0.05
 # Baskets without b that are added to every a, so that a rule seen in few baskets counts for less.
 PRIOR_BASKETS = 10
 
+# The number of coming purchases over which the rules act. More gives more personal, less popular lists.
+COMING_PURCHASES = 6
+
 # A customer's popularity ranks are listed in runs of this length, which can go to different tasks.
 _RANKS_PER_RUN = 10_000
 
 
 def association_rules(purchases: DataFrame) -> DataFrame:
-    """Rows (owned, stock_code, confidence)."""
+    """Rows (owned, stock_code, gain): by how much ``owned`` raises the chance of ``stock_code`` in a basket."""
     directions = F.array(
-        F.expr("struct(a AS owned, b AS stock_code, count_a AS baskets)"),
-        F.expr("struct(b AS owned, a AS stock_code, count_b AS baskets)"),
+        F.expr("struct(code_a AS owned, code_b AS stock_code, baskets_a AS baskets, confidence_ab / lift AS usual)"),
+        F.expr("struct(code_b AS owned, code_a AS stock_code, baskets_b AS baskets, confidence_ba / lift AS usual)"),
     )
+    confidence = F.col("together") / (F.col("baskets") + PRIOR_BASKETS)
     return (
-        frequent_pairs(purchases.select("invoice_no", "stock_code"), MIN_SHARED_BASKETS)
+        basket_pairs(purchases)
         .select("together", F.inline(directions))
-        .select("owned", "stock_code", (F.col("together") / (F.col("baskets") + PRIOR_BASKETS)).alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+        .where((confidence >= MIN_CONFIDENCE) & (confidence > F.col("usual")))
+        .select("owned", "stock_code", (confidence - F.col("usual")).alias("gain"))
     )
 
 
+def _habits(purchases: DataFrame) -> DataFrame:
+    """Each product that a customer owns, with its ``share`` of their purchases."""
+    bought = purchases.groupBy("customer_id", "stock_code").agg(F.count("*").alias("times"))
+    totals = bought.groupBy("customer_id").agg(F.sum("times").alias("total"))
+    return lookup(bought, totals, "customer_id").selectExpr("customer_id", "stock_code", "times / total AS share")
+
+
 def _popularity(owned: DataFrame) -> DataFrame:
     """Rows (stock_code, place, popularity); place 1 has the most buyers."""
     buyers = owned.groupBy("stock_code").agg((-F.count("*")).alias("descending"))
@@ -60,7 +71,7 @@ def _places_to_try(owned: DataFrame, count: int) -> DataFrame:
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` best unbought products of each customer in ``purchases`` (customer_id, invoice_no, stock_code)."""
     purchases = materialize(purchases.select("customer_id", "invoice_no", "stock_code"), "purchases")
-    owned = materialize(purchases.select("customer_id", "stock_code").distinct(), "owned-products")
+    owned = materialize(_habits(purchases), "owned-products")
     parts = {"rules": lambda: association_rules(purchases), "popularity": lambda: _popularity(owned)}
     rules, popularity = concurrently(owned.sparkSession, lambda name: materialize(parts[name](), name), parts).values()
     evidence = union_all(
@@ -70,12 +81,14 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
             _places_to_try(owned, count).join(popularity.select("place", "stock_code"), "place"),
         ]
     )
+    # Decimals add up to the same sum in any order, so equal scores stay equal from run to run.
+    pull = F.sum((F.col("share") * F.col("gain")).cast("decimal(8,7)")).cast("double")
     scored = (
         evidence.groupBy("customer_id", "stock_code")
-        .agg(F.max("confidence").alias("confidence"), F.count("is_owned").alias("is_owned"))
+        .agg(pull.alias("pull"), F.count("is_owned").alias("is_owned"))
         .where("is_owned = 0")
         .join(popularity, "stock_code")
-        .withColumn("score", F.col("popularity") + F.coalesce("confidence", F.lit(0.0)))
+        .withColumn("score", F.col("popularity") + COMING_PURCHASES * F.zeroifnull("pull"))
     )
     # The rank limit is applied before the shuffle too, so a customer keeps ``count`` rows per task.
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code"))

@@ -14,14 +14,14 @@ from tillmart.schema import LINE_COLUMNS, require_columns
 from tillmart.sources.processed import write_processed
 from tillmart.sources.storage import materialize, write_tables
 from tillmart.warehouse.load import load_batch
-from tillmart.warehouse.tables import Warehouse
+from tillmart.warehouse.target import LoadTarget
 
 log = logging.getLogger(__name__)
 
 _FEED_COLUMNS = ("line_id", *LINE_COLUMNS)
 
 
-def run_end_to_end(feed: DataFrame, warehouse: Warehouse, output: str, *, by_mark: bool = True) -> DataFrame:
+def run_end_to_end(feed: DataFrame, warehouse: LoadTarget, output: str, *, by_mark: bool = True) -> DataFrame:
     """Take a scanned feed all the way to the country revenue report, and return that.
 
     Writes ``processed/``, ``revenue_by_country`` and the row counts ``stages`` under ``output``.
@@ -36,7 +36,7 @@ def run_end_to_end(feed: DataFrame, warehouse: Warehouse, output: str, *, by_mar
         "clean": {"lines": sales.count()},
         "processed": write_processed(spark, tables, f"{output}/processed"),
     }
-    for name, outcomes in load_batch(warehouse, tables, by_mark=by_mark).counts.items():
+    for name, outcomes in load_batch(warehouse, tables, by_mark=by_mark, gated=True).counts.items():
         for outcome, rows in outcomes.items():
             stages.setdefault(outcome, {})[name] = rows
     log.info("Rows per stage: %s", stages)

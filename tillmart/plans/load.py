@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,15 +11,13 @@ from tillmart.sources.processed import read_processed
 from tillmart.warehouse.load import LoadResult, load_batch
 from tillmart.warehouse.target import LoadTarget
 
-_read_transformed = partial(read_processed, quantity_type="bigint")
-
 
 def run_load(
     processed: str,
     target: LoadTarget,
     *,
     by_mark: bool = True,
-    read: Callable[[SparkSession, str], Tables] = _read_transformed,
+    read: Callable[[SparkSession, str], Tables] = read_processed,
 ) -> LoadResult:
     """Load the four tables of the folder ``processed`` into a ``Warehouse`` or a ``Database``.
 

@@ -10,7 +10,7 @@ from tillmart.plans.extract import run_extract
 from tillmart.plans.load import run_load
 from tillmart.plans.reporting import publish_reports
 from tillmart.plans.transform import run_transform
-from tillmart.schema import stack_tables
+from tillmart.schema import SUMMED_QUANTITY, stack_tables
 from tillmart.sources.archive import restore
 from tillmart.sources.dataset import read_archive, read_mart, read_staged, table_path
 from tillmart.sources.storage import scratch_folder
@@ -49,5 +49,5 @@ def end_to_end_job(spark: SparkSession, dataset: str) -> DataFrame:
     """Take the feed through all stages into a copy of the mart and report revenue by country."""
     # Read with the schema that it really has, so that the job's column check means something.
     feed = spark.read.parquet(table_path(dataset, "invoice_lines"))
-    warehouse = working_copy(spark, dataset, quantity_type="bigint")
+    warehouse = working_copy(spark, dataset, quantity_type=SUMMED_QUANTITY)
     return run_end_to_end(feed, warehouse, scratch_folder(spark, "run"))

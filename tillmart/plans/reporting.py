@@ -10,7 +10,7 @@ from tillmart.functions.aggregates import sum_or_zero
 from tillmart.operators.frames import stack
 from tillmart.schema import Tables
 from tillmart.sources.storage import write_tables
-from tillmart.warehouse.tables import Warehouse
+from tillmart.warehouse.target import LoadTarget
 
 # The reports, each with the column whose sum lets a consumer check that their copy is whole.
 CONTROL_COLUMNS = {
@@ -40,6 +40,6 @@ def publish_reports(mart: Tables, output: str) -> DataFrame:
     return stack(totals, "report")
 
 
-def run_reports(warehouse: Warehouse, output: str) -> DataFrame:
+def run_reports(warehouse: LoadTarget, output: str) -> DataFrame:
     """Publish the reports of a snapshot, so that a load running meanwhile cannot make them disagree."""
     return publish_reports(warehouse.snapshot(), output)

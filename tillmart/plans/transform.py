@@ -48,4 +48,4 @@ def run_transform(spark: SparkSession, source: str, output: str, read_time: Time
     tables = model_and_gate(sales, RECORD_POSITION)
     records = {"preview": _preview(tables, write_processed(spark, tables, output)), "quarantine": landed.quarantine}
     write_tables(spark, records, output)
-    return read_processed(spark, output, quantity_type="bigint")
+    return read_processed(spark, output)

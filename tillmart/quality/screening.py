@@ -19,21 +19,29 @@ def too_long(table: Table) -> Column:
     return F.expr(" OR ".join(limits))
 
 
+def check_widths(rows: DataFrame, table: Table) -> DataFrame:
+    """Add ``reason``, which is too_long or null."""
+    return rows.withColumn("reason", F.when(too_long(table), "too_long"))
+
+
 def split_by_key(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     """The distinct rows that have their key to themselves, and the others; both with a ``reason``.
 
-    A key is in conflict if its least and greatest row differ. That takes one aggregation, combined
-    before the shuffle, and only the rows in conflict are fetched again.
+    A key is in conflict if some column has two values under it, or is null on only some of its rows.
+    That takes one aggregation, combined before the shuffle, and only the rows in conflict are fetched again.
     """
     rows = rows.select(*table.columns)
     has_key = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in table.key))
-    values = F.struct(*table.attributes)
-    per_key = rows.where(has_key).groupBy(*table.key).agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
-    agreed = per_key.where("least = greatest").select(*table.key, "least.*")
-    disputed = lookup(rows, per_key.where("least != greatest").select(*table.key), table.key, "left_semi")
+    varies = " OR ".join(f"min({c}) < max({c}) OR count({c}) NOT IN (0, count(*))" for c in table.attributes)
+    per_key = (
+        rows.where(has_key)
+        .groupBy(*table.key)
+        .agg(F.expr(f"({varies}) IS TRUE AS disputed"), *(F.min(column).alias(column) for column in table.attributes))
+    )
+    disputed = lookup(rows, per_key.where("disputed").select(*table.key), table.key, "left_semi")
     refused = union_all([disputed, rows.where(~has_key)]).distinct()
     return (
-        agreed.withColumn("reason", F.when(too_long(table), "too_long")),
+        check_widths(per_key.where("NOT disputed").drop("disputed"), table),
         refused.withColumn("reason", F.when(has_key, "key_conflict").otherwise("null_key")),
     )
 

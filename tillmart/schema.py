@@ -37,6 +37,9 @@ ARCHIVE_SCHEMA = "file_id bigint, file_name string, file_bytes binary"
 # The longest text, in code points, that the warehouse takes in each column.
 TEXT_WIDTHS = {"invoice_no": 50, "stock_code": 50, "country": 100, "description": 255}
 
+# The type of a quantity that adds up several lines, each of which may fill 32 bits.
+SUMMED_QUANTITY = "bigint"
+
 # Column order of results that hold rows of several tables.
 STACKED_COLUMNS = (
     "table_name",
@@ -87,7 +90,7 @@ class Table:
         return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in self.types.items()))
 
     def with_quantity_type(self, kind: str) -> Table:
-        """The same table with another integer type for quantities; summed ones need 64 bits."""
+        """The same table with another integer type for quantities."""
         if "quantity" not in self.types:
             return self
         return replace(self, types={**self.types, "quantity": kind})

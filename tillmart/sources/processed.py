@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.operators.frames import concurrently, count_while_writing
-from tillmart.schema import TABLES, Tables
+from tillmart.schema import SUMMED_QUANTITY, TABLES, Tables
 from tillmart.sources.storage import require_path
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ def write_processed(spark: SparkSession, tables: Tables, folder: str) -> dict[st
     return written
 
 
-def read_processed(spark: SparkSession, folder: str, quantity_type: str = "int") -> Tables:
+def read_processed(spark: SparkSession, folder: str, quantity_type: str = SUMMED_QUANTITY) -> Tables:
     """Read the four tables with their declared types. A wrong header or value fails the read."""
     tables = {}
     for name, table in TABLES.items():

@@ -33,4 +33,4 @@ def processed_csv_round_trip(spark: SparkSession, dataset: str) -> DataFrame:
     """Hand the staged tables over as CSV and read them back with their types."""
     folder = scratch_folder(spark, "processed")
     write_processed(spark, read_staged(spark, dataset), folder)
-    return stack_tables(read_processed(spark, folder))
+    return stack_tables(read_processed(spark, folder, quantity_type="int"))

@@ -24,3 +24,7 @@ def expand(text: str) -> str:
 def statement(name: str) -> str:
     """The self-contained SQL text of one statement."""
     return expand(_files()[name].read_text(encoding="utf-8").strip())
+
+
+def has_statement(name: str) -> bool:
+    return name in _files()

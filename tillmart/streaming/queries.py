@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.schema import SUMMED_QUANTITY
 from tillmart.sources.dataset import read_archive, read_feed, read_mart, read_staged
 from tillmart.sources.storage import scratch_folder
 from tillmart.streaming.csv_ingest import CsvIngest
@@ -23,7 +24,7 @@ def stream_csv_ingest(spark: SparkSession, dataset: str) -> DataFrame:
 
 def stream_load_job(spark: SparkSession, dataset: str) -> DataFrame:
     """Load a copy of the mart delivery by delivery; return the inserted rows."""
-    job = MartLoad(working_copy(spark, dataset, quantity_type="bigint"), scratch_folder(spark, "stream"))
+    job = MartLoad(working_copy(spark, dataset, quantity_type=SUMMED_QUANTITY), scratch_folder(spark, "stream"))
     return replay(job, read_feed(spark, dataset))
 
 

@@ -7,7 +7,6 @@ resumes from its checkpoint for the next, so a long history never has to pass in
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -30,8 +29,8 @@ Schedule = Callable[[DataFrame, int], list[Column]]
 def in_delivery_order(lines: DataFrame, waves: int) -> list[Column]:
     """Whole deliveries, in date order, over equally long spans of days. The conditions reach the scan."""
     day = F.col("delivered_on")
-    first, last = (end or date.min for end in lines.agg(F.min(day), F.max(day)).first())
-    starts = (first + timedelta(((last - first).days + 1) * wave // waves) for wave in range(1, waves))
+    first, days = lines.agg(F.min(day).cast("string"), F.datediff(F.max(day), F.min(day)) + 1).first()
+    starts = (F.date_add(F.lit(first).cast("date"), (days or 0) * wave // waves) for wave in range(1, waves))
     reached = [F.lit(True), *(day >= start for start in starts), F.lit(False)]
     return [this_wave & ~next_wave for this_wave, next_wave in pairwise(reached)]
 

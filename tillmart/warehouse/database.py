@@ -9,23 +9,28 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.text import fold_code
 from tillmart.operators.frames import union_all
 from tillmart.operators.joins import lookup
-from tillmart.schema import TABLES, TEXT_WIDTHS, Table
+from tillmart.schema import TABLES, TEXT_WIDTHS, Table, Tables
 from tillmart.sources.storage import materialize
 from tillmart.warehouse.layout import ACCESS_KEYS
 from tillmart.warehouse.target import LoadTarget
 
 INSERT_BATCH_ROWS = 5000
 
+# Session settings that name a database: its JDBC address, and under the same prefix any connection properties.
+_SETTINGS_PREFIX = "spark.tillmart.jdbc."
+DATABASE_URL_SETTING = f"{_SETTINGS_PREFIX}url"
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -94,6 +99,30 @@ class Database(LoadTarget):
         for name in TABLES:
             self._create_missing(self.definition(name))
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, root: str, **options) -> Database:
+        """The database that the session names, with properties such as ``spark.tillmart.jdbc.user``."""
+        url = spark.conf.get(DATABASE_URL_SETTING)
+        settings = (name for name in spark.conf.getAll if name.startswith(_SETTINGS_PREFIX))
+        properties = {name.removeprefix(_SETTINGS_PREFIX): spark.conf.get(name) for name in settings}
+        del properties["url"]
+        return cls(spark, url, root, properties=properties, **options)
+
+    @classmethod
+    @contextmanager
+    def embedded(cls, spark: SparkSession, root: str, **options) -> Iterator[Database]:
+        """A throwaway Derby database in the memory of a local session, for trying a load out."""
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that all executors can reach")
+        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        url = f"jdbc:derby:memory:mart_{uuid.uuid4().hex}"
+        try:
+            yield cls(spark, f"{url};create=true", root, **options)
+        finally:
+            # Derby reports even a successful drop as an error.
+            with suppress(Py4JJavaError):
+                spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
+
     def execute(self, statement: str) -> None:
         with self._connect() as connection, closing(connection.createStatement()) as command:
             command.execute(statement)
@@ -104,6 +133,11 @@ class Database(LoadTarget):
         rows = self.spark.read.jdbc(self.url, f'"{name}"', predicates=self._key_ranges(name), properties=properties)
         return self.definition(name).conform(rows)
 
+    def snapshot(self) -> Tables:
+        # Loads write parents first, so children are copied out first.
+        copies = {name: materialize(self.read(name), "snapshot") for name in reversed(TABLES)}
+        return {name: copies[name] for name in TABLES}
+
     def append(self, name: str, rows: DataFrame) -> None:
         table, staging = self.definition(name), f'"staging_{uuid.uuid4().hex}"'
         writer = rows.write.options(batchsize=INSERT_BATCH_ROWS, numPartitions=self.connections)

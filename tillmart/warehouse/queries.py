@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +11,13 @@ from tillmart.schema import TABLES, stack_tables
 from tillmart.sources.dataset import read_mart, read_staged
 from tillmart.sources.storage import materialize, scratch_folder
 from tillmart.warehouse import amend, sample
-from tillmart.warehouse.database import Database
+from tillmart.warehouse.database import DATABASE_URL_SETTING, Database
 from tillmart.warehouse.layout import ACCESS_KEYS, AccessTable
 from tillmart.warehouse.load import LoadResult, load_batch, load_held_back
 from tillmart.warehouse.mark import as_time, missed_orders
 from tillmart.warehouse.refresh import MonthlyRevenueTable
 from tillmart.warehouse.tables import Warehouse, working_copy
 
-DATABASE_URL_SETTING = "spark.tillmart.jdbc.url"
-
 
 def _load_by_mark(spark: SparkSession, dataset: str, *names: str) -> LoadResult:
     return load_batch(working_copy(spark, dataset, *names), read_staged(spark, dataset, *names), by_mark=True)
@@ -75,17 +73,15 @@ def load_to_database(spark: SparkSession, dataset: str) -> DataFrame:
     embedded Derby database, which only the process of a local session can see.
     """
     records = scratch_folder(spark, "database")
-    database = Database(spark, spark.conf.get(DATABASE_URL_SETTING, None) or _embedded_url(spark), records)
-    history = materialize(load_batch(database, read_mart(spark, dataset), by_mark=False).summary(), "summary")
-    increment = materialize(load_batch(database, read_staged(spark, dataset), by_mark=True).summary(), "summary")
-    return stack({"mart": history, "staged": increment}, "batch")
-
-
-def _embedded_url(spark: SparkSession) -> str:
-    if spark.sparkContext.master.split("[")[0] != "local":
-        raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that all executors can reach")
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:mart_{uuid.uuid4().hex};create=true"
+    named = spark.conf.get(DATABASE_URL_SETTING, None)
+    opened = nullcontext(Database.from_settings(spark, records)) if named else Database.embedded(spark, records)
+    with opened as database:
+        history = load_batch(database, read_mart(spark, dataset), by_mark=False, gated=True)
+        # A summary counts the stored rows, so it is kept before they change again.
+        summaries = {"mart": materialize(history.summary(), "summary")}
+        increment = load_batch(database, read_staged(spark, dataset), by_mark=True)
+        summaries["staged"] = materialize(increment.summary(), "summary")
+    return stack(summaries, "batch")
 
 
 def merge_dimensions(spark: SparkSession, dataset: str) -> DataFrame:

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.schema import TABLES, Table
+from tillmart.schema import TABLES, Table, Tables
 
 
 class LoadTarget(ABC):
@@ -24,6 +24,10 @@ class LoadTarget(ABC):
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
 
+    @abstractmethod
+    def snapshot(self) -> Tables:
+        """All tables as of now; later loads do not show, and no row lacks a parent that is being loaded."""
+
     @abstractmethod
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows whose keys the table lacks."""
