@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         # A zone with summer time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms2g",
     }
     session = build_session("tillmart tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -87,11 +87,23 @@ def test_a_missing_source_fails_and_is_named(spark, tmp_path, caplog):
     assert not files_under(tmp_path)
 
 
+def test_a_file_that_lacks_a_column_is_reported_or_fails_a_strict_run(spark, drop, tmp_path, caplog):
+    (drop / "narrow.csv").write_text(SECOND_EXPORT.replace("Country", "Land"))
+    assert run("transform", drop, tmp_path / "out", "--strict") == 1
+    assert "narrow.csv is refused: missing_columns Country" in caplog.text
+    assert not (tmp_path / "out").exists()
+    assert run("extract", drop, tmp_path / "out") == 0
+    refused = spark.read.parquet(f"{tmp_path}/out/refused_files")
+    assert bag(refused) == bag([(None, "narrow.csv", "missing_columns", "Country")])
+
+
 def test_two_days_of_operation(spark, drop, tmp_path):
     mart, out = tmp_path / "mart", tmp_path / "out"
     assert run("run", drop, mart, out) == 0
     assert bag(spark.read.parquet(f"{out}/reports/top_products_qty")) == bag([("007", "café cup", 3)])
     assert bag(spark.read.parquet(f"{out}/processed/preview").select("row_count")) == {(1,): 4}
+    rejected = spark.read.parquet(f"{out}/processed/rejected_lines").drop("file_id")
+    assert bag(rejected) == bag([("first.csv", 3, "cancelled"), ("first.csv", 4, "no_customer")])
     assert spark.read.parquet(f"{out}/audit/results").where("passed").count() == 12
 
     (drop / "second.csv").write_text(SECOND_EXPORT)

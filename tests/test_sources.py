@@ -93,6 +93,7 @@ def test_awkward_values_survive_the_hand_over_and_replace_earlier_output(spark,
     write_processed(spark, tables(spark, order_items=[("old", "old", 1)]), str(tmp_path))
     written = write_processed(spark, batch, str(tmp_path))
     assert written == {"customers": 3, "products": len(texts), "orders": 3, "order_items": 0}
+    assert (tmp_path / "orders" / "_row_count").read_text() == "3"
     for name, rows in read_processed(spark, str(tmp_path)).items():
         assert bag(rows) == bag(batch[name])
 

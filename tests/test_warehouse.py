@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, files_under, plan, tables
+from tests.support import arrow_table, bag, files_under, plan, tables
 from tillmart.schema import TABLES
 from tillmart.sources.dataset import read_mart
 from tillmart.warehouse import amend, sample
@@ -106,6 +108,14 @@ def test_a_load_that_stops_in_the_middle_of_a_table_can_be_restarted(spark, ware
     assert holds(warehouse, STORED, NEW)
 
 
+def test_task_output_that_a_killed_load_left_behind_is_not_committed_by_the_next(warehouse, batch):
+    task = Path(warehouse.location("customers").removeprefix("file:"), "_temporary/0/task_202301010000_0001_m_000000")
+    task.mkdir(parents=True)
+    pq.write_table(arrow_table(TABLES["customers"].schema, NEW["customers"]), task / "part-0.parquet")
+    load_batch(warehouse, {"customers": batch["customers"]}, by_mark=True)
+    assert holds(warehouse, STORED, {"customers": NEW["customers"]})
+
+
 def test_held_back_rows_are_loaded_later_without_being_sent_again(spark, warehouse, batch):
     load_batch(warehouse, batch, by_mark=True)
     load_batch(warehouse, {"customers": tables(spark, customers=[(4, "Dd")])["customers"]}, by_mark=True)

@@ -16,9 +16,10 @@ from tillmart.plans.load import run_load
 from tillmart.plans.reporting import run_reports
 from tillmart.plans.transform import run_transform
 from tillmart.quality.gate import QualityGateError
-from tillmart.schema import FEED_SCHEMA, SUMMED_QUANTITY, MissingColumnsError
+from tillmart.schema import FEED_SCHEMA, SUMMED_QUANTITY
 from tillmart.session import build_session
 from tillmart.sources.processed import read_processed
+from tillmart.sources.raw_csv import RefusedFileError
 from tillmart.sources.storage import require_path, write_table
 from tillmart.streaming.csv_ingest import CsvIngest
 from tillmart.streaming.job import watch_parquet
@@ -54,7 +55,7 @@ def extract(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def transform(spark: SparkSession, args: Namespace) -> None:
     """Clean, model and gate the raw CSV files, and write the four processed tables."""
-    run_transform(spark, args.source, args.output, TIME_READERS[args.dates])
+    run_transform(spark, args.source, args.output, TIME_READERS[args.dates], strict=args.strict)
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -83,7 +84,7 @@ def reports(spark: SparkSession, args: Namespace) -> DataFrame:
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Transform, load, audit and report in one go."""
     processed = f"{args.output}/processed"
-    run_transform(spark, args.source, processed, TIME_READERS[args.dates])
+    run_transform(spark, args.source, processed, TIME_READERS[args.dates], strict=args.strict)
     target = _target(spark, args)
     run_load(processed, target, by_mark=not args.by_key)
     run_audit(spark, {"mart": target.snapshot()}, f"{args.output}/audit")
@@ -112,12 +113,12 @@ _TARGET = ("warehouse", "--database", "--buckets")
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], tuple[str, ...]] = {
     extract: ("source", "output"),
-    transform: ("source", "output", "--dates"),
+    transform: ("source", "output", "--dates", "--strict"),
     load: ("processed", *_TARGET, "--by-key"),
     catch_up: _TARGET,
     audit: (*_TARGET, "output", "--staged"),
     reports: (*_TARGET, "output"),
-    run: ("source", *_TARGET, "output", "--dates", "--by-key"),
+    run: ("source", *_TARGET, "output", "--dates", "--strict", "--by-key"),
     stream_files: ("source", "output", "--every"),
     stream_load: ("inbox", *_TARGET, "output", "--every"),
     query: ("name", "dataset", "--save"),
@@ -132,6 +133,7 @@ _ARGUMENTS = {
     "name": {"help": "one of: %(choices)s", "choices": list(named_queries()), "metavar": "name"},
     "dataset": {"help": "a folder with the Parquet tables that the query reads"},
     "--dates": {"help": "how dates are written (%(default)s)", "choices": list(TIME_READERS), "default": "day-first"},
+    "--strict": {"help": "fail on a file that lacks columns, instead of setting it aside", "action": "store_true"},
     "--by-key": {"help": "also load orders that are not after the high-water mark", "action": "store_true"},
     "--database": {"help": f"use the SQL database that {DATABASE_URL_SETTING} names", "action": "store_true"},
     "--buckets": {"help": "bucket a new warehouse by primary key, so that loads never shuffle it", "type": int},
@@ -159,7 +161,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillmart").setLevel(logging.INFO)
     try:
         result = args.job(build_session(f"tillmart {args.job.__name__}"), args)
-    except (FileNotFoundError, MissingColumnsError, QualityGateError) as error:
+    except (FileNotFoundError, RefusedFileError, QualityGateError) as error:
         log.error("%s", error)
         return 1
     if result is not None:

@@ -50,13 +50,17 @@ def _parsed(lines: DataFrame, read_time: TimeReader) -> DataFrame:
     )
 
 
-def _typed_where(lines: DataFrame, keep: Column, read_time: TimeReader) -> DataFrame:
-    typed = {
+def _first_broken_rule() -> Column:
+    return first_that_holds({name: F.expr(rule) for name, rule in REJECTION_RULES.items()})
+
+
+def _typed(parsed: DataFrame) -> DataFrame:
+    columns = {
         "description": strip_white_space(F.col("description")),
         "invoice_date": F.col("_time"),
         "unit_price": F.col("_price"),
     }
-    return _parsed(lines, read_time).where(keep).withColumns(typed).drop("_time", "_price")
+    return parsed.withColumns(columns).drop("_time", "_price")
 
 
 def with_whole_numbers(records: DataFrame) -> DataFrame:
@@ -72,23 +76,27 @@ def with_whole_numbers(records: DataFrame) -> DataFrame:
 
 def clean(lines: DataFrame, read_time: TimeReader = parsing.day_first_time) -> DataFrame:
     """The lines that break no rule, with parsed time, rounded price and stripped description."""
-    return _typed_where(lines, _is_sale(), read_time)
+    return _typed(_parsed(lines, read_time).where(_is_sale()))
 
 
 def cancellations(lines: DataFrame, read_time: TimeReader = parsing.day_first_time) -> DataFrame:
     """The usable lines of cancellation invoices, typed like sales. Their quantities are negative."""
-    return _typed_where(lines, _is_cancellation(), read_time)
+    return _typed(_parsed(lines, read_time).where(_is_cancellation()))
 
 
 def sales_and_cancellations(lines: DataFrame, read_time: TimeReader = parsing.day_first_time) -> DataFrame:
     """Both kinds of usable line in one pass; the sign of the quantity tells them apart."""
-    return _typed_where(lines, _is_sale() | _is_cancellation(), read_time)
+    return _typed(_parsed(lines, read_time).where(_is_sale() | _is_cancellation()))
 
 
 def with_rejection_reason(lines: DataFrame, read_time: TimeReader = parsing.day_first_time) -> DataFrame:
     """Every line unchanged, plus ``reason``: the first rule that it breaks, null for a sale."""
-    reason = first_that_holds({name: F.expr(rule) for name, rule in REJECTION_RULES.items()})
-    return _parsed(lines, read_time).withColumn("reason", reason).drop("_time", "_price")
+    return _parsed(lines, read_time).withColumn("reason", _first_broken_rule()).drop("_time", "_price")
+
+
+def typed_with_rejection(lines: DataFrame, read_time: TimeReader = parsing.day_first_time) -> DataFrame:
+    """Every line typed like a sale, plus ``rejection``: the first rule that it breaks, null for a sale."""
+    return _typed(_parsed(lines, read_time).withColumn("rejection", _first_broken_rule()))
 
 
 def quarantine_rejected(lines: DataFrame, folder: str) -> DataFrame:

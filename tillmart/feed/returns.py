@@ -9,6 +9,7 @@ from tillmart.functions.aggregates import MONEY, sum_or_zero
 from tillmart.functions.periods import month_start
 from tillmart.operators.joins import lookup
 from tillmart.operators.ordered import Slices
+from tillmart.sources.storage import materialize
 
 _PURCHASE = ["customer_id", "stock_code"]
 
@@ -19,6 +20,8 @@ def match_cancellations(sales: DataFrame, cancellations: DataFrame) -> DataFrame
     An as-of join without pairs: both kinds of line go on one timeline per customer and product, and
     each cancellation takes the last sale before it. Within a minute, sales come first.
     """
+    # Stored, the cancellations have a known size. While they are few, the sales need no shuffle to meet them.
+    cancellations = materialize(cancellations, "cancellations")
     candidates = lookup(sales, cancellations.select(*_PURCHASE).distinct(), _PURCHASE, "left_semi")
     events = candidates.unionByName(cancellations).select(
         *_PURCHASE, "invoice_date", (F.col("quantity") < 0).alias("cancels"), "line_id", "invoice_no", "quantity"

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
-_RECORD = rf"(?=[^\r\n]|\r(?!\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_PLAIN_LINE = r'[^"\r\n]++(?=\r?\n)'
+# The first alternative only saves time: most records are one line without quotes.
+_RECORD = rf"{_PLAIN_LINE}|(?=[^\r\n]|\r(?!\n|\z)){_FIELD}(?:,{_FIELD})*+"
 _ENDS_IN_QUOTES = rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 
@@ -32,12 +34,11 @@ def ends_in_quotes(text: Column) -> Column:
 
 
 def fields(record: Column) -> Column:
-    """The fields of a record, still quoted."""
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    """The values of the fields of a record."""
+    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The value of a field."""
+def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, f'^"({_QUOTED_TEXT})"', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -81,8 +81,8 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
             _places_to_try(owned, count).join(popularity.select("place", "stock_code"), "place"),
         ]
     )
-    # Decimals add up to the same sum in any order, so equal scores stay equal from run to run.
-    pull = F.sum((F.col("share") * F.col("gain")).cast("decimal(8,7)")).cast("double")
+    # Whole billionths add up to the same sum in any order, so equal scores stay equal from run to run.
+    pull = F.sum(F.floor(F.col("share") * F.col("gain") * 1e9)) / 1e9
     scored = (
         evidence.groupBy("customer_id", "stock_code")
         .agg(pull.alias("pull"), F.count("is_owned").alias("is_owned"))

@@ -9,22 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmart.feed.profiling import null_profile
 from tillmart.schema import LINE_COLUMNS, RAW_COLUMNS
 from tillmart.sources.raw_csv import RawScan
-from tillmart.sources.storage import write_table
+from tillmart.sources.storage import write_tables
 
 log = logging.getLogger(__name__)
 
 
-def land_raw_files(spark: SparkSession, source: str, output: str) -> RawScan:
-    """Parse ``source`` into ``output/landing`` and warn about whatever went to its quarantine."""
-    landed = RawScan.of_folder(spark, source).land(f"{output}/landing")
-    if set_aside := dict(landed.quarantine.groupBy("reason").count().collect()):
-        log.warning("Files and records of %s quarantined in %s/landing, by reason: %s", source, output, set_aside)
-    return landed
-
-
 def run_extract(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Land the files of ``source``; store in ``output/profile``, and return, the missing values per column."""
-    lines = land_raw_files(spark, source, output).lines.select(*LINE_COLUMNS).toDF(*RAW_COLUMNS)
-    profile = write_table(null_profile(lines), f"{output}/profile")
-    log.info("Extracted %d records with the columns %s", profile.first().row_count, lines.columns)
-    return profile
+    """Land the files of ``source`` and return the number of records and of missing values per column.
+
+    Writes that ``profile``, the text ``records``, the ``quarantine`` and the list of ``refused_files``
+    under ``output``.
+    """
+    landed = RawScan.of_folder(spark, source).land(output)
+    lines = landed.lines.select(*LINE_COLUMNS).toDF(*RAW_COLUMNS)
+    stored = write_tables(spark, {"profile": null_profile(lines), "refused_files": landed.refused_files}, output)
+    if refused := stored["refused_files"].count():
+        log.warning("Refused %d files of %s; see %s/refused_files", refused, source, output)
+    log.info("Extracted %d records with the columns %s", stored["profile"].first().row_count, lines.columns)
+    return stored["profile"]

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.feed.cleaning import TimeReader, clean, with_whole_numbers
+from tillmart.feed.cleaning import TimeReader
+from tillmart.feed.intake import Intake
 from tillmart.feed.modelling import Model
 from tillmart.functions.parsing import day_first_time
-from tillmart.plans.extract import land_raw_files
 from tillmart.quality.gate import enforce
 from tillmart.schema import TABLES, Tables, stack_tables
 from tillmart.sources.processed import read_processed, write_processed
-from tillmart.sources.raw_csv import RECORD_POSITION
-from tillmart.sources.storage import materialize, scratch_folder, write_tables
+from tillmart.sources.raw_csv import RECORD_POSITION, RawScan
+from tillmart.sources.storage import scratch_folder, write_tables
+
+log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 3
 
@@ -37,15 +40,21 @@ def _preview(tables: Tables, row_counts: dict[str, int]) -> DataFrame:
     return stack_tables(heads)
 
 
-def run_transform(spark: SparkSession, source: str, output: str, read_time: TimeReader = day_first_time) -> Tables:
+def run_transform(
+    spark: SparkSession, source: str, output: str, read_time: TimeReader = day_first_time, *, strict: bool = False
+) -> Tables:
     """Write the tables of the files in ``source`` as CSV to ``output/<table>``; return them as written.
 
-    ``output/preview`` records each table's size and first rows, and ``output/quarantine`` the refused
-    files and records. A failed gate raises before anything in ``output`` is touched.
+    Beside them, ``preview`` records each table's size and first rows, ``rejected_lines`` what cleaning
+    dropped, and ``quarantine`` the refused files and records. A failed gate raises before anything in
+    ``output`` is touched. With ``strict``, so does a refused file.
     """
-    landed = land_raw_files(spark, source, scratch_folder(spark, "landing"))
-    sales = materialize(clean(with_whole_numbers(landed.lines), read_time), "clean-lines")
-    tables = model_and_gate(sales, RECORD_POSITION)
-    records = {"preview": _preview(tables, write_processed(spark, tables, output)), "quarantine": landed.quarantine}
-    write_tables(spark, records, output)
+    intake = Intake.store(RawScan.of_folder(spark, source), f"{scratch_folder(spark, 'intake')}/rows", read_time)
+    if strict:
+        RawScan(intake.rows).require_all_files()
+    tables = model_and_gate(intake.sales, RECORD_POSITION)
+    preview = _preview(tables, write_processed(spark, tables, output))
+    records = {"preview": preview, "rejected_lines": intake.rejected, "quarantine": intake.quarantine}
+    if quarantined := write_tables(spark, records, output)["quarantine"].count():
+        log.warning("Refused %d files and records of %s; see %s/quarantine", quarantined, source, output)
     return read_processed(spark, output)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.operators.frames import concurrently, count_while_writing
 from tillmart.schema import SUMMED_QUANTITY, TABLES, Tables
-from tillmart.sources.storage import require_path
+from tillmart.sources.storage import require_path, write_marker
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +40,16 @@ def _write_csv(frame: DataFrame, path: str) -> None:
 
 
 def write_processed(spark: SparkSession, tables: Tables, folder: str) -> dict[str, int]:
-    """Write each table to ``folder/<name>`` in place of earlier output; return the rows written."""
+    """Write each table to ``folder/<name>`` in place of earlier output; return the rows written.
+
+    That number is also kept in the file ``_row_count`` beside each table's CSV files.
+    """
 
     def write(name: str) -> int:
         rows = tables[name].select(*TABLES[name].columns)
-        return count_while_writing(rows, lambda counted: _write_csv(counted, f"{folder}/{name}"))
+        count = count_while_writing(rows, lambda counted: _write_csv(counted, f"{folder}/{name}"))
+        write_marker(spark, f"{folder}/{name}/_row_count", count)
+        return count
 
     written = concurrently(spark, write, tables)
     log.info("Rows written to %s: %s", folder, written)

@@ -26,7 +26,7 @@ def csv_read_lines(spark: SparkSession, dataset: str) -> DataFrame:
     """Restore the archived files to a folder and read their records as text, quarantining the rest."""
     work = scratch_folder(spark, "raw")
     drop = archive.restore(read_archive(spark, dataset), f"{work}/drop")
-    return RawScan.of_folder(spark, drop).land(f"{work}/landing").lines.drop("file_name")
+    return RawScan.of_folder(spark, drop).land(work).lines.drop("file_name")
 
 
 def processed_csv_round_trip(spark: SparkSession, dataset: str) -> DataFrame:

@@ -24,9 +24,13 @@ from tillmart.sources.storage import write_table
 RECORD_POSITION = ("file_id", "file_name", "record_no")
 
 
+class RefusedFileError(ValueError):
+    """A raw file cannot be read as invoice lines."""
+
+
 def with_header_check(frame: DataFrame, header: Column) -> DataFrame:
     """Add ``column_count``, ``missing_columns`` and ``positions``: where each required name first stands."""
-    names = F.transform(csv_text.fields(header), lambda field: strip_white_space(csv_text.unquote(field)))
+    names = F.transform(csv_text.fields(header), strip_white_space)
     named = with_costly_columns(frame, names=F.coalesce(names, F.array()))
     return with_costly_columns(
         named,
@@ -38,7 +42,10 @@ def with_header_check(frame: DataFrame, header: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawScan:
-    """Everything found in some raw files: one row per record, and one per refused file."""
+    """Everything found in some raw files: one row per record, and one per refused file.
+
+    ``reason`` is null on the accepted records.
+    """
 
     rows: DataFrame
 
@@ -53,24 +60,30 @@ class RawScan:
         return cls.of_pieces(records.read_pieces(files, piece_bytes).unionByName(records.empty_file_pieces(files)))
 
     def land(self, folder: str) -> RawScan:
-        """Parse the files once into Parquet, under ``status=accepted`` and ``status=quarantined``."""
-        return RawScan(write_table(self.rows, folder, "status"))
+        """Parse the files once into the Parquet table ``folder/records``; copy what is refused to ``quarantine``."""
+        landed = RawScan(write_table(self.rows, f"{folder}/records"))
+        write_table(landed.quarantine, f"{folder}/quarantine")
+        return landed
 
     @property
     def lines(self) -> DataFrame:
         """The accepted records: their position and the eight columns as text, missing values null."""
-        return self.rows.where("status = 'accepted'").select(*RECORD_POSITION, *LINE_COLUMNS)
+        return self.rows.where("reason IS NULL").select(*RECORD_POSITION, *LINE_COLUMNS)
 
     @property
     def quarantine(self) -> DataFrame:
         """Over-long records and refused files (as record 0, their header), each with a reason."""
-        quarantined = self.rows.where("status = 'quarantined'")
-        return quarantined.select(*RECORD_POSITION, "reason", "missing_columns", "record")
+        return self.rows.where("reason IS NOT NULL").select(*RECORD_POSITION, "reason", "missing_columns", "record")
 
     @property
     def refused_files(self) -> DataFrame:
         return self.quarantine.where("record_no = 0").select("file_id", "file_name", "reason", "missing_columns")
 
+    def require_all_files(self) -> None:
+        """Raise ``RefusedFileError`` for the first refused file, if there is one."""
+        if refused := self.refused_files.orderBy("file_id", "file_name").first():
+            raise RefusedFileError(f"{refused.file_name} is refused: {refused.reason} {refused.missing_columns}")
+
 
 def _judged_pieces(pieces: DataFrame) -> DataFrame:
     """Name the file of each piece and give ``refusal``, the reason not to read that file."""
@@ -103,18 +116,15 @@ def _numbered_records(pieces: DataFrame) -> DataFrame:
 
 
 def _with_values(numbered: DataFrame) -> DataFrame:
-    cut = with_costly_columns(numbered, fields=csv_text.fields(F.col("record")))
-    values = {
-        column: csv_text.unquote(F.expr(f"get(fields, positions[{index}] - 1)"))
+    """Pick each record's eight values by its file's header, and decide whether it is accepted."""
+    values = (
+        null_if_missing(F.expr(f"get(fields, positions[{index}] - 1)")).alias(column)
         for index, column in enumerate(LINE_COLUMNS)
-    }
-    reason = F.coalesce("refusal", F.when(F.size("fields") > F.col("column_count"), "too_many_fields"))
-    accepted = F.col("reason").isNull()
-    return with_costly_columns(cut, reason=reason, **values).select(
-        *RECORD_POSITION,
-        *(null_if_missing(F.col(column)).alias(column) for column in LINE_COLUMNS),
-        "reason",
-        "missing_columns",
-        F.when(~accepted, F.col("record")).alias("record"),
-        F.when(accepted, "accepted").otherwise("quarantined").alias("status"),
+    )
+    too_long = F.size("fields") > F.col("column_count")
+    quarantined_text = F.when(F.col("reason").isNotNull(), F.col("record")).alias("record")
+    return (
+        numbered.withColumn("fields", csv_text.fields(F.col("record")))
+        .withColumn("reason", F.coalesce("refusal", F.when(too_long, "too_many_fields")))
+        .select(*RECORD_POSITION, *values, "reason", "missing_columns", quarantined_text)
     )

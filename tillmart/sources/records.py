@@ -23,7 +23,7 @@ from tillmart.sources.storage import materialize, require_path
 ENCODING = "ISO-8859-1"
 
 # A task holds one piece in memory at a time, at about five times this size.
-PIECE_BYTES = 32 * 1024 * 1024
+PIECE_BYTES = 16 * 1024 * 1024
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.feed.cleaning import clean, with_whole_numbers
+from tillmart.feed.intake import Intake
 from tillmart.sources import records
 from tillmart.sources.raw_csv import RawScan
 from tillmart.sources.storage import require_path
@@ -43,13 +43,14 @@ class CsvIngest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         listing = records.list_files(self.spark, self.drop)
+        # A batch is at most ``files_per_batch`` names. As a filter on the listing, they keep other files unopened.
         arrived = listing.where(F.col("uri").isin([row.uri for row in batch.collect()]))
         pieces = records.read_pieces(arrived).unionByName(records.empty_file_pieces(listing))
-        landed = RawScan.of_pieces(pieces).land(f"{self.folder}/last_batch")
+        intake = Intake.store(RawScan.of_pieces(pieces), f"{self.folder}/last_batch")
         # Empty files never show in a batch. They are found in the listing, and reported the first time.
         reported = self.quarantine.with_batch_ids().where(f"batch_id < {batch_id} AND reason = 'no_header'")
-        self.quarantine.write(landed.quarantine.join(reported, "file_name", "left_anti"), batch_id)
-        self.lines.write(clean(with_whole_numbers(landed.lines)), batch_id)
+        self.quarantine.write(intake.quarantine.join(reported, "file_name", "left_anti"), batch_id)
+        self.lines.write(intake.sales, batch_id)
 
     def result(self) -> DataFrame:
         return self.lines.read()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,19 @@ from tillmart.streaming.sinks import AppendTable
 _PAIRS = f"{ORDER_ITEMS.schema}, customer_id bigint, invoice_date timestamp_ntz"
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch.
+
+    Streaming deduplication does not combine before its shuffle, so all copies of a row would go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 class OrdersWithItems(StreamJob):
     """Append each distinct item with each distinct header of its invoice, once both have arrived.
 
@@ -47,7 +63,7 @@ class OrdersWithItems(StreamJob):
         return self.pairs.read()
 
     def _once(self, rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-        rows = rows.where("invoice_no IS NOT NULL")
+        rows = _thin_out_copies(rows.where("invoice_no IS NOT NULL"))
         if self.patience:
             return rows.withWatermark("arrived_at", self.patience).dropDuplicatesWithinWatermark(list(columns))
         return rows.dropDuplicates(list(columns))

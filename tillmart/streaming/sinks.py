@@ -22,8 +22,11 @@ class AppendTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.parquet(f"{self.folder}/batch_id={batch_id}", mode="overwrite")
 
-    def with_batch_ids(self) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.folder)
+    def with_batch_ids(self, first: int = 0) -> DataFrame:
+        """The rows of the batches from ``first`` on. The folders of earlier ones are not even listed."""
+        batches = storage.numbered_entries(self.spark, self.folder, "batch_id=")
+        reader = self.spark.read.schema(f"{self.schema}, batch_id bigint").option("basePath", self.folder)
+        return reader.parquet(*(f"{self.folder}/batch_id={batch}" for batch in batches if batch >= first))
 
     def read(self) -> DataFrame:
         return self.with_batch_ids().drop("batch_id")
@@ -66,7 +69,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         folded = self._folded_through()
-        rows = self.changes.with_batch_ids().where(F.col("batch_id") > folded)
+        rows = self.changes.with_batch_ids(first=folded + 1)
         if folded >= 0:
             base = self.spark.read.schema(self.changes.schema).parquet(f"{self.folder}/base-{folded}")
             rows = rows.unionByName(base.withColumn("batch_id", F.lit(folded)))

@@ -104,7 +104,8 @@ class TopProducts(StreamJob):
 
     def result(self) -> DataFrame:
         """The latest complete leaderboard."""
-        return self.boards.with_batch_ids().where(F.col("batch_id") == self._published()).drop("batch_id")
+        latest = self._published()
+        return self.boards.with_batch_ids(first=latest).where(F.col("batch_id") == latest).drop("batch_id")
 
     def _published(self) -> int:
         return max(storage.numbered_entries(self.spark, self.boards.folder, "_published-"), default=-1)

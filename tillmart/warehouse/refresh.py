@@ -49,7 +49,8 @@ class MonthlyRevenueTable:
         months = F.broadcast(affected_months(mart, inserted))
         orders = mart["orders"].select("*", month_start("invoice_date")).join(months, "month_start", "left_semi")
         orders = materialize(orders.drop("month_start"), "affected-orders")
-        items = mart["order_items"].join(orders, "invoice_no", "left_semi")
+        # Without the rebalancing, the sum per invoice would keep this join from splitting a large invoice.
+        items = mart["order_items"].join(orders, "invoice_no", "left_semi").hint("rebalance")
         self._write({**mart, "orders": orders, "order_items": items}, "dynamic")
 
     def _write(self, mart: Tables, overwrite_mode: str) -> None:
