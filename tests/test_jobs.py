@@ -116,6 +116,16 @@ def test_two_days_of_operation(spark, drop, tmp_path):
     assert bag(spark.read.parquet(f"{out}/reports/monthly_revenue")) == bag(monthly)
 
 
+def test_a_corrected_export_amends_the_stored_rows(spark, drop, tmp_path):
+    stored = {"products": [("007", "cup", Decimal(9))], "orders": [("1", 17, None)], "order_items": [("1", "007", 8)]}
+    warehouse = Warehouse.from_tables(spark, f"{tmp_path}/mart", tables(spark, **stored))
+    assert run("transform", drop / "first.csv", tmp_path / "out") == 0
+    assert run("amend", tmp_path / "out", warehouse.root) == 0
+    assert run("compact", warehouse.root) == 0
+    assert bag(warehouse.read("products")) == bag([("007", "café cup", 2)])
+    assert bag(warehouse.read("order_items")) == bag([("1", "007", 3)])
+
+
 def test_a_named_query_can_be_shown_and_saved(spark, small_shop, tmp_path, capsys):
     assert run("query", "row_counts", small_shop, "--save", tmp_path) == 0
     assert "order_items" in capsys.readouterr().out

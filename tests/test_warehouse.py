@@ -171,12 +171,12 @@ def test_an_invoice_is_replaced_wholly_or_not_at_all(spark, warehouse):
 def test_a_refresh_rewrites_only_the_affected_months(warehouse, batch, tmp_path):
     report = MonthlyRevenueTable(warehouse, f"{tmp_path}/report")
     report.rebuild()
-    january = files_under(f"{report.folder}/month_start=2023-01-01")
+    january = files_under(f"{report.path}/month_start=2023-01-01")
     inserted = load_batch(warehouse, batch, by_mark=False).inserted()
     for _ in range(2):
         report.refresh(inserted)
         assert bag(report.read()) == bag([(date(2023, 1, 1), 2), (date(2023, 2, 1), 22), (date(2023, 3, 1), None)])
-    assert january and files_under(f"{report.folder}/month_start=2023-01-01") == january
+    assert january and files_under(f"{report.path}/month_start=2023-01-01") == january
 
 
 def test_a_lookup_in_an_arranged_table_opens_one_folder(spark, dirty_shop, tmp_path):

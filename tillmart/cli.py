@@ -12,11 +12,11 @@ from tillmart.functions import parsing
 from tillmart.named import named_queries
 from tillmart.plans.audit import run_audit
 from tillmart.plans.extract import run_extract
-from tillmart.plans.load import run_load
+from tillmart.plans.load import run_amend, run_load
 from tillmart.plans.reporting import run_reports
 from tillmart.plans.transform import run_transform
 from tillmart.quality.gate import QualityGateError
-from tillmart.schema import FEED_SCHEMA, SUMMED_QUANTITY
+from tillmart.schema import FEED_SCHEMA, SUMMED_QUANTITY, TABLES
 from tillmart.session import build_session
 from tillmart.sources.processed import read_processed
 from tillmart.sources.raw_csv import RefusedFileError
@@ -68,6 +68,20 @@ def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_held_back(_existing_target(spark, args)).summary()
 
 
+def amend(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Update known customers and products, and replace the items of re-sent invoices."""
+    require_path(spark, args.warehouse)
+    return run_amend(args.processed, Warehouse(spark, args.warehouse))
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Gather the small files of many loads into large ones."""
+    require_path(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse)
+    for name in TABLES:
+        warehouse.compact(name)
+
+
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the twelve quality checks and keep their findings."""
     layers = {"mart": _existing_target(spark, args).snapshot()}
@@ -116,6 +130,8 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], tuple[str
     transform: ("source", "output", "--dates", "--strict"),
     load: ("processed", *_TARGET, "--by-key"),
     catch_up: _TARGET,
+    amend: ("processed", "warehouse"),
+    compact: ("warehouse",),
     audit: (*_TARGET, "output", "--staged"),
     reports: (*_TARGET, "output"),
     run: ("source", *_TARGET, "output", "--dates", "--strict", "--by-key"),

@@ -36,13 +36,18 @@ def with_costly_columns(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(row)))
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that the deployment has chosen for a full-size shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of a step that multiplies rows.
 
     Adaptive execution merges partitions by their size before the step. Naming the number of
     partitions keeps them apart.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return frame.repartition(shuffle_partitions(frame), *keys)
 
 
 @contextmanager

@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillmart.operators.frames import cached, shuffle_partitions
 from tillmart.sources.storage import materialize
 
 SLICE = "_slice"
@@ -30,8 +31,16 @@ class Slices:
     @classmethod
     def cut(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
         """Slice ``frame``. Range borders are sampled, so the labels are stored to keep them fixed."""
-        labelled = frame.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
-        return cls(materialize(labelled, "slices"), tuple(keys), tuple(order))
+        # Sampling reads the rows once or twice before the shuffle does.
+        with cached(frame) as rows:
+            ranges = rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
+            labelled = materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "slices")
+        return cls(labelled, tuple(keys), tuple(order))
+
+    @property
+    def by_slice(self) -> DataFrame:
+        """The rows with one slice in each partition, ready for ``within``. Hashing would put several in one."""
+        return self.rows.repartitionById(shuffle_partitions(self.rows), SLICE)
 
     @property
     def within(self) -> WindowSpec:
@@ -72,14 +81,14 @@ class Slices:
             carried[f"_{name}_total"] = F.sum(name).over(_all_rows(self.across))
             combined[name] = F.col(name) + F.coalesce(f"_{name}_before", F.lit(0))
             combined[f"{name}_total"] = F.coalesce(f"_{name}_total", f"{name}_total")
-        rows = self.attach(self.rows.withColumns(local), summary, **carried)
+        rows = self.attach(self.by_slice.withColumns(local), summary, **carried)
         return rows.withColumns(combined).drop(*carried)
 
     def last_before(self, name: str, value: Column) -> DataFrame:
         """Add ``name``: the last non-null ``value`` among the earlier rows of the group."""
         position = F.when(value.isNotNull(), F.struct(*self.order))
         summary = self.summarize(F.max_by(value, position).alias(name))
-        local = self.rows.withColumn(name, F.last(value, ignorenulls=True).over(_earlier_rows(self.within)))
+        local = self.by_slice.withColumn(name, F.last(value, ignorenulls=True).over(_earlier_rows(self.within)))
         carried = F.last(name, ignorenulls=True).over(_earlier_rows(self.across))
         rows = self.attach(local, summary, _carried=carried)
         return rows.withColumn(name, F.coalesce(name, "_carried")).drop("_carried")

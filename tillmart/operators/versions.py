@@ -15,7 +15,7 @@ def _runs(events: Slices, value: str) -> Slices:
     """Runs of consecutive events with one value, numbered from 1 within each slice of a key."""
     changes = ~F.lag(value).over(events.within).eqNullSafe(F.col(value))
     runs = (
-        events.rows.withColumn("starts_run", changes)
+        events.by_slice.withColumn("starts_run", changes)
         .withColumn("run", F.count_if("starts_run").over(events.within.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(SLICE, *events.keys, "run", value)
         .agg(F.min(events.order[0]).alias("valid_from"), F.count("*").alias("events"))

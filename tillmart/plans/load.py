@@ -1,14 +1,17 @@
-"""The load job: add a processed folder to the warehouse."""
+"""The load jobs: add a processed folder to the warehouse, or amend stored rows from it."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.operators.frames import stack
 from tillmart.schema import Tables
 from tillmart.sources.processed import read_processed
+from tillmart.warehouse.amend import merge_dimension, replace_resent_items
 from tillmart.warehouse.load import LoadResult, load_batch
+from tillmart.warehouse.tables import Warehouse
 from tillmart.warehouse.target import LoadTarget
 
 
@@ -24,3 +27,11 @@ def run_load(
     ``read`` opens the folder; by default it holds the CSV tables that the transform job wrote.
     """
     return load_batch(target, read(target.spark, processed), by_mark=by_mark)
+
+
+def run_amend(processed: str, warehouse: Warehouse) -> DataFrame:
+    """Apply the changes in the folder ``processed`` that a load ignores; count them per table and action."""
+    batch = read_processed(warehouse.spark, processed)
+    changes = {name: merge_dimension(warehouse, name, batch[name]) for name in ("customers", "products")}
+    changes["order_items"] = replace_resent_items(warehouse, batch["order_items"])
+    return stack(changes).groupBy("table_name", "action").count()

@@ -1,5 +1,5 @@
-"""Byte-level file access from tasks, for the two things that Spark's own sources cannot do:
-read part of a file, and write a value as a file of its own.
+"""Byte-level file access from tasks, for the things that Spark's own sources cannot do:
+read part of a file, see an empty file, and write a value as a file of its own.
 
 The task functions are nested and use only Arrow and the standard library, so they are sent with the
 job and the executors need no copy of this package.
@@ -14,12 +14,15 @@ from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.sources.storage import make_folder, qualified
 
+# The files that Spark's sources pass over.
+_HIDDEN_NAME = r"^[._]|\._COPYING_$"
+
 
 def _locator() -> Callable[[str], tuple[FileSystem, str]]:
     """A function that turns a Hadoop URI into an Arrow file system and a path on it."""
@@ -30,6 +33,28 @@ def _locator() -> Callable[[str], tuple[FileSystem, str]]:
     return locate
 
 
+def _uri(spark: SparkSession, path: str) -> str:
+    return quote(qualified(spark, path), safe=":/@")
+
+
+def empty_files(spark: SparkSession, source: str) -> DataFrame:
+    """The ``uri`` of each visible file of zero bytes that ``source`` is or holds."""
+    uri, locate = _uri(spark, source), _locator()
+
+    def listed() -> list[str]:
+        system, path = locate(uri)
+        if (itself := system.get_file_info(path)).is_file:
+            return [] if itself.size else [uri]
+        names = (entry.base_name for entry in system.get_file_info(FileSelector(path)) if entry.size == 0)
+        return [f"{uri}/{quote(name)}" for name in names if not re.search(_HIDDEN_NAME, name)]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield pa.record_batch({"uri": pa.array(listed(), pa.string())})
+
+    return spark.range(1, numPartitions=1).mapInArrow(find, "uri string")
+
+
 def read_line_ranges(ranges: DataFrame) -> DataFrame:
     """Add ``content``: the whole lines of the file ``uri`` that begin at a byte in [``start``, ``end``).
 
@@ -67,8 +92,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     meet half a file.
     """
     make_folder(files.sparkSession, folder)
-    uri = quote(qualified(files.sparkSession, folder), safe=":/@")
-    locate = _locator()
+    uri, locate = _uri(files.sparkSession, folder), _locator()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = locate(uri)

@@ -56,8 +56,7 @@ class RawScan:
     @classmethod
     def of_folder(cls, spark: SparkSession, folder: str, piece_bytes: int = records.PIECE_BYTES) -> RawScan:
         """Scan a flat folder, or one file. A missing path fails at once."""
-        files = records.list_files(spark, folder)
-        return cls.of_pieces(records.read_pieces(files, piece_bytes).unionByName(records.empty_file_pieces(files)))
+        return cls.of_pieces(records.pieces_of_folder(spark, folder, piece_bytes))
 
     def land(self, folder: str) -> RawScan:
         """Parse the files once into the Parquet table ``folder/records``; copy what is refused to ``quarantine``."""

@@ -11,13 +11,12 @@ A piece has the columns ``uri``, ``header`` (null if the file has no record), ``
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions import csv_text
-from tillmart.operators.frames import with_costly_columns
-from tillmart.sources.file_io import read_line_ranges
+from tillmart.operators.frames import union_all, with_costly_columns
+from tillmart.sources.file_io import empty_files, read_line_ranges
 from tillmart.sources.storage import materialize, require_path
 
 ENCODING = "ISO-8859-1"
@@ -26,26 +25,34 @@ ENCODING = "ISO-8859-1"
 PIECE_BYTES = 16 * 1024 * 1024
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files of ``folder`` as (uri, length, content). Content is read only if it is used."""
+def pieces_of_folder(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The pieces of all files in ``folder``, each about ``piece_bytes`` long at most."""
     require_path(spark, folder)
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(F.col("_metadata.file_path").alias("uri"), "length", "content")
+    files = with_uri(spark.read.format("binaryFile").load(folder))
+    small = _whole_files(files.where(F.col("length") <= piece_bytes))
+    return union_all([small, *_large_files(files, piece_bytes), pieces_of_empty_files(spark, folder)])
 
 
-def empty_file_pieces(files: DataFrame) -> DataFrame:
-    """One piece without records for each file of zero bytes, which Spark lists but never scans."""
-    uris = pa.array([uri.replace(":///", ":/", 1) for uri in files.inputFiles()], pa.string())
-    empty = files.sparkSession.createDataFrame(pa.table({"uri": uris})).join(files, "uri", "left_anti")
-    return _whole_files(empty.withColumn("content", F.lit(b"")))
+def pieces_of_listed_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The pieces of the files that the rows (uri, length) name."""
+    small = files.where(F.col("length") <= piece_bytes).selectExpr("uri", "0L AS start", "length AS end")
+    return union_all([_whole_files(read_line_ranges(small)), *_large_files(files, piece_bytes)])
 
 
-def read_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The pieces of ``files``, each about ``piece_bytes`` long at most."""
-    pieces = _whole_files(files.where(F.col("length") <= piece_bytes))
+def pieces_of_empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One piece without records for each file of zero bytes, which Spark's sources never show."""
+    return _whole_files(empty_files(spark, folder).withColumn("content", F.lit(b"")))
+
+
+def with_uri(binary_files: DataFrame) -> DataFrame:
+    """A binary file source as (uri, length, content). Content is read only where it is used."""
+    return binary_files.select(F.col("_metadata.file_path").alias("uri"), "length", "content")
+
+
+def _large_files(files: DataFrame, piece_bytes: int) -> list[DataFrame]:
     large = files.where(F.col("length") > piece_bytes).select("uri", "length")
     tasks = large.agg(F.sum(F.ceil(F.col("length") / piece_bytes))).first()[0]
-    return pieces.unionByName(_cut_files(large, piece_bytes, tasks)) if tasks else pieces
+    return [_cut_files(large, piece_bytes, tasks)] if tasks else []
 
 
 def _text() -> Column:

@@ -38,6 +38,11 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Nothing to read at {path}")
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)
@@ -112,9 +117,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def overwrite(frame: DataFrame, path: str, *partition_by: str) -> None:
+    """Store ``frame`` as Parquet in place of all partitions of an earlier table, whatever the session prefers."""
+    frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store ``frame`` as Parquet in place of an earlier table at ``path``; return the stored rows."""
-    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    overwrite(frame, path, *partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillmart.feed.intake import Intake
 from tillmart.sources import records
@@ -24,8 +23,8 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 class CsvIngest(StreamJob):
     """Keeps ``lines`` and ``quarantine`` for the folder ``drop``.
 
-    The stream carries only the names of new files. Their content goes through the batch reader, which
-    reads each file by its own header and cuts large ones into pieces.
+    The stream carries the names and sizes of new files, and tasks fetch their content. So each file is
+    read once, by its own header, and a large one in parallel pieces.
     """
 
     def __init__(self, spark: SparkSession, folder: str, drop: str):
@@ -39,15 +38,12 @@ class CsvIngest(StreamJob):
         require_path(self.spark, self.drop)
         source = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         files = source.option("maxFilesPerTrigger", files_per_batch).load(self.drop)
-        return files.select(F.col("_metadata.file_path").alias("uri"))
+        return records.with_uri(files).drop("content")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        listing = records.list_files(self.spark, self.drop)
-        # A batch is at most ``files_per_batch`` names. As a filter on the listing, they keep other files unopened.
-        arrived = listing.where(F.col("uri").isin([row.uri for row in batch.collect()]))
-        pieces = records.read_pieces(arrived).unionByName(records.empty_file_pieces(listing))
+        pieces = records.pieces_of_listed_files(batch).unionByName(records.pieces_of_empty_files(self.spark, self.drop))
         intake = Intake.store(RawScan.of_pieces(pieces), f"{self.folder}/last_batch")
-        # Empty files never show in a batch. They are found in the listing, and reported the first time.
+        # Empty files never show in a batch. They are found in the folder, and reported the first time.
         reported = self.quarantine.with_batch_ids().where(f"batch_id < {batch_id} AND reason = 'no_header'")
         self.quarantine.write(intake.quarantine.join(reported, "file_name", "left_anti"), batch_id)
         self.lines.write(intake.sales, batch_id)

@@ -31,6 +31,12 @@ INSERT_BATCH_ROWS = 5000
 _SETTINGS_PREFIX = "spark.tillmart.jdbc."
 DATABASE_URL_SETTING = f"{_SETTINGS_PREFIX}url"
 
+# The embedded database writes no log file and caches more than its default of 1,000 pages.
+_EMBEDDED_PROPERTIES = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "20000",
+}
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -76,7 +82,8 @@ class Database(LoadTarget):
     """Connect to ``url`` and create whichever tables, foreign keys and indexes are missing.
 
     ``properties`` go to every connection, for instance a user and password. ``connections`` limits
-    the writing tasks, and a reading task fetches ``rows_per_read`` rows.
+    the writing tasks, and a reading task fetches ``rows_per_read`` rows. A large first load is much
+    faster with ``link_later``, which leaves foreign keys and indexes to a call of ``link`` after it.
     """
 
     def __init__(
@@ -89,6 +96,7 @@ class Database(LoadTarget):
         quantity_type: str = "int",
         connections: int = 8,
         rows_per_read: int = 2_000_000,
+        link_later: bool = False,
     ):
         super().__init__(spark, root, quantity_type)
         self.url = url
@@ -97,7 +105,9 @@ class Database(LoadTarget):
         self.connections = connections
         self.rows_per_read = rows_per_read
         for name in TABLES:
-            self._create_missing(self.definition(name))
+            self._create_if_missing(self.definition(name))
+        if not link_later:
+            self.link()
 
     @classmethod
     def from_settings(cls, spark: SparkSession, root: str, **options) -> Database:
@@ -114,7 +124,8 @@ class Database(LoadTarget):
         """A throwaway Derby database in the memory of a local session, for trying a load out."""
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that all executors can reach")
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        for name, value in _EMBEDDED_PROPERTIES.items():
+            spark._jvm.System.setProperty(name, value)
         url = f"jdbc:derby:memory:mart_{uuid.uuid4().hex}"
         try:
             yield cls(spark, f"{url};create=true", root, **options)
@@ -123,6 +134,16 @@ class Database(LoadTarget):
             with suppress(Py4JJavaError):
                 spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
 
+    def link(self) -> None:
+        """Create whichever indexes and foreign keys are missing."""
+        for name, column in ACCESS_KEYS.items():
+            if f"{name}_by_{column}" not in self._catalog("getIndexInfo", name, "INDEX_NAME", False, True):
+                self.execute(f'CREATE INDEX "{name}_by_{column}" ON "{name}" ("{column}")')
+        for name, table in TABLES.items():
+            for link in table.foreign_keys:
+                if link.column not in self._catalog("getImportedKeys", name, "FKCOLUMN_NAME"):
+                    self.execute(f'ALTER TABLE "{name}" ADD FOREIGN KEY ("{link.column}") REFERENCES "{link.parent}"')
+
     def execute(self, statement: str) -> None:
         with self._connect() as connection, closing(connection.createStatement()) as command:
             command.execute(statement)
@@ -186,25 +207,20 @@ class Database(LoadTarget):
             properties.setProperty(name, value)
         return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
-    def _create_missing(self, table: Table) -> None:
+    def _catalog(self, listing: str, table: str, label: str, *options) -> set[str]:
+        """The values of ``label`` in one of JDBC's metadata listings for a table."""
         with self._connect() as connection:
-            metadata, place = connection.getMetaData(), (connection.getCatalog(), connection.getSchema(), table.name)
-            if table.name not in set(_column_of(metadata.getTables(*place, None), "TABLE_NAME")):
-                columns = ", ".join(
-                    f'"{column}" {self.dialect.column_type(table, column)}{" NOT NULL" if column in table.key else ""}'
-                    for column in table.columns
-                )
-                self.execute(f'CREATE TABLE "{table.name}" ({columns}, PRIMARY KEY ({_names(table.key)}))')
-            indexes = set(_column_of(metadata.getIndexInfo(*place, False, True), "INDEX_NAME"))
-            linked = set(_column_of(metadata.getImportedKeys(*place), "FKCOLUMN_NAME"))
-        if (column := ACCESS_KEYS.get(table.name)) and f"{table.name}_by_{column}" not in indexes:
-            self.execute(f'CREATE INDEX "{table.name}_by_{column}" ON "{table.name}" ("{column}")')
-        for link in table.foreign_keys:
-            if link.column not in linked:
-                self.execute(
-                    f'ALTER TABLE "{table.name}" ADD FOREIGN KEY ("{link.column}") '
-                    f'REFERENCES "{link.parent}" ("{link.column}")'
-                )
+            ask = getattr(connection.getMetaData(), listing)
+            return set(_column_of(ask(connection.getCatalog(), connection.getSchema(), table, *options), label))
+
+    def _create_if_missing(self, table: Table) -> None:
+        if table.name in self._catalog("getTables", table.name, "TABLE_NAME", None):
+            return
+        columns = ", ".join(
+            f'"{column}" {self.dialect.column_type(table, column)}{" NOT NULL" if column in table.key else ""}'
+            for column in table.columns
+        )
+        self.execute(f'CREATE TABLE "{table.name}" ({columns}, PRIMARY KEY ({_names(table.key)}))')
 
     def _key_ranges(self, name: str) -> list[str]:
         """Conditions that divide the table evenly, found in one walk along its primary key index."""

@@ -73,10 +73,13 @@ def load_to_database(spark: SparkSession, dataset: str) -> DataFrame:
     embedded Derby database, which only the process of a local session can see.
     """
     records = scratch_folder(spark, "database")
-    named = spark.conf.get(DATABASE_URL_SETTING, None)
-    opened = nullcontext(Database.from_settings(spark, records)) if named else Database.embedded(spark, records)
+    if spark.conf.get(DATABASE_URL_SETTING, None):
+        opened = nullcontext(Database.from_settings(spark, records, link_later=True))
+    else:
+        opened = Database.embedded(spark, records, link_later=True)
     with opened as database:
         history = load_batch(database, read_mart(spark, dataset), by_mark=False, gated=True)
+        database.link()
         # A summary counts the stored rows, so it is kept before they change again.
         summaries = {"mart": materialize(history.summary(), "summary")}
         increment = load_batch(database, read_staged(spark, dataset), by_mark=True)
@@ -106,7 +109,7 @@ def replace_resent_orders(spark: SparkSession, dataset: str) -> DataFrame:
 
 def monthly_revenue_refresh(spark: SparkSession, dataset: str) -> DataFrame:
     """Store the monthly revenue, load the staged batch by key and refresh it; return it before and after."""
-    report = MonthlyRevenueTable(working_copy(spark, dataset), f"{scratch_folder(spark, 'reports')}/monthly_revenue")
+    report = MonthlyRevenueTable(working_copy(spark, dataset), scratch_folder(spark, "reports"))
     report.rebuild()
     before = materialize(report.read().withColumnRenamed("revenue", "revenue_before"), "report")
     report.refresh(load_batch(report.warehouse, read_staged(spark, dataset), by_mark=False).inserted())

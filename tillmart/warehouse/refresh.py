@@ -26,13 +26,17 @@ def affected_months(mart: Tables, inserted: Tables) -> DataFrame:
 
 @dataclass(frozen=True)
 class MonthlyRevenueTable:
-    """The report in ``folder``, with one partition per month."""
+    """The report in ``folder/monthly_revenue``, with one partition per month."""
 
     warehouse: Warehouse
     folder: str
 
+    @property
+    def path(self) -> str:
+        return f"{self.folder}/monthly_revenue"
+
     def read(self) -> DataFrame:
-        stored = self.warehouse.spark.read.schema(f"revenue {MONEY}, month_start date").parquet(self.folder)
+        stored = self.warehouse.spark.read.schema(f"revenue {MONEY}, month_start date").parquet(self.path)
         return stored.select("month_start", "revenue")
 
     def rebuild(self) -> None:
@@ -55,4 +59,4 @@ class MonthlyRevenueTable:
 
     def _write(self, mart: Tables, overwrite_mode: str) -> None:
         writer = Reports(mart).monthly_revenue().write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.folder, mode="overwrite", partitionBy="month_start")
+        writer.parquet(self.path, mode="overwrite", partitionBy="month_start")
