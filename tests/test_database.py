@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from tests.support import bag, duck, tables
+from tests.support import bag, duck, frame, tables
+from tillmart.schema import FEED_SCHEMA
 from tillmart.statements import statement
+from tillmart.streaming.mart_load import MartLoad
 from tillmart.warehouse import queries
 from tillmart.warehouse.database import DATABASE_URL_SETTING, Database
 from tillmart.warehouse.load import load_batch
@@ -46,6 +48,7 @@ def test_rows_that_a_retried_task_sends_twice_arrive_once(spark, database):
 
 
 def test_a_second_load_inserts_nothing_and_refuses_codes_that_would_collide(spark, database, settings):
+    # The user name is made up; the embedded database accepts any.
     settings({DATABASE_URL_SETTING: database.url, "spark.tillmart.jdbc.user": "app"})
     reopened = Database.from_settings(spark, database.root)
     batch = tables(spark, **ROWS | {"products": [*ROWS["products"], ("A ", None, None)]})
@@ -56,6 +59,16 @@ def test_a_second_load_inserts_nothing_and_refuses_codes_that_would_collide(spar
     assert bag(result.ledger.quarantined("products").select("stock_code", "reason")) == bag([("A ", "key_collision")])
 
 
+def test_a_stream_does_not_stall_on_new_codes_that_collide_with_each_other(spark, tmp_path):
+    lines = [
+        (place, date(2023, 1, 2), "1", code, code, 1, "1/1/2023 9:00", str(place + 1), 7, None)
+        for place, code in enumerate(["A ", "A"])
+    ]
+    with Database.embedded(spark, f"{tmp_path}/records") as target:
+        MartLoad(target, f"{tmp_path}/stream").write_batch(frame(spark, FEED_SCHEMA, lines), 0)
+        assert bag(target.read("order_items")) == bag([("1", "A", 1)])
+
+
 def test_a_database_takes_what_a_parquet_warehouse_does_except_colliding_codes(spark, small_shop):
     loaded = queries.load_to_database(spark, small_shop).where("batch = 'staged'").drop("batch")
     colliding = f"""

@@ -1,17 +1,19 @@
-"""Cleaning, modelling and date repair on hand-written lines."""
+"""Cleaning, modelling, date repair and returns, mostly on made-up lines."""
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from tests.support import bag, frame, plan
+from tests.support import bag, duck, frame, plan
 from tillmart.feed import cleaning, dates, queries
 from tillmart.feed.modelling import Model
 from tillmart.schema import FEED_SCHEMA, MissingColumnsError, require_columns
 from tillmart.sources.dataset import read_feed
+from tillmart.statements import statement
 
 SALE = {
     "delivered_on": date(2023, 3, 8),
@@ -86,6 +88,29 @@ def test_a_month_first_delivery_is_repaired_even_if_its_dates_read_both_ways(spa
     ]
 
 
+@pytest.mark.parametrize("dataset", ["shop", "dirty_shop"])
+def test_returns_are_allocated_as_by_walking_through_the_lines(request, spark, dataset):
+    folder = request.getfixturevalue(dataset)
+    lines = duck(folder).sql(
+        f"""SELECT line_id, invoice_no, customer_id, stock_code, quantity
+            FROM (({statement("clean_lines")}) UNION ALL ({statement("cancellation_lines")}))
+            WHERE stock_code IS NOT NULL ORDER BY invoice_date, quantity < 0, line_id"""
+    )
+    held, returned = defaultdict(dict), Counter()
+    for *line, quantity in lines.fetchall():
+        sales = held[tuple(line[2:])]
+        if quantity > 0:
+            sales[tuple(line)] = quantity
+            continue
+        for sale in sales:
+            taken = min(sales[sale], -quantity)
+            sales[sale] -= taken
+            returned[sale] += taken
+            quantity += taken
+    expected = [(*sale, units, held[sale[2:]][sale]) for sale, units in returned.items() if units]
+    assert expected and bag(queries.returned_sales(spark, folder)) == bag(expected)
+
+
 def test_required_columns_are_trimmed_and_all_absent_ones_named(spark):
     padded = spark.range(1).toDF(" line_id ")
     assert require_columns(padded, ["line_id"]).columns == ["line_id"]

@@ -116,7 +116,7 @@ def test_recommendations_hit_about_as_often_as_best_sellers_but_are_more_varied(
         (customer, code) for customer in owned for code in islice((c for c in popular if c not in owned[customer]), 10)
     }
     recommended = checked_recommendations(spark, dataset)
-    assert len(recommended & later) >= 0.8 * len(best_sellers & later)
+    assert len(recommended & later) >= 0.95 * len(best_sellers & later)
     assert len({code for _, code in recommended}) >= 2 * len({code for _, code in best_sellers})
 
 

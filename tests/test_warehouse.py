@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import arrow_table, bag, files_under, plan, tables
 from tillmart.schema import TABLES
 from tillmart.sources.dataset import read_mart
-from tillmart.warehouse import amend, sample
-from tillmart.warehouse.layout import AccessTable
+from tillmart.warehouse import amend, layout, sample
 from tillmart.warehouse.ledger import Ledger
 from tillmart.warehouse.load import judge, load_batch, load_held_back
 from tillmart.warehouse.refresh import MonthlyRevenueTable
@@ -179,15 +178,17 @@ def test_a_refresh_rewrites_only_the_affected_months(warehouse, batch, tmp_path)
     assert january and files_under(f"{report.path}/month_start=2023-01-01") == january
 
 
-def test_a_lookup_in_an_arranged_table_opens_one_folder(spark, dirty_shop, tmp_path):
-    orders = read_mart(spark, dirty_shop)["orders"]
+def test_statistics_rule_out_most_of_an_arranged_table_for_any_key(spark, shop, tmp_path):
+    mart = read_mart(spark, shop)
     for _ in range(2):
-        AccessTable.write(orders, str(tmp_path), "customer_id")
-    table = AccessTable.open(spark, str(tmp_path))
-    assert bag(table.rows()) == bag(orders)
-    for customer in (1, 2**40, None):
-        assert bag(table.find(customer)) == bag(row for row in orders.collect() if row.customer_id == customer)
-    assert re.search(r"PartitionFilters: .*shard#\d+ = \d+.*\nPushedFilters: .*customer_id,1", plan(table.find(1)))
+        stored = layout.write_for_access(spark, mart, str(tmp_path))
+    for name, key in layout.ACCESS_KEYS.items():
+        rows = mart[name].collect()
+        assert bag(stored[name]) == bag(rows)
+        groups = [pq.read_metadata(path).row_group(0) for path in (tmp_path / name).glob("*.parquet")]
+        spans = [group.column(TABLES[name].columns.index(key)).statistics for group in groups]
+        for value in {row[key] for row in rows} - {None}:
+            assert sum(span.num_values for span in spans if span.min <= value <= span.max) < len(rows) / 4
 
 
 def test_a_sample_is_a_tenth_of_the_customers_with_all_that_is_theirs(spark, large_shop, tmp_path):

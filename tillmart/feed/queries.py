@@ -113,6 +113,12 @@ def cancellation_matching(spark: SparkSession, dataset: str) -> DataFrame:
     return returns.match_cancellations(cleaning.clean(lines), cleaning.cancellations(lines))
 
 
+def returned_sales(spark: SparkSession, dataset: str) -> DataFrame:
+    """Allocate cancelled units to earlier sales, oldest first, so that none is taken back by more than it sold."""
+    lines = read_feed(spark, dataset)
+    return returns.allocate_cancellations(cleaning.clean(lines), cleaning.cancellations(lines))
+
+
 def net_revenue_monthly(spark: SparkSession, dataset: str) -> DataFrame:
     """Revenue per month and product, net of cancellations."""
     return returns.net_revenue(cleaning.sales_and_cancellations(read_feed(spark, dataset)))

@@ -14,23 +14,27 @@ from tillmart.sources.storage import materialize
 _PURCHASE = ["customer_id", "stock_code"]
 
 
-def match_cancellations(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
-    """Link each cancellation line to the latest sale of that product to that customer, not after it.
-
-    An as-of join without pairs: both kinds of line go on one timeline per customer and product, and
-    each cancellation takes the last sale before it. Within a minute, sales come first.
-    """
+def _timelines(sales: DataFrame, cancellations: DataFrame) -> Slices:
+    """Both kinds of line in time order, per customer and product with a cancellation. In a minute, sales come first."""
     # Stored, the cancellations have a known size. While they are few, the sales need no shuffle to meet them.
     cancellations = materialize(cancellations, "cancellations")
     candidates = lookup(sales, cancellations.select(*_PURCHASE).distinct(), _PURCHASE, "left_semi")
     events = candidates.unionByName(cancellations).select(
         *_PURCHASE, "invoice_date", (F.col("quantity") < 0).alias("cancels"), "line_id", "invoice_no", "quantity"
     )
-    timeline = Slices.cut(events, _PURCHASE, ["invoice_date", "cancels", "line_id"])
+    return Slices.cut(events, _PURCHASE, ["invoice_date", "cancels", "line_id"])
+
+
+def match_cancellations(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Link each cancellation line to the latest sale of that product to that customer, not after it.
+
+    An as-of join without pairs: on a common timeline, each cancellation takes the last sale before it.
+    """
     sale = F.when(~F.col("cancels"), F.struct("line_id", "invoice_no", "quantity", "invoice_date"))
     wait = F.col("invoice_date") - F.col("sale.invoice_date")
     return (
-        timeline.last_before("sale", sale)
+        _timelines(sales, cancellations)
+        .last_before("sale", sale)
         .where("cancels")
         .select(
             "line_id",
@@ -43,6 +47,27 @@ def match_cancellations(sales: DataFrame, cancellations: DataFrame) -> DataFrame
     )
 
 
+def allocate_cancellations(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """The sale lines that are wholly or partly taken back, with their returned and remaining units.
+
+    A cancellation takes back the customer's oldest units of the product that they still hold, and
+    what it asks beyond those is void. That needs no walk along the timeline: the void units are the
+    deepest that the running balance falls below zero, and the others fill the sales from the first on.
+    """
+    units = F.col("quantity").cast("bigint")
+    running = _timelines(sales, cancellations).running_sums(balance=units, sold=F.greatest(units, F.lit(0)))
+    running = materialize(running, "balances")
+    returned = running.groupBy(*_PURCHASE).agg(
+        F.expr("max(sold_total - balance_total) + least(min(balance), 0)").alias("returned_total")
+    )
+    taken_back = F.least(units, F.col("returned_total") - (F.col("sold") - units))
+    return (
+        lookup(running.where("NOT cancels"), returned, _PURCHASE)
+        .select("line_id", "invoice_no", *_PURCHASE, taken_back.alias("returned"), (units - taken_back).alias("kept"))
+        .where("returned > 0")
+    )
+
+
 def net_revenue(movements: DataFrame) -> DataFrame:
     """Sold, cancelled and net amounts per month and product. Cancellations have negative quantities."""
     amount = F.col("quantity") * F.col("unit_price")

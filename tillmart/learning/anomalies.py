@@ -20,7 +20,7 @@ TRAITS = {
     "size": "ln(item_count)",
     "volume": "ln(1 + greatest(units, 0))",
     "value": "ln(1 + greatest(revenue, 0))",
-    "mix": "unfamiliar_share",
+    "mix": "unfamiliar_items / item_count",
 }
 
 # A customer's variance is blended with this many orders' worth of a plausible variance, so that a few
@@ -29,25 +29,36 @@ _PRIOR_ORDERS = 4
 _PRIOR_VARIANCE = {"size": 0.5, "volume": 1.0, "value": 1.0, "mix": 0.05}
 
 
-def _order_traits(mart: Tables) -> DataFrame:
-    """Per order: items, units, revenue and the share of its products on no other order of the customer."""
-    items = (
-        mart["order_items"]
-        .join(mart["products"].select("stock_code", "unit_price"), "stock_code", "left")
-        .join(mart["orders"].where("customer_id IS NOT NULL"), "invoice_no")
+def _unfamiliar_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per order that has any, the number of its products that are on no other order of the customer."""
+    return (
+        items.join(orders, "invoice_no")
+        .groupBy("customer_id", "stock_code")
+        .agg(F.count("*").alias("times_bought"), F.min("invoice_no").alias("invoice_no"))
+        .where("times_bought = 1")
+        .groupBy("invoice_no")
+        .agg(F.count("*").alias("unfamiliar_items"))
     )
-    purchases = items.groupBy("customer_id", "stock_code").agg(F.count("*").alias("times_bought"))
-    orders = (
-        lookup(items, purchases.where("times_bought > 1"), ["customer_id", "stock_code"], "left")
-        .groupBy("invoice_no", "customer_id", "invoice_date")
+
+
+def _order_traits(mart: Tables) -> DataFrame:
+    """Each order that has a customer and items, with its totals and traits."""
+    items, orders = mart["order_items"], mart["orders"].where("customer_id IS NOT NULL")
+    totals = (
+        items.join(mart["products"], "stock_code", "left")
+        .groupBy("invoice_no")
         .agg(
             F.count("*").alias("item_count"),
             sum_or_zero("quantity").alias("units"),
             sum_or_zero(F.col("quantity") * F.col("unit_price")).cast(MONEY).alias("revenue"),
-            F.avg(F.col("times_bought").isNull().cast("int")).alias("unfamiliar_share"),
         )
     )
-    return orders.withColumns({trait: F.expr(formula) for trait, formula in TRAITS.items()})
+    return (
+        orders.join(totals, "invoice_no")
+        .join(_unfamiliar_items(items, orders), "invoice_no", "left")
+        .fillna(0, "unfamiliar_items")
+        .withColumns({trait: F.expr(formula) for trait, formula in TRAITS.items()})
+    )
 
 
 def _deviation(trait: str) -> Column:

@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a lopsided join partition even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without sorting the large side, where each partition of the other measures small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # By default, looking up the files of a stream's batch takes one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # The jobs add no artifacts, and isolating them makes every stream compile its code anew.
     "spark.sql.artifact.isolation.enabled": "false",
     # One load or micro-batch generates more classes than the default cache holds.

@@ -70,8 +70,7 @@ class MartLoad(StreamJob):
 
     def _judge(self, name: str, offered: DataFrame, ledger: Ledger) -> DataFrame:
         """Give each delivery's row of each key its outcome. The earliest admissible one is inserted."""
-        table = TABLES[name]
-        rows = offered.join(self.target.read_keys(name).withColumn("known", F.lit(True)), list(table.key), "left")
+        table, rows = TABLES[name], offered
         defects = {"too_long": too_long(table)}
         for link in table.foreign_keys:
             parents = union_all(
@@ -82,13 +81,15 @@ class MartLoad(StreamJob):
             )
             rows = rows.join(parents.toDF(link.column, f"{link.parent}_since"), link.column, "left")
             defects[link.violation] = F.expr(f"({link.parent}_since <= delivered_on) IS NOT TRUE")
-        # A key has at most one row per delivery day.
+        rows = rows.join(self.target.read_keys(name).withColumn("known", F.lit(True)), list(table.key), "left")
+        # A key has at most one row per delivery day, and the window reuses the partitioning of that join.
         admitted_on = F.min(F.expr("IF(reason IS NULL, delivered_on, NULL)")).over(Window.partitionBy(*table.key))
         outcomes = {
             "unfit": F.col("reason") == "too_long",
             "present": F.col("known") | (F.col("delivered_on") > admitted_on),
             "orphan": F.col("reason").isNotNull(),
         }
-        return rows.withColumn("reason", first_that_holds(defects)).select(
+        verdicts = rows.withColumn("reason", first_that_holds(defects)).select(
             *table.columns, "delivered_on", first_that_holds(outcomes).otherwise("inserted").alias("outcome"), "reason"
         )
+        return self.target.apply_own_rules(name, verdicts)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.operators.frames import cached
-from tillmart.operators.joins import lookup
 from tillmart.schema import FEED_SCHEMA, LINE_COLUMNS
+from tillmart.sources.storage import write_tables
 from tillmart.streaming.job import StreamJob
 from tillmart.streaming.sinks import AppendTable
 
@@ -29,16 +29,20 @@ class DropResentLines(StreamJob):
 
     def memory_after(self, batch_id: int) -> DataFrame:
         """The sightings that the latest batch, or the one before it, handed on."""
-        return self.spark.read.schema("digest binary, delivered_on date").parquet(self._memory_folder(batch_id))
+        reader = self.spark.read.schema("digest binary, delivered_on date")
+        return reader.parquet(f"{self._memory_folder(batch_id)}/recent")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         digest = F.unhex(F.sha2(F.to_json(F.struct(*LINE_COLUMNS)), 256))
         with cached(batch.withColumn("digest", digest)) as lines, cached(self._sightings(lines, batch_id)) as seen:
-            resent = seen.where(F.col("days_since_copy") <= self.days).select(*_SIGHTING)
-            self.kept.write(lookup(lines, resent, _SIGHTING, "left_anti").select(*batch.columns), batch_id)
             latest_day = seen.agg(F.max("delivered_on")).scalar()
-            recent = seen.where(F.datediff(latest_day, "delivered_on") <= self.days).select(*_SIGHTING)
-            recent.write.parquet(self._memory_folder(batch_id), mode="overwrite")
+            sightings = {
+                "resent": seen.where(F.col("days_since_copy") <= self.days).select(*_SIGHTING),
+                "recent": seen.where(F.datediff(latest_day, "delivered_on") <= self.days).select(*_SIGHTING),
+            }
+            # Stored, the re-sent sightings have a known size. While they are few, the lines need no shuffle.
+            resent = write_tables(self.spark, sightings, self._memory_folder(batch_id))["resent"]
+            self.kept.write(lines.join(resent, _SIGHTING, "left_anti").select(*batch.columns), batch_id)
 
     def result(self) -> DataFrame:
         return self.kept.read()

@@ -25,8 +25,9 @@ class AppendTable:
     def with_batch_ids(self, first: int = 0) -> DataFrame:
         """The rows of the batches from ``first`` on. The folders of earlier ones are not even listed."""
         batches = storage.numbered_entries(self.spark, self.folder, "batch_id=")
+        folders = [f"{self.folder}/batch_id={batch}" for batch in batches if batch >= first]
         reader = self.spark.read.schema(f"{self.schema}, batch_id bigint").option("basePath", self.folder)
-        return reader.parquet(*(f"{self.folder}/batch_id={batch}" for batch in batches if batch >= first))
+        return reader.parquet(*folders) if folders else reader.parquet(self.folder).limit(0)
 
     def read(self) -> DataFrame:
         return self.with_batch_ids().drop("batch_id")

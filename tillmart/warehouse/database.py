@@ -194,11 +194,11 @@ class Database(LoadTarget):
             F.min_by(key, F.struct("is_new", key)).alias("kept")
         )
         collides = (F.col("outcome") == "inserted") & (F.col(key) != F.col("kept"))
-        return lookup(verdicts, kept, "folded", "left").select(
-            *TABLES[name].columns,
-            F.when(collides, "unfit").otherwise(F.col("outcome")).alias("outcome"),
-            F.when(collides, "key_collision").otherwise(F.col("reason")).alias("reason"),
-        )
+        revised = {
+            "outcome": F.when(collides, "unfit").otherwise(F.col("outcome")),
+            "reason": F.when(collides, "key_collision").otherwise(F.col("reason")),
+        }
+        return lookup(verdicts, kept, "folded", "left").withColumns(revised).drop("folded", "kept")
 
     def _connect(self) -> closing:
         java = self.spark._jvm.java

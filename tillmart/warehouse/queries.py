@@ -10,9 +10,8 @@ from tillmart.operators.frames import concurrently, stack
 from tillmart.schema import TABLES, stack_tables
 from tillmart.sources.dataset import read_mart, read_staged
 from tillmart.sources.storage import materialize, scratch_folder
-from tillmart.warehouse import amend, sample
+from tillmart.warehouse import amend, layout, sample
 from tillmart.warehouse.database import DATABASE_URL_SETTING, Database
-from tillmart.warehouse.layout import ACCESS_KEYS, AccessTable
 from tillmart.warehouse.load import LoadResult, load_batch, load_held_back
 from tillmart.warehouse.mark import as_time, missed_orders
 from tillmart.warehouse.refresh import MonthlyRevenueTable
@@ -118,12 +117,8 @@ def monthly_revenue_refresh(spark: SparkSession, dataset: str) -> DataFrame:
 
 def mart_layout(spark: SparkSession, dataset: str) -> DataFrame:
     """Store orders for access by customer and items for access by product; list what each key holds."""
-    facts, folder = read_mart(spark, dataset, *ACCESS_KEYS), scratch_folder(spark, "layout")
-
-    def arranged(name: str) -> DataFrame:
-        return AccessTable.write(facts[name], f"{folder}/{name}", ACCESS_KEYS[name]).contents()
-
-    return stack(concurrently(spark, arranged, facts))
+    facts = read_mart(spark, dataset, *layout.ACCESS_KEYS)
+    return layout.key_directory(layout.write_for_access(spark, facts, scratch_folder(spark, "layout")))
 
 
 def mart_sample(spark: SparkSession, dataset: str) -> DataFrame:
