@@ -1,3 +1,16 @@
-"""A retail order mart on Spark: from raw invoice files to a checked warehouse and its reports."""
+"""A retail order mart on Spark: from raw invoice files to a checked warehouse and its reports.
+
+In the order in which data flows:
+
+sources    read raw CSV files, and hand processed tables over
+feed       clean invoice lines, model them into four tables, and audit the feed
+quality    gate and audit the four tables
+warehouse  load them incrementally, into Parquet or a SQL database, and amend them
+analytics  reports and analyses of the warehouse
+learning   models fitted to it
+
+``plans`` chains these steps into jobs, and ``streaming`` runs them as data arrives. ``functions`` and
+``operators`` hold the column expressions and general DataFrame operators that all of them share.
+"""
 
 __version__ = "0.1.0"

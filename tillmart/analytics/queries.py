@@ -11,121 +11,197 @@ from tillmart.sources.storage import scratch_folder, write_table
 
 
 def row_counts(spark: SparkSession, dataset: str) -> DataFrame:
-    """The row count of each mart table."""
+    """The row count of each mart table.
+
+    The quickest sign that a load has arrived.
+    """
     return Reports(read_mart(spark, dataset)).row_counts()
 
 
 def top_products_qty(spark: SparkSession, dataset: str) -> DataFrame:
-    """The ten products with the most units sold."""
+    """The ten products with the most units sold.
+
+    Negative quantities count against a product. Ties go to the smaller code.
+    """
     return Reports(read_mart(spark, dataset, "products", "order_items")).top_products_qty()
 
 
 def revenue_by_country(spark: SparkSession, dataset: str) -> DataFrame:
-    """The twenty countries with the most revenue, at catalogue prices."""
+    """The twenty countries with the most revenue, at catalogue prices.
+
+    The country is the customer's, and null is one of them. Orders without a known customer drop out.
+    """
     return Reports(read_mart(spark, dataset)).revenue_by_country()
 
 
 def top_customers_revenue(spark: SparkSession, dataset: str) -> DataFrame:
-    """The ten customers with the most revenue, at catalogue prices."""
+    """The ten customers with the most revenue, at catalogue prices.
+
+    Undated orders count too. Ties go to the smaller id.
+    """
     return Reports(read_mart(spark, dataset)).top_customers_revenue()
 
 
 def monthly_revenue(spark: SparkSession, dataset: str) -> DataFrame:
-    """Revenue per calendar month, at catalogue prices."""
+    """Revenue per calendar month, at catalogue prices.
+
+    Orders without a customer count; undated ones do not.
+    """
     return Reports(read_mart(spark, dataset, *sales.ORDER_VALUE_TABLES)).monthly_revenue()
 
 
 def monthly_orders(spark: SparkSession, dataset: str) -> DataFrame:
-    """The number of orders per calendar month."""
+    """The number of orders per calendar month.
+
+    Orders without items count too, so this can exceed the orders of ``monthly_aov``.
+    """
     return Reports(read_mart(spark, dataset, "orders")).monthly_orders()
 
 
 def monthly_aov(spark: SparkSession, dataset: str) -> DataFrame:
-    """Average order value, revenue and number of orders with items, per month."""
+    """Average order value, revenue and number of orders with items, per month.
+
+    The average is exact to the cent, with halves going away from zero.
+    """
     return Reports(read_mart(spark, dataset, *sales.ORDER_VALUE_TABLES)).monthly_aov()
 
 
 def top3_products_per_country(spark: SparkSession, dataset: str) -> DataFrame:
-    """Each country's products in the three highest revenue ranks, ties included."""
+    """Each country's products in the three highest revenue ranks, ties included.
+
+    Equal revenues share a rank, so a country can have more than three rows.
+    """
     return Reports(read_mart(spark, dataset)).top3_products_per_country()
 
 
 def customers_most_orders(spark: SparkSession, dataset: str) -> DataFrame:
-    """The twenty customers with the most orders."""
+    """The twenty customers with the most orders.
+
+    Orders without items or without a date count. Ties go to the smaller id.
+    """
     return Reports(read_mart(spark, dataset, "customers", "orders")).customers_most_orders()
 
 
 def sales_fact_table(spark: SparkSession, dataset: str) -> DataFrame:
-    """Publish one wide sales table, partitioned by month, and return its rows."""
+    """Publish one wide sales table, partitioned by month, and return its rows.
+
+    One row per item whose order, customer and product exist, so that later reports need no joins.
+    """
     return sales.publish_sales_facts(read_mart(spark, dataset), scratch_folder(spark, "facts"))
 
 
 def revenue_subtotals(spark: SparkSession, dataset: str) -> DataFrame:
-    """Revenue, orders and customers by country and month, with subtotals and the grand total."""
+    """Revenue, orders and customers by country and month, with subtotals and the grand total.
+
+    ``grain`` tells a subtotal's empty country from a customer's unknown one. Customers are counted anew at each
+    grain.
+    """
     return trends.revenue_subtotals(read_mart(spark, dataset))
 
 
 def revenue_growth(spark: SparkSession, dataset: str) -> DataFrame:
-    """Each country's monthly revenue with its changes and year-to-date total."""
+    """Each country's monthly revenue with its changes and year-to-date total.
+
+    A change is null where the calendar month that it compares with had no sales.
+    """
     return trends.revenue_growth(read_mart(spark, dataset))
 
 
 def revenue_bridge(spark: SparkSession, dataset: str) -> DataFrame:
-    """Each month's change in revenue, split over new, returning, growing, shrinking and lapsed customers."""
+    """Each month's change in revenue, split over new, returning, growing, shrinking and lapsed customers.
+
+    Shows whether growth comes from winning customers or from keeping them. Orders without a customer are left
+    out.
+    """
     return trends.revenue_bridge(read_mart(spark, dataset, *sales.ORDER_VALUE_TABLES))
 
 
 def approx_order_value_quantiles(spark: SparkSession, dataset: str) -> DataFrame:
-    """The approximate median and tail of order value per month."""
+    """The approximate median and tail of order value per month.
+
+    A few bulk orders pull the average up; these show the typical order. Each figure is a real order's value.
+    """
     return trends.order_value_quantiles(read_mart(spark, dataset, *sales.ORDER_VALUE_TABLES))
 
 
 def customer_rfm(spark: SparkSession, dataset: str) -> DataFrame:
-    """Score every customer from 1 to 5 on recency, frequency and revenue."""
+    """Score every customer from 1 to 5 on recency, frequency and revenue.
+
+    A score is the fifth of all customers that they fall in, 5 being best. Equal values get equal scores.
+    """
     return customers.rfm_scores(read_mart(spark, dataset, *sales.ORDER_VALUE_TABLES))
 
 
 def cohort_retention(spark: SparkSession, dataset: str) -> DataFrame:
-    """How many customers of each first-order month order again in later months."""
+    """How many customers of each first-order month order again in later months.
+
+    One row per cohort and ``months_since`` with an order; ``retention`` is the active share of the cohort.
+    """
     return customers.cohort_retention(read_mart_table(spark, dataset, "orders"))
 
 
 def reorder_gaps(spark: SparkSession, dataset: str) -> DataFrame:
-    """Each repeat customer's usual time between orders, and whether the next one is overdue."""
+    """Each repeat customer's usual time between orders, and whether the next one is overdue.
+
+    A customer is overdue once their silence, up to the mart's latest day, is longer than any gap before.
+    """
     return customers.reorder_gaps(read_mart_table(spark, dataset, "orders"))
 
 
 def product_abc(spark: SparkSession, dataset: str) -> DataFrame:
-    """Rank the catalogue by revenue and class it by cumulative share."""
+    """Rank the catalogue by revenue and class it by cumulative share.
+
+    Class A makes the first 80% of revenue, B the next 15% and C the rest. Products without revenue are left
+    out.
+    """
     return products.abc_classes(read_mart(spark, dataset, "products", "order_items"))
 
 
 def product_rolling_demand(spark: SparkSession, dataset: str) -> DataFrame:
-    """Units sold per product and day, with trailing 7-day and 28-day totals."""
+    """Units sold per product and day, with trailing 7-day and 28-day totals.
+
+    For restocking. Days without sales get no row but still use up the span.
+    """
     return products.rolling_demand(read_mart(spark, dataset, "orders", "order_items"))
 
 
 def approx_active_customers(spark: SparkSession, dataset: str) -> DataFrame:
-    """Store a buyer sketch per product and month, and estimate buyers per month, year and all time from them."""
+    """Store a buyer sketch per product and month, and estimate buyers per month, year and all time from them.
+
+    Distinct counts cannot be added up, but sketches can be merged, so longer periods need no second pass over
+    the sales.
+    """
     sketches = products.buyer_sketches(read_mart(spark, dataset, "orders", "order_items"))
     return products.buyers_per_period(write_table(sketches, f"{scratch_folder(spark, 'sketches')}/buyers"))
 
 
 def basket_pairs(spark: SparkSession, dataset: str) -> DataFrame:
-    """Products bought together, with confidence in both directions and lift."""
+    """Products bought together, with confidence in both directions and lift.
+
+    One row per pair that shares at least five invoices. A lift above 1 means more often than by chance.
+    """
     return baskets.basket_pairs(read_mart_table(spark, dataset, "order_items"))
 
 
 def frequent_baskets(spark: SparkSession, dataset: str) -> DataFrame:
-    """All product sets, of any size, that are often bought together."""
+    """All product sets, of any size, that are often bought together.
+
+    Candidates for bundles: sets that at least 20 baskets, and 0.5% of all, hold whole.
+    """
     return baskets.frequent_sets(read_mart_table(spark, dataset, "order_items"))
 
 
 def product_families(spark: SparkSession, dataset: str) -> DataFrame:
-    """Group products into families tied together by chains of strong co-purchase."""
+    """Group products into families tied together by chains of strong co-purchase.
+
+    A family is named by its smallest code, and a product without strong links is a family alone.
+    """
     return baskets.product_families(read_mart_table(spark, dataset, "order_items"))
 
 
 def product_centrality(spark: SparkSession, dataset: str) -> DataFrame:
-    """Rank products by how central they are in the co-purchase network."""
+    """Rank products by how central they are in the co-purchase network.
+
+    High scores mark the products that anchor baskets. Scores average 1.
+    """
     return baskets.product_centrality(read_mart_table(spark, dataset, "order_items"))

@@ -53,6 +53,43 @@ def revenue_growth(mart: Tables) -> DataFrame:
     )
 
 
+def _months_in_context(mart: Tables) -> DataFrame:
+    """Each customer's revenue per active month, with their active months ``before`` and ``after`` it."""
+    months = attributable(valued_orders(mart)).groupBy("customer_id", month_start("invoice_date"))
+    # A customer has one row per calendar month, however many orders they place.
+    timeline = Window.partitionBy("customer_id").orderBy("month_start")
+    return months.agg(sum_or_zero("revenue").cast(MONEY).alias("revenue")).withColumns(
+        {
+            "before": F.lag("month_start").over(timeline),
+            "revenue_before": F.lag("revenue").over(timeline),
+            "after": F.lead("month_start").over(timeline),
+        }
+    )
+
+
+def _movements(mart: Tables) -> DataFrame:
+    """One row per customer and month in which they are active, or have just stopped being so."""
+    month, revenue, zero = F.col("month_start"), F.col("revenue"), F.lit(0).cast(MONEY)
+    next_month = F.add_months(month, 1)
+    stayed = F.add_months("before", 1) == month
+    kind = first_that_holds(
+        {"new": F.col("before").isNull(), "returning": ~stayed, "grown": revenue >= F.col("revenue_before")}
+    )
+    active = F.struct(
+        month,
+        kind.otherwise("shrunk").alias("movement"),
+        F.when(stayed, F.col("revenue_before")).otherwise(zero).alias("previous_revenue"),
+        revenue,
+    )
+    lapsed = F.struct(
+        next_month.alias("month_start"),
+        F.when(~F.col("after").eqNullSafe(next_month), "lapsed").alias("movement"),
+        revenue.alias("previous_revenue"),
+        zero.alias("revenue"),
+    )
+    return _months_in_context(mart).select(F.inline(F.array(active, lapsed))).where("movement IS NOT NULL")
+
+
 def revenue_bridge(mart: Tables) -> DataFrame:
     """Explain each month's change in customer revenue by the customers who came, stayed and stayed away.
 
@@ -60,40 +97,13 @@ def revenue_bridge(mart: Tables) -> DataFrame:
     ``grown`` and ``shrunk`` (active in both months) and ``lapsed`` (active only in the month before)
     equals ``revenue``. The last month with an order ends the bridge.
     """
-    # A customer has one row per calendar month, however many orders they place.
-    timeline = Window.partitionBy("customer_id").orderBy("month_start")
-    month, revenue = F.col("month_start"), F.col("revenue")
-    next_month = F.add_months(month, 1)
-    active = (
-        attributable(valued_orders(mart))
-        .groupBy("customer_id", month_start("invoice_date"))
-        .agg(sum_or_zero("revenue").cast(MONEY).alias("revenue"))
-        .withColumns({"before": F.lag(month).over(timeline), "after": F.lead(month).over(timeline)})
-        .withColumn("previous", F.when(F.add_months("before", 1) == month, F.lag(revenue).over(timeline)))
-        .withColumn("last_day", latest_order_day(mart["orders"]))
-    )
-    movements = {
-        "new": F.col("before").isNull(),
-        "returning": F.col("previous").isNull(),
-        "grown": revenue >= F.col("previous"),
-        "shrunk": F.lit(True),
-    }
-
-    def entry(of_month: Column, movement: Column, earlier: Column, later: Column) -> Column:
-        amounts = F.zeroifnull(earlier).cast(MONEY).alias("previous_revenue"), later.cast(MONEY).alias("revenue")
-        return F.struct(of_month.alias("month_start"), movement.alias("movement"), *amounts)
-
-    lapses = ~F.col("after").eqNullSafe(next_month) & (next_month <= F.col("last_day"))
-    entries = F.array(
-        entry(month, first_that_holds(movements), F.col("previous"), revenue),
-        entry(next_month, F.when(lapses, "lapsed"), revenue, F.lit(0)),
-    )
+    change = F.col("revenue") - F.col("previous_revenue")
     changes = (
-        sum_or_zero(F.when(F.col("movement") == name, revenue - F.col("previous_revenue"))).cast(MONEY).alias(name)
-        for name in (*movements, "lapsed")
+        sum_or_zero(F.when(F.col("movement") == movement, change)).cast(MONEY).alias(movement)
+        for movement in ("new", "returning", "grown", "shrunk", "lapsed")
     )
-    months = active.select(F.inline(entries)).where("movement IS NOT NULL").groupBy("month_start")
-    return months.agg(money_sum("previous_revenue"), *changes, money_sum("revenue"))
+    bridge = _movements(mart).groupBy("month_start").agg(money_sum("previous_revenue"), *changes, money_sum("revenue"))
+    return bridge.where(F.col("month_start") <= latest_order_day(mart["orders"]))
 
 
 def order_value_quantiles(mart: Tables) -> DataFrame:

@@ -12,113 +12,186 @@ from tillmart.sources.storage import scratch_folder
 
 
 def feed_profile(spark: SparkSession, dataset: str) -> DataFrame:
-    """Size, nulls, blanks, distinct values and greatest length of each raw column."""
+    """Size, nulls, blanks, distinct values and greatest length of each raw column.
+
+    One row per column, with exact figures, for choosing column widths and noticing when the source changes.
+    """
     return profiling.column_profile(read_feed(spark, dataset), LINE_COLUMNS)
 
 
 def approx_heavy_keys(spark: SparkSession, dataset: str) -> DataFrame:
-    """The customers, products, invoices and countries that dominate the raw feed."""
+    """The customers, products, invoices and countries that dominate the raw feed.
+
+    These are the keys that would skew a join. Every value on 1% of the lines is found, with an estimated count,
+    in fixed memory.
+    """
     return profiling.heavy_keys(read_feed(spark, dataset), ["customer_id", "stock_code", "invoice_no", "country"])
 
 
 def clean_lines(spark: SparkSession, dataset: str) -> DataFrame:
-    """The typed sales: no guests, unreadable dates, cancellations or non-positive amounts."""
+    """The typed sales: no guests, unreadable dates, cancellations or non-positive amounts.
+
+    Everything modelled from the feed starts here. Repeated lines stay, and so do lines without a product or
+    country.
+    """
     return cleaning.clean(read_feed(spark, dataset))
 
 
 def rejected_lines(spark: SparkSession, dataset: str) -> DataFrame:
-    """Quarantine each line that cleaning drops, with the first rule that it breaks."""
+    """Quarantine each line that cleaning drops, with the first rule that it breaks.
+
+    Values are left as they came, so that the source can be asked to correct them. The count per reason is
+    stored too.
+    """
     return cleaning.quarantine_rejected(read_feed(spark, dataset), scratch_folder(spark, "quarantine"))
 
 
 def model_customers(spark: SparkSession, dataset: str) -> DataFrame:
-    """The customer dimension: each customer's latest known country."""
+    """The customer dimension: each customer's latest known country.
+
+    Latest goes by invoice time and then by place in the feed; a line without a country is passed over.
+    """
     return Model(clean_lines(spark, dataset)).customers()
 
 
 def model_products(spark: SparkSession, dataset: str) -> DataFrame:
-    """The product dimension: each product's latest description and latest price."""
+    """The product dimension: each product's latest description and latest price.
+
+    The two may come from different lines, since a line without a description still sets the price.
+    """
     return Model(clean_lines(spark, dataset)).products()
 
 
 def model_orders(spark: SparkSession, dataset: str) -> DataFrame:
-    """The order headers: one customer and one time per invoice."""
+    """The order headers: one customer and one time per invoice.
+
+    Where the lines of an invoice disagree, its earliest line decides.
+    """
     return Model(clean_lines(spark, dataset)).orders()
 
 
 def model_order_items(spark: SparkSession, dataset: str) -> DataFrame:
-    """The order items: total quantity per invoice and product."""
+    """The order items: total quantity per invoice and product.
+
+    Doubled and re-sent lines add up, and cancellations subtract nothing.
+    """
     return Model(clean_lines(spark, dataset)).order_items()
 
 
 def date_format_audit(spark: SparkSession, dataset: str) -> DataFrame:
-    """How the dates of each delivery can be read, to spot those that are not day first."""
+    """How the dates of each delivery can be read, to spot those that are not day first.
+
+    Cleaning drops month-first dates that cannot be day first, and silently misreads the ``ambiguous`` ones.
+    """
     return dates.date_formats(read_feed(spark, dataset))
 
 
 def repaired_dates(spark: SparkSession, dataset: str) -> DataFrame:
-    """The lines whose dates were written month first or as ISO, with the day-first text that was meant."""
+    """The lines whose dates were written month first or as ISO, with the day-first text that was meant.
+
+    A delivery counts as month first if that reading puts most of its lines nearer to the day on which they
+    came.
+    """
     repaired = dates.with_repaired_dates(read_feed(spark, dataset)).where("date_written IS NOT NULL")
     return repaired.select("line_id", "delivered_on", "date_written", "original_date", "invoice_date")
 
 
 def invoice_conflicts(spark: SparkSession, dataset: str) -> DataFrame:
-    """Invoices whose lines disagree on customer or time, or repeat each other."""
+    """Invoices whose lines disagree on customer or time, or repeat each other.
+
+    The order model merges such lines without a word. ``repeated_quantity`` is how many units the copies add.
+    """
     return audits.invoice_conflicts(clean_lines(spark, dataset))
 
 
 def stock_code_collisions(spark: SparkSession, dataset: str) -> DataFrame:
-    """Codes that would collide in a database that ignores case and trailing spaces."""
+    """Codes that would collide in a database that ignores case and trailing spaces.
+
+    One row per spelling in the raw feed or the catalogue. Worth a look before loading into a SQL database.
+    """
     return audits.stock_code_collisions(read_feed(spark, dataset), read_mart_table(spark, dataset, "products"))
 
 
 def late_deliveries(spark: SparkSession, dataset: str) -> DataFrame:
-    """How many new invoices each delivery brings behind the high-water mark, and how late."""
+    """How many new invoices each delivery brings behind the high-water mark, and how late.
+
+    The late and tied invoices are those that a daily load by mark would skip.
+    """
     return deliveries.late_deliveries(clean_lines(spark, dataset))
 
 
 def delivery_volumes(spark: SparkSession, dataset: str) -> DataFrame:
-    """Each day's number of lines against the usual one, to spot missing, cut-off and doubled deliveries."""
+    """Each day's number of lines against the usual one, to spot missing, cut-off and doubled deliveries.
+
+    The usual number is the median of the same weekday over the eight weeks before.
+    """
     return deliveries.delivery_volumes(read_feed(spark, dataset))
 
 
 def feed_reconciliation(spark: SparkSession, dataset: str) -> DataFrame:
-    """Compare the feed with the mart, invoice by invoice."""
+    """Compare the feed with the mart, invoice by invoice.
+
+    ``status`` is not_loaded, equal or different, and the other columns say whether the header or which items
+    differ.
+    """
     return audits.reconcile(clean_lines(spark, dataset), read_mart(spark, dataset, "orders", "order_items"))
 
 
 def repricing_gap(spark: SparkSession, dataset: str) -> DataFrame:
-    """Monthly revenue at the prices paid against revenue at the latest prices."""
+    """Monthly revenue at the prices paid against revenue at the latest prices.
+
+    Mart reports price every item at its product's latest price. ``gap`` is what that adds to the true figure.
+    """
     return prices.repricing_gap(clean_lines(spark, dataset))
 
 
 def product_price_history(spark: SparkSession, dataset: str) -> DataFrame:
-    """Every price that a product has had, with its period of validity."""
+    """Every price that a product has had, with its period of validity.
+
+    A price that returns later is a new version. ``valid_to`` is null for the current one.
+    """
     return Model(clean_lines(spark, dataset)).history("stock_code", "unit_price")
 
 
 def customer_country_history(spark: SparkSession, dataset: str) -> DataFrame:
-    """Every country that a customer has had, with its period of validity."""
+    """Every country that a customer has had, with its period of validity.
+
+    The dimension keeps only the latest, which moves a customer's past revenue along with them.
+    """
     return Model(clean_lines(spark, dataset)).history("customer_id", "country")
 
 
 def price_outliers(spark: SparkSession, dataset: str) -> DataFrame:
-    """Lines priced over five times, or under a fifth of, their product's median."""
+    """Lines priced over five times, or under a fifth of, their product's median.
+
+    ``sets_latest_price`` marks the urgent ones: they would become the catalogue price and reprice all past
+    sales.
+    """
     return prices.price_outliers(clean_lines(spark, dataset))
 
 
 def cancellation_matching(spark: SparkSession, dataset: str) -> DataFrame:
-    """Each cancellation line with the sale that it most likely takes back."""
+    """Each cancellation line with the sale that it most likely takes back.
+
+    Cancellations do not name their sale, so the customer's latest earlier purchase of the product is taken;
+    nulls if there is none.
+    """
     lines = read_feed(spark, dataset)
     return returns.match_cancellations(cleaning.clean(lines), cleaning.cancellations(lines))
 
 
 def returned_sales(spark: SparkSession, dataset: str) -> DataFrame:
-    """Allocate cancelled units to earlier sales, oldest first, so that none is taken back by more than it sold."""
+    """Allocate cancelled units to earlier sales, oldest first, so that none is taken back by more than it sold.
+
+    One row per affected sale line, with the units ``returned`` and ``kept``.
+    """
     lines = read_feed(spark, dataset)
     return returns.allocate_cancellations(cleaning.clean(lines), cleaning.cancellations(lines))
 
 
 def net_revenue_monthly(spark: SparkSession, dataset: str) -> DataFrame:
-    """Revenue per month and product, net of cancellations."""
+    """Revenue per month and product, net of cancellations.
+
+    At the prices paid. A cancellation counts in its own month, so net revenue can be negative.
+    """
     return returns.net_revenue(cleaning.sales_and_cancellations(read_feed(spark, dataset)))

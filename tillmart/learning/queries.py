@@ -15,32 +15,50 @@ from tillmart.sources.dataset import read_feed, read_mart
 
 
 def customer_segments(spark: SparkSession, dataset: str) -> DataFrame:
-    """Cluster customers into five segments by recency, frequency and revenue."""
+    """Cluster customers into five segments by recency, frequency and revenue.
+
+    Segments are found by k-means on standardised logarithms; their numbers carry no order.
+    """
     return segments.segment_customers(customer_activity(read_mart(spark, dataset, *ORDER_VALUE_TABLES)))
 
 
 def product_recommendations(spark: SparkSession, dataset: str, as_of: date = date(2022, 9, 1)) -> DataFrame:
-    """Ten products for each customer that they had not bought before ``as_of``."""
+    """Ten products for each customer that they had not bought before ``as_of``.
+
+    Learned only from purchases before that day, best first by ``rnk``.
+    """
     mart = read_mart(spark, dataset, "orders", "order_items")
     orders = attributable(mart["orders"]).where(day_of("invoice_date") < as_of)
     return recommendations.recommend(mart["order_items"].join(orders, "invoice_no"))
 
 
 def repeat_purchase_model(spark: SparkSession, dataset: str, as_of: date = date(2022, 9, 1)) -> DataFrame:
-    """The chance that each customer orders again within 90 days from ``as_of``."""
+    """The chance that each customer orders again within 90 days from ``as_of``.
+
+    Learned only from earlier orders. ``ordered_again`` is what then happened, for judging the model.
+    """
     return repeat_purchase.predict_repeat_purchase(read_mart(spark, dataset, *ORDER_VALUE_TABLES), as_of)
 
 
 def demand_forecast(spark: SparkSession, dataset: str, as_of: date = date(2022, 11, 21)) -> DataFrame:
-    """Each product's forecast and actual units for the four weeks from ``as_of``."""
+    """Each product's forecast and actual units for the four weeks from ``as_of``.
+
+    Learned only from earlier sales. ``previous_units`` is the naive forecast that it has to beat.
+    """
     return forecast.forecast_demand(read_mart(spark, dataset, "orders", "order_items"), as_of)
 
 
 def price_elasticity(spark: SparkSession, dataset: str) -> DataFrame:
-    """For each product, how the quantity on a line responds to the price paid."""
+    """For each product, how the quantity on a line responds to the price paid.
+
+    An elasticity of -1 means that 1% more on the price goes with 1% fewer units. It takes 30 lines to fit one.
+    """
     return elasticity.price_elasticity(clean(read_feed(spark, dataset)))
 
 
 def unusual_orders(spark: SparkSession, dataset: str) -> DataFrame:
-    """Orders that depart from their customer's normal size, value or product mix."""
+    """Orders that depart from their customer's normal size, value or product mix.
+
+    A review list for typing errors and misused accounts. ``reason`` is the trait that departs most.
+    """
     return anomalies.unusual_orders(read_mart(spark, dataset, *ORDER_VALUE_TABLES))

@@ -18,35 +18,58 @@ from tillmart.warehouse.tables import working_copy
 
 
 def extract_job(spark: SparkSession, dataset: str) -> DataFrame:
-    """Read the archived CSV files from a folder and report the missing values per column."""
+    """Read the archived CSV files from a folder and report the missing values per column.
+
+    A first look at a drop before anything is cleaned. One row per required column; refused files and over-long
+    records do not count.
+    """
     work = scratch_folder(spark, "extract")
     return run_extract(spark, restore(read_archive(spark, dataset), f"{work}/drop"), f"{work}/output")
 
 
 def transform_job(spark: SparkSession, dataset: str) -> DataFrame:
-    """Turn the archived CSV files into the four processed tables and return their rows."""
+    """Turn the archived CSV files into the four processed tables and return their rows.
+
+    Records are cleaned, modelled and gated, so keys are unique and every row has its parents. ``table_name``
+    tells the tables apart.
+    """
     work = scratch_folder(spark, "transform")
     return stack_tables(run_transform(spark, restore(read_archive(spark, dataset), f"{work}/drop"), f"{work}/output"))
 
 
 def load_job(spark: SparkSession, dataset: str) -> DataFrame:
-    """Load the staged batch into a copy of the mart by high-water mark and count the outcomes."""
+    """Load the staged batch into a copy of the mart by high-water mark and count the outcomes.
+
+    One row per table: how many distinct rows were unfit, present, behind the mark, orphans or inserted, and its
+    size afterwards.
+    """
     return run_load(dataset, working_copy(spark, dataset), read=read_staged).summary()
 
 
 def quality_audit_job(spark: SparkSession, dataset: str) -> DataFrame:
-    """Run the twelve quality checks on the mart and on the staged batch."""
+    """Run the twelve quality checks on the mart and on the staged batch.
+
+    One row per layer and check. Unlike the gate, an audit only reports: a failed check stops nothing.
+    """
     layers = {"mart": read_mart(spark, dataset), "staged": read_staged(spark, dataset)}
     return run_audit(spark, layers, scratch_folder(spark, "audit"))
 
 
 def analytics_job(spark: SparkSession, dataset: str) -> DataFrame:
-    """Publish the nine standard reports and return their control totals."""
+    """Publish the nine standard reports and return their control totals.
+
+    One row per written report, with its row count and the sum of its main column, against which a consumer can
+    check a copy.
+    """
     return publish_reports(read_mart(spark, dataset), scratch_folder(spark, "reports"))
 
 
 def end_to_end_job(spark: SparkSession, dataset: str) -> DataFrame:
-    """Take the feed through all stages into a copy of the mart and report revenue by country."""
+    """Take the feed through all stages into a copy of the mart and report revenue by country.
+
+    Known customers and products keep the mart's country and price, and only orders after the high-water mark
+    get in.
+    """
     # Read with the schema that it really has, so that the job's column check means something.
     feed = spark.read.parquet(table_path(dataset, "invoice_lines"))
     warehouse = working_copy(spark, dataset, quantity_type=SUMMED_QUANTITY)

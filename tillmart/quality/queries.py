@@ -10,62 +10,99 @@ from tillmart.sources.storage import scratch_folder, write_table
 
 
 def dq_null_keys(spark: SparkSession, dataset: str) -> DataFrame:
-    """Count the customers, products and orders without a key."""
+    """Count the customers, products and orders without a key.
+
+    One row of three counts. Empty text is not null.
+    """
     return checks.null_keys(read_staged(spark, dataset, "customers", "products", "orders"))
 
 
 def dq_dup_customers(spark: SparkSession, dataset: str) -> DataFrame:
-    """List the customer ids that occur more than once."""
+    """List the customer ids that occur more than once.
+
+    ``cnt`` counts identical and differing rows alike, and null ids form one group.
+    """
     return checks.repeated_keys(read_staged(spark, dataset, "customers"), "customers")
 
 
 def dq_dup_products(spark: SparkSession, dataset: str) -> DataFrame:
-    """List the stock codes that occur more than once."""
+    """List the stock codes that occur more than once.
+
+    ``cnt`` counts identical and differing rows alike, and null codes form one group.
+    """
     return checks.repeated_keys(read_staged(spark, dataset, "products"), "products")
 
 
 def dq_dup_orders(spark: SparkSession, dataset: str) -> DataFrame:
-    """List the invoice numbers that occur more than once."""
+    """List the invoice numbers that occur more than once.
+
+    ``cnt`` counts identical and differing rows alike, and null numbers form one group.
+    """
     return checks.repeated_keys(read_staged(spark, dataset, "orders"), "orders")
 
 
 def dq_dup_order_items(spark: SparkSession, dataset: str) -> DataFrame:
-    """List the invoice and product pairs that occur more than once."""
+    """List the invoice and product pairs that occur more than once.
+
+    Null is a value like any other in either column.
+    """
     return checks.repeated_keys(read_staged(spark, dataset, "order_items"), "order_items")
 
 
 def dq_orphan_orders_customers(spark: SparkSession, dataset: str) -> DataFrame:
-    """Count the orders that name an unknown customer."""
+    """Count the orders that name an unknown customer.
+
+    Only the batch is consulted. An order without a customer is no orphan.
+    """
     return checks.orphan_count(read_staged(spark, dataset, "customers", "orders"), "orphan_orders_customers")
 
 
 def dq_orphan_items_orders(spark: SparkSession, dataset: str) -> DataFrame:
-    """Count the items without an order header."""
+    """Count the items without an order header.
+
+    Only the batch is consulted. An item without an invoice number is always an orphan.
+    """
     return checks.orphan_count(read_staged(spark, dataset, "orders", "order_items"), "orphan_items_orders")
 
 
 def dq_orphan_items_products(spark: SparkSession, dataset: str) -> DataFrame:
-    """Count the items without a product."""
+    """Count the items without a product.
+
+    Only the batch is consulted. An item without a stock code is always an orphan.
+    """
     return checks.orphan_count(read_staged(spark, dataset, "products", "order_items"), "orphan_items_products")
 
 
 def dq_missing_parents(spark: SparkSession, dataset: str) -> DataFrame:
-    """List the customers, products and orders that the batch names but lacks, with the rows that wait for each."""
+    """List the customers, products and orders that the batch names but lacks, with the rows that wait for each.
+
+    The orphan counts say that something is missing; this says what to ask the source for.
+    """
     findings = checks.key_findings(read_staged(spark, dataset), ["customers", "products", "orders"])
     return checks.missing_parents(findings)
 
 
 def dq_non_positive_values(spark: SparkSession, dataset: str) -> DataFrame:
-    """Count the quantities and prices that are not above zero."""
+    """Count the quantities and prices that are not above zero.
+
+    Cleaning lets none through, so any here came in another way. Nulls do not count.
+    """
     return checks.non_positive_values(read_staged(spark, dataset, "products", "order_items"))
 
 
 def quality_gate(spark: SparkSession, dataset: str) -> DataFrame:
-    """Gate the batch on its primary and foreign keys, publishing it only if all checks pass."""
+    """Gate the batch on its primary and foreign keys, publishing it only if all checks pass.
+
+    Returns the eleven checks either way. A failed gate leaves earlier output as it was.
+    """
     return gate.publish_if_sound(spark, read_staged(spark, dataset), scratch_folder(spark, "published"))
 
 
 def load_screening(spark: SparkSession, dataset: str) -> DataFrame:
-    """Quarantine the rows that the warehouse's keys and column widths would refuse."""
+    """Quarantine the rows that the warehouse's keys and column widths would refuse.
+
+    ``reason`` is null_key, key_conflict or too_long. Identical rows count once; differing rows of one key are
+    all refused.
+    """
     unfit = screening.unfit_rows(read_staged(spark, dataset))
     return write_table(unfit, f"{scratch_folder(spark, 'quarantine')}/unfit_rows")

@@ -85,9 +85,10 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame, *also_keep: str) -> DataFrame:
         """The table's columns of ``rows``, in its order and types."""
-        return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in self.types.items()))
+        typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in self.types.items())
+        return rows.selectExpr(*typed, *also_keep)
 
     def with_quantity_type(self, kind: str) -> Table:
         """The same table with another integer type for quantities."""

@@ -13,24 +13,37 @@ from tillmart.sources.storage import scratch_folder
 
 
 def csv_header_check(spark: SparkSession, dataset: str) -> DataFrame:
-    """Check the header of each archived file against the required columns."""
+    """Check the header of each archived file against the required columns.
+
+    Names are trimmed but case counts. Column order, extra columns and the records do not matter.
+    """
     return archive.check_headers(read_archive(spark, dataset))
 
 
 def repeated_files(spark: SparkSession, dataset: str) -> DataFrame:
-    """The archived files that repeat an earlier one byte for byte."""
+    """The archived files that repeat an earlier one byte for byte.
+
+    Each comes with the ``first_file_id`` that has its content. Transforming both would double every quantity.
+    """
     return archive.repeated_files(read_archive(spark, dataset))
 
 
 def csv_read_lines(spark: SparkSession, dataset: str) -> DataFrame:
-    """Restore the archived files to a folder and read their records as text, quarantining the rest."""
+    """Restore the archived files to a folder and read their records as text, quarantining the rest.
+
+    ``file_id`` and ``record_no`` give each record's place, which later breaks ties in time. Missing-value
+    markers become null.
+    """
     work = scratch_folder(spark, "raw")
     drop = archive.restore(read_archive(spark, dataset), f"{work}/drop")
     return RawScan.of_folder(spark, drop).land(work).lines.drop("file_name")
 
 
 def processed_csv_round_trip(spark: SparkSession, dataset: str) -> DataFrame:
-    """Hand the staged tables over as CSV and read them back with their types."""
+    """Hand the staged tables over as CSV and read them back with their types.
+
+    Shows that the hand-over between transform and load loses nothing, except that empty text becomes null.
+    """
     folder = scratch_folder(spark, "processed")
     write_processed(spark, read_staged(spark, dataset), folder)
     return stack_tables(read_processed(spark, folder, quantity_type="int"))

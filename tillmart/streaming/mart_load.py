@@ -70,7 +70,8 @@ class MartLoad(StreamJob):
 
     def _judge(self, name: str, offered: DataFrame, ledger: Ledger) -> DataFrame:
         """Give each delivery's row of each key its outcome. The earliest admissible one is inserted."""
-        table, rows = TABLES[name], offered
+        table = self.target.definition(name)
+        rows = table.conform(offered, "delivered_on")
         defects = {"too_long": too_long(table)}
         for link in table.foreign_keys:
             parents = union_all(

@@ -17,44 +17,69 @@ from tillmart.warehouse.tables import working_copy
 
 
 def stream_csv_ingest(spark: SparkSession, dataset: str) -> DataFrame:
-    """Append each CSV file that reaches the drop folder, cleaned and typed, to a table."""
+    """Append each CSV file that reaches the drop folder, cleaned and typed, to a table.
+
+    Each file counts exactly once, whatever the restarts. Refused files are quarantined without stopping the
+    stream.
+    """
     folder = scratch_folder(spark, "stream")
     return replay_files(CsvIngest(spark, folder, f"{folder}/drop"), read_archive(spark, dataset)).drop("file_name")
 
 
 def stream_load_job(spark: SparkSession, dataset: str) -> DataFrame:
-    """Load a copy of the mart delivery by delivery; return the inserted rows."""
+    """Load a copy of the mart delivery by delivery; return the inserted rows.
+
+    Loading is by key: late orders are kept, and a re-sent line never changes a stored row.
+    """
     job = MartLoad(working_copy(spark, dataset, quantity_type=SUMMED_QUANTITY), scratch_folder(spark, "stream"))
     return replay(job, read_feed(spark, dataset))
 
 
 def stream_latest_products(spark: SparkSession, dataset: str) -> DataFrame:
-    """Keep a product table current from lines that arrive out of order."""
+    """Keep a product table current from lines that arrive out of order.
+
+    A late line never replaces newer values, but can supply a description that they lack.
+    """
     return replay(LatestProducts(spark, scratch_folder(spark, "stream")), read_feed(spark, dataset))
 
 
 def stream_drop_resent_lines(spark: SparkSession, dataset: str) -> DataFrame:
-    """Keep the lines of which no copy was delivered 1 to 30 days earlier."""
+    """Keep the lines of which no copy was delivered 1 to 30 days earlier.
+
+    Re-sent invoices would otherwise double quantities. Copies within one delivery stay.
+    """
     return replay(DropResentLines(spark, scratch_folder(spark, "stream")), read_feed(spark, dataset))
 
 
 def stream_daily_revenue(spark: SparkSession, dataset: str) -> DataFrame:
-    """Running revenue per invoice day and country, corrected as late lines arrive."""
+    """Running revenue per invoice day and country, corrected as late lines arrive.
+
+    At the prices paid and by the line's own country. No line is ever too late to count.
+    """
     return replay(DailyRevenue(spark, scratch_folder(spark, "stream")), read_feed(spark, dataset))
 
 
 def stream_quality_monitor(spark: SparkSession, dataset: str) -> DataFrame:
-    """Count per delivery how many lines each cleaning rule drops."""
+    """Count per delivery how many lines each cleaning rule drops.
+
+    A jump in one count shows a broken export on the day that it arrives.
+    """
     return replay(QualityMonitor(spark, scratch_folder(spark, "stream")), read_feed(spark, dataset))
 
 
 def stream_orders_with_items(spark: SparkSession, dataset: str) -> DataFrame:
-    """Pair the staged headers and items as they arrive on two streams."""
+    """Pair the staged headers and items as they arrive on two streams.
+
+    Either side may come first, by any length of time. An item is passed on only once its header is there.
+    """
     staged = read_staged(spark, dataset, "orders", "order_items")
     return replay(OrdersWithItems(spark, scratch_folder(spark, "stream")), *staged.values(), schedule=in_any_order)
 
 
 def stream_top_products(spark: SparkSession, dataset: str) -> DataFrame:
-    """A live leaderboard of each country's top products."""
+    """A live leaderboard of each country's top products.
+
+    The three highest revenue ranks by the mart's countries and prices, published anew after each batch.
+    """
     job = TopProducts(spark, scratch_folder(spark, "stream"), read_mart(spark, dataset, "customers", "products"))
     return replay(job, read_feed(spark, dataset))

@@ -23,45 +23,70 @@ def _load_by_mark(spark: SparkSession, dataset: str, *names: str) -> LoadResult:
 
 
 def load_new_customers(spark: SparkSession, dataset: str) -> DataFrame:
-    """Insert and return the staged customers that the mart lacks."""
+    """Insert and return the staged customers that the mart lacks.
+
+    Unfit rows stay out, and a known customer keeps the mart's country.
+    """
     return _load_by_mark(spark, dataset, "customers").ledger.inserted("customers")
 
 
 def load_new_products(spark: SparkSession, dataset: str) -> DataFrame:
-    """Insert and return the staged products that the mart lacks."""
+    """Insert and return the staged products that the mart lacks.
+
+    Unfit rows stay out, and a known product keeps the mart's description and price.
+    """
     return _load_by_mark(spark, dataset, "products").ledger.inserted("products")
 
 
 def load_new_orders(spark: SparkSession, dataset: str) -> DataFrame:
-    """Insert and return the staged orders after the high-water mark, with that mark."""
+    """Insert and return the staged orders after the high-water mark, with that mark.
+
+    The mark is the time of the mart's latest order. Customers are loaded first, and an order that names an
+    unknown one stays out.
+    """
     result = _load_by_mark(spark, dataset, "customers", "orders")
     return result.ledger.inserted("orders").withColumn("mark", as_time(result.mark))
 
 
 def load_new_order_items(spark: SparkSession, dataset: str) -> DataFrame:
-    """Insert and return the new staged items whose order and product are loaded."""
+    """Insert and return the new staged items whose order and product are loaded.
+
+    So a new item of an old order gets in, while the items of a skipped order are quarantined.
+    """
     return _load_by_mark(spark, dataset).ledger.inserted("order_items")
 
 
 def load_missed_orders(spark: SparkSession, dataset: str) -> DataFrame:
-    """The late, tied and undated orders that a load by mark skips."""
+    """The late, tied and undated orders that a load by mark skips.
+
+    ``stranded_items`` is the number of items that are left without a header.
+    """
     batch = read_staged(spark, dataset, "orders", "order_items")
     return missed_orders(batch, read_mart(spark, dataset, "orders")["orders"])
 
 
 def load_first_run(spark: SparkSession, dataset: str) -> DataFrame:
-    """Create an empty warehouse, load the staged batch into it and count the outcomes."""
+    """Create an empty warehouse, load the staged batch into it and count the outcomes.
+
+    The mark of an empty warehouse is the start of 1900, so only undated and placeholder orders fall behind it.
+    """
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     return load_batch(warehouse, read_staged(spark, dataset), by_mark=True).summary().drop("present")
 
 
 def load_by_key(spark: SparkSession, dataset: str) -> DataFrame:
-    """Load the staged batch by key alone, so that no order is lost for its date; return the inserted rows."""
+    """Load the staged batch by key alone, so that no order is lost for its date; return the inserted rows.
+
+    These include every row that a load by mark inserts. ``table_name`` tells the tables apart.
+    """
     return stack_tables(load_batch(working_copy(spark, dataset), read_staged(spark, dataset), by_mark=False).inserted())
 
 
 def load_held_back_rows(spark: SparkSession, dataset: str) -> DataFrame:
-    """Load the staged batch by mark, then catch up from the ledger alone; return the rows that this recovers."""
+    """Load the staged batch by mark, then catch up from the ledger alone; return the rows that this recovers.
+
+    Afterwards the warehouse is as if the batch had been loaded by key.
+    """
     return stack_tables(load_held_back(_load_by_mark(spark, dataset).ledger.target).inserted())
 
 
@@ -87,7 +112,11 @@ def load_to_database(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def merge_dimensions(spark: SparkSession, dataset: str) -> DataFrame:
-    """Upsert the staged customers and products; return both merged tables with each row's action."""
+    """Upsert the staged customers and products; return both merged tables with each row's action.
+
+    A load freezes countries and prices as first seen; this keeps them current. A staged null never replaces a
+    value.
+    """
     staged = read_staged(spark, dataset, "customers", "products")
     warehouse = working_copy(spark, dataset, *staged)
 
@@ -101,13 +130,19 @@ def merge_dimensions(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def replace_resent_orders(spark: SparkSession, dataset: str) -> DataFrame:
-    """Replace the items of loaded invoices by the re-sent ones; return what changed."""
+    """Replace the items of loaded invoices by the re-sent ones; return what changed.
+
+    A load ignores amended invoices. Here each is replaced wholly, or not at all if one of its items is unsound.
+    """
     warehouse = working_copy(spark, dataset, "products", "orders", "order_items")
     return amend.replace_resent_items(warehouse, read_staged(spark, dataset, "order_items")["order_items"])
 
 
 def monthly_revenue_refresh(spark: SparkSession, dataset: str) -> DataFrame:
-    """Store the monthly revenue, load the staged batch by key and refresh it; return it before and after."""
+    """Store the monthly revenue, load the staged batch by key and refresh it; return it before and after.
+
+    Only the months that the load affects are written again, which for late orders may be old ones.
+    """
     report = MonthlyRevenueTable(working_copy(spark, dataset), scratch_folder(spark, "reports"))
     report.rebuild()
     before = materialize(report.read().withColumnRenamed("revenue", "revenue_before"), "report")
@@ -116,11 +151,17 @@ def monthly_revenue_refresh(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def mart_layout(spark: SparkSession, dataset: str) -> DataFrame:
-    """Store orders for access by customer and items for access by product; list what each key holds."""
+    """Store orders for access by customer and items for access by product; list what each key holds.
+
+    The tables are sorted by those keys, so a lookup skips most files, as an index would let it.
+    """
     facts = read_mart(spark, dataset, *layout.ACCESS_KEYS)
     return layout.key_directory(layout.write_for_access(spark, facts, scratch_folder(spark, "layout")))
 
 
 def mart_sample(spark: SparkSession, dataset: str) -> DataFrame:
-    """Write a repeatable 10% customer sample of the mart; return its customers with their row counts."""
+    """Write a repeatable 10% customer sample of the mart; return its customers with their row counts.
+
+    Each chosen customer comes with all their orders, items and products, so every report runs on the sample.
+    """
     return sample.customer_row_counts(sample.write_sample(read_mart(spark, dataset), scratch_folder(spark, "sample")))
