@@ -59,6 +59,20 @@ def test_a_second_load_inserts_nothing_and_refuses_codes_that_would_collide(spar
     assert bag(result.ledger.quarantined("products").select("stock_code", "reason")) == bag([("A ", "key_collision")])
 
 
+def test_times_are_stored_as_they_are_whatever_the_zone_of_the_machine(spark, tmp_path):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Pacific/Auckland"))
+    orders = [("1", None, datetime(2023, 4, 1, 13, 30, 0, 5)), ("2", None, None)]
+    try:
+        with Database.embedded(spark, str(tmp_path)) as target:
+            target.execute("""ALTER TABLE "orders" ADD CHECK ("invoice_date" = '2023-04-01 13:30:00.000005')""")
+            target.append("orders", tables(spark, orders=orders)["orders"])
+            assert bag(target.read("orders")) == bag(orders)
+    finally:
+        zones.setDefault(before)
+
+
 def test_a_stream_does_not_stall_on_new_codes_that_collide_with_each_other(spark, tmp_path):
     lines = [
         (place, date(2023, 1, 2), "1", code, code, 1, "1/1/2023 9:00", str(place + 1), 7, None)

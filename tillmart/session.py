@@ -6,18 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that must be given before a session starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a lopsided join partition even where that costs one more shuffle afterwards.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing, without sorting the large side, where each partition of the other measures small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # By default, looking up the files of a stream's batch takes one task per file.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # The jobs add no artifacts, and isolating them makes every stream compile its code anew.
     "spark.sql.artifact.isolation.enabled": "false",
     # One load or micro-batch generates more classes than the default cache holds.
@@ -26,6 +18,16 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that apply unless the deployment has its own.
+TUNING = {
+    # Split a lopsided join partition even where that costs one more shuffle afterwards.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without sorting the large side, where each partition of the other measures small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # By default, looking up the files of a stream's batch takes one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+
 
 def build_session(
     app_name: str = "tillmart",
@@ -36,4 +38,9 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    deployment = spark.sparkContext.getConf()
+    for name, value in TUNING.items():
+        if not deployment.contains(name):
+            spark.conf.set(name, value)
+    return spark

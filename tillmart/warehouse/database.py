@@ -8,20 +8,19 @@ changes wholly or not at all.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
-from dataclasses import dataclass
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.functions.text import fold_code
 from tillmart.operators.frames import union_all
 from tillmart.operators.joins import lookup
-from tillmart.schema import TABLES, TEXT_WIDTHS, Table, Tables
+from tillmart.schema import TABLES, Table, Tables
 from tillmart.sources.storage import materialize
+from tillmart.warehouse.dialect import TIME_COLUMN, Dialect, in_transit, quoted_names
 from tillmart.warehouse.layout import ACCESS_KEYS
 from tillmart.warehouse.target import LoadTarget
 
@@ -38,40 +37,6 @@ _EMBEDDED_PROPERTIES = {
 }
 
 
-@dataclass(frozen=True)
-class Dialect:
-    """Where databases differ. ``fold`` maps text keys that the database takes for equal to one value."""
-
-    text_type: str = "VARCHAR"
-    time_type: str = "TIMESTAMP"
-    text_prefix: str = ""
-    fold: Callable[[Column], Column] = F.rtrim
-
-    @classmethod
-    def of(cls, url: str) -> Dialect:
-        return cls("NVARCHAR", "DATETIME2(0)", "N", fold_code) if url.startswith("jdbc:sqlserver:") else cls()
-
-    def column_type(self, table: Table, column: str) -> str:
-        if column in TEXT_WIDTHS:
-            # Databases count UTF-16 units, of which a code point takes up to two.
-            return f"{self.text_type}({2 * TEXT_WIDTHS[column]})"
-        return self.time_type if table.types[column] == "timestamp_ntz" else table.types[column].upper()
-
-    def literal(self, value: int | str) -> str:
-        return self.text_prefix + "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
-
-    def key_at_least(self, key: Sequence[str], values: Sequence[int | str]) -> str:
-        """The condition ``key >= values``, spelled out because few databases compare tuples."""
-        column, value = _names(key[:1]), self.literal(values[0])
-        if len(key) == 1:
-            return f"{column} >= {value}"
-        return f"{column} >= {value} AND ({column} > {value} OR {self.key_at_least(key[1:], values[1:])})"
-
-
-def _names(names: Sequence[str]) -> str:
-    return ", ".join(f'"{name}"' for name in names)
-
-
 def _column_of(results, label: str) -> Iterator[str]:
     with closing(results):
         while results.next():
@@ -150,9 +115,15 @@ class Database(LoadTarget):
 
     def read(self, name: str) -> DataFrame:
         """The table, read by one task per range of its primary key."""
-        properties = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": str(INSERT_BATCH_ROWS)}
-        rows = self.spark.read.jdbc(self.url, f'"{name}"', predicates=self._key_ranges(name), properties=properties)
-        return self.definition(name).conform(rows)
+        table = self.definition(name)
+        columns = ", ".join(f'{in_transit(column)} AS "{column}"' for column in table.columns)
+        rows = self.spark.read.jdbc(
+            self.url,
+            f'(SELECT {columns} FROM "{name}") stored',
+            predicates=self._key_ranges(name),
+            properties={**self.properties, "fetchsize": str(INSERT_BATCH_ROWS)},
+        )
+        return table.conform(rows)
 
     def snapshot(self) -> Tables:
         # Loads write parents first, so children are copied out first.
@@ -161,14 +132,19 @@ class Database(LoadTarget):
 
     def append(self, name: str, rows: DataFrame) -> None:
         table, staging = self.definition(name), f'"staging_{uuid.uuid4().hex}"'
+        if TIME_COLUMN in table.columns:
+            rows = rows.withColumn(TIME_COLUMN, F.col(TIME_COLUMN).cast("string"))
         writer = rows.write.options(batchsize=INSERT_BATCH_ROWS, numPartitions=self.connections)
-        typed = ", ".join(f'CAST("{c}" AS {self.dialect.column_type(table, c)}) AS "{c}"' for c in table.columns)
+        typed = ", ".join(
+            f'CAST({in_transit(column)} AS {self.dialect.column_type(table, column)}) AS "{column}"'
+            for column in table.columns
+        )
         same_key = " AND ".join(f'stored."{column}" = sent."{column}"' for column in table.key)
         rows.limit(0).write.jdbc(self.url, staging, properties=self.properties)
         try:
             writer.jdbc(self.url, staging, mode="append", properties=self.properties)
             self.execute(
-                f'INSERT INTO "{name}" ({_names(table.columns)}) '
+                f'INSERT INTO "{name}" ({quoted_names(table.columns)}) '
                 f"SELECT * FROM (SELECT DISTINCT {typed} FROM {staging}) sent "
                 f'WHERE NOT EXISTS (SELECT 1 FROM "{name}" stored WHERE {same_key})'
             )
@@ -220,7 +196,7 @@ class Database(LoadTarget):
             f'"{column}" {self.dialect.column_type(table, column)}{" NOT NULL" if column in table.key else ""}'
             for column in table.columns
         )
-        self.execute(f'CREATE TABLE "{table.name}" ({columns}, PRIMARY KEY ({_names(table.key)}))')
+        self.execute(f'CREATE TABLE "{table.name}" ({columns}, PRIMARY KEY ({quoted_names(table.key)}))')
 
     def _key_ranges(self, name: str) -> list[str]:
         """Conditions that divide the table evenly, found in one walk along its primary key index."""
@@ -228,7 +204,7 @@ class Database(LoadTarget):
         with self._connect() as connection, closing(connection.createStatement()) as command:
             while True:
                 found = command.executeQuery(
-                    f'SELECT {_names(key)} FROM "{name}" WHERE {borders[-1]} ORDER BY {_names(key)} '
+                    f'SELECT {quoted_names(key)} FROM "{name}" WHERE {borders[-1]} ORDER BY {quoted_names(key)} '
                     f"OFFSET {self.rows_per_read} ROWS FETCH NEXT 1 ROWS ONLY"
                 )
                 if not found.next():
