@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -70,5 +71,5 @@ def concurrently(spark: SparkSession, action: Callable[[Key], Result], keys: Ite
     """Submit one independent Spark action per key at once, so that each fills the other's idle slots."""
     keys = list(keys)
     with ThreadPoolExecutor(max_workers=max(len(keys), 1)) as pool:
-        futures = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
+        futures = {key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), key) for key in keys}
     return {key: future.result() for key, future in futures.items()}

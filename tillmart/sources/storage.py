@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -15,6 +17,8 @@ from tillmart.operators.frames import concurrently
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -68,18 +72,23 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"Could not rename {draft} to {path}")
 
 
-def write_marker(spark: SparkSession, path: str, content: Any = None) -> None:
-    """Create a small JSON file that appears whole or not at all."""
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     publish(spark, draft, path)
 
 
+def write_marker(spark: SparkSession, path: str, content: Any = None) -> None:
+    """``write_file`` for a JSON value."""
+    write_file(spark, path, json.dumps(content).encode())
+
+
 def read_marker(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -108,13 +117,37 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    system, location = _locate(spark, f"{parent}/tillmart-{purpose}-{uuid.uuid4().hex}")
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
+def application_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared folder. It is removed when the application ends."""
-    path = f"{shared_folder(spark)}/tillmart-{purpose}-{uuid.uuid4().hex}"
+    path = _new_folder(spark, shared_folder(spark), purpose)
     system, location = _locate(spark, path)
-    system.mkdirs(location)
     system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+    return path
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder that lasts as long as the enclosing ``scratch_scope``, or else the application."""
+    scope = _scope.get()
+    return _new_folder(spark, scope, purpose) if scope else application_folder(spark, purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Gather the scratch folders that a block makes in one new folder, and remove that when the block ends."""
+    folder = _new_folder(spark, _scope.get() or shared_folder(spark), purpose)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
 
 
 def overwrite(frame: DataFrame, path: str, *partition_by: str) -> None:
