@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmart.llm import (
     bpe,
     embedding_dedup,
+    html_extraction,
     language_id,
     line_dedup,
     packing,
@@ -17,6 +18,7 @@ from tillmart.llm import (
     training_order,
 )
 from tillmart.llm.corpus import read_table
+from tillmart.llm.page_layouts import composed_pages
 from tillmart.llm.tokens import ID_TYPE, tokenizer_path
 from tillmart.sources.storage import materialize, scratch_folder
 
@@ -54,6 +56,15 @@ def simhash_groups(spark: SparkSession, dataset: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def page_texts(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each page's main text, by a model trained on 1200 composed pages and up to 200 that label themselves."""
+    pages = read_table(spark, dataset, "pages")
+    own = html_extraction.self_labelled(html_extraction.sample_pages(pages, 200))
+    labelled = materialize(composed_pages(spark, 1200).union(own), "labelled-pages")
+    extracted = html_extraction.extract(pages, html_extraction.train(labelled))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def nearest_vectors(spark: SparkSession, dataset: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product after scaling to integers."""
     vectors = materialize(top_k.quantize(read_table(spark, dataset, "embeddings"), scale=256), "codes")
