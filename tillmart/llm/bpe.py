@@ -1,9 +1,8 @@
-"""Byte-level BPE by forced-boundary splitting.
+"""Byte-level BPE encoding and decoding.
 
-A merge can join two neighbouring bytes only if some vocabulary token holds them side by side. Every other
-byte pair is a certain cut. The fragments between cuts are merged independently and their ids concatenated,
-which gives the ids of the whole text. Fragments are short and recur, so each is merged once per worker.
-Nothing is shuffled.
+A text is cut wherever a token is certain to start: where the pre-tokenizer's pattern starts a piece, and between
+all byte pairs that no token holds (see ``merges``). The fragments are merged independently and their ids
+concatenated. A batch merges each of its distinct words once, and nothing is shuffled.
 
 A null text is encoded like an empty one, and null ids decode to the empty text. Rows are independent, so
 repeated rows and null keys need no care, and a text may have any length. Other columns are passed on.
@@ -11,11 +10,10 @@ repeated rows and null keys need no care, and a text may have any length. Other
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,8 +24,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tillmart.llm.arrays import binary_column, flat_bytes
 from tillmart.llm.corpus import boxed, unboxed
+from tillmart.llm.merges import MERGED_AWAY, Merges
 from tillmart.llm.runtime import batch_function
-from tillmart.llm.tokens import ID_TYPE, Memo, WordwiseEncoder, pack_ids
+from tillmart.llm.tokens import BYTE_CLASSES, ID_TYPE, SPACE, WordwiseEncoder, holds_any, is_plain_bpe, packed_words
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
@@ -54,80 +53,58 @@ def round_trip(docs: DataFrame, path: str) -> DataFrame:
     return unboxed(coded, token_ids=F.col("coded.token_ids"), decoded=F.col("coded.decoded"))
 
 
-def _byte_symbols() -> list[str]:
-    """How vocabulary files spell each byte: printable ones as themselves, the others from U+0100 on."""
-    spare = count(256)
-    return [chr(byte if chr(byte).isprintable() and byte != ord(" ") else next(spare)) for byte in range(256)]
-
-
-def _require_plain_byte_level(description: dict) -> None:
-    model, splitter = description["model"], description["pre_tokenizer"] or {}
-    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    extras = [description["normalizer"], splitter.get("add_prefix_space"), *map(model.get, options)]
-    extras += [token[rule] for token in description["added_tokens"] for rule in ("lstrip", "rstrip", "single_word")]
-    if (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True) or any(extras):
-        raise ValueError("Not a plain byte-level BPE vocabulary")
-
-
 class Codec:
     """A byte-level BPE vocabulary, from its description in the JSON format of the ``tokenizers`` library."""
 
     def __init__(self, description: dict) -> None:
-        _require_plain_byte_level(description)
-        self.ids: dict[str, int] = description["model"]["vocab"]
+        splitter = description["pre_tokenizer"] or {}
+        options = [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")]
+        if options != ["ByteLevel", True, False] or description["normalizer"] or not is_plain_bpe(description):
+            raise ValueError("Not a plain byte-level BPE vocabulary")
+        self.merges = Merges(description["model"])
         self.special_ids: dict[str, int] = {token["content"]: token["id"] for token in description["added_tokens"]}
-        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in description["model"]["merges"])
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(merges)}
-        self.joinable = {pair for token in self.ids for pair in pairwise(token)}
-        self.size = max([*self.ids.values(), *self.special_ids.values()]) + 1
-        self._spellings = self._spell_ids()
+        spellings = self.merges.spellings | {number: token.encode() for token, number in self.special_ids.items()}
+        self.size = max(spellings) + 1
+        # The empty entry at the end is for unknown ids.
+        self._spellings = pa.array([spellings.get(number, b"") for number in range(self.size + 1)], pa.large_binary())
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._merged = Memo(self.merge)
-        self.encoder = WordwiseEncoder(self._encode_word, longest_first)
-
-    def _spell_ids(self) -> pa.Array:
-        """The bytes of each id, and one empty entry at the end for unknown ids."""
-        byte_of = {ord(symbol): byte for byte, symbol in enumerate(_byte_symbols())}
-        spellings = {number: token.encode() for token, number in self.special_ids.items()}
-        for token, number in self.ids.items():
-            if number not in spellings:
-                spellings[number] = token.translate(byte_of).encode("latin-1")
-        return pa.array([spellings.get(number, b"") for number in range(self.size + 1)], pa.large_binary())
-
-    def _encode_word(self, word: str) -> bytes:
-        packed = []
+        self.encoder = WordwiseEncoder(self._encode_words, longest_first)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A piece is a run of one class of characters, with one space before it if there is one.
+
+        Contractions, special tokens and characters whose class the bytes do not show go by the full pattern.
+        """
+        data, borders = flat_bytes(words)
+        classes = BYTE_CLASSES[data]
+        is_border = np.zeros(len(data) + 1, bool)
+        is_border[borders] = True
+        changes = (classes[1:] != classes[:-1]) & ~is_border[1:-1]
+        is_border[1:-1] |= changes & (data[:-1] != ord(" "))
+        is_border[:-2] |= changes & (classes[:-1] == SPACE)
+        specials = []
+        for word in np.flatnonzero(holds_any(words, r"[^\x00-\x7f\p{L}]", self.special_ids)):
+            start = borders[word]
+            is_border[start : borders[word + 1]] = False
+            for length, special_id in self._pieces(words[word].as_py()):
+                is_border[start] = True
+                if special_id is not None:
+                    specials.append((start, length, special_id))
+                start += length
+        ids = self.merges.encode(data, is_border)
+        for start, length, special_id in specials:
+            ids[start], ids[start + 1 : start + length] = special_id, MERGED_AWAY
+        return packed_words(ids, borders)
+
+    def _pieces(self, word: str) -> Iterator[tuple[int, int | None]]:
+        """The length in bytes of each piece of a word, with its id if it is a special token."""
         for part in self._special.split(word):
             if part in self.special_ids:
-                packed.append(pack_ids([self.special_ids[part]]))
-                continue
-            for symbols, _ in self._splitter.pre_tokenize_str(part):
-                packed += [self._merged[fragment] for fragment in self.fragments(symbols)]
-        return b"".join(packed)
-
-    def fragments(self, symbols: str) -> list[str]:
-        """Cut between all neighbours that no token holds."""
-        cuts = [place for place, pair in enumerate(pairwise(symbols), 1) if pair not in self.joinable]
-        return [symbols[start:end] for start, end in pairwise([0, *cuts, len(symbols)])]
-
-    def merge(self, fragment: str) -> bytes:
-        """The packed ids of a fragment: merges apply by rank, and from the left within a rank."""
-        ids = [None, *(self.ids[symbol] for symbol in fragment), None]
-        before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
-        waiting = [(merge, place) for place, pair in enumerate(pairwise(ids)) if (merge := self.merges.get(pair))]
-        heapq.heapify(waiting)
-        while waiting:
-            merge, left = heapq.heappop(waiting)
-            right = after[left]
-            if self.merges.get((ids[left], ids[right])) != merge:
-                continue
-            ids[left], ids[right] = merge[1], None
-            after[left], before[after[right]] = after[right], left
-            for place in (before[left], left):
-                if merge := self.merges.get((ids[place], ids[after[place]])):
-                    heapq.heappush(waiting, (merge, place))
-        return pack_ids([number for number in ids if number is not None])
+                yield len(part.encode()), self.special_ids[part]
+            else:
+                yield from ((len(symbols), None) for symbols, _ in self._splitter.pre_tokenize_str(part))
 
     def decode(self, packed: pa.Array) -> pa.Array:
         data, borders = flat_bytes(packed)
@@ -141,5 +118,5 @@ class Codec:
 
 @lru_cache(maxsize=1)
 def codec(path: str) -> Codec:
-    """The vocabulary at ``path``. A worker keeps it, with the fragments it has merged, from task to task."""
+    """The vocabulary at ``path``. A worker keeps it from task to task."""
     return Codec(json.loads(Path(path).read_bytes()))

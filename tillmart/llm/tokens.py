@@ -1,4 +1,4 @@
-"""Token ids for whole batches of texts, at the cost of tokenising each distinct word once.
+"""Token ids for whole batches of texts, at the cost of tokenising each distinct word of a batch once.
 
 Ids travel through Spark as one binary value per row, four little-endian bytes each. That is far cheaper to
 move than an array, and ``substring``, ``crc32`` and ``sha2`` apply to it directly.
@@ -6,28 +6,60 @@ move than an array, and ``substring``, ``crc32`` and ``sha2`` apply to it direct
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from tillmart.llm.arrays import binary_column, flat_bytes
+from tillmart.llm.arrays import binary_column, flat_bytes, offsets_of
+from tillmart.llm.merges import MERGED_AWAY, Merges
 from tillmart.llm.runtime import batch_function
 
 ID_TYPE = np.dtype("<u4")
 
-ASCII_SPACES = b" \t\n\r"
-
-# First UTF-8 bytes of all white space characters.
-SPACE_LEADS = b" \t\n\x0b\x0c\r\xc2\xe1\xe2\xe3"
+ASCII_SPACES = b" \t\n\x0b\x0c\r"
+
+# First UTF-8 bytes of the other white space characters.
+WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+
+SPACE, DIGIT, LETTER, OTHER = range(4)
+
+# The class of each byte, in text that has only letters beyond ASCII.
+BYTE_CLASSES = np.array(
+    [
+        SPACE if byte.isspace() else DIGIT if byte.isdigit() else LETTER if byte.isalpha() or byte > b"\x7f" else OTHER
+        for byte in (bytes([number]) for number in range(256))
+    ],
+    np.uint8,
+)
+
+# The steps by which word-end vocabularies prepare a text, as their files state them.
+_WORD_END_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# Anything but ASCII and the Latin and Cyrillic letters, on which those steps only change case.
+_NEEDS_NORMALISING = r"[^\x00-\x7fÀ-ÖØ-öø-įı-ſЀ-џ]"
 
 # A text on which a tokenizer must prove that it treats words independently.
-PROBE = "It's  a\ttest,\n\nof 12 cafés   and\r\nMORE. "
+PROBE = "It's  a\ttest,\n\nof 12 cafés   and\r\nMORE. "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -43,38 +75,38 @@ def unpack_ids(packed: bytes) -> list[int]:
     return np.frombuffer(packed, ID_TYPE).tolist()
 
 
-class Memo(dict):
-    """The results of ``function`` for short keys. It starts afresh when full, which bounds its memory."""
+def packed_words(ids: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The result of ``Merges.encode`` as packed ids, one value per stretch between two byte ``borders``."""
+    is_token = ids != MERGED_AWAY
+    return binary_column(ids[is_token].astype(ID_TYPE), offsets_of(is_token)[borders])
+
 
-    ENTRIES = 400_000
-    LONGEST_KEY = 48
+def is_plain_bpe(description: dict) -> bool:
+    """Whether a tokenizer file has a BPE model and special tokens without any of their rarer options."""
+    model, added = description["model"], description["added_tokens"]
+    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options += [token[name] for token in added for name in ("lstrip", "rstrip", "single_word")]
+    return model["type"] == "BPE" and not any(options)
 
-    def __init__(self, function: Callable) -> None:
-        super().__init__()
-        self.function = function
 
-    def __missing__(self, key):
-        value = self.function(key)
-        if len(key) <= self.LONGEST_KEY:
-            if len(self) >= self.ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
+def holds_any(words: pa.Array, characters: str, special_tokens: Sequence[str]) -> pa.Array:
+    """Whether each word has one of a class of ``characters``, an apostrophe or a special token."""
+    return pc.match_substring_regex(words, "|".join([characters, "'", *(rf"\Q{token}\E" for token in special_tokens)]))
 
 
 class WordwiseEncoder:
-    """Encodes texts word by word, given the packed ids of one word.
+    """Encodes texts word by word, given a function from distinct words to their packed ids.
 
     A word starts at the last white space before a visible character, where pre-tokenizers start a token
     too. No word starts just before a special token, since that changes how the white space is grouped.
     """
 
-    def __init__(self, encode_word: Callable[[str], bytes], special_tokens: Sequence[str]) -> None:
-        self.ids_of = Memo(lambda word: encode_word(word.decode(errors="replace")))
-        unsafe = SPACE_LEADS + b"".join(token.encode()[:1] for token in special_tokens)
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], special_tokens: Sequence[str]) -> None:
+        self.encode_words = encode_words
+        unsafe = ASCII_SPACES + WIDE_SPACE_LEADS + b"".join(token.encode()[:1] for token in special_tokens)
         self.is_space = bytes(byte in ASCII_SPACES for byte in range(256))
         self.is_visible = bytes(byte not in unsafe for byte in range(256))
-        if self(pa.array([PROBE]))[0].as_py() != encode_word(PROBE):
+        if self(pa.array([PROBE])) != encode_words(pa.array([PROBE])):
             raise ValueError("This tokenizer does not encode words independently of each other")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -86,23 +118,60 @@ class WordwiseEncoder:
         is_cut[:-2] = spaces[:-1] & visible[1:]
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
-        words = binary_column(data, cuts).dictionary_encode()
-        distinct = [self.ids_of[word] for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        packed, word_borders = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
+        words = binary_column(data, cuts).view(pa.string()).dictionary_encode()
+        packed, word_borders = flat_bytes(self.encode_words(words.dictionary).take(words.indices))
         return packed.view(ID_TYPE), word_borders[np.searchsorted(cuts, borders)] // ID_TYPE.itemsize
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         return binary_column(*self.encode(texts))
 
 
+class LibraryWords:
+    """Gives words the ids that the ``tokenizers`` library does.
+
+    A call of the library costs ten times what merging a word in bulk does. So with a word-end vocabulary it only
+    gets the words that need its normaliser or the finer points of its pattern.
+    """
+
+    def __init__(self, path: str) -> None:
+        self.path, description = path, json.loads(Path(path).read_bytes())
+        self.special_tokens = [token["content"] for token in description["added_tokens"]]
+        steps = (description["normalizer"] or {}).get("normalizers", [])
+        steps += (description["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.merges = Merges(description["model"]) if steps == _WORD_END_STEPS and is_plain_bpe(description) else None
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        if not self.merges:
+            return self._by_library(words)
+        unusual = holds_any(words, _NEEDS_NORMALISING, self.special_tokens)
+        usual_ids = self._by_merges(pc.if_else(unusual, "", words))
+        return pc.replace_with_mask(usual_ids, unusual, self._by_library(words.filter(unusual)))
+
+    def _by_library(self, words: pa.Array) -> pa.Array:
+        encodings = (self.tokenizer.encode(word, add_special_tokens=False) for word in words.to_pylist())
+        return pa.array([pack_ids(encoding.ids) for encoding in encodings], pa.binary())
+
+    def _by_merges(self, words: pa.Array) -> pa.Array:
+        data, borders = flat_bytes(pc.utf8_lower(words))
+        classes = BYTE_CLASSES[data]
+        is_border = np.zeros(len(data) + 1, bool)
+        is_border[1:-1] = (classes[1:] != classes[:-1]) | (classes[1:] == DIGIT)
+        is_border[borders] = True
+        return packed_words(np.where(classes == SPACE, MERGED_AWAY, self.merges.encode(data, is_border)), borders)
+
+
 @lru_cache(maxsize=1)
 def library_encoder(path: str) -> WordwiseEncoder:
     """The encoder for a file of the ``tokenizers`` library. A worker keeps it from task to task."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    special_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return WordwiseEncoder(lambda word: pack_ids(tokenizer.encode(word, add_special_tokens=False).ids), special_tokens)
+    words = LibraryWords(path)
+    return WordwiseEncoder(words, words.special_tokens)
 
 
 def token_ids(spark: SparkSession, text: Column, path: str) -> Column:
