@@ -39,10 +39,17 @@ class ComposedPage:
         self.uses_tags, self.uses_names = self.chance(0.5), self.chance(0.7)
         self.usual_words = self.random.choice([6, 15, 30, 30, 60] if self.uses_tags or self.uses_names else [25, 50])
         self.words = ["".join(self.random.choices(string.ascii_lowercase, k=2 + n % 8)) for n in range(40)]
+        page = self.table_layout() if self.chance(0.08) else self.box_layout()
+        self.html = f"<html><head><title>{self.text(5)}</title></head><body>{self.wrapped(page)}</body></html>"
+
+    def box_layout(self) -> str:
         top = self.some(self.notice, self.site_header, self.menu, self.menu, self.advert)
         middle = self.some(self.sidebar, self.menu, share=0.25) + self.column() + self.some(self.sidebar, self.advert)
-        page = top + self.wrapped(middle) + self.some(self.teasers, self.footer, self.notice, share=0.6)
-        self.html = f"<html><head><title>{self.text(5)}</title></head><body>{self.wrapped(page)}</body></html>"
+        return top + self.wrapped(middle) + self.some(self.teasers, self.footer, self.notice, share=0.6)
+
+    def table_layout(self) -> str:
+        rows = [[self.text(5)], [self.links(1), self.story(True), self.some(self.advert)], [self.text(10)]]
+        return f"<table>{''.join('<tr><td>' + '<td>'.join(cells) for cells in rows)}</table>"
 
     def chance(self, share: float) -> bool:
         return self.random.random() < share
@@ -121,17 +128,19 @@ class ComposedPage:
     def column(self) -> str:
         title_outside = self.chance(0.15)
         inner = self.some(self.menu, self.advert, share=0.2) + (self.title() if title_outside else "")
-        inner += self.article(not title_outside) + self.some(self.teasers, self.form, self.comments, share=0.4)
+        inner += self.box(self.story(not title_outside), "article", "post")
+        inner += self.some(self.teasers, self.form, self.comments, share=0.4)
         return self.box(inner, "main", "main") if title_outside or self.chance(0.6) else inner
 
-    def article(self, with_title: bool) -> str:
+    def story(self, with_title: bool) -> str:
         inner = self.title() if with_title and self.chance(0.9) else ""
         paragraph = self.random.choice(["<p>{}</p>"] * 6 + ["<p>{}", "<div>{}</div>", "{}<br><br>"])
         for _ in range(self.random.choice([1, 1, 1, 2, 4])):
             blocks = self.several(lambda: self.block(paragraph), self.random.choice([2, 6, 12, 24]))
             inner += self.box(blocks, "section", "text") if self.chance(0.4) else blocks
-        inner += self.some(self.teasers, self.form, lambda: self.comments(inside=True), share=0.12)
-        return self.box(inner, "article", "post")
+        # Verse, listings and transcripts: very many very short blocks.
+        inner += self.some(lambda: self.several(lambda: paragraph.format(self.prose(2)), 150), share=0.05)
+        return inner + self.some(self.teasers, self.form, lambda: self.comments(inside=True), share=0.12)
 
     def title(self) -> str:
         tag = self.random.choice(["h1"] * 8 + ["h2", "div"])
