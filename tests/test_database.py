@@ -8,11 +8,12 @@ from decimal import Decimal
 import pytest
 
 from tests.support import bag, duck, frame, tables
-from tillmart.schema import FEED_SCHEMA
+from tillmart.schema import FEED_SCHEMA, TABLES
 from tillmart.statements import statement
 from tillmart.streaming.mart_load import MartLoad
 from tillmart.warehouse import queries
 from tillmart.warehouse.database import DATABASE_URL_SETTING, Database
+from tillmart.warehouse.dialect import Dialect
 from tillmart.warehouse.load import load_batch
 
 ROWS = {
@@ -92,3 +93,16 @@ def test_a_database_takes_what_a_parquet_warehouse_does_except_colliding_codes(s
         SELECT table_name, unfit + refused, present, behind_mark, orphan, inserted - refused, rows_after - refused
         FROM (SELECT *, if(table_name = 'products', ({colliding}), 0) AS refused FROM ({statement("load_job")}))"""
     assert bag(loaded) == bag(duck(small_shop).sql(expected).fetchall())
+
+
+def test_sql_server_gets_its_own_types_literals_and_key_comparison(spark):
+    dialect = Dialect.of("jdbc:sqlserver://db.example;databaseName=shop")
+    types = {column: dialect.column_type(table, column) for table in TABLES.values() for column in table.columns}
+    assert types == {
+        **{"invoice_no": "NVARCHAR(100)", "stock_code": "NVARCHAR(100)", "country": "NVARCHAR(200)"},
+        **{"description": "NVARCHAR(510)", "invoice_date": "DATETIME2(0)", "unit_price": "DECIMAL(10,2)"},
+        **{"customer_id": "BIGINT", "quantity": "INT"},
+    }
+    assert dialect.key_at_least(["a", "b"], ["it's", 2]) == """"a" >= N'it''s' AND ("a" > N'it''s' OR "b" >= 2)"""
+    codes = frame(spark, "code string", [("ab",), ("AB ",), (" ab",)])
+    assert codes.select(dialect.fold(codes.code)).distinct().count() == 2

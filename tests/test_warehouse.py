@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, bag, files_under, plan, tables
+from tests.support import arrow_table, bag, files_under, tables
 from tillmart.schema import TABLES
 from tillmart.sources.dataset import read_mart
 from tillmart.warehouse import amend, layout, sample
@@ -68,7 +67,7 @@ def warehouse(spark, tmp_path):
 def test_catalog_tables_keep_their_rows_and_refuse_wide_text(spark, warehouse):
     for database in (None, "opened_elsewhere"):
         again = Warehouse(spark, warehouse.root, database=database)
-        assert bag(spark.table(again.table_name("customers"))) == bag(STORED["customers"])
+        assert bag(spark.table(again.table_name("customers")).drop("segment")) == bag(STORED["customers"])
     with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
         warehouse.append("customers", tables(spark, customers=[(9, "c" * 101)])["customers"])
 
@@ -108,9 +107,10 @@ def test_a_load_that_stops_in_the_middle_of_a_table_can_be_restarted(spark, ware
 
 
 def test_task_output_that_a_killed_load_left_behind_is_not_committed_by_the_next(warehouse, batch):
-    task = Path(warehouse.location("customers").removeprefix("file:"), "_temporary/0/task_202301010000_0001_m_000000")
-    task.mkdir(parents=True)
-    pq.write_table(arrow_table(TABLES["customers"].schema, NEW["customers"]), task / "part-0.parquet")
+    for left_behind in ("_temporary/0/task_202301010000_0001_m_000000", "write-1/segment=1-0"):
+        task = Path(warehouse.root.removeprefix("file:"), "customers", left_behind)
+        task.mkdir(parents=True)
+        pq.write_table(arrow_table(TABLES["customers"].schema, NEW["customers"]), task / "part-0.parquet")
     load_batch(warehouse, {"customers": batch["customers"]}, by_mark=True)
     assert holds(warehouse, STORED, {"customers": NEW["customers"]})
 
@@ -122,17 +122,68 @@ def test_held_back_rows_are_loaded_later_without_being_sent_again(spark, warehou
     assert holds(warehouse, STORED, NEW, HELD_BACK, {"customers": [(4, "Dd")], "orders": NOT_TAKEN["orders"]})
 
 
+def test_a_catch_up_does_not_undo_an_amendment(spark, warehouse):
+    items = [("late", "A", 1), ("late", "B", 2), ("late", "unknown", 3)]
+    late = tables(spark, products=NEW["products"], orders=[("late", 1, JANUARY)], order_items=items)
+    load_batch(warehouse, late, by_mark=True)
+    assert load_held_back(warehouse).counts["order_items"]["inserted"] == 2
+    assert bag(Ledger.of_all_loads(warehouse).held_back("order_items")) == bag(items[2:])
+    amend.replace_resent_items(warehouse, tables(spark, order_items=items[:1])["order_items"])
+    warehouse.append("products", tables(spark, products=[("unknown", None, None)])["products"])
+    load_held_back(warehouse)
+    assert bag(warehouse.read("order_items")) == bag(STORED["order_items"] + items[:1])
+
+
+@pytest.fixture
+def history(spark, tmp_path):
+    """A year of orders, of which every tenth has a number of another series, in twelve and more segments."""
+    days = {f"{'' if day % 10 else 'c'}{5000 + day}": JANUARY + timedelta(day) for day in range(360)}
+    stored = tables(
+        spark,
+        products=[(code, None, Decimal(1)) for code in "AB"],
+        orders=[(number, None, time) for number, time in days.items()],
+        order_items=[(number, code, 1) for number in days for code in "AB"],
+    )
+    return Warehouse.from_tables(spark, f"{tmp_path}/history", stored, rows_per_segment=30)
+
+
+def files_of(rows, name: str) -> set[str]:
+    return {path for path in rows.inputFiles() if f"/history/{name}/" in path}
+
+
 @pytest.mark.usefixtures("like_a_cluster")
-def test_a_bucketed_warehouse_is_loaded_without_shuffling_its_tables(spark, tmp_path, batch):
-    Warehouse.from_tables(spark, str(tmp_path), tables(spark, **STORED), buckets=8)
-    warehouse = Warehouse(spark, str(tmp_path))
-    scans = re.findall(r"Bucketed: (\w+)", plan(judge(warehouse, "order_items", batch["order_items"])))
-    assert scans == ["true"] * 3
-    load_batch(warehouse, batch, by_mark=False)
-    warehouse.compact("order_items")
-    again = load_batch(warehouse, {"order_items": batch["order_items"]}, by_mark=False)
-    assert again.counts["order_items"]["present"] == 4
-    assert holds(warehouse, STORED, NEW, HELD_BACK)
+def test_a_small_batch_reads_few_stored_files_and_adds_one(spark, history):
+    before = files_of(history.read("order_items"), "order_items")
+    numbers = ["5003", "5359", "5400", "c5401", " 1"]
+    batch = tables(spark, orders=[(n, None, None) for n in numbers], order_items=[(n, "A", 1) for n in numbers])
+    verdicts = judge(history, "order_items", batch["order_items"])
+    assert len(before) == 24 and len(files_of(verdicts, "order_items")) <= 3 and len(files_of(verdicts, "orders")) == 2
+    counts = load_batch(history, batch, by_mark=False).counts["order_items"]
+    assert (counts["present"], counts["inserted"], history.row_count("order_items")) == (2, 3, 723)
+    assert len(files_of(history.read("order_items"), "order_items") ^ before) == 1
+    # The new segment's keys run from " 1" to "c5401", yet it is not read for the keys between its series.
+    assert len(history.segments_near("orders", tables(spark, orders=[("5101", None, None)])["orders"])) == 1
+
+
+def test_amending_an_invoice_leaves_most_files_untouched(spark, history):
+    before = files_of(history.read("order_items"), "order_items")
+    amend.replace_resent_items(history, tables(spark, order_items=[("5123", "A", 9)])["order_items"])
+    assert 1 <= len(before - files_of(history.read("order_items"), "order_items")) <= 2
+    for items in (history.read("order_items"), spark.table(history.table_name("order_items"))):
+        assert items.agg(F.count("*"), F.sum("quantity")).first() == (719, 727)
+
+
+def test_a_refresh_needs_only_the_files_near_its_months(spark, history, tmp_path):
+    report = MonthlyRevenueTable(history, f"{tmp_path}/report")
+    report.rebuild()
+    batch = tables(spark, orders=[("5400", None, datetime(2023, 12, 30))], order_items=[("5400", "A", 100)])
+    inserted = load_batch(history, batch, by_mark=True).inserted()
+    # Deliberately corrupt the files of the first ten months.
+    old = tables(spark, orders=[(str(number), None, None) for number in range(5000, 5290)])["orders"]
+    for path in (path for name in ("orders", "order_items") for path in history.read_near(name, old).inputFiles()):
+        Path(path.removeprefix("file:")).write_text("unreadable")
+    report.refresh(inserted)
+    assert report.read().agg(F.count("*"), F.sum("revenue")).first() == (12, 820)
 
 
 def test_a_stopped_rewrite_leaves_the_old_table_readable(spark, warehouse):
@@ -141,10 +192,14 @@ def test_a_stopped_rewrite_leaves_the_old_table_readable(spark, warehouse):
     with pytest.raises(Exception, match="stopped by the test"):
         warehouse.replace("orders", failing)
     assert holds(Warehouse(spark, warehouse.root), STORED)
+    warehouse.append("orders", tables(spark, **HELD_BACK)["orders"])
     warehouse.compact("orders")
     assert len(warehouse.read("orders").inputFiles()) == 1
+    files = files_under(warehouse.root)
+    warehouse.compact("orders")
+    assert files_under(warehouse.root) == files
     warehouse.append("orders", tables(spark, **NEW)["orders"])
-    assert holds(warehouse, STORED, {"orders": NEW["orders"]})
+    assert holds(warehouse, STORED, {"orders": NEW["orders"] + HELD_BACK["orders"]})
     assert bag(snapshot["orders"]) == bag(STORED["orders"])
 
 
@@ -152,7 +207,7 @@ def test_a_merge_keeps_values_for_staged_nulls_and_a_second_changes_nothing(spar
     staged = tables(spark, products=[("A", None, Decimal(0)), ("B", "", None)])["products"]
     changes = amend.merge_dimension(warehouse, "products", staged)
     assert bag(changes) == bag([("A", "mug", 0, "updated"), ("B", "", None, "inserted")])
-    assert bag(spark.table(warehouse.table_name("products"))) == bag(changes.drop("action"))
+    assert bag(spark.table(warehouse.table_name("products")).drop("segment")) == bag(changes.drop("action"))
     files = files_under(warehouse.root)
     assert amend.merge_dimension(warehouse, "products", staged).isEmpty()
     assert files_under(warehouse.root) == files

@@ -24,36 +24,41 @@ def check_widths(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn("reason", F.when(too_long(table), "too_long"))
 
 
-def split_by_key(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
-    """The distinct rows that have their key to themselves, and the others; both with a ``reason``.
+def per_key(rows: DataFrame, table: Table) -> DataFrame:
+    """One row per key, with its values if they agree, and whether it is ``disputed``: null or in conflict.
 
     A key is in conflict if some column has two values under it, or is null on only some of its rows.
-    That takes one aggregation, combined before the shuffle, and only the rows in conflict are fetched again.
+    That takes one aggregation, combined before the shuffle.
+    """
+    faults = [f"min({c}) < max({c}) OR count({c}) NOT IN (0, count(*))" for c in table.attributes]
+    faults += [f"{column} IS NULL" for column in table.key]
+    values = (F.min(column).alias(column) for column in table.attributes)
+    return rows.groupBy(*table.key).agg(F.expr(f"({' OR '.join(faults)}) IS TRUE AS disputed"), *values)
+
+
+def split_by_key(rows: DataFrame, keys: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows that have their key to themselves, and the others; both with a ``reason``.
+
+    ``keys`` is ``per_key`` of the rows, and only those under a disputed key are fetched again.
     """
-    rows = rows.select(*table.columns)
     has_key = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in table.key))
-    varies = " OR ".join(f"min({c}) < max({c}) OR count({c}) NOT IN (0, count(*))" for c in table.attributes)
-    per_key = (
-        rows.where(has_key)
-        .groupBy(*table.key)
-        .agg(F.expr(f"({varies}) IS TRUE AS disputed"), *(F.min(column).alias(column) for column in table.attributes))
-    )
-    disputed = lookup(rows, per_key.where("disputed").select(*table.key), table.key, "left_semi")
-    refused = union_all([disputed, rows.where(~has_key)]).distinct()
+    # Inside a struct, null equals null.
+    key = F.struct(*table.key).alias("key")
+    refused = lookup(rows.select(key, *table.columns), keys.where("disputed").select(key), "key", "left_semi")
     return (
-        check_widths(per_key.where("NOT disputed").drop("disputed"), table),
-        refused.withColumn("reason", F.when(has_key, "key_conflict").otherwise("null_key")),
+        check_widths(keys.where("NOT disputed").drop("disputed"), table),
+        refused.drop("key").distinct().withColumn("reason", F.when(has_key, "key_conflict").otherwise("null_key")),
     )
 
 
 def screen(rows: DataFrame, table: Table) -> DataFrame:
     """The distinct rows with a ``reason``: null_key, key_conflict or too_long, and null for a fit row."""
-    return union_all(split_by_key(rows, table))
+    return union_all(split_by_key(rows, per_key(rows, table), table))
 
 
 def fit_rows(rows: DataFrame, table: Table) -> DataFrame:
     """The distinct rows that the warehouse would take; their keys are unique."""
-    agreed, _ = split_by_key(rows, table)
+    agreed, _ = split_by_key(rows, per_key(rows, table), table)
     return agreed.where("reason IS NULL").drop("reason")
 
 

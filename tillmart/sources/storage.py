@@ -42,11 +42,6 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Nothing to read at {path}")
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.feed.cleaning import clean
+from tillmart.feed.cleaning import TimeReader, clean
 from tillmart.feed.modelling import Model
+from tillmart.functions.parsing import day_first_time
 from tillmart.functions.rules import first_that_holds
 from tillmart.operators.frames import cached, concurrently, union_all
 from tillmart.quality.screening import too_long
-from tillmart.schema import LOAD_STEPS, TABLES, stack_tables
+from tillmart.schema import LOAD_STEPS, TABLES, Tables, stack_tables
 from tillmart.sources import storage
 from tillmart.streaming.job import StreamJob
 from tillmart.warehouse.ledger import Ledger
@@ -29,9 +30,10 @@ class MartLoad(StreamJob):
     ones and admit rows that came too early.
     """
 
-    def __init__(self, target: LoadTarget, folder: str):
+    def __init__(self, target: LoadTarget, folder: str, read_time: TimeReader = day_first_time):
         super().__init__(target.spark, folder)
         self.target = target
+        self.read_time = read_time
 
     def ledger(self, batch_id: int | None = None) -> Ledger:
         """The record of one batch, or of all batches."""
@@ -52,23 +54,24 @@ class MartLoad(StreamJob):
 
     def _record_verdicts(self, batch: DataFrame, ledger: Ledger) -> dict[str, dict[str, int]]:
         counts = {}
-        with cached(clean(batch)) as sales:
+        with cached(clean(batch, self.read_time)) as sales:
             tables = Model(sales, per=["delivered_on"]).tables()
+            stored = concurrently(self.spark, lambda name: self.target.keys_near(name, sales), TABLES)
             for step in LOAD_STEPS:
                 counts |= concurrently(
-                    self.spark, lambda name: ledger.record(name, self._judge(name, tables[name], ledger)), step
+                    self.spark, lambda name: ledger.record(name, self._judge(name, tables[name], stored, ledger)), step
                 )
         return counts
 
     def _insert(self, name: str, rows: DataFrame, repeated: bool) -> None:
         if repeated:
-            absent = rows.join(self.target.read_keys(name), list(TABLES[name].key), "left_anti")
+            absent = rows.join(self.target.keys_near(name, rows), list(TABLES[name].key), "left_anti")
             rows = storage.materialize(absent, "absent-rows")
             if rows.isEmpty():
                 return
         self.target.append(name, rows.select(*TABLES[name].columns))
 
-    def _judge(self, name: str, offered: DataFrame, ledger: Ledger) -> DataFrame:
+    def _judge(self, name: str, offered: DataFrame, stored: Tables, ledger: Ledger) -> DataFrame:
         """Give each delivery's row of each key its outcome. The earliest admissible one is inserted."""
         table = self.target.definition(name)
         rows = table.conform(offered, "delivered_on")
@@ -76,13 +79,13 @@ class MartLoad(StreamJob):
         for link in table.foreign_keys:
             parents = union_all(
                 [
-                    self.target.keys_named_by(offered, link.parent).withColumn("delivered_on", F.expr(_BEFORE_ALL)),
+                    stored[link.parent].withColumn("delivered_on", F.expr(_BEFORE_ALL)),
                     ledger.inserted(link.parent).select(link.column, "delivered_on"),
                 ]
             )
             rows = rows.join(parents.toDF(link.column, f"{link.parent}_since"), link.column, "left")
             defects[link.violation] = F.expr(f"({link.parent}_since <= delivered_on) IS NOT TRUE")
-        rows = rows.join(self.target.read_keys(name).withColumn("known", F.lit(True)), list(table.key), "left")
+        rows = rows.join(stored[name].withColumn("known", F.lit(True)), list(table.key), "left")
         # A key has at most one row per delivery day, and the window reuses the partitioning of that join.
         admitted_on = F.min(F.expr("IF(reason IS NULL, delivered_on, NULL)")).over(Window.partitionBy(*table.key))
         outcomes = {

@@ -37,7 +37,7 @@ _EMBEDDED_PROPERTIES = {
 }
 
 
-def _column_of(results, label: str) -> Iterator[str]:
+def _column_of(results, label: str | int) -> Iterator[str]:
     with closing(results):
         while results.next():
             yield results.getString(label)
@@ -125,6 +125,13 @@ class Database(LoadTarget):
         )
         return table.conform(rows)
 
+    def row_count(self, name: str) -> int:
+        return int(self._ask(f'SELECT SUM(CAST(1 AS BIGINT)) FROM "{name}"') or 0)
+
+    def latest_order_time(self) -> str | None:
+        time = self._ask(f'SELECT CAST(MAX("{TIME_COLUMN}") AS VARCHAR(32)) FROM "orders"')
+        return time and time.removesuffix(".0")
+
     def snapshot(self) -> Tables:
         # Loads write parents first, so children are copied out first.
         copies = {name: materialize(self.read(name), "snapshot") for name in reversed(TABLES)}
@@ -162,7 +169,7 @@ class Database(LoadTarget):
         verdicts = materialize(verdicts.withColumn("folded", self.dialect.fold(F.col(key))), "verdicts")
         spellings = union_all(
             [
-                self.read_keys(name).withColumn("is_new", F.lit(False)),
+                self.read(name).select(key, F.lit(False).alias("is_new")),
                 verdicts.where("outcome = 'inserted'").select(key, F.lit(True).alias("is_new")),
             ]
         )
@@ -183,6 +190,12 @@ class Database(LoadTarget):
             properties.setProperty(name, value)
         return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
+    def _ask(self, question: str) -> str | None:
+        """The one value that a query returns."""
+        with self._connect() as connection, closing(connection.createStatement()) as command:
+            (answer,) = _column_of(command.executeQuery(question), 1)
+            return answer
+
     def _catalog(self, listing: str, table: str, label: str, *options) -> set[str]:
         """The values of ``label`` in one of JDBC's metadata listings for a table."""
         with self._connect() as connection:

@@ -104,10 +104,9 @@ def load_to_database(spark: SparkSession, dataset: str) -> DataFrame:
     with opened as database:
         history = load_batch(database, read_mart(spark, dataset), by_mark=False, gated=True)
         database.link()
-        # A summary counts the stored rows, so it is kept before they change again.
-        summaries = {"mart": materialize(history.summary(), "summary")}
-        increment = load_batch(database, read_staged(spark, dataset), by_mark=True)
-        summaries["staged"] = materialize(increment.summary(), "summary")
+        # A summary counts the stored rows, so it is taken before they change again.
+        summaries = {"mart": history.summary()}
+        summaries["staged"] = load_batch(database, read_staged(spark, dataset), by_mark=True).summary()
     return stack(summaries, "batch")
 
 

@@ -4,24 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.analytics.reports import Reports
 from tillmart.functions.aggregates import MONEY
-from tillmart.functions.periods import month_start
 from tillmart.operators.frames import union_all
 from tillmart.schema import Tables
-from tillmart.sources.storage import materialize
+from tillmart.sources.storage import materialize, overwrite
 from tillmart.warehouse.tables import Warehouse
 
 
-def affected_months(mart: Tables, inserted: Tables) -> DataFrame:
-    """The months of new orders, of orders with new items, and of items whose product has just arrived."""
-    newly_priced = mart["order_items"].join(inserted["products"], "stock_code", "left_semi")
-    touched = union_all([inserted["orders"], inserted["order_items"], newly_priced]).select("invoice_no")
-    orders = mart["orders"].join(touched.distinct(), "invoice_no", "left_semi")
-    return orders.select(month_start("invoice_date")).distinct()
+def _month() -> Column:
+    """An order's year and month, as the text with which its time starts."""
+    return F.expr("left(string(invoice_date), 7)")
 
 
 @dataclass(frozen=True)
@@ -40,22 +36,34 @@ class MonthlyRevenueTable:
         return stored.select("month_start", "revenue")
 
     def rebuild(self) -> None:
-        """Write the whole report."""
-        self._write(self.warehouse.snapshot(), "static")
+        """Write the whole report, and note the items that lack a product. Loads never add such items."""
+        mart = self.warehouse.snapshot()
+        unpriced = mart["order_items"].join(mart["products"], "stock_code", "left_anti")
+        overwrite(unpriced, f"{self.folder}/unpriced_items")
+        self._write(mart, "static")
 
     def refresh(self, inserted: Tables) -> None:
         """Replace only the months that the ``inserted`` rows of a load affect.
 
-        Those months are computed afresh instead of being added to, so a repeat does no harm.
+        Those months are computed afresh instead of being added to, so a repeat does no harm. Only the segments
+        with orders of those months, and with their items, are read.
         """
-        mart = self.warehouse.snapshot()
-        # At most one row per calendar month.
-        months = F.broadcast(affected_months(mart, inserted))
-        orders = mart["orders"].select("*", month_start("invoice_date")).join(months, "month_start", "left_semi")
-        orders = materialize(orders.drop("month_start"), "affected-orders")
+        warehouse, months = self.warehouse, self._affected_months(inserted)
+        dated = (segment for segment in warehouse.segments("orders") if segment.latest)
+        segments = [each for each in dated if any(each.earliest[:7] <= month <= each.latest[:7] for month in months)]
+        orders = materialize(warehouse.read_segments("orders", segments).where(_month().isin(months)), "orders")
         # Without the rebalancing, the sum per invoice would keep this join from splitting a large invoice.
-        items = mart["order_items"].join(orders, "invoice_no", "left_semi").hint("rebalance")
-        self._write({**mart, "orders": orders, "order_items": items}, "dynamic")
+        items = warehouse.read_near("order_items", orders).join(orders, "invoice_no", "left_semi").hint("rebalance")
+        dimensions = {name: warehouse.read(name) for name in ("customers", "products")}
+        self._write({**dimensions, "orders": orders, "order_items": items}, "dynamic")
+
+    def _affected_months(self, inserted: Tables) -> list[str]:
+        """The months of new orders, of orders with new items, and of items whose product has just arrived."""
+        unpriced = self.warehouse.spark.read.parquet(f"{self.folder}/unpriced_items")
+        newly_priced = unpriced.join(inserted["products"], "stock_code", "left_semi")
+        touched = union_all([inserted["orders"], inserted["order_items"], newly_priced]).select("invoice_no")
+        orders = self.warehouse.read_near("orders", touched).join(touched.distinct(), "invoice_no", "left_semi")
+        return orders.agg(F.collect_set(_month())).first()[0]
 
     def _write(self, mart: Tables, overwrite_mode: str) -> None:
         writer = Reports(mart).monthly_revenue().write.option("partitionOverwriteMode", overwrite_mode)

@@ -32,13 +32,21 @@ class LoadTarget(ABC):
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows whose keys the table lacks."""
 
-    def read_keys(self, name: str) -> DataFrame:
-        """The primary keys of a table, for a one-to-one join."""
-        return self.read(name).select(*TABLES[name].key)
+    @abstractmethod
+    def row_count(self, name: str) -> int:
+        """The size of a table, without reading it into Spark."""
+
+    @abstractmethod
+    def latest_order_time(self) -> str | None:
+        """The greatest ``invoice_date`` as text, without reading the orders into Spark."""
+
+    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
+        """At least those rows of a table that share a value of its leading key column with ``rows``."""
+        return self.read(name)
 
-    def keys_named_by(self, children: DataFrame, name: str) -> DataFrame:
-        """At least those keys of table ``name`` that ``children`` name, for a join that may be lopsided."""
-        return self.read_keys(name)
+    def keys_near(self, name: str, rows: DataFrame) -> DataFrame:
+        """The primary keys of ``read_near``."""
+        return self.read_near(name, rows).select(*TABLES[name].key)
 
     def apply_own_rules(self, name: str, verdicts: DataFrame) -> DataFrame:
         """Mark as unfit any further rows that this kind of store cannot take."""
