@@ -8,8 +8,10 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import HEADER, bag, csv_records, duck, tables
+from tillmart.operators.frames import concurrently
 from tillmart.schema import RAW_COLUMNS
 from tillmart.sources import archive, queries, storage
 from tillmart.sources.dataset import read_archive
@@ -28,39 +30,55 @@ def test_records_equal_those_of_an_ordinary_csv_reader(request, spark, dataset):
     assert bag(queries.csv_read_lines(spark, folder)) == bag(expected)
 
 
-@pytest.mark.parametrize("piece_bytes", [97, 700])
-def test_a_large_file_reads_the_same_in_pieces(spark, tmp_path, piece_bytes):
-    random = Random(piece_bytes)
+@pytest.mark.parametrize(("split_bytes", "lines_per_block"), [(97, 1000), (700, 3), (5000, 1)])
+def test_a_large_file_reads_the_same_in_pieces(spark, tmp_path, settings, split_bytes, lines_per_block):
+    settings({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    random = Random(split_bytes)
     fields = ["", "007", "caf\xe9", '5" nail', "back\\", '""', '"a,b"', '"say ""hi""\r\n"', '"' + "a,line\n" * 40 + '"']
-    records = (",".join(random.choices(fields, [9] * 8 + [1], k=random.randint(0, 9))) for _ in range(60))
-    content = ("\n" * 200 + HEADER + "\r\n" + "\n".join(records)).encode("latin-1")
+    records = (",".join(random.choices(fields, [9] * 8 + [1], k=random.randint(0, 10))) for _ in range(60))
+    content = ("\n" * 200 + HEADER + ',"more\nnotes"\r\n' + "\n".join(records)).encode("latin-1")
     (tmp_path / "1_a b+c%.csv").write_bytes(content)
-    lines = RawScan.of_folder(spark, str(tmp_path), piece_bytes).lines
+    lines = RawScan.of_folder(spark, str(tmp_path), lines_per_block).lines
     assert bag(lines) == bag((1, "1_a b+c%.csv", *record) for record in csv_records(content))
 
 
-@pytest.mark.parametrize("piece_bytes", [40, 1000])
-def test_refused_files_and_long_records_are_quarantined(spark, tmp_path, piece_bytes):
+@pytest.mark.parametrize("lines_per_block", [1, 1000])
+def test_refused_files_and_long_records_are_quarantined(spark, tmp_path, lines_per_block):
     contents = {
         "empty.csv": "",
+        "utf8.csv": f"\ufeff{HEADER}\n1,A",
         "blank.csv": "\r\n" * 50,
         "semicolons.csv": HEADER.replace(",", ";") + "\n1;A\n",
-        "open.csv": f'{HEADER}\n1,A,"never closed\n2,B\n',
+        "open.csv": f'{HEADER}\n0,Z\n1,A,"never closed\n2,B\n',
+        "open header.csv": f'{HEADER},"never closed\n2,B\n',
         "long.csv": f"{HEADER}\n1,A,,,,,,,\n2,B\n",
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
-    scan = RawScan.of_folder(spark, str(tmp_path), piece_bytes).land(storage.scratch_folder(spark, "test"))
+    scan = RawScan.of_folder(spark, str(tmp_path), lines_per_block).land(storage.scratch_folder(spark, "test"))
     assert bag(scan.quarantine.select("file_name", "record_no", "reason")) == bag(
         [
             ("empty.csv", 0, "no_header"),
             ("blank.csv", 0, "no_header"),
             ("semicolons.csv", 0, "missing_columns"),
-            ("open.csv", 0, "unclosed_quote"),
+            ("open.csv", 2, "unclosed_quote"),
+            ("open header.csv", 0, "unclosed_quote"),
+            ("utf8.csv", 0, "missing_columns"),
             ("long.csv", 1, "too_many_fields"),
         ]
     )
-    assert bag(scan.lines.select("record_no", "stock_code", "country")) == bag([(2, "B", None)])
+    assert bag(scan.lines.select("record_no", "stock_code", "country")) == bag([(1, "Z", None), (2, "B", None)])
+
+
+def test_subfolders_are_read_on_a_file_system_that_only_spark_knows(spark, tmp_path):
+    for name in ("1_a.csv", "may/2_a.csv", "june/2_a.csv"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"{HEADER}\n{name}\n")
+    (tmp_path / "may" / "no bytes.csv").touch()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shop.link./drop", tmp_path.as_uri())
+    scan = RawScan.of_folder(spark, "viewfs://shop/drop")
+    assert bag(scan.lines.where("file_name = invoice_no").select("file_id")) == bag([(1,), (2,), (2,)])
+    assert bag(scan.refused_files.select("file_name", "reason")) == bag([("may/no bytes.csv", "no_header")])
 
 
 def test_header_check_names_what_is_missing(spark, dirty_shop):
@@ -98,6 +116,26 @@ def test_awkward_values_survive_the_hand_over_and_replace_earlier_output(spark,
         assert bag(rows) == bag(batch[name])
 
 
+def test_a_hand_over_that_was_cut_short_is_refused(spark, tmp_path):
+    batch = tables(spark, order_items=[("1", "A", 1)])
+    write_processed(spark, batch, str(tmp_path))
+    failing = batch["order_items"].withColumn("quantity", F.raise_error("stopped by the test").cast("int"))
+    with pytest.raises(Exception, match="stopped by the test"):
+        write_processed(spark, batch | {"order_items": failing}, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="No finished batch"):
+        read_processed(spark, str(tmp_path))
+    write_processed(spark, batch, str(tmp_path))
+    assert read_processed(spark, str(tmp_path))["order_items"].count() == 1
+
+
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    lasting = storage.scratch_folder(spark, "test")
+    with storage.scratch_scope(spark, "test"):
+        passing = concurrently(spark, lambda purpose: storage.scratch_folder(spark, purpose), "ab").values()
+        assert all(storage.exists(spark, folder) for folder in passing)
+    assert storage.exists(spark, lasting) and not any(storage.exists(spark, folder) for folder in passing)
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     files = storage.materialize(spark.range(3), "test").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)

@@ -1,89 +1,22 @@
-"""Byte-level file access from tasks, for the things that Spark's own sources cannot do:
-read part of a file, see an empty file, and write a value as a file of its own.
+"""Write values as files of their own, which none of Spark's sinks can do.
 
-The task functions are nested and use only Arrow and the standard library, so they are sent with the
+The task function is nested and uses only Arrow and the standard library, so it is sent with the
 job and the executors need no copy of this package.
 """
 
 from __future__ import annotations
 
 import re
-import string
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
 
 from tillmart.sources.storage import make_folder, qualified
 
-# The files that Spark's sources pass over.
-_HIDDEN_NAME = r"^[._]|\._COPYING_$"
-
-
-def _locator() -> Callable[[str], tuple[FileSystem, str]]:
-    """A function that turns a Hadoop URI into an Arrow file system and a path on it."""
-
-    def locate(uri: str) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=string.punctuation))
-
-    return locate
-
-
-def _uri(spark: SparkSession, path: str) -> str:
-    return quote(qualified(spark, path), safe=":/@")
-
-
-def empty_files(spark: SparkSession, source: str) -> DataFrame:
-    """The ``uri`` of each visible file of zero bytes that ``source`` is or holds."""
-    uri, locate = _uri(spark, source), _locator()
-
-    def listed() -> list[str]:
-        system, path = locate(uri)
-        if (itself := system.get_file_info(path)).is_file:
-            return [] if itself.size else [uri]
-        names = (entry.base_name for entry in system.get_file_info(FileSelector(path)) if entry.size == 0)
-        return [f"{uri}/{quote(name)}" for name in names if not re.search(_HIDDEN_NAME, name)]
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in batches:
-            yield pa.record_batch({"uri": pa.array(listed(), pa.string())})
-
-    return spark.range(1, numPartitions=1).mapInArrow(find, "uri string")
-
-
-def read_line_ranges(ranges: DataFrame) -> DataFrame:
-    """Add ``content``: the whole lines of the file ``uri`` that begin at a byte in [``start``, ``end``).
-
-    ``start`` is moved up to the first of those lines. Adjacent ranges therefore give adjacent content.
-    """
-    locate = _locator()
-
-    def line_start(file: pa.NativeFile, offset: int) -> int:
-        if offset == 0:
-            return 0
-        step = 1 << 16
-        for position in range(offset - 1, file.size(), step):
-            found = file.read_at(step, position).find(b"\n")
-            if found >= 0:
-                return position + found + 1
-        return file.size()
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            schema = batch.schema.append(pa.field("content", pa.binary()))
-            for row in batch.to_pylist():
-                system, path = locate(row["uri"])
-                with system.open_input_file(path) as file:
-                    start, end = line_start(file, row["start"]), line_start(file, row["end"])
-                    content = file.read_at(end - start, start)
-                yield pa.RecordBatch.from_pylist([{**row, "start": start, "content": content}], schema)
-
-    return ranges.mapInArrow(read, ranges.withColumn("content", F.lit(b"")).schema)
-
 
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to the file ``name`` in ``folder``, byte for byte.
@@ -92,10 +25,10 @@ def write_files(files: DataFrame, folder: str) -> None:
     meet half a file.
     """
     make_folder(files.sparkSession, folder)
-    uri, locate = _uri(files.sparkSession, folder), _locator()
+    uri = re.sub("^s3a:", "s3:", quote(qualified(files.sparkSession, folder), safe=":/@"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = locate(uri)
+        system, path = FileSystem.from_uri(uri)
         for batch in batches:
             for row in batch.to_pylist():
                 draft = f"{path}/.{uuid.uuid4().hex}.draft"

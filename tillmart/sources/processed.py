@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.operators.frames import concurrently, count_while_writing
 from tillmart.schema import SUMMED_QUANTITY, TABLES, Tables
-from tillmart.sources.storage import require_path, write_marker
+from tillmart.sources.storage import numbered_entries, require_path, write_marker
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +39,18 @@ def _write_csv(frame: DataFrame, path: str) -> None:
     ).csv(path, mode="overwrite")
 
 
+def _last_batch(spark: SparkSession, folder: str, marker: str) -> int:
+    return max(numbered_entries(spark, folder, marker), default=0)
+
+
 def write_processed(spark: SparkSession, tables: Tables, folder: str) -> dict[str, int]:
     """Write each table to ``folder/<name>`` in place of earlier output; return the rows written.
 
-    That number is also kept in the file ``_row_count`` beside each table's CSV files.
+    That number is also kept in the file ``_row_count`` beside each table's CSV files. Markers before the first
+    table and after the last let a reader tell a finished hand-over from one that was cut short.
     """
+    batch = _last_batch(spark, folder, "_begun-") + 1
+    write_marker(spark, f"{folder}/_begun-{batch}")
 
     def write(name: str) -> int:
         rows = tables[name].select(*TABLES[name].columns)
@@ -52,12 +59,16 @@ def write_processed(spark: SparkSession, tables: Tables, folder: str) -> dict[st
         return count
 
     written = concurrently(spark, write, tables)
+    write_marker(spark, f"{folder}/_finished-{batch}", written)
     log.info("Rows written to %s: %s", folder, written)
     return written
 
 
 def read_processed(spark: SparkSession, folder: str, quantity_type: str = SUMMED_QUANTITY) -> Tables:
     """Read the four tables with their declared types. A wrong header or value fails the read."""
+    require_path(spark, folder)
+    if not 0 < _last_batch(spark, folder, "_finished-") == _last_batch(spark, folder, "_begun-"):
+        raise FileNotFoundError(f"No finished batch at {folder}")
     tables = {}
     for name, table in TABLES.items():
         require_path(spark, f"{folder}/{name}")

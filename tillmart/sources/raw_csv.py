@@ -54,9 +54,9 @@ class RawScan:
         return cls(_with_values(_numbered_records(_judged_pieces(pieces))))
 
     @classmethod
-    def of_folder(cls, spark: SparkSession, folder: str, piece_bytes: int = records.PIECE_BYTES) -> RawScan:
-        """Scan a flat folder, or one file. A missing path fails at once."""
-        return cls.of_pieces(records.pieces_of_folder(spark, folder, piece_bytes))
+    def of_folder(cls, spark: SparkSession, folder: str, lines_per_block: int = records.LINES_PER_BLOCK) -> RawScan:
+        """Scan a folder with its subfolders, or one file. A missing path fails at once."""
+        return cls.of_pieces(records.pieces_of_folder(spark, folder, lines_per_block))
 
     def land(self, folder: str) -> RawScan:
         """Parse the files once into the Parquet table ``folder/records``; copy what is refused to ``quarantine``."""
@@ -71,7 +71,7 @@ class RawScan:
 
     @property
     def quarantine(self) -> DataFrame:
-        """Over-long records and refused files (as record 0, their header), each with a reason."""
+        """Over-long and unclosed records, and refused files (as record 0, their header), each with a reason."""
         return self.rows.where("reason IS NOT NULL").select(*RECORD_POSITION, "reason", "missing_columns", "record")
 
     @property
@@ -85,20 +85,17 @@ class RawScan:
 
 
 def _judged_pieces(pieces: DataFrame) -> DataFrame:
-    """Name the file of each piece and give ``refusal``, the reason not to read that file."""
-    # A plus sign in a URI path is a plus sign, but url_decode would make a space of it.
-    name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
+    """Number the file of each piece and give ``refusal``, the reason not to read that file."""
     refusal = first_that_holds(
         {
-            "unclosed_quote": F.col("unclosed_quote"),
+            "unclosed_quote": F.expr("unclosed_quote AND first_record_no = 0"),
             "no_header": F.col("header").isNull(),
             "missing_columns": F.col("missing_columns") != "",
         }
     )
     return with_costly_columns(
         with_header_check(pieces, F.col("header")),
-        file_id=F.regexp_extract(name, "^(-?[0-9]+)_", 1).try_cast("bigint"),
-        file_name=name,
+        file_id=F.regexp_extract("file_name", "(?:^|/)(-?[0-9]+)_[^/]*$", 1).try_cast("bigint"),
         refusal=refusal,
     )
 
@@ -106,7 +103,7 @@ def _judged_pieces(pieces: DataFrame) -> DataFrame:
 def _numbered_records(pieces: DataFrame) -> DataFrame:
     """The records after the header of accepted files, and the header alone of refused ones."""
     accepted = F.col("refusal").isNull()
-    wanted = F.when(accepted, F.col("records")).when(F.col("first_record_no") == 0, F.array("header"))
+    wanted = F.when(accepted, F.col("records")).when(F.col("first_record_no") == 0, F.slice("records", 1, 1))
     return (
         pieces.select("*", F.posexplode(wanted).alias("place", "record"))
         .withColumn("record_no", F.col("first_record_no") + F.col("place"))
@@ -120,10 +117,10 @@ def _with_values(numbered: DataFrame) -> DataFrame:
         null_if_missing(F.expr(f"get(fields, positions[{index}] - 1)")).alias(column)
         for index, column in enumerate(LINE_COLUMNS)
     )
-    too_long = F.size("fields") > F.col("column_count")
+    defects = {"unclosed_quote": F.col("unclosed_quote"), "too_many_fields": F.size("fields") > F.col("column_count")}
     quarantined_text = F.when(F.col("reason").isNotNull(), F.col("record")).alias("record")
     return (
         numbered.withColumn("fields", csv_text.fields(F.col("record")))
-        .withColumn("reason", F.coalesce("refusal", F.when(too_long, "too_many_fields")))
+        .withColumn("reason", F.coalesce("refusal", first_that_holds(defects)))
         .select(*RECORD_POSITION, *values, "reason", "missing_columns", quarantined_text)
     )

@@ -1,129 +1,171 @@
-"""Read a folder of CSV files as pieces: runs of whole text records beside the header of their file.
+"""Read CSV files as pieces: runs of whole text records beside the header of their file.
 
-Spark's CSV source binds all files to one header, cannot number records, and reads a file in a
-single task as soon as fields may hold line breaks. So the files are read as bytes here. A small
-file is one piece. A large file is cut into many, which are read in parallel. No file content is
-ever shuffled.
+Spark's CSV source binds all files to one header, cannot number records, and reads a file in a single task as soon
+as fields may hold line breaks. So Spark's text source splits and reads the files, and their lines are gathered into
+blocks. A block may begin inside a quoted field. Each is summarised both ways, and a pass over the summaries of a
+file tells which way is true. The few records that cross from one block into the next are put together separately.
 
-A piece has the columns ``uri``, ``header`` (null if the file has no record), ``unclosed_quote``
-(whether the file ends inside quotes), ``first_record_no`` (the header is record 0) and ``records``.
+A piece has the columns ``file_name`` (the path below the source folder), ``header`` (null if the file has no
+record), ``first_record_no`` (the header is record 0), ``records`` and ``unclosed_quote`` (whether its only record
+is the start of one that never ends).
 """
 
 from __future__ import annotations
 
+import codecs
+from urllib.parse import urlsplit
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions import csv_text
-from tillmart.operators.frames import union_all, with_costly_columns
-from tillmart.sources.file_io import empty_files, read_line_ranges
-from tillmart.sources.storage import materialize, require_path
+from tillmart.operators.frames import spread, union_all, with_costly_columns
+from tillmart.sources.storage import materialize, qualified, require_path
 
 ENCODING = "ISO-8859-1"
 
-# A task holds one piece in memory at a time, at about five times this size.
-PIECE_BYTES = 16 * 1024 * 1024
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
+# A task holds one block in memory at a time, several times over.
+LINES_PER_BLOCK = 20_000
 
-def pieces_of_folder(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The pieces of all files in ``folder``, each about ``piece_bytes`` long at most."""
-    require_path(spark, folder)
-    files = with_uri(spark.read.format("binaryFile").load(folder))
-    small = _whole_files(files.where(F.col("length") <= piece_bytes))
-    return union_all([small, *_large_files(files, piece_bytes), pieces_of_empty_files(spark, folder)])
+_BLOCK = ["file_name", "split", "part"]
 
 
-def pieces_of_listed_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The pieces of the files that the rows (uri, length) name."""
-    small = files.where(F.col("length") <= piece_bytes).selectExpr("uri", "0L AS start", "length AS end")
-    return union_all([_whole_files(read_line_ranges(small)), *_large_files(files, piece_bytes)])
+def pieces_of_folder(spark: SparkSession, source: str, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """The pieces of the file ``source``, or of all files in and below that folder."""
+    require_path(spark, source)
+    text = spark.read.options(**TEXT_OPTIONS).text(source)
+    blocks = _stored_blocks(with_origin(text), source, lines_per_block)
+    return _pieces(blocks).unionByName(without_records(_listed(text, source).join(blocks, "file_name", "left_anti")))
 
 
-def pieces_of_empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One piece without records for each file of zero bytes, which Spark's sources never show."""
-    return _whole_files(empty_files(spark, folder).withColumn("content", F.lit(b"")))
+def pieces_of_lines(lines: DataFrame, source: str, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """The pieces of whole files of ``source``, given as an unshuffled result of ``with_origin``."""
+    return _pieces(_stored_blocks(lines, source, lines_per_block))
 
 
-def with_uri(binary_files: DataFrame) -> DataFrame:
-    """A binary file source as (uri, length, content). Content is read only where it is used."""
-    return binary_files.select(F.col("_metadata.file_path").alias("uri"), "length", "content")
+def with_origin(text: DataFrame) -> DataFrame:
+    """The lines of a text source, batch or stream, with the file and the split of it that each comes from."""
+    origin = ("_metadata.file_path AS uri", "_metadata.file_size AS file_size", "_metadata.file_block_start AS split")
+    return text.selectExpr("value", *origin)
 
 
-def _large_files(files: DataFrame, piece_bytes: int) -> list[DataFrame]:
-    large = files.where(F.col("length") > piece_bytes).select("uri", "length")
-    tasks = large.agg(F.sum(F.ceil(F.col("length") / piece_bytes))).first()[0]
-    return [_cut_files(large, piece_bytes, tasks)] if tasks else []
+def empty_files(spark: SparkSession, source: str) -> DataFrame:
+    """The ``file_name`` of each file of zero bytes. Spark lists such files, but gives no row for them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    filled = files.select(_file_name(spark, F.col("_metadata.file_path"), source))
+    return _listed(files, source).join(filled, "file_name", "left_anti")
 
 
-def _text() -> Column:
-    return F.decode("content", ENCODING)
+def without_records(files: DataFrame) -> DataFrame:
+    """The one piece of each file that has not even a header."""
+    nothing = ("string(NULL) AS header", "0L AS first_record_no", "array(string(NULL)) AS records")
+    return files.selectExpr("file_name", *nothing, "false AS unclosed_quote")
 
 
-def _left_open(records: str) -> Column:
-    return csv_text.ends_in_quotes(F.try_element_at(records, F.lit(-1))).eqNullSafe(True)
+def _listed(files: DataFrame, source: str) -> DataFrame:
+    spark = files.sparkSession
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    return uris.select(_file_name(spark, F.col("uri"), source))
 
 
-def _whole_files(files: DataFrame) -> DataFrame:
-    return with_costly_columns(files, records=csv_text.records(_text())).select(
-        "uri",
-        F.get("records", 0).alias("header"),
-        _left_open("records").alias("unclosed_quote"),
-        F.lit(0).cast("bigint").alias("first_record_no"),
-        "records",
-    )
+def _file_name(spark: SparkSession, uri: Column, source: str) -> Column:
+    depth = urlsplit(qualified(spark, source).replace("?", "_"), allow_fragments=False).path.rstrip("/").count("/")
+    below_source = F.regexp_replace(uri, f"^[^/]*(?://[^/]*)?+(?:/[^/]+){{0,{depth}}}/", "")
+    # A plus sign in a URI path is a plus sign, but url_decode would make a space of it.
+    return F.url_decode(F.replace(below_source, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _cut_files(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
-    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes)))
-    blocks = files.withColumn("start", starts).withColumn("end", F.col("start") + piece_bytes)
-    borders = materialize(_record_borders(_read_both_ways(blocks.repartition(tasks))), "csv-borders")
-    headers = read_line_ranges(borders.where("first_record_no = 0").repartition(tasks)).select(
-        "uri", csv_text.first_record(_text()).alias("header")
-    )
-    pieces = read_line_ranges(borders.join(headers, "uri").repartition(tasks))
-    return with_costly_columns(pieces, records=csv_text.records(_text())).drop("start", "end", "content")
+def _in_order(position: str, text: str, separator: str) -> Column:
+    return F.array_join(F.expr(f"sort_array(collect_list(struct({position}, {text}))).{text}"), separator)
+
+
+def _left_open(records: str) -> Column:
+    return csv_text.ends_in_quotes(F.try_element_at(records, F.lit(-1))).eqNullSafe(True)
 
 
-def _read_both_ways(blocks: DataFrame) -> DataFrame:
-    """Summarise each block of lines twice: as if it began between records, and as if inside quotes."""
+def _stored_blocks(lines: DataFrame, source: str, lines_per_block: int) -> DataFrame:
+    """Each block's text, summarised twice: as if it began between records, and as if inside quotes."""
+    # The lines of a split reach one task in order, so their running numbers order them.
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+    numbered = numbered.withColumn("part", F.expr(f"line DIV {lines_per_block}"))
+    text = F.concat(F.decode(_in_order("line", "value", "\n").cast("binary"), ENCODING), F.lit("\n"))
+    blocks = spread(numbered, "uri", "split", "part").groupBy("uri", "file_size", "split", "part").agg(text.alias("text"))
     readings = with_costly_columns(
-        read_line_ranges(blocks),
-        from_outside=csv_text.records(_text()),
-        from_inside=csv_text.records(F.concat(F.lit('"'), _text())),
+        blocks,
+        from_outside=csv_text.records(F.col("text")),
+        from_inside=csv_text.records(F.concat(F.lit('"'), "text")),
     )
-    return readings.select(
-        "uri",
-        "length",
-        "start",
+    summaries = readings.select(
+        _file_name(lines.sparkSession, F.col("uri"), source),
+        *("file_size", "split", "part", "text"),
+        F.length("text").alias("bytes"),
+        F.get("from_outside", 0).alias("opening"),
         _left_open("from_outside").alias("open_if_outside"),
         _left_open("from_inside").alias("open_if_inside"),
         F.size("from_outside").alias("records_if_outside"),
         (F.size("from_inside") - 1).alias("records_if_inside"),
-        (F.length(F.get("from_inside", 0)) - 1).alias("spilled_bytes"),
     )
+    return materialize(summaries, "csv-blocks")
 
 
-def _record_borders(blocks: DataFrame) -> DataFrame:
-    """Work out which reading of each block is the true one, and from that where its own records lie.
+def _true_readings(blocks: DataFrame) -> DataFrame:
+    """Per block: whether it begins ``inside`` quotes and ``ends_inside``, and which records start in it.
 
     A block that ends the same way under both readings fixes the state. Any other block either
     flips the state or keeps it. The windows see one row per block.
     """
-    file = Window.partitionBy("uri").orderBy("start")
+    file = Window.partitionBy("file_name").orderBy("split", "part")
     earlier = file.rowsBetween(Window.unboundedPreceding, -1)
     whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     flips_when_last_fixed = F.max(F.expr("IF(open_if_outside = open_if_inside, flips, NULL)")).over(earlier)
+    # The text source skips a UTF-8 byte order mark, which is the sign of a file in another encoding.
+    skipped = F.when(F.col("file_size") > F.sum("bytes").over(whole_file), codecs.BOM_UTF8.decode(ENCODING))
     resolved = (
         blocks.withColumn("flips", F.count_if("open_if_outside").over(earlier))
         .withColumn("inside", (F.col("flips") - F.coalesce(flips_when_last_fixed, F.lit(0))) % 2 == 1)
-        .withColumn("records", F.expr("IF(inside, records_if_inside, records_if_outside)"))
-        .withColumn("first_record_no", F.coalesce(F.sum("records").over(earlier), F.lit(0)))
-        .withColumn("unclosed_quote", F.last(F.expr("IF(inside, open_if_inside, open_if_outside)")).over(whole_file))
+        .withColumn("ends_inside", F.expr("IF(inside, open_if_inside, open_if_outside)"))
+        .withColumn("count", F.expr("IF(inside, records_if_inside, records_if_outside)"))
+        .withColumn("first_record_no", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    )
+    opening = F.max(F.expr("IF(first_record_no = 0, opening, NULL)")).over(whole_file)
+    return resolved.select(
+        *_BLOCK,
+        *("inside", "ends_inside", "count", "first_record_no"),
+        F.concat(skipped.otherwise(""), opening).alias("header"),
+        F.when(F.last("ends_inside").over(whole_file), F.sum("count").over(whole_file) - 1).alias("unclosed_record"),
+        (F.row_number().over(file) == 1).alias("is_first"),
+    )
+
+
+def _pieces(blocks: DataFrame) -> DataFrame:
+    readings = materialize(_true_readings(blocks), "csv-readings")
+    parsed = with_costly_columns(
+        blocks.select(*_BLOCK, "text").join(readings, _BLOCK),
+        found=csv_text.records(F.expr("""concat(IF(inside, '"', ''), text)""")),
+    )
+    within = parsed.where("header IS NOT NULL").selectExpr(
+        *("file_name", "header", "first_record_no", "false AS unclosed_quote"),
+        "slice(found, 1 + int(inside), greatest(count - int(ends_inside), 0)) AS records",
     )
-    # The first piece always begins the file, and takes in any blocks of empty lines before the header.
-    pieces = resolved.where("start = 0 OR (records > 0 AND first_record_no > 0)").withColumn(
-        "start", F.expr("start + IF(inside, spilled_bytes, 0)")
+    across = materialize(_records_across_blocks(parsed), "csv-records")
+    long_headers = across.where("first_record_no = 0").selectExpr("file_name", "records[0] AS long_header")
+    pieces = within.unionByName(across).join(long_headers, "file_name", "left")
+    pieces = pieces.withColumn("header", F.coalesce("long_header", "header")).drop("long_header")
+    return union_all([pieces, without_records(readings.where("is_first AND header IS NULL"))])
+
+
+def _records_across_blocks(parsed: DataFrame) -> DataFrame:
+    """A piece for each record that a block's end cuts. Of one that never ends, only the start is kept."""
+    continued = "inside AND NOT first_record_no - 1 <=> unclosed_record, first_record_no - 1, substr(found[0], 2)"
+    begun = "ends_inside AND count > 0, first_record_no + count - 1, element_at(found, -1)"
+    return (
+        parsed.where("inside OR ends_inside")
+        .selectExpr(*_BLOCK, "header", "unclosed_record", f"stack(2, {continued}, {begun}) AS (is_cut, number, text)")
+        .where("is_cut")
+        .withColumns({"first_record_no": F.col("number"), "unclosed_quote": F.expr("number <=> unclosed_record")})
+        .groupBy("file_name", "header", "first_record_no", "unclosed_quote")
+        .agg(F.array(_in_order("split, part", "text", "")).alias("records"))
     )
-    # An unclosed quote makes one record of the whole rest of a file, which must not be read in one go.
-    end = F.coalesce(F.when(F.col("unclosed_quote"), F.col("start") + 1), F.lead("start").over(file), "length")
-    return pieces.select("uri", "start", end.alias("end"), "unclosed_quote", "first_record_no")
