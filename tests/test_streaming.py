@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -141,6 +143,47 @@ def test_each_file_is_ingested_or_quarantined_once(spark, inbox, tmp_path, monke
     assert bag(job.quarantine.read().select("file_id", "reason")) == bag(reasons)
 
 
+def test_a_file_counts_once_however_old_it_is(spark, dirty_shop, inbox, tmp_path):
+    drop, year_ago = tmp_path / "drop", (time.time() - 365 * 86_400,) * 2
+    drop.mkdir()
+    ingest, monitor = CsvIngest(spark, f"{tmp_path}/ingest", str(drop)), QualityMonitor(spark, f"{tmp_path}/monitor")
+    scratch = os.listdir(spark.conf.get("spark.checkpoint.dir"))
+    for part in (0, 1, None):
+        if part is not None:
+            deliver(dirty_shop, inbox, part)
+            (drop / f"{part}_made_up.csv").write_text(f"{HEADER}\n1,A,mug,2,1/2/2023 9:00,1.5,17.0,Aa\n")
+        if part:
+            os.utime(inbox / "1.parquet", year_ago)
+            os.utime(drop / "1_made_up.csv", year_ago)
+        catch_up(monitor, inbox)
+        ingest.start(ingest.new_files()).awaitTermination()
+    assert bag(ingest.result().select("file_id")) == bag([(0,), (1,)])
+    assert bag(monitor.result()) == bag(duck(dirty_shop).sql(statement("stream_quality_monitor")).fetchall())
+    assert os.listdir(spark.conf.get("spark.checkpoint.dir")) == scratch
+
+
+def test_pairing_keeps_its_state_on_disk_and_survives_a_failed_batch(spark, inbox, tmp_path, monkeypatch):
+    def arrive(wave: int, orders: list, items: list) -> None:
+        for table, rows in ((ORDERS, orders), (ORDER_ITEMS, items)):
+            (inbox / table.name).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(table.schema, rows), inbox / table.name / f"{wave}.parquet")
+
+    def pair() -> list[dict]:
+        query = job.start(*(watch_parquet(spark, str(inbox / t.name), t.schema) for t in (ORDERS, ORDER_ITEMS)))
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"]
+
+    job = OrdersWithItems(spark, str(tmp_path))
+    arrive(0, [("1", 7, None)], [("2", "early", 1)])
+    assert all("rocksdbSstFileSize" in operator["customMetrics"] for operator in pair())
+    arrive(1, [("2", 8, None), ("1", 7, None)], [("1", "late", 2)])
+    fail_once_after(monkeypatch, OrdersWithItems, "write_batch")
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        pair()
+    pair()
+    assert bag(job.result()) == bag([("1", "late", 2, 7, None), ("2", "early", 1, 8, None)])
+
+
 def test_with_patience_only_rows_that_arrive_close_together_pair(spark, inbox, tmp_path):
     arrivals = {
         ORDERS: [("1", 7, None, date(2023, 1, 10)), ("1", 7, None, date(2023, 1, 11))],

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.feed.cleaning import TimeReader
 from tillmart.feed.intake import Intake
+from tillmart.functions.parsing import day_first_time
 from tillmart.sources import records
 from tillmart.sources.raw_csv import RawScan
-from tillmart.sources.storage import require_path
-from tillmart.streaming.job import StreamJob
+from tillmart.sources.storage import materialize, require_path, scratch_folder
+from tillmart.streaming.job import StreamJob, watch
 from tillmart.streaming.sinks import AppendTable
 
 _POSITION = "file_id bigint, file_name string, record_no bigint"
@@ -17,36 +19,43 @@ _LINES = (
     "invoice_date timestamp_ntz, unit_price decimal(10,2), customer_id bigint, country string"
 )
 _QUARANTINE = f"{_POSITION}, reason string, missing_columns string, record string"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class CsvIngest(StreamJob):
     """Keeps ``lines`` and ``quarantine`` for the folder ``drop``.
 
-    The stream carries the names and sizes of new files, and tasks fetch their content. So each file is
-    read once, by its own header, and a large one in parallel pieces.
+    The stream carries the lines of new files. Each file is read by its own header, and a large one in parallel.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, drop: str):
+    def __init__(self, spark: SparkSession, folder: str, drop: str, read_time: TimeReader = day_first_time):
         super().__init__(spark, folder)
         self.drop = drop
+        self.read_time = read_time
+        self.empty_files = AppendTable(spark, f"{folder}/empty_files", "file_name string")
         self.lines = AppendTable(spark, f"{folder}/lines", _LINES)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", _QUARANTINE)
 
     def new_files(self, files_per_batch: int = 10_000) -> DataFrame:
         """The stream to start this job on. A file must be whole when it gets its name in the folder."""
         require_path(self.spark, self.drop)
-        source = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        files = source.option("maxFilesPerTrigger", files_per_batch).load(self.drop)
-        return records.with_uri(files).drop("content")
+        source = watch(self.spark).options(**records.TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
+        return records.with_origin(source.text(self.drop))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pieces = records.pieces_of_listed_files(batch).unionByName(records.pieces_of_empty_files(self.spark, self.drop))
-        intake = Intake.store(RawScan.of_pieces(pieces), f"{self.folder}/last_batch")
-        # Empty files never show in a batch. They are found in the folder, and reported the first time.
-        reported = self.quarantine.with_batch_ids().where(f"batch_id < {batch_id} AND reason = 'no_header'")
-        self.quarantine.write(intake.quarantine.join(reported, "file_name", "left_anti"), batch_id)
+        pieces = records.pieces_of_lines(batch, self.drop)
+        pieces = pieces.unionByName(records.without_records(self._new_empty_files(batch_id)))
+        intake = Intake.store(RawScan.of_pieces(pieces), f"{scratch_folder(self.spark, 'intake')}/rows", self.read_time)
+        self.quarantine.write(intake.quarantine, batch_id)
         self.lines.write(intake.sales, batch_id)
 
     def result(self) -> DataFrame:
         return self.lines.read()
+
+    def _new_empty_files(self, batch_id: int) -> DataFrame:
+        """Empty files never show in a batch. They are found in the folder, and reported the first time."""
+        reported = self.empty_files.with_batch_ids().where(f"batch_id < {batch_id}")
+        unreported = records.empty_files(self.spark, self.drop).join(reported, "file_name", "left_anti")
+        found = materialize(unreported, "empty-files")
+        if not found.isEmpty():
+            self.empty_files.write(found, batch_id)
+        return found

@@ -3,11 +3,27 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillmart.sources.storage import scratch_scope
+
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
+# A query takes its settings from the session at the moment when it starts.
+_starting = Lock()
+
+
+def watch(spark: SparkSession) -> DataStreamReader:
+    """A reader of all files that appear in or below a folder, however old they are.
+
+    Moving a file keeps its time, and by default Spark passes over files a week older than the newest.
+    """
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="365000d")
+
 
 def watch_parquet(spark: SparkSession, inbox: str, schema: str | StructType) -> DataFrame:
     """A stream of the Parquet files under ``inbox``.
@@ -15,7 +31,7 @@ def watch_parquet(spark: SparkSession, inbox: str, schema: str | StructType) ->
     A batch takes all files that have arrived. A delivery that is moved in as one finished folder
     therefore always lies in one batch.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+    return watch(spark).schema(schema).parquet(inbox)
 
 
 class StreamJob(ABC):
@@ -27,6 +43,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # The class that keeps the job's state, if not the session's.
+    state_store: str | None = None
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -46,11 +65,21 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume from the checkpoint. Without ``every`` (say, "5 minutes") it ends once it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._write_and_tidy)
             .trigger(**trigger)
-            .start()
         )
+        with _starting:
+            usual = self.spark.conf.get(STATE_STORE_SETTING)
+            self.spark.conf.set(STATE_STORE_SETTING, self.state_store or usual)
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.set(STATE_STORE_SETTING, usual)
+
+    def _write_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark, "batch"):
+            self.write_batch(batch, batch_id)

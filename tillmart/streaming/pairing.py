@@ -34,11 +34,13 @@ class OrdersWithItems(StreamJob):
     The join is salted: an invoice's items are spread over ``salts`` state partitions, and its header
     goes to each of them. ``salts`` must not change while a checkpoint is in use.
 
-    By default either side may come any time after the other, so all rows stay in the state store.
+    By default either side may come any time after the other, so all rows stay in the state store, on disk.
     With ``patience`` (say, "60 days") both streams need a timestamp ``arrived_at``; rows then pair
     only if they arrive that close together, and are forgotten afterwards.
     """
 
+    state_store = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
     def __init__(self, spark: SparkSession, folder: str, salts: int = 16, patience: str | None = None):
         super().__init__(spark, folder)
         self.salts = salts
