@@ -9,9 +9,11 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import duck, frame, tables
-from tillmart.learning import anomalies, queries, segments
+from tillmart.learning import anomalies, forecast, queries, segments
+from tillmart.sources.dataset import read_mart
 
 
 def cut_off(dataset: str, day: str, folder) -> str:
@@ -55,10 +57,18 @@ def test_the_forecast_beats_repeating_the_last_four_weeks(spark, dataset):
                coalesce(sum(quantity) FILTER (day BETWEEN 0 AND 27), 0)
         FROM mart_order_items JOIN (SELECT *, invoice_date::DATE - DATE '2022-11-21' AS day FROM mart_orders)
         USING (invoice_no) WHERE quantity > 0 GROUP BY 1 HAVING min(day) < 0 ORDER BY 1"""
-    previous, actual, forecast = (found[f"{name}_units"] for name in ("previous", "actual", "forecast"))
+    previous, actual, expected = (found[f"{name}_units"] for name in ("previous", "actual", "forecast"))
     assert list(zip(found["stock_code"], previous, actual)) == duck(dataset).sql(sold).fetchall()
-    assert (forecast >= 0).all()
-    assert abs(forecast - actual).sum() <= 0.95 * abs(previous - actual).sum()
+    assert (expected >= 0).all()
+    assert abs(expected - actual).sum() <= 0.95 * abs(previous - actual).sum()
+
+
+def test_sales_of_any_age_count_towards_a_forecast_and_older_ones_less(spark):
+    cut, ages = datetime(2023, 1, 1), {"old": 800, "older": 1200, "recent": 5}
+    orders = [(code, None, cut - timedelta(age)) for code, age in ages.items()]
+    mart = tables(spark, orders=orders, order_items=[(code, code, 10) for code in ages])
+    units = dict(forecast.forecast_demand(mart, cut.date()).select("stock_code", "forecast_units").collect())
+    assert 0 < units["older"] < units["old"] < units["recent"] == 10
 
 
 def test_repeat_purchases_are_ranked_and_calibrated(spark, dataset):
@@ -137,8 +147,9 @@ def test_later_orders_have_no_influence(spark, shop, tmp_path, query, day, key,
 
 
 def test_planted_orders_are_flagged_for_what_makes_them_unusual(spark):
-    # Made-up habits: customer 1 buys a few units of P0 and P1, and customer 2 always buys in bulk.
+    # Made-up habits: customer 1 buys a few units of P0 and P1, as most do, and customer 2 always buys in bulk.
     baskets = {f"usual-{n}": (1, {"P0": 1 + n % 3, "P1": 2}) for n in range(20)}
+    baskets |= {f"other-{n}": (10 + n // 2, {"P0": 1 + n % 3, "P1": 2}) for n in range(200)}
     baskets |= {f"wholesale-{n}": (2, {"P0": 900 + n, "P1": None}) for n in range(10)}
     baskets |= {"bulk": (1, {"P0": 900, "P1": 900}), "strange": (1, {"P2": 2, "P3": 2}), "first": (3, {"P0": 9999})}
     start = datetime(2023, 1, 1)
@@ -149,4 +160,19 @@ def test_planted_orders_are_flagged_for_what_makes_them_unusual(spark):
         order_items=[(name, *item) for name, (_, items) in baskets.items() for item in items.items()],
     )
     flagged = {row.invoice_no: row.reason for row in anomalies.unusual_orders(mart).collect()}
-    assert flagged == {"bulk": "volume", "strange": "mix"}
+    assert flagged == {"bulk": "volume", "strange": "mix", "first": "volume"}
+
+
+def test_every_order_is_scored_and_planted_typing_errors_stand_out(spark, shop):
+    listed = """
+        SELECT invoice_no, count(*) OVER (PARTITION BY customer_id) AS orders FROM mart_orders
+        WHERE customer_id IS NOT NULL AND invoice_no IN (SELECT invoice_no FROM mart_order_items) ORDER BY 1"""
+    orders = dict(duck(shop).sql(listed).fetchall())
+    of_newcomers = [number for number, count in orders.items() if count == 1][:4]
+    planted, mart = {*list(orders)[::200], *of_newcomers}, read_mart(spark, shop)
+    factor = F.when(F.col("invoice_no").isin(planted), 1000).otherwise(1)
+    mart["order_items"] = mart["order_items"].withColumn("quantity", F.col("quantity") * factor)
+    scores = dict(anomalies.score_orders(mart).select("invoice_no", "score").collect())
+    flagged = {number for number, score in scores.items() if score >= 3.5}
+    assert scores.keys() == orders.keys() and flagged >= set(of_newcomers)
+    assert len(flagged & planted) >= 0.85 * len(planted) and len(flagged & planted) >= 0.6 * len(flagged)

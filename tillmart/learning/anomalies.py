@@ -2,7 +2,8 @@
 
 Each order is compared with the customer's other orders. Their mean and variance follow from the
 customer's sums by taking the order out again, so an outlier cannot hide by widening its own baseline,
-and no customer's orders are gathered in one place.
+and no customer's orders are gathered in one place. Both are shrunk towards those of all customers, the
+more the fewer orders there are, so even a first order has a norm.
 """
 
 from __future__ import annotations
@@ -23,10 +24,15 @@ TRAITS = {
     "mix": "unfamiliar_items / item_count",
 }
 
-# A customer's variance is blended with this many orders' worth of a plausible variance, so that a few
+# A customer's variance is blended with this many orders' worth of the population's, so that a few
 # near-identical orders do not make every later one look extreme.
-_PRIOR_ORDERS = 4
-_PRIOR_VARIANCE = {"size": 0.5, "volume": 1.0, "value": 1.0, "mix": 0.05}
+_PRIOR_ORDERS = 10
+
+# The population's variances, within and between customers, are taken to be at least this.
+_LEAST_VARIANCE = {"size": 0.1, "volume": 0.1, "value": 0.1, "mix": 0.02}
+
+# Any customer now and then orders a single cheap thing, so falling short of the norm counts only this much.
+_SHORTFALL_WEIGHT = 0.5
 
 
 def _unfamiliar_items(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -61,32 +67,59 @@ def _order_traits(mart: Tables) -> DataFrame:
     )
 
 
-def _deviation(trait: str) -> Column:
-    """How many standard deviations an order lies from the customer's other orders."""
-    own, others = F.col(trait), F.col("other_orders")
-    mean = (F.col(f"{trait}_sum") - own) / others
-    scatter = F.col(f"{trait}_squares") - own * own - others * mean * mean
-    variance = (scatter + _PRIOR_ORDERS * _PRIOR_VARIANCE[trait]) / (others - 1 + _PRIOR_ORDERS)
-    return (own - mean) / F.sqrt(variance * (1 + 1 / others))
+def _with_fair_mix(orders: DataFrame) -> DataFrame:
+    """Measure the mix against customers with about as many orders: to a newcomer, every product is unfamiliar."""
+    experience = orders.groupBy("customer_id").agg(F.floor(2 * F.log2(F.count("*"))).alias("experience"))
+    orders = lookup(orders, experience, "customer_id")
+    # At most 128 rows.
+    peers = F.broadcast(orders.groupBy("experience").agg(F.avg("mix").alias("usual_mix")))
+    return orders.join(peers, "experience").withColumn("mix", F.expr("mix - usual_mix")).drop("experience", "usual_mix")
+
+
+def _population(habits: DataFrame) -> dict[str, tuple[float, float, float]]:
+    """Per trait: the mean of the customers' means, and the variances within and between customers."""
+    figures = (
+        f"""struct(avg({trait}_sum / orders), var_pop({trait}_sum / orders), avg(1 / orders),
+            try_divide(sum({trait}_squares - pow({trait}_sum, 2) / orders), sum(orders - 1)))"""
+        for trait in TRAITS
+    )
+    population = {}
+    for trait, row in zip(TRAITS, habits.selectExpr(*figures).first(), strict=True):
+        mean, variance_of_means, noise_share, within = (value or 0.0 for value in row)
+        between = variance_of_means - noise_share * within
+        population[trait] = mean, max(within, _LEAST_VARIANCE[trait]), max(between, _LEAST_VARIANCE[trait])
+    return population
+
+
+def _deviation(trait: str, usual: float, within: float, between: float) -> Column:
+    """How many standard deviations an order lies from what the customer's other orders lead one to expect."""
+    own, others, prior_orders = F.col(trait), F.col("orders") - 1, within / between
+    total = F.col(f"{trait}_sum") - own
+    mean = (total + prior_orders * usual) / (others + prior_orders)
+    scatter = F.col(f"{trait}_squares") - own * own - total * total / F.greatest(others, F.lit(1))
+    variance = (scatter + _PRIOR_ORDERS * within) / (F.greatest(others - 1, F.lit(0)) + _PRIOR_ORDERS)
+    return (own - mean) / F.sqrt(variance * (1 + 1 / (others + prior_orders)))
 
 
-def unusual_orders(mart: Tables, threshold: float = 3.5, min_other_orders: int = 5) -> DataFrame:
-    """The orders that lie ``threshold`` standard deviations from their customer's norm in some trait.
+def score_orders(mart: Tables) -> DataFrame:
+    """Every order that has a customer and items, with how far it lies from the customer's norm.
 
-    ``<trait>_z`` is the signed deviation, ``score`` the greatest absolute one and ``reason`` its trait.
-    Customers with fewer than ``min_other_orders`` other orders have no norm yet.
+    ``<trait>_z`` is the signed deviation, ``score`` the greatest weighted one and ``reason`` its trait.
     """
-    orders = materialize(_order_traits(mart), "order-traits")
-    habits = orders.groupBy("customer_id").agg(
-        (F.count("*") - 1).alias("other_orders"),
-        *(F.sum(trait).alias(f"{trait}_sum") for trait in TRAITS),
-        *(F.sum(F.col(trait) ** 2).alias(f"{trait}_squares") for trait in TRAITS),
-    )
-    compared = lookup(orders, habits.where(F.col("other_orders") >= min_other_orders), "customer_id").select(
+    orders = _with_fair_mix(materialize(_order_traits(mart), "order-traits"))
+    sums = (F.expr(f"sum({trait}) AS {trait}_sum") for trait in TRAITS)
+    squares = (F.expr(f"sum({trait} * {trait}) AS {trait}_squares") for trait in TRAITS)
+    habits = materialize(orders.groupBy("customer_id").agg(F.count("*").alias("orders"), *sums, *squares), "habits")
+    compared = orders.join(habits, "customer_id").select(
         *(column for column in orders.columns if column not in TRAITS),
-        "other_orders",
-        *(_deviation(trait).alias(f"{trait}_z") for trait in TRAITS),
+        (F.col("orders") - 1).alias("other_orders"),
+        *(_deviation(trait, *figures).alias(f"{trait}_z") for trait, figures in _population(habits).items()),
     )
-    strongest = F.greatest(*(F.expr(f"struct(abs({trait}_z) AS score, '{trait}' AS reason)") for trait in TRAITS))
-    flagged = compared.withColumns({"score": strongest["score"], "reason": strongest["reason"]})
-    return flagged.where(F.col("score") >= threshold)
+    scores = {trait: f"greatest({trait}_z, -{_SHORTFALL_WEIGHT} * {trait}_z)" for trait in TRAITS}
+    strongest = F.greatest(*(F.expr(f"struct({scores[trait]} AS score, '{trait}' AS reason)") for trait in TRAITS))
+    return compared.withColumns({"score": strongest["score"], "reason": strongest["reason"]})
+
+
+def unusual_orders(mart: Tables, threshold: float = 3.5) -> DataFrame:
+    """The orders to which ``score_orders`` gives at least ``threshold``."""
+    return score_orders(mart).where(F.col("score") >= threshold)

@@ -2,60 +2,61 @@
 
 One product's sales are noisy, the shop's total is not. So a forecast is the product's usual share of
 all units times the shop's latest four-week total, which carries season and growth. The usual share
-blends the median and the mean over the past year: the median resists bulk orders, and the mean
-keeps slow sellers above zero.
+blends the median and the mean over all past periods, weighted by their age: the median resists bulk
+orders, and the mean keeps slow sellers above zero.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.analytics.sales import dated
-from tillmart.functions.aggregates import sum_or_zero
 from tillmart.functions.periods import day_of
+from tillmart.operators.frames import with_costly_columns
 from tillmart.schema import Tables
 from tillmart.sources.storage import materialize
 
 PERIOD_DAYS = 28
-HISTORY_PERIODS = 13
 
 
 def _period_units(mart: Tables, cut: date) -> DataFrame:
-    """Units per product and period: 0 starts at the cut, 1 ends there, and all before the history are one."""
-    periods_back = F.ceil(F.datediff(F.lit(cut), day_of("invoice_date")) / PERIOD_DAYS)
-    orders = dated(mart["orders"]).withColumn("period", F.least(periods_back, F.lit(HISTORY_PERIODS + 1)))
-    sales = mart["order_items"].where("quantity > 0").join(orders.where("period >= 0"), "invoice_no")
+    """Units per product and period: 0 starts at the cut, 1 ends there, and so on backwards."""
+    period = F.ceil(F.datediff(F.lit(cut), day_of("invoice_date")) / PERIOD_DAYS)
+    orders = dated(mart["orders"]).withColumn("period", period).where("period >= 0")
+    sales = mart["order_items"].where("quantity > 0").join(orders, "invoice_no")
     return sales.groupBy("stock_code", "period").agg(F.sum("quantity").alias("units"))
 
 
-def forecast_demand(mart: Tables, cut: date) -> DataFrame:
-    """Forecast the 28 days from ``cut`` for each product sold before it, using nothing later.
+def forecast_demand(mart: Tables, cut: date, half_life_days: float = 168) -> DataFrame:
+    """Forecast the 28 days from ``cut`` for each product sold before it, using all earlier sales and none later.
 
-    ``previous_units`` (the naive forecast) and ``actual_units`` stand beside it for comparison.
+    A period counts half as much as one ``half_life_days`` later. ``previous_units`` (the naive forecast) and
+    ``actual_units`` stand beside the forecast for comparison.
     """
     units = materialize(_period_units(mart, cut), "period-units")
-    history = units.where(F.col("period").between(1, HISTORY_PERIODS))
-    # One row per period of the history.
-    totals = dict(sorted(history.groupBy("period").sum("units").collect()))
-    latest_total = next(iter(totals.values()), 0)
-
-    def units_in(period: int) -> Column:
-        return sum_or_zero(F.when(F.col("period") == period, F.col("units")))
-
+    # One entry per four weeks of the calendar in which anything was sold, the latest first.
+    totals = units.where("period > 0").groupBy("period").agg(F.sum("units").alias("total"))
+    shop = totals.agg(F.sort_array(F.collect_list(F.struct("period", "total")))).scalar()
+    products = (
+        units.groupBy("stock_code")
+        .agg(F.expr("map_from_entries(collect_list((period, units))) AS sold"), F.max("period").alias("first_period"))
+        .where("first_period > 0")
+    )
     # Periods before a product's first sale say nothing about its share.
-    rescaled = [
-        F.when(F.max("period") >= period, units_in(period) * (latest_total / total)) for period, total in totals.items()
-    ]
-    products = units.groupBy("stock_code").agg(
-        units_in(1).alias("previous_units"),
-        units_in(0).alias("actual_units"),
-        F.max("period").alias("first_period"),
-        F.sort_array(F.array_compact(F.array(*rescaled).cast("array<double>"))).alias("past"),
+    past = f"""sort_array(transform(filter(shop, each -> each.period <= first_period), each -> struct(
+        coalesce(try_element_at(sold, each.period), 0) / each.total * shop[0].total AS units,
+        pow(0.5, (each.period - shop[0].period) * {PERIOD_DAYS / half_life_days}D) AS weight)))"""
+    products = with_costly_columns(with_costly_columns(products, shop=shop), past=F.expr(past))
+    weights = "aggregate(past.weight, 0D, (total, weight) -> total + weight)"
+    mean = f"aggregate(past, 0D, (total, each) -> total + each.weight * each.units) / {weights}"
+    median = f"""aggregate(past, struct({weights} / 2 AS ahead, 0D AS units), (walk, each) ->
+        IF(walk.ahead > 0, struct(walk.ahead - each.weight AS ahead, each.units AS units), walk)).units"""
+    return products.selectExpr(
+        "stock_code",
+        "coalesce(try_element_at(sold, 1L), 0) AS previous_units",
+        "coalesce(try_element_at(sold, 0L), 0) AS actual_units",
+        f"({median} + {mean}) / 2 AS forecast_units",
     )
-    median = "(get(past, (size(past) - 1) DIV 2) + get(past, size(past) DIV 2)) / 2"
-    mean = "aggregate(past, 0D, (total, units) -> total + units) / size(past)"
-    forecast = F.expr(f"IF(size(past) > 0, ({median} + {mean}) / 2, 0)").alias("forecast_units")
-    return products.where("first_period > 0").select("stock_code", "previous_units", "actual_units", forecast)

@@ -18,9 +18,6 @@ from tillmart.functions.periods import day_of
 from tillmart.schema import Tables
 from tillmart.sources.storage import materialize
 
-# Training snapshots lie 1, 2, ... horizons back. Four of 90 days cover every season once.
-TRAINING_SNAPSHOTS = 4
-
 _FEATURES = (
     "ln(recency)",
     "sqrt(recency)",
@@ -34,9 +31,9 @@ _FEATURES = (
 )
 
 
-def _snapshots(mart: Tables, as_of: date, horizon_days: int) -> DataFrame:
+def _snapshots(mart: Tables, as_of: date, horizon_days: int, training_snapshots: int) -> DataFrame:
     """Each customer's history and outcome as seen ``days_back`` days before ``as_of``, from one aggregation."""
-    offsets = [step * horizon_days for step in range(TRAINING_SNAPSHOTS + 1)]
+    offsets = [step * horizon_days for step in range(training_snapshots + 1)]
     orders = (
         attributable(valued_orders(mart, "left"))
         .withColumn("days_back", F.explode(F.lit(offsets)))
@@ -70,11 +67,14 @@ def _fit(examples: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def predict_repeat_purchase(mart: Tables, as_of: date, horizon_days: int = 90) -> DataFrame:
+def predict_repeat_purchase(
+    mart: Tables, as_of: date, horizon_days: int = 90, *, training_snapshots: int = 4
+) -> DataFrame:
     """For each customer with an order before ``as_of``: the ``probability`` of another within the horizon.
 
-    ``ordered_again`` is what then happened, as far as the mart knows, for judging the model.
+    ``ordered_again`` is what then happened, as far as the mart knows, for judging the model. It learns from
+    ``training_snapshots`` views of all customers, 1, 2, ... horizons back; four of 90 days cover every season once.
     """
-    snapshots = materialize(_snapshots(mart, as_of, horizon_days), "customer-snapshots")
+    snapshots = materialize(_snapshots(mart, as_of, horizon_days, training_snapshots), "customer-snapshots")
     probability = _fit(snapshots.where("days_back > 0")).alias("probability")
     return snapshots.where("days_back = 0").select("customer_id", "earlier_orders", "ordered_again", probability)
