@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, duck, frame, plan
-from tillmart.feed import cleaning, dates, queries
+from tillmart.feed import cleaning, dates, deliveries, queries
 from tillmart.feed.modelling import Model
+from tillmart.feed.quarantine import CleanedFeed
+from tillmart.functions import parsing
 from tillmart.schema import FEED_SCHEMA, MissingColumnsError, require_columns
 from tillmart.sources.dataset import read_feed
 from tillmart.statements import statement
@@ -88,6 +91,73 @@ def test_a_month_first_delivery_is_repaired_even_if_its_dates_read_both_ways(spa
     ]
 
 
+def test_a_mixed_delivery_with_late_lines_of_both_kinds_gets_its_true_dates(spark):
+    meant = {
+        date(2023, 3, 22): {"03/21/2023": "21/03/2023", "3/20/2023": "20/03/2023", "11/03/2023": "11/03/2023"},
+        date(2023, 5, 20): {f"{day}/05/2023": f"{day}/05/2023" for day in range(10, 20)} | {"04/11/2023": "11/04/2023"},
+        # Read month first, the last line would be nearer, but nothing else in its delivery is written so.
+        date(2023, 6, 20): {f"{day}/06/2023": f"{day}/06/2023" for day in range(10, 20)} | {"06/05/2023": "06/05/2023"},
+        date(2023, 7, 7): {"07/06/2023": "06/07/2023", "12/25/2023": "12/25/2023"},
+    }
+    lines = feed(spark, *({"delivered_on": day, "invoice_date": f"{text} 09:05"} for day in meant for text in meant[day]))
+    repaired = dates.with_repaired_dates(lines).orderBy("line_id").collect()
+    assert [row.invoice_date[:10] for row in repaired] == [text for texts in meant.values() for text in texts.values()]
+
+
+def test_no_repair_moves_a_line_past_its_delivery(spark, large_shop):
+    swapped = queries.repaired_dates(spark, large_shop).where("date_written = 'month_first'").collect()
+    assert swapped and all(datetime.strptime(r.invoice_date[:10], "%d/%m/%Y").date() <= r.delivered_on for r in swapped)
+
+
+def flagged_days(lines) -> dict[date, str]:
+    return dict(deliveries.delivery_volumes(lines).where("status != 'normal'").select("delivered_on", "status").collect())
+
+
+def test_a_steady_shop_is_flagged_for_its_outages_but_not_for_its_closing_day(spark):
+    days = [date(2023, 1, 2) + timedelta(number) for number in range(70) if number % 7 != 6]
+    numbers = dict.fromkeys(days, range(100)) | {days[30]: [*range(100)] * 2, days[35]: range(50), days[40]: []}
+    numbers[days[50]] = range(200)
+    lines = feed(spark, *({"delivered_on": day, "stock_code": str(code)} for day in days for code in numbers[day]))
+    assert flagged_days(lines) == {days[30]: "doubled", days[35]: "low", days[40]: "missing", days[50]: "high"}
+
+
+def test_outages_planted_into_a_noisy_feed_are_found_with_few_false_alarms(spark, shop, large_shop):
+    doubled, halved, removed = ([date(2023, 2, first) + timedelta(25 * n) for n in range(20)] for first in (1, 9, 17))
+    lines, day = read_feed(spark, large_shop), F.col("delivered_on")
+    is_lost = day.isin(removed) | (day.isin(halved) & (F.xxhash64("invoice_no") < 0))
+    flagged = flagged_days(lines.where(~is_lost).union(lines.where(day.isin(doubled))))
+    assert {flagged.pop(day, None) for day in doubled} == {"doubled"}
+    assert {flagged.pop(day, None) for day in removed} == {"missing"}
+    assert [flagged.pop(day, None) for day in halved].count("low") >= 16
+    assert len(flagged) <= 0.02 * 578 and len(flagged_days(read_feed(spark, shop))) <= 0.02 * 578
+
+
+def test_date_layouts_take_real_times_only(spark):
+    expected = {
+        "1/12/2010 8:26:07": datetime(2010, 12, 1, 8, 26, 7),
+        "01-12-2010 08:26": datetime(2010, 12, 1, 8, 26),
+        "29.2.2024": datetime(2024, 2, 29),
+    }
+    unreadable = ["29.2.2023", "1/13/2010", "1/12-2010", "2010-12-01", " 1/12/2010", "1/12/2010 ", "1/1/0000", "", None]
+    unreadable += ["1/12/2010 24:00", "1/12/2010 8:26:60", "1/12/2010 8:6", "1/12/2010 8", "1/12/10", "1/12/2010\n"]
+    texts = frame(spark, "text string", zip([*expected, *unreadable]))
+    found = texts.select("text", parsing.time_reader(parsing.DAY_FIRST_LAYOUTS)(F.col("text")))
+    assert dict(found.collect()) == expected | dict.fromkeys(unreadable)
+    with pytest.raises(ValueError, match="yyyy"):
+        parsing.time_reader(["dd/MM/yy"])
+
+
+def test_a_replay_releases_lines_once(spark, tmp_path):
+    lines = feed(spark, {}, {"invoice_date": "7.3.2023"}, {"invoice_date": "7.3.2023", "quantity": 0}, {"quantity": 0})
+    stored = CleanedFeed.store(lines, str(tmp_path))
+    for released in (1, 0):
+        outcomes = stored.replay(parsing.time_reader(parsing.DAY_FIRST_LAYOUTS))
+        assert outcomes.where("outcome = 'released'").count() == released
+        times = stored.sales().select("line_id", "invoice_date")
+        assert bag(times) == bag([(0, datetime(2023, 3, 7, 9, 5)), (1, datetime(2023, 3, 7))])
+        assert bag(stored.quarantine().select("line_id", "reason")) == bag([(2, "bad_quantity"), (3, "bad_quantity")])
+
+
 @pytest.mark.parametrize("dataset", ["shop", "dirty_shop"])
 def test_returns_are_allocated_as_by_walking_through_the_lines(request, spark, dataset):
     folder = request.getfixturevalue(dataset)

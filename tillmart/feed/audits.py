@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.text import fold_code
 from tillmart.operators.frames import union_all
-from tillmart.schema import LINE_COLUMNS, Tables
+from tillmart.schema import Tables
 
 
 def invoice_conflicts(sales: DataFrame) -> DataFrame:
     """Invoices whose clean lines name several customers or times, or repeat each other."""
-    copies = sales.groupBy(*LINE_COLUMNS).count()
+    # Descriptions can be long, so a digest stands for the rest of the line.
+    digest = F.unhex(F.md5(F.to_json(F.struct("stock_code", "description", "unit_price", "country"))))
+    copies = sales.groupBy("invoice_no", "customer_id", "invoice_date", "quantity", digest).count()
     surplus = F.col("count") - 1
     headers = copies.groupBy("invoice_no", "customer_id", "invoice_date").agg(
         F.sum("count").alias("line_count"),

@@ -45,35 +45,39 @@ def date_formats(lines: DataFrame) -> DataFrame:
     return deliveries.agg(F.sum("count").alias("line_count"), *counts)
 
 
-def month_first_deliveries(lines: DataFrame) -> DataFrame:
-    """The days on which most lines lie nearer to their delivery when read month first than day first.
+def _delay(reading: str) -> Column:
+    """Days from a reading of the date to the delivery; infinite if that reading is unreadable or in the future."""
+    days = F.datediff("delivered_on", day_of(reading))
+    return F.when(days >= 0, days).otherwise(float("inf"))
 
-    Invoices are delivered soon after they are made. So this also finds a delivery whose dates all
-    read both ways, which a day-first parse would misplace by months without dropping a line.
-    """
 
-    def distance(reading: str) -> Column:
-        return F.coalesce(F.abs(F.datediff("delivered_on", day_of(reading))), F.lit(float("inf")))
+def mixed_deliveries(lines: DataFrame) -> DataFrame:
+    """Per delivery, whether the month-first reading wins on a fifth or more of the lines where either does."""
+    day_first, month_first = _delay("day_first"), _delay("month_first")
+    is_mixed = 4 * _lines_where(month_first < day_first) >= _lines_where(day_first < month_first)
+    return _read_both_ways(lines).groupBy("delivered_on").agg(is_mixed.alias("_mixed"))
 
-    day_first, month_first = distance("day_first"), distance("month_first")
-    majority = (_lines_where(month_first < day_first) - _lines_where(day_first < month_first)).alias("majority")
-    return _read_both_ways(lines).groupBy("delivered_on").agg(majority).where("majority > 0").select("delivered_on")
 
+def with_repaired_dates(lines: DataFrame, plausible_days: int = 60) -> DataFrame:
+    """Every line, with ISO and month-first dates rewritten day first, ready for cleaning.
 
-def with_repaired_dates(lines: DataFrame) -> DataFrame:
-    """Every line, with ISO dates and those of month-first deliveries rewritten day first, ready for cleaning.
+    Invoices are delivered soon after they are made. So a date is read month first if that puts it nearer before
+    its delivery than reading it day first does; never if that puts it after. Where the day-first reading is itself
+    within ``plausible_days``, the line may just be late, and is changed only in one of the ``mixed_deliveries``.
 
     ``date_written`` is iso or month_first where ``invoice_date`` changed, and ``original_date`` is the old text.
     """
     text = F.col("invoice_date")
-    # At most one row per calendar day.
-    swapped_days = F.broadcast(month_first_deliveries(lines).withColumn("_swapped", F.lit(True)))
     read = with_costly_columns(
-        lines.join(swapped_days, "delivered_on", "left"),
+        # At most one row per calendar day.
+        lines.join(F.broadcast(mixed_deliveries(lines)), "delivered_on", "left"),
         _iso=F.when(text.contains("-"), parsing.iso_time(text)),
-        _month_first=F.when(F.col("_swapped"), F.nullif(parsing.month_first_time(text), parsing.day_first_time(text))),
+        _day_first=parsing.day_first_time(text),
+        _month_first=parsing.month_first_time(text),
     )
-    written = first_that_holds({"iso": F.col("_iso").isNotNull(), "month_first": F.col("_month_first").isNotNull()})
-    repaired = F.coalesce(parsing.day_first_text(F.coalesce("_iso", "_month_first")), text)
+    day_first, month_first = _delay("_day_first"), _delay("_month_first")
+    swapped = (month_first < day_first) & ((day_first > plausible_days) | F.col("_mixed"))
+    written = first_that_holds({"iso": F.col("_iso").isNotNull(), "month_first": swapped})
+    repaired = F.coalesce(parsing.day_first_text(F.coalesce("_iso", F.when(swapped, F.col("_month_first")))), text)
     changes = {"invoice_date": repaired, "original_date": text, "date_written": written}
     return read.withColumns(changes).select(*lines.columns, "original_date", "date_written")

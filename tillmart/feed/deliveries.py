@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillmart.functions.periods import day_of
 from tillmart.functions.rules import first_that_holds
+from tillmart.schema import LINE_COLUMNS
 from tillmart.warehouse.mark import EMPTY_MARK, as_time
 
+# The square root of a count of independent events has this spread, whatever its mean.
+_LEAST_SPREAD = 0.5
+
+# The standard deviation of a normal distribution, in median absolute deviations.
+_SPREAD_PER_MEDIAN = 1.4826
+
+# A delivery that came twice has half the usual share of distinct lines.
+_DOUBLED_BELOW = 0.6
+
 
 def late_deliveries(sales: DataFrame) -> DataFrame:
     """Per delivery, the new invoices that arrive behind or at the high-water mark of earlier deliveries."""
@@ -34,18 +44,62 @@ def late_deliveries(sales: DataFrame) -> DataFrame:
     )
 
 
-def delivery_volumes(lines: DataFrame, weeks: int = 8, factor: int = 2) -> DataFrame:
-    """Every day from the first delivery to the last, with its lines against the usual number.
+def delivery_volumes(lines: DataFrame, weeks: int = 8, low: float = 2.75, high: float = 4) -> DataFrame:
+    """Every day from the first delivery to the last, with its lines and invoices against the usual numbers.
 
-    ``usual_lines`` is the median of the same weekday over the ``weeks`` before. ``status`` is missing
-    if nothing came, low or high if the count is off by more than ``factor``, and normal otherwise.
+    Those are the medians of the same weekday over the ``weeks`` before. ``status`` is the first that fits:
+    missing, if nothing came on a weekday that usually has lines; doubled, if about half the lines repeat others;
+    low or high, if lines or invoices are off by that many times their usual spread; normal. A few large
+    invoices often lift a day, so the upper border is the wider one.
     """
+    copies = lines.groupBy("delivered_on", "invoice_no", F.xxhash64(F.to_json(F.struct(*LINE_COLUMNS)))).count()
     # From here on there is one row per calendar day.
-    delivered = lines.groupBy("delivered_on").agg(F.count("*").alias("line_count"))
-    span = delivered.agg(F.sequence(F.min("delivered_on"), F.max("delivered_on")).alias("days"))
-    days = span.select(F.explode("days").alias("delivered_on")).join(delivered, "delivered_on", "left").fillna(0)
-    weeks_before = Window.partitionBy(F.weekday("delivered_on")).orderBy("delivered_on").rowsBetween(-weeks, -1)
-    count, usual = F.col("line_count"), F.col("usual_lines")
-    status = first_that_holds({"missing": count == 0, "low": count * factor < usual, "high": count > usual * factor})
-    compared = days.withColumn("usual_lines", F.percentile(count, 0.5).over(weeks_before))
-    return compared.withColumn("status", status.otherwise("normal"))
+    delivered = copies.groupBy("delivered_on").agg(
+        F.sum("count").alias("line_count"),
+        F.count_distinct("invoice_no").alias("invoice_count"),
+        F.sum(F.col("count") - 1).alias("repeated_lines"),
+    )
+    day = F.col("delivered_on")
+    until_next = F.coalesce(F.date_sub(F.lead(day).over(Window.orderBy(day)), 1), day)
+    days = delivered.withColumn("until", until_next).withColumn("day", F.explode(F.sequence(day, "until")))
+    days = days.selectExpr(
+        "day AS delivered_on", *(f"IF(day = delivered_on, {name}, 0) AS {name}" for name in delivered.columns[1:])
+    )
+    for unit in ("line", "invoice"):
+        days = _with_deviation(days, unit, weeks)
+    repeats = F.try_divide("repeated_lines", "line_count")
+    usual_repeats = F.coalesce(F.percentile(repeats, 0.5).over(_same_weekday(weeks)), F.lit(0))
+    status = first_that_holds(
+        {
+            "missing": F.expr("line_count = 0 AND usual_lines > 0"),
+            "doubled": 1 - repeats <= _DOUBLED_BELOW * (1 - usual_repeats),
+            "low": F.least("line_z", "invoice_z") < -low,
+            "high": F.greatest("line_z", "invoice_z") > high,
+        }
+    )
+    figures = ("line_count", "usual_lines", "invoice_count", "usual_invoices", "repeated_lines")
+    return days.select("delivered_on", *figures, status.otherwise("normal").alias("status"))
+
+
+def _same_weekday(weeks: int) -> WindowSpec:
+    return Window.partitionBy(F.weekday("delivered_on")).orderBy("delivered_on").rowsBetween(-weeks, -1)
+
+
+def _with_deviation(days: DataFrame, unit: str, weeks: int) -> DataFrame:
+    """Add the usual count of lines or invoices, and ``<unit>_z``: by how many spreads the day's count is off.
+
+    The usual count is first scaled by how the last seven days compared with theirs, which follows the seasons.
+    Counts are compared as square roots, whose spread is much the same on busy and on quiet days.
+    """
+
+    def median_of_last(count: int, value: Column) -> Column:
+        return F.percentile(value, 0.5).over(Window.orderBy("delivered_on").rowsBetween(-count, -1))
+
+    count, usual, gap = F.col(f"{unit}_count"), F.col(f"usual_{unit}s"), F.col("gap")
+    season = F.coalesce(median_of_last(7, F.try_divide(F.nullifzero(count), usual)), F.lit(1))
+    usual_gap = F.coalesce(median_of_last(7 * weeks, F.when(usual > 0, F.abs(gap))), F.abs(gap))
+    return (
+        days.withColumn(f"usual_{unit}s", F.percentile(count, 0.5).over(_same_weekday(weeks)))
+        .withColumn("gap", F.sqrt(count) - F.sqrt(usual * season))
+        .withColumn(f"{unit}_z", gap / F.greatest(_SPREAD_PER_MEDIAN * usual_gap, F.lit(_LEAST_SPREAD)))
+    )

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.feed import audits, cleaning, dates, deliveries, prices, profiling, returns
 from tillmart.feed.modelling import Model
+from tillmart.feed.quarantine import CleanedFeed
+from tillmart.functions.parsing import DAY_FIRST_LAYOUTS, time_reader
 from tillmart.schema import LINE_COLUMNS
 from tillmart.sources.dataset import read_feed, read_mart, read_mart_table
 from tillmart.sources.storage import scratch_folder
@@ -46,6 +48,15 @@ def rejected_lines(spark: SparkSession, dataset: str) -> DataFrame:
     return cleaning.quarantine_rejected(read_feed(spark, dataset), scratch_folder(spark, "quarantine"))
 
 
+def quarantine_replay(spark: SparkSession, dataset: str) -> DataFrame:
+    """Clean the quarantined lines again under all day-first date layouts, and release those that now pass.
+
+    One row per line that the strict date rule or another had set aside, with its new outcome.
+    """
+    feed = CleanedFeed.store(read_feed(spark, dataset), scratch_folder(spark, "feed"))
+    return feed.replay(time_reader(DAY_FIRST_LAYOUTS))
+
+
 def model_customers(spark: SparkSession, dataset: str) -> DataFrame:
     """The customer dimension: each customer's latest known country.
 
@@ -89,8 +100,7 @@ def date_format_audit(spark: SparkSession, dataset: str) -> DataFrame:
 def repaired_dates(spark: SparkSession, dataset: str) -> DataFrame:
     """The lines whose dates were written month first or as ISO, with the day-first text that was meant.
 
-    A delivery counts as month first if that reading puts most of its lines nearer to the day on which they
-    came.
+    Each date is judged on its own, by which reading lies nearer before the day on which the line came.
     """
     repaired = dates.with_repaired_dates(read_feed(spark, dataset)).where("date_written IS NOT NULL")
     return repaired.select("line_id", "delivered_on", "date_written", "original_date", "invoice_date")
@@ -123,7 +133,7 @@ def late_deliveries(spark: SparkSession, dataset: str) -> DataFrame:
 def delivery_volumes(spark: SparkSession, dataset: str) -> DataFrame:
     """Each day's number of lines against the usual one, to spot missing, cut-off and doubled deliveries.
 
-    The usual number is the median of the same weekday over the eight weeks before.
+    The usual number and its spread come from the eight weeks before. Doubling shows in the share of repeated lines.
     """
     return deliveries.delivery_volumes(read_feed(spark, dataset))
 

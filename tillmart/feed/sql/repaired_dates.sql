@@ -10,8 +10,8 @@ readings AS (
            CASE WHEN regexp_full_match(original_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3])(:[0-9]{2}){1,2}')
                  AND NOT starts_with(original_date, '0000')
                 THEN TRY_CAST(original_date AS TIMESTAMP) END AS iso,
-           coalesce(abs(delivered_on - day_first::DATE), 1e9) AS day_first_distance,
-           coalesce(abs(delivered_on - month_first::DATE), 1e9) AS month_first_distance
+           if(delivered_on >= day_first::DATE, delivered_on - day_first::DATE, 1e9) AS day_first_delay,
+           if(delivered_on >= month_first::DATE, delivered_on - month_first::DATE, 1e9) AS month_first_delay
     FROM (SELECT *, exchanged AS invoice_date FROM both_ways)
 )
 SELECT line_id, delivered_on,
@@ -20,5 +20,7 @@ SELECT line_id, delivered_on,
        strftime(coalesce(iso, month_first), '%d/%m/%Y %H:%M') AS invoice_date
 FROM readings
 QUALIFY iso IS NOT NULL
-     OR sum(sign(day_first_distance - month_first_distance)) OVER (PARTITION BY delivered_on) > 0
-        AND month_first IS NOT NULL AND month_first IS DISTINCT FROM day_first
+     OR month_first_delay < day_first_delay
+        AND (day_first_delay > 60
+             OR sum(4 * (month_first_delay < day_first_delay)::INT - (day_first_delay < month_first_delay)::INT)
+                    OVER (PARTITION BY delivered_on) >= 0)

@@ -7,6 +7,9 @@ session's time zone or ANSI mode.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +19,21 @@ _ISO_TIME = r"^(?!0000)([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}:[0-9]{2})(?
 _DECIMAL_NUMBER = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _WHOLE_PART = r"^([+-]?[0-9]++)(?:\.[0-9]*+)?\z"
 
+# The usual ways of writing a date day first, with or without a time and its seconds.
+DAY_FIRST_LAYOUTS = ("d/M/yyyy[ H:mm[:ss]]", "d-M-yyyy[ H:mm[:ss]]", "d.M.yyyy[ H:mm[:ss]]")
+
+# The symbols of a date layout, and the patterns that they stand for.
+_LAYOUT_SYMBOLS = {
+    "yyyy": "(?<yyyy>(?!0000)[0-9]{4})",
+    "M": "(?<M>[0-9]{1,2})",
+    "d": "(?<d>[0-9]{1,2})",
+    "H": "(?<H>[01]?[0-9]|2[0-3])",
+    "mm": "(?<mm>[0-5][0-9])",
+    "ss": "(?<ss>[0-5][0-9])",
+    "[": "(?:",
+    "]": ")?",
+}
+
 
 def _slashed_time(text: Column, iso_order: str) -> Column:
     return F.regexp_replace(text, _SLASHED_TIME, iso_order).try_cast("timestamp_ntz")
@@ -36,6 +54,29 @@ def iso_time(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
 
 
+def time_reader(layouts: Sequence[str]) -> Callable[[Column], Column]:
+    """A conversion by the first of ``layouts`` that gives a real time.
+
+    A layout has ``d``, ``M`` and ``yyyy``, and may have ``H``, ``mm`` and ``ss``, which are otherwise 0. A single
+    letter takes one or two digits. Square brackets enclose what may be absent. All else stands for itself.
+    """
+    rewrites = []
+    for layout in layouts:
+        symbols = re.findall("yyyy|mm|ss|.", layout)
+        if any(symbols.count(needed) != 1 for needed in ("d", "M", "yyyy")):
+            raise ValueError(f"The date layout {layout!r} must have each of d, M and yyyy once")
+        pattern = "".join(_LAYOUT_SYMBOLS.get(symbol, re.escape(symbol)) for symbol in symbols)
+        fields = (f"${{{field}}}" * (field in symbols) for field in ("yyyy", "M", "d", "H", "mm", "ss"))
+        rewrites.append((rf"^{pattern}\z|(?s).+", "{}-{}-{} {}:{}:{}".format(*fields)))
+
+    def read(text: Column) -> Column:
+        in_iso_order = (F.regexp_replace(text, pattern, iso_order) for pattern, iso_order in rewrites)
+        filled = (F.regexp_replace(each, "(?<=[ :])(?![0-9])", "0") for each in in_iso_order)
+        return F.coalesce(*(each.try_cast("timestamp_ntz") for each in filled))
+
+    return read
+
+
 def day_first_text(time: Column) -> Column:
     """Write a time, to the minute, as ``day_first_time`` reads it."""
     return F.regexp_replace(time.cast("string"), _ISO_TIME, "$3/$2/$1 $4")
