@@ -6,6 +6,7 @@ import re
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import HEADER, arrow_table, bag, csv_records, duck, files_under, tables
@@ -13,10 +14,13 @@ from tillmart import cli
 from tillmart.feed.modelling import Model
 from tillmart.plans import queries
 from tillmart.plans.end_to_end import run_end_to_end
+from tillmart.plans.history import run_history
 from tillmart.quality.gate import QualityGateError
 from tillmart.schema import FEED_SCHEMA, RAW_COLUMNS, SUMMED_QUANTITY, TABLES, MissingColumnsError
 from tillmart.sources.dataset import read_feed
+from tillmart.sources.processed import read_processed
 from tillmart.statements import statement
+from tillmart.warehouse.ledger import OUTCOMES
 from tillmart.warehouse.tables import Warehouse, working_copy
 
 # Made-up exports. The second brings one new order and one that is late.
@@ -105,6 +109,8 @@ def test_two_days_of_operation(spark, drop, tmp_path):
     rejected = spark.read.parquet(f"{out}/processed/rejected_lines").drop("file_id")
     assert bag(rejected) == bag([("first.csv", 3, "cancelled"), ("first.csv", 4, "no_customer")])
     assert spark.read.parquet(f"{out}/audit/results").where("passed").count() == 12
+    stages = run_history(Warehouse(spark, str(mart))).where("table_name = 'lines'").select("stage", "row_count")
+    assert bag(stages) == bag([("read", 4), ("clean", 2)]) and run("history", mart) == 0
 
     (drop / "second.csv").write_text(SECOND_EXPORT)
     assert run("transform", drop, out / "processed") == 0
@@ -132,7 +138,7 @@ def test_a_named_query_can_be_shown_and_saved(spark, small_shop, tmp_path, capsy
     assert spark.read.parquet(f"{tmp_path}/row_counts").count() == 4
 
 
-def test_an_unsound_model_stops_a_job_before_any_write(spark, drop, dirty_shop, tmp_path, monkeypatch):
+def test_an_unsound_model_stops_a_job_with_only_its_counts_kept(spark, drop, dirty_shop, tmp_path, monkeypatch):
     warehouse, feed = Warehouse(spark, f"{tmp_path}/mart"), read_feed(spark, dirty_shop)
     before = files_under(tmp_path)
     with pytest.raises(MissingColumnsError, match="country"):
@@ -141,15 +147,48 @@ def test_an_unsound_model_stops_a_job_before_any_write(spark, drop, dirty_shop,
     assert run("transform", drop, tmp_path / "out") == 1
     with pytest.raises(QualityGateError, match="unknown_customer"):
         run_end_to_end(feed, warehouse, f"{tmp_path}/out")
-    assert files_under(tmp_path) == before
+    assert files_under(tmp_path) == before | files_under(f"{warehouse.root}/runs")
+    assert bag(run_history(warehouse).select("run_no", "stage")) == bag([(1, "read"), (1, "clean")])
 
 
 def test_a_second_end_to_end_run_inserts_nothing_and_reports_the_same(spark, dirty_shop, tmp_path):
     warehouse = working_copy(spark, dirty_shop, quantity_type=SUMMED_QUANTITY)
     reports, inserted = [], []
-    for _ in range(2):
+    for run_no in (1, 2):
         reports.append(bag(run_end_to_end(read_feed(spark, dirty_shop), warehouse, str(tmp_path))))
-        stages = spark.read.parquet(f"{tmp_path}/stages").collect()
+        stages = run_history(warehouse).where(f"run_no = {run_no}").collect()
         inserted.append(sum(row.row_count for row in stages if row.stage == "inserted"))
     assert reports[0] == reports[1]
     assert inserted[0] > 0 and inserted[1] == 0
+
+
+def test_the_history_keeps_the_counts_of_every_run(spark, dirty_shop):
+    rows = queries.run_history_job(spark, dirty_shop).collect()
+    counts = {row[:3]: row.row_count for row in rows}
+    assert len(counts) == len(rows) == 60
+    assert counts[1, "lines", "read"] == counts[2, "lines", "read"] == len(archived_records(dirty_shop))
+    for name in TABLES:
+        (stored,) = duck(dirty_shop).sql(f"SELECT count(*) FROM mart_{name}").fetchone()
+        assert counts[2, name, "rows_after"] == counts[1, name, "rows_after"] == stored + counts[1, name, "inserted"]
+        assert all(sum(counts[n, name, each] for each in OUTCOMES) == counts[n, name, "processed"] for n in (1, 2))
+    (mark,) = duck(dirty_shop).sql("SELECT max(invoice_date) FROM mart_orders").fetchone()
+    assert {row.mark for row in rows if row.run_no == 1} == {mark}
+
+
+def test_other_date_layouts_reach_batch_and_stream_commands(spark, drop, tmp_path):
+    (drop / "first.csv").write_text(f"{HEADER}\n1,A,mug,2,01.12.2010 08:26:00,1.50,17.0,Aa\n")
+    (tmp_path / "feed").mkdir()
+    line = (1, date(2010, 12, 2), "1", "A", "mug", 2, "01.12.2010 08:26:00", "1.50", 17, "Aa")
+    pq.write_table(arrow_table(FEED_SCHEMA, [line]), tmp_path / "feed" / "1.parquet")
+    assert run("transform", drop, tmp_path / "out", "--dates", "yyyy/M/d|d.M.yyyy H:mm:ss") == 0
+    assert run("stream-files", drop, tmp_path / "ingest", "--dates", "any-day-first") == 0
+    assert run("stream-load", tmp_path / "feed", tmp_path / "mart", tmp_path / "state", "--dates", "any-day-first") == 0
+    assert run("clean-feed", tmp_path / "feed", tmp_path / "cleaned") == 0
+    assert run("replay", tmp_path / "cleaned", "--dates", "any-day-first") == 0
+    results = [
+        read_processed(spark, f"{tmp_path}/out")["orders"],
+        spark.read.parquet(f"{tmp_path}/ingest/lines"),
+        Warehouse(spark, f"{tmp_path}/mart").read("orders"),
+        spark.read.parquet(f"{tmp_path}/cleaned/clean/pass-1"),
+    ]
+    assert [rows.first().invoice_date for rows in results] == [datetime(2010, 12, 1, 8, 26)] * 4

@@ -8,10 +8,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.feed.cleaning import TimeReader
+from tillmart.feed.quarantine import CleanedFeed
 from tillmart.functions import parsing
 from tillmart.named import named_queries
 from tillmart.plans.audit import run_audit
+from tillmart.plans.end_to_end import run_from_files
 from tillmart.plans.extract import run_extract
+from tillmart.plans.history import run_history
 from tillmart.plans.load import run_amend, run_load
 from tillmart.plans.reporting import run_reports
 from tillmart.plans.transform import run_transform
@@ -26,20 +30,30 @@ from tillmart.streaming.job import watch_parquet
 from tillmart.streaming.mart_load import MartLoad
 from tillmart.warehouse.database import DATABASE_URL_SETTING, Database
 from tillmart.warehouse.load import load_held_back
-from tillmart.warehouse.tables import Warehouse
+from tillmart.warehouse.tables import ROWS_PER_SEGMENT, Warehouse
 from tillmart.warehouse.target import LoadTarget
 
 log = logging.getLogger(__name__)
 
-TIME_READERS = {"day-first": parsing.day_first_time, "month-first": parsing.month_first_time, "iso": parsing.iso_time}
+TIME_READERS = {
+    "day-first": parsing.day_first_time,
+    "any-day-first": parsing.time_reader(parsing.DAY_FIRST_LAYOUTS),
+    "month-first": parsing.month_first_time,
+    "iso": parsing.iso_time,
+}
 
 SHOWN_ROWS = 30
 
 
+def date_layouts(argument: str) -> TimeReader:
+    """The reader that ``--dates`` names or spells out."""
+    return TIME_READERS.get(argument) or parsing.time_reader(argument.split("|"))
+
+
 def _target(spark: SparkSession, args: Namespace) -> LoadTarget:
     if args.database:
         return Database.from_settings(spark, args.warehouse, quantity_type=SUMMED_QUANTITY)
-    return Warehouse(spark, args.warehouse, quantity_type=SUMMED_QUANTITY, buckets=args.buckets)
+    return Warehouse(spark, args.warehouse, quantity_type=SUMMED_QUANTITY, rows_per_segment=args.segment_rows)
 
 
 def _existing_target(spark: SparkSession, args: Namespace) -> LoadTarget:
@@ -55,7 +69,7 @@ def extract(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def transform(spark: SparkSession, args: Namespace) -> None:
     """Clean, model and gate the raw CSV files, and write the four processed tables."""
-    run_transform(spark, args.source, args.output, TIME_READERS[args.dates], strict=args.strict)
+    run_transform(spark, args.source, args.output, args.dates, strict=args.strict)
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -96,24 +110,40 @@ def reports(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Transform, load, audit and report in one go."""
-    processed = f"{args.output}/processed"
-    run_transform(spark, args.source, processed, TIME_READERS[args.dates], strict=args.strict)
+    """Transform, load, audit and report in one go, and add the row counts to the warehouse's history."""
+    require_path(spark, args.source)
     target = _target(spark, args)
-    run_load(processed, target, by_mark=not args.by_key)
+    run_from_files(args.source, target, args.output, args.dates, strict=args.strict, by_mark=not args.by_key)
     run_audit(spark, {"mart": target.snapshot()}, f"{args.output}/audit")
     return run_reports(target, f"{args.output}/reports")
 
 
+def history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the rows per stage of earlier runs, the latest first."""
+    return run_history(_existing_target(spark, args)).orderBy("run_no", "table_name", "stage", ascending=[0, 1, 1])
+
+
+def clean_feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Divide a scanned feed into a clean table and a quarantine."""
+    require_path(spark, args.feed)
+    lines = spark.read.schema(FEED_SCHEMA).parquet(args.feed)
+    return CleanedFeed.store(lines, args.output, args.dates).quarantine().groupBy("reason").count()
+
+
+def replay(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Clean the quarantine of clean-feed again under other date layouts, and release what passes."""
+    return CleanedFeed(spark, args.output).replay(args.dates).groupBy("old_reason", "outcome").count()
+
+
 def stream_files(spark: SparkSession, args: Namespace) -> None:
     """Append each new raw CSV file, cleaned and typed, to a table exactly once."""
-    job = CsvIngest(spark, args.output, args.source)
+    job = CsvIngest(spark, args.output, args.source, args.dates)
     job.start(job.new_files(), every=args.every).awaitTermination()
 
 
 def stream_load(spark: SparkSession, args: Namespace) -> None:
     """Keep the warehouse loaded as deliveries of invoice lines arrive."""
-    job = MartLoad(_target(spark, args), args.output)
+    job = MartLoad(_target(spark, args), args.output, args.dates)
     job.start(watch_parquet(spark, args.inbox, FEED_SCHEMA), every=args.every).awaitTermination()
 
 
@@ -123,7 +153,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(result, f"{args.save}/{args.name}") if args.save else result
 
 
-_TARGET = ("warehouse", "--database", "--buckets")
+_TARGET = ("warehouse", "--database", "--segment-rows")
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], tuple[str, ...]] = {
     extract: ("source", "output"),
@@ -135,24 +165,32 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], tuple[str
     audit: (*_TARGET, "output", "--staged"),
     reports: (*_TARGET, "output"),
     run: ("source", *_TARGET, "output", "--dates", "--strict", "--by-key"),
-    stream_files: ("source", "output", "--every"),
-    stream_load: ("inbox", *_TARGET, "output", "--every"),
+    history: _TARGET,
+    clean_feed: ("feed", "output", "--dates"),
+    replay: ("output", "--dates"),
+    stream_files: ("source", "output", "--dates", "--every"),
+    stream_load: ("inbox", *_TARGET, "output", "--dates", "--every"),
     query: ("name", "dataset", "--save"),
 }
 
 _ARGUMENTS = {
-    "source": {"help": "a raw CSV file, or a flat folder of them"},
+    "source": {"help": "a raw CSV file, or a folder of them"},
+    "feed": {"help": "a Parquet table of scanned invoice lines"},
     "processed": {"help": "the output folder of a transform"},
     "inbox": {"help": "the folder into which each delivery is moved, as a folder of Parquet files"},
     "warehouse": {"help": "the folder of the warehouse; with --database, of its load records"},
     "output": {"help": "the folder for what the job writes"},
     "name": {"help": "one of: %(choices)s", "choices": list(named_queries()), "metavar": "name"},
     "dataset": {"help": "a folder with the Parquet tables that the query reads"},
-    "--dates": {"help": "how dates are written (%(default)s)", "choices": list(TIME_READERS), "default": "day-first"},
+    "--dates": {
+        "help": f"how dates are written: {', '.join(TIME_READERS)}, or layouts such as 'd.M.yyyy[ H:mm]|yyyy/M/d'",
+        "type": date_layouts,
+        "default": "day-first",
+    },
     "--strict": {"help": "fail on a file that lacks columns, instead of setting it aside", "action": "store_true"},
     "--by-key": {"help": "also load orders that are not after the high-water mark", "action": "store_true"},
     "--database": {"help": f"use the SQL database that {DATABASE_URL_SETTING} names", "action": "store_true"},
-    "--buckets": {"help": "bucket a new warehouse by primary key, so that loads never shuffle it", "type": int},
+    "--segment-rows": {"help": "rows per segment of a new warehouse", "type": int, "default": ROWS_PER_SEGMENT},
     "--staged": {"help": "also check this output folder of a transform"},
     "--every": {"help": "keep running at this interval, such as '5 minutes', instead of ending when caught up"},
     "--save": {"help": "store the whole result as Parquet in this folder, under the query's name"},

@@ -1,52 +1,68 @@
-"""All stages in one run: clean, model, gate, publish, load and report."""
+"""All stages in one run: clean, model, gate, publish and load, with their row counts kept in the run history."""
 
 from __future__ import annotations
 
-import logging
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmart.analytics.reports import Reports
-from tillmart.feed.cleaning import clean
-from tillmart.plans.transform import model_and_gate
-from tillmart.schema import LINE_COLUMNS, require_columns
+from tillmart.feed.cleaning import TimeReader, clean
+from tillmart.functions.parsing import day_first_time
+from tillmart.plans.history import StageCounts, recorded_run
+from tillmart.plans.transform import model_and_gate, publish, take_in
+from tillmart.schema import LINE_COLUMNS, Tables, require_columns
 from tillmart.sources.processed import write_processed
-from tillmart.sources.storage import materialize, write_tables
+from tillmart.sources.raw_csv import RECORD_POSITION
+from tillmart.sources.storage import materialize, scratch_scope, write_table
+from tillmart.warehouse.ledger import OUTCOMES
 from tillmart.warehouse.load import load_batch
 from tillmart.warehouse.target import LoadTarget
 
-log = logging.getLogger(__name__)
-
 _FEED_COLUMNS = ("line_id", *LINE_COLUMNS)
 
 
+def run_from_files(
+    source: str,
+    warehouse: LoadTarget,
+    output: str,
+    read_time: TimeReader = day_first_time,
+    *,
+    strict: bool = False,
+    by_mark: bool = True,
+) -> None:
+    """Transform the raw files in ``source`` into ``output/processed``, and load them.
+
+    A failed gate raises before the output or a warehouse table is touched.
+    """
+    with recorded_run(warehouse) as counts, scratch_scope(warehouse.spark, "run"):
+        intake = take_in(warehouse.spark, source, read_time, strict=strict)
+        read, rejected = intake.rows.where("reason IS NULL").agg(F.count("*"), F.count("rejection")).first()
+        counts.note("read", {"lines": read})
+        counts.note("clean", {"lines": read - rejected})
+        tables = model_and_gate(intake.sales, RECORD_POSITION)
+        counts.note("processed", publish(intake, tables, f"{output}/processed"))
+        _load(warehouse, tables, by_mark, counts)
+
+
 def run_end_to_end(feed: DataFrame, warehouse: LoadTarget, output: str, *, by_mark: bool = True) -> DataFrame:
     """Take a scanned feed all the way to the country revenue report, and return that.
 
-    Writes ``processed/``, ``revenue_by_country`` and the row counts ``stages`` under ``output``.
-    Missing columns or a failed gate raise before the output or the warehouse is touched.
+    Writes ``processed/`` and ``revenue_by_country`` under ``output``. Missing columns or a failed gate raise
+    before the output or a warehouse table is touched.
     """
-    spark = warehouse.spark
     feed = require_columns(feed, _FEED_COLUMNS).select(*_FEED_COLUMNS)
-    sales = materialize(clean(feed), "clean-lines")
-    tables = model_and_gate(sales, ["line_id"])
-    stages = {
-        "feed": {"lines": feed.count()},
-        "clean": {"lines": sales.count()},
-        "processed": write_processed(spark, tables, f"{output}/processed"),
-    }
-    for name, outcomes in load_batch(warehouse, tables, by_mark=by_mark, gated=True).counts.items():
-        for outcome, rows in outcomes.items():
-            stages.setdefault(outcome, {})[name] = rows
-    log.info("Rows per stage: %s", stages)
-    counts = [
-        {"stage": stage, "table_name": name, "row_count": rows}
-        for stage, sizes in stages.items()
-        for name, rows in sizes.items()
-    ]
-    results = {
-        "stages": spark.createDataFrame(pa.Table.from_pylist(counts)).coalesce(1),
-        "revenue_by_country": Reports(warehouse.snapshot()).revenue_by_country(),
-    }
-    return write_tables(spark, results, output)["revenue_by_country"]
+    with recorded_run(warehouse) as counts, scratch_scope(warehouse.spark, "run"):
+        counts.note("read", {"lines": feed.count()})
+        sales = materialize(clean(feed), "clean-lines")
+        counts.note("clean", {"lines": sales.count()})
+        tables = model_and_gate(sales, ["line_id"])
+        counts.note("processed", write_processed(warehouse.spark, tables, f"{output}/processed"))
+        _load(warehouse, tables, by_mark, counts)
+    return write_table(Reports(warehouse.snapshot()).revenue_by_country(), f"{output}/revenue_by_country")
+
+
+def _load(warehouse: LoadTarget, tables: Tables, by_mark: bool, counts: StageCounts) -> None:
+    loaded = load_batch(warehouse, tables, by_mark=by_mark, gated=True).counts
+    for outcome in OUTCOMES:
+        counts.note(outcome, {name: outcomes[outcome] for name, outcomes in loaded.items()})
+    counts.note("rows_after", {name: warehouse.row_count(name) for name in tables})

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.plans.audit import run_audit
-from tillmart.plans.end_to_end import run_end_to_end
+from tillmart.plans.end_to_end import run_end_to_end, run_from_files
 from tillmart.plans.extract import run_extract
+from tillmart.plans.history import run_history
 from tillmart.plans.load import run_load
 from tillmart.plans.reporting import publish_reports
 from tillmart.plans.transform import run_transform
@@ -74,3 +75,15 @@ def end_to_end_job(spark: SparkSession, dataset: str) -> DataFrame:
     feed = spark.read.parquet(table_path(dataset, "invoice_lines"))
     warehouse = working_copy(spark, dataset, quantity_type=SUMMED_QUANTITY)
     return run_end_to_end(feed, warehouse, scratch_folder(spark, "run"))
+
+
+def run_history_job(spark: SparkSession, dataset: str) -> DataFrame:
+    """Take the archived CSV files into a copy of the mart twice, and return the stored row counts of both runs.
+
+    One row per run, table and stage. The second run finds everything present and inserts nothing.
+    """
+    work, warehouse = scratch_folder(spark, "run"), working_copy(spark, dataset, quantity_type=SUMMED_QUANTITY)
+    drop = restore(read_archive(spark, dataset), f"{work}/drop")
+    for _ in range(2):
+        run_from_files(drop, warehouse, work)
+    return run_history(warehouse)

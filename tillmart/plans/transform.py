@@ -16,7 +16,7 @@ from tillmart.quality.gate import enforce
 from tillmart.schema import TABLES, Tables, stack_tables
 from tillmart.sources.processed import read_processed, write_processed
 from tillmart.sources.raw_csv import RECORD_POSITION, RawScan
-from tillmart.sources.storage import scratch_folder, write_tables
+from tillmart.sources.storage import scratch_folder, scratch_scope, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,24 @@ def _preview(tables: Tables, row_counts: dict[str, int]) -> DataFrame:
     return stack_tables(heads)
 
 
+def take_in(spark: SparkSession, source: str, read_time: TimeReader, *, strict: bool) -> Intake:
+    """Read and clean the raw files once. With ``strict``, a refused file raises."""
+    intake = Intake.store(RawScan.of_folder(spark, source), f"{scratch_folder(spark, 'intake')}/rows", read_time)
+    if strict:
+        RawScan(intake.rows).require_all_files()
+    return intake
+
+
+def publish(intake: Intake, tables: Tables, output: str) -> dict[str, int]:
+    """Write the gated ``tables`` and the account of their ``intake``; return the rows per table."""
+    spark = intake.rows.sparkSession
+    written = write_processed(spark, tables, output)
+    records = {"preview": _preview(tables, written), "rejected_lines": intake.rejected, "quarantine": intake.quarantine}
+    if quarantined := write_tables(spark, records, output)["quarantine"].count():
+        log.warning("Refused %d files and records; see %s/quarantine", quarantined, output)
+    return written
+
+
 def run_transform(
     spark: SparkSession, source: str, output: str, read_time: TimeReader = day_first_time, *, strict: bool = False
 ) -> Tables:
@@ -49,12 +67,7 @@ def run_transform(
     dropped, and ``quarantine`` the refused files and records. A failed gate raises before anything in
     ``output`` is touched. With ``strict``, so does a refused file.
     """
-    intake = Intake.store(RawScan.of_folder(spark, source), f"{scratch_folder(spark, 'intake')}/rows", read_time)
-    if strict:
-        RawScan(intake.rows).require_all_files()
-    tables = model_and_gate(intake.sales, RECORD_POSITION)
-    preview = _preview(tables, write_processed(spark, tables, output))
-    records = {"preview": preview, "rejected_lines": intake.rejected, "quarantine": intake.quarantine}
-    if quarantined := write_tables(spark, records, output)["quarantine"].count():
-        log.warning("Refused %d files and records of %s; see %s/quarantine", quarantined, source, output)
+    with scratch_scope(spark, "transform"):
+        intake = take_in(spark, source, read_time, strict=strict)
+        publish(intake, model_and_gate(intake.sales, RECORD_POSITION), output)
     return read_processed(spark, output)
