@@ -6,7 +6,6 @@ import csv
 import io
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -49,9 +48,7 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 
 
 def plan(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def files_under(folder: str | Path) -> dict[Path, int]:

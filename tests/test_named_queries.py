@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pyarrow as pa
 import pytest
 
 from tests.support import duck, plan
 from tillmart.named import named_queries
+from tillmart.sources.storage import materialize
 from tillmart.statements import has_statement, statement
+from tillmart.streaming.job import StreamJob
 
 QUERIES = named_queries()
 DATASETS = ("shop", "dirty_shop", "empty_shop")
@@ -18,19 +21,47 @@ DATASETS = ("shop", "dirty_shop", "empty_shop")
 # Plan nodes that pair every row with every other, or call Python once per row.
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# The plans of the frames that the query of this context has written.
+written_plans: ContextVar[list[str]] = ContextVar("written_plans")
+
 
 @pytest.fixture(scope="module")
-def runs(request, spark):
-    """The selected queries, started a few at a time: on so little data, one alone leaves most cores idle."""
+def run_with_plans(spark):
+    """A function that gives the plans of a query's result and of all that it wrote on the way, and its rows."""
+    frame_type = type(spark.range(0))
+    write, start, write_batch = frame_type.write, StreamJob.start, StreamJob._write_and_tidy
+
+    def noting_write(rows):
+        written_plans.get().append(plan(rows))
+        return write.fget(rows)
+
+    def noting_start(job, *streams):
+        job.plans = written_plans.get()
+        return start(job, *streams)
+
+    def noting_batch(job, *batch):
+        written_plans.set(job.plans)
+        write_batch(job, *batch)
+
+    def run(query, folder: str) -> tuple[str, pa.Table]:
+        written_plans.set([])
+        result = query(spark, folder)
+        return "".join([*written_plans.get(), plan(result)]), result.toArrow()
 
-    def run(name: str, folder: str) -> tuple[str, pa.Table]:
-        result = QUERIES[name](spark, folder)
-        return plan(result), result.toArrow()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(noting_write))
+        patch.setattr(StreamJob, "start", noting_start)
+        patch.setattr(StreamJob, "_write_and_tidy", noting_batch)
+        yield run
 
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+
+@pytest.fixture(scope="module")
+def runs(request, run_with_plans):
+    """The selected queries, started a few at a time: on so little data, one alone leaves most cores idle."""
+    cases = (item.callspec.params for item in request.session.items if "runs" in item.fixturenames)
     with ThreadPoolExecutor(6) as pool:
         yield {
-            (name, dataset): pool.submit(run, name, request.getfixturevalue(dataset))
+            (name, dataset): pool.submit(run_with_plans, QUERIES[name], request.getfixturevalue(dataset))
             for name, dataset in dict.fromkeys((case["name"], case["dataset"]) for case in cases)
         }
         pool.shutdown(cancel_futures=True)
@@ -63,3 +94,11 @@ def test_query_returns_what_its_statement_does(request, runs, name, dataset):
 def test_query_runs_without_cross_joins_or_row_wise_python(runs, name, dataset):
     nodes, _ = runs[name, dataset].result()
     assert not [node for node in UNSCALABLE_NODES if node in nodes]
+
+
+def test_a_cross_join_is_seen_even_if_its_result_is_stored(run_with_plans):
+    def query(spark, _):
+        return materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "test")
+
+    nodes, _ = run_with_plans(query, "")
+    assert any(node in nodes for node in UNSCALABLE_NODES)
