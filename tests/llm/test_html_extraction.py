@@ -24,7 +24,7 @@ LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>World news</a><li><a href=/c>
 CHATTER = "".join(f"<div><b>reader{n}</b><p>{prose(10 + n, 80)}</p></div>" for n in range(4))
 LAYOUTS = [
     f"<header><h1>The Daily</h1><nav>{LINKS}</nav></header><main><article><header>{TITLE}</header>{BODY}"
-    f"<footer>Filed under tides</footer></article><section id=comments>{CHATTER}</section></main><footer>© us</footer>",
+    f"<footer>Tags: sea</footer></article><section id=comments>{CHATTER}</section></main><footer>© us</footer>",
     f"<div id=cookieBar><p>{prose(3, 30)}</p></div><div class='layout has-sidebar'><div class=entry>{TITLE}"
     f"<div class='ad-slot'>{prose(4, 20)}</div>{BODY}</div><div class=sidebar><p>{prose(5, 90)}</p></div></div>",
     f"<div>{LINKS}</div><div><div>{TITLE}{BODY}</div><div><h3>More</h3>{LINKS}</div></div><div>{prose(6, 12)}</div>",
@@ -57,7 +57,7 @@ def test_marginals_equal_a_sum_over_all_labellings():
     [
         ("<P>a<B>b</B> \n\t c&nbsp;&#233;&lt;i&gt; </p>d", ["ab c é<i>", "d"]),
         ("<title>t</title><script>x = '</p>'</script>a<!-- <p>b --><style>p {}</style>c", ["ac"]),
-        ("<p title='a > b'>1 < 2<br>3</div></b><p hidden>x<p><span style='display: none'>y</span>4", ["1 < 2", "3", "4"]),
+        ("<p title='a > b'>1 < 2<br>3</div></b><p hidden>x<p><i style='display: none'>y</i>4", ["1 < 2", "3", "4"]),
         ("<p>a<svg/>b<button>press<p>c<a href='x", ["ab", "c"]),
         ("a<script>never closed<p>b", ["a"]),
     ],

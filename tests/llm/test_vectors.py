@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import components, table_rows, vectors, with_clashing_columns
-from tests.support import bag
+from tests.support import bag, duck
 from tillmart.llm import embedding_dedup, queries, top_k
 from tillmart.llm.cover_tree import LEAF_LEVEL, CoverTree, links_between
+from tillmart.statements import statement
 
 UNUSABLE = [None, [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
 
@@ -20,7 +21,8 @@ def clustered(seed: int, count: int, size: int) -> np.ndarray:
     """Unit vectors around a few centres, from nearly identical to unrelated."""
     chooser = np.random.default_rng(seed)
     spread = chooser.choice([0.003, 0.15, 0.4, 3], (count, 1))
-    points = chooser.normal(size=(4, size))[chooser.integers(4, size=count)] + spread * chooser.normal(size=(count, size))
+    centres = chooser.normal(size=(4, size))
+    points = centres[chooser.integers(4, size=count)] + spread * chooser.normal(size=(count, size))
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
@@ -114,3 +116,8 @@ def test_the_embeddings_table_equals_brute_force(spark, shop):
     rows = table_rows(shop, "embeddings", "vec_id", "embedding", "label")
     assert bag(queries.embedding_groups(spark, shop)) == bag(expected_groups(rows, 0.93))
     assert bag(queries.nearest_vectors(spark, shop)) == bag(expected_neighbours(rows, 50, 5))
+
+
+@pytest.mark.parametrize("query", [queries.embedding_groups, queries.nearest_vectors])
+def test_a_larger_table_equals_the_plain_statement(spark, large_shop, query):
+    assert bag(query(spark, large_shop)) == bag(duck(large_shop).sql(statement(query.__name__)).fetchall())
