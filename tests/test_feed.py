@@ -99,7 +99,7 @@ def test_a_mixed_delivery_with_late_lines_of_both_kinds_gets_its_true_dates(spar
         date(2023, 6, 20): {f"{day}/06/2023": f"{day}/06/2023" for day in range(10, 20)} | {"06/05/2023": "06/05/2023"},
         date(2023, 7, 7): {"07/06/2023": "06/07/2023", "12/25/2023": "12/25/2023"},
     }
-    lines = feed(spark, *({"delivered_on": day, "invoice_date": f"{text} 09:05"} for day in meant for text in meant[day]))
+    lines = feed(spark, *({"delivered_on": d, "invoice_date": f"{text} 09:05"} for d in meant for text in meant[d]))
     repaired = dates.with_repaired_dates(lines).orderBy("line_id").collect()
     assert [row.invoice_date[:10] for row in repaired] == [text for texts in meant.values() for text in texts.values()]
 
@@ -110,7 +110,8 @@ def test_no_repair_moves_a_line_past_its_delivery(spark, large_shop):
 
 
 def flagged_days(lines) -> dict[date, str]:
-    return dict(deliveries.delivery_volumes(lines).where("status != 'normal'").select("delivered_on", "status").collect())
+    days = deliveries.delivery_volumes(lines).collect()
+    return {day.delivered_on: day.status for day in days if day.status != "normal"}
 
 
 def test_a_steady_shop_is_flagged_for_its_outages_but_not_for_its_closing_day(spark):

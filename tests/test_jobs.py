@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -168,10 +168,10 @@ def test_the_history_keeps_the_counts_of_every_run(spark, dirty_shop):
     assert len(counts) == len(rows) == 60
     assert counts[1, "lines", "read"] == counts[2, "lines", "read"] == len(archived_records(dirty_shop))
     for name in TABLES:
-        (stored,) = duck(dirty_shop).sql(f"SELECT count(*) FROM mart_{name}").fetchone()
+        [(stored,)] = duck(dirty_shop).sql(f"SELECT count(*) FROM mart_{name}").fetchall()
         assert counts[2, name, "rows_after"] == counts[1, name, "rows_after"] == stored + counts[1, name, "inserted"]
         assert all(sum(counts[n, name, each] for each in OUTCOMES) == counts[n, name, "processed"] for n in (1, 2))
-    (mark,) = duck(dirty_shop).sql("SELECT max(invoice_date) FROM mart_orders").fetchone()
+    [(mark,)] = duck(dirty_shop).sql("SELECT max(invoice_date) FROM mart_orders").fetchall()
     assert {row.mark for row in rows if row.run_no == 1} == {mark}
 
 

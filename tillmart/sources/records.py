@@ -92,9 +92,9 @@ def _stored_blocks(lines: DataFrame, source: str, lines_per_block: int) -> DataF
     numbered = lines.withColumn("line", F.monotonically_increasing_id())
     numbered = numbered.withColumn("part", F.expr(f"line DIV {lines_per_block}"))
     text = F.concat(F.decode(_in_order("line", "value", "\n").cast("binary"), ENCODING), F.lit("\n"))
-    blocks = spread(numbered, "uri", "split", "part").groupBy("uri", "file_size", "split", "part").agg(text.alias("text"))
+    blocks = spread(numbered, "uri", "split", "part").groupBy("uri", "file_size", "split", "part")
     readings = with_costly_columns(
-        blocks,
+        blocks.agg(text.alias("text")),
         from_outside=csv_text.records(F.col("text")),
         from_inside=csv_text.records(F.concat(F.lit('"'), "text")),
     )

@@ -1,8 +1,8 @@
 """An outside SQL database as the target of a load, through JDBC.
 
-Spark decides what is new and sends it in parallel to a staging table. The database then takes it
-over in one statement. A task that is run twice therefore cannot insert a row twice, and each table
-changes wholly or not at all.
+Spark asks the database which of a batch's keys it has, and sends what is new in parallel to a staging
+table. The database then takes it over in one statement. A task that is run twice therefore cannot
+insert a row twice, and each table changes wholly or not at all.
 """
 
 from __future__ import annotations
@@ -115,15 +115,17 @@ class Database(LoadTarget):
 
     def read(self, name: str) -> DataFrame:
         """The table, read by one task per range of its primary key."""
-        table = self.definition(name)
-        columns = ", ".join(f'{in_transit(column)} AS "{column}"' for column in table.columns)
-        rows = self.spark.read.jdbc(
-            self.url,
-            f'(SELECT {columns} FROM "{name}") stored',
-            predicates=self._key_ranges(name),
-            properties={**self.properties, "fetchsize": str(INSERT_BATCH_ROWS)},
-        )
-        return table.conform(rows)
+        return self._fetch(name, f'"{name}"', self._key_ranges(name))
+
+    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
+        """The database looks the keys up in its index, by its own idea of equal, and sends only their rows."""
+        table, key = self.definition(name), TABLES[name].key[0]
+        wanted = rows.select(key).where(F.length(key) <= TEXT_WIDTHS.get(key, 20)).distinct()
+        with self._staged(wanted.withColumn("part", F.pmod(F.hash(key), F.lit(self.connections)))) as staging:
+            sent = f'SELECT CAST("{key}" AS {self.dialect.column_type(table, key)}) AS "wanted", "part" FROM {staging}'
+            parts = [f'"part" = {part}' for part in range(self.connections)]
+            found = self._fetch(name, f'({sent}) sent JOIN "{name}" ON "{key}" = "wanted"', parts, "part")
+            return materialize(found.distinct(), "stored-rows")
 
     def row_count(self, name: str) -> int:
         return int(self._ask(f'SELECT SUM(CAST(1 AS BIGINT)) FROM "{name}"') or 0)
@@ -138,25 +140,20 @@ class Database(LoadTarget):
         return {name: copies[name] for name in TABLES}
 
     def append(self, name: str, rows: DataFrame) -> None:
-        table, staging = self.definition(name), f'"staging_{uuid.uuid4().hex}"'
+        table = self.definition(name)
         if TIME_COLUMN in table.columns:
             rows = rows.withColumn(TIME_COLUMN, F.col(TIME_COLUMN).cast("string"))
-        writer = rows.write.options(batchsize=INSERT_BATCH_ROWS, numPartitions=self.connections)
         typed = ", ".join(
             f'CAST({in_transit(column)} AS {self.dialect.column_type(table, column)}) AS "{column}"'
             for column in table.columns
         )
         same_key = " AND ".join(f'stored."{column}" = sent."{column}"' for column in table.key)
-        rows.limit(0).write.jdbc(self.url, staging, properties=self.properties)
-        try:
-            writer.jdbc(self.url, staging, mode="append", properties=self.properties)
+        with self._staged(rows) as staging:
             self.execute(
                 f'INSERT INTO "{name}" ({quoted_names(table.columns)}) '
                 f"SELECT * FROM (SELECT DISTINCT {typed} FROM {staging}) sent "
                 f'WHERE NOT EXISTS (SELECT 1 FROM "{name}" stored WHERE {same_key})'
             )
-        finally:
-            self.execute(f"DROP TABLE {staging}")
 
     def apply_own_rules(self, name: str, verdicts: DataFrame) -> DataFrame:
         """Refuse a new code that the database cannot tell from a stored one, or from a smaller new one.
@@ -169,7 +166,7 @@ class Database(LoadTarget):
         verdicts = materialize(verdicts.withColumn("folded", self.dialect.fold(F.col(key))), "verdicts")
         spellings = union_all(
             [
-                self.read(name).select(key, F.lit(False).alias("is_new")),
+                self.read_near(name, verdicts).select(key, F.lit(False).alias("is_new")),
                 verdicts.where("outcome = 'inserted'").select(key, F.lit(True).alias("is_new")),
             ]
         )
@@ -183,6 +180,30 @@ class Database(LoadTarget):
         }
         return lookup(verdicts, kept, "folded", "left").withColumns(revised).drop("folded", "kept")
 
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """Hold ``rows`` in a new table for a block, and give its quoted name. A retried task may add some twice."""
+        staging = f'"staging_{uuid.uuid4().hex}"'
+        rows.limit(0).write.jdbc(self.url, staging, properties=self.properties)
+        try:
+            writer = rows.write.options(batchsize=INSERT_BATCH_ROWS, numPartitions=self.connections)
+            writer.jdbc(self.url, staging, mode="append", properties=self.properties)
+            yield staging
+        finally:
+            self.execute(f"DROP TABLE {staging}")
+
+    def _fetch(self, name: str, source: str, conditions: list[str], *helpers: str) -> DataFrame:
+        """A table's columns from ``source``, read by one task per condition on them or on the columns ``helpers``."""
+        table = self.definition(name)
+        columns = ", ".join(f'{in_transit(column)} AS "{column}"' for column in (*table.columns, *helpers))
+        rows = self.spark.read.jdbc(
+            self.url,
+            f"(SELECT {columns} FROM {source}) stored",
+            predicates=conditions,
+            properties={**self.properties, "fetchsize": str(INSERT_BATCH_ROWS)},
+        )
+        return table.conform(rows)
+
     def _connect(self) -> closing:
         java = self.spark._jvm.java
         properties = java.util.Properties()
