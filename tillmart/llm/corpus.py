@@ -39,6 +39,13 @@ def unboxed(frame: DataFrame, **outputs: Column) -> DataFrame:
     return frame.select(row.alias("row")).select("row.*")
 
 
+def byte_slices(column: str, step: int, length: int, shortest: int = 1) -> Column:
+    """The slices of up to ``length`` bytes, and at least ``shortest``, that start every ``step`` bytes of a value."""
+    # Each read of a binary column copies it, while a lambda's variable is read once.
+    starts = f"sequence(1, length(bytes) - {shortest - 1}, {step})"
+    return F.expr(f"transform(array({column}), bytes -> transform({starts}, at -> substring(bytes, at, {length})))[0]")
+
+
 def is_finite_vector(vector: Column) -> Column:
     """False for a null vector and for one with a null, infinite or NaN component."""
     finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.llm.corpus import boxed, unboxed
+from tillmart.llm.corpus import boxed, byte_slices, unboxed
 from tillmart.llm.runtime import map_groups, parts_for
 from tillmart.llm.tokens import ID_TYPE, pack_ids, token_ids
 from tillmart.sources.storage import materialize
@@ -29,8 +29,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     """
     width = ID_TYPE.itemsize
     ids = F.concat(token_ids(docs.sparkSession, F.col("text"), tokenizer_file), F.lit(pack_ids([end_id])))
-    starts = f"sequence(1, length(ids), {capacity * width})"
-    pieces = F.expr(f"transform({starts}, first -> substring(ids, first, {capacity * width}))")
+    pieces = byte_slices("ids", capacity * width, capacity * width)
     return (
         docs.select("doc_id", ids.alias("ids"))
         .select("doc_id", F.posexplode(pieces).alias("piece", "token_ids"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillmart.llm.arrays import binary_column, offsets_of, scramble
 from tillmart.llm.bpe import codec
-from tillmart.llm.corpus import IDENTITY, identity
+from tillmart.llm.corpus import IDENTITY, byte_slices, identity
 from tillmart.llm.packing import joined_in_order
 from tillmart.llm.runtime import batch_function, map_batches, parts_for, release_shuffles
 from tillmart.operators.frames import shuffle_partitions
@@ -146,8 +146,7 @@ def read_shards(spark: SparkSession, folder: str, from_slot: int = 0) -> DataFra
     layout = Layout.of(spark, folder)
     if not layout.shards:
         return spark.createDataFrame([], RECORD_SCHEMA)
-    starts = f"sequence(1, length(content), {layout.stride})"
-    records = F.expr(f"transform({starts}, first -> substring(content, first, {layout.sequence_bytes}))")
+    records = byte_slices("content", layout.stride, layout.sequence_bytes)
     return (
         spark.read.format("binaryFile")
         .load(f"{folder}/shards")
