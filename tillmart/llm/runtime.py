@@ -77,6 +77,8 @@ def parts_for(total: int | None, per_part: int) -> int:
 
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark drop the shuffle files of finished jobs now. It only notices them in a garbage collection."""
+    # Spark's listeners hold on to the latest query, so an empty one has to take its place first.
+    spark.range(0).collect()
     spark._jvm.System.gc()
 
 

@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.llm.arrays import binary_column, flat_bytes, offsets_of, ranges, run_borders, scramble
-from tillmart.llm.corpus import IDENTITY, boxed, identity, unboxed
-from tillmart.llm.runtime import distil, map_groups, parts_for, settle
+from tillmart.llm.corpus import IDENTITY, boxed, byte_slices, identity, unboxed
+from tillmart.llm.runtime import distil, map_groups, parts_for, prepare_workers, settle
 from tillmart.llm.suffix_array import LONGEST_TEXT, first_copies, sliding
 from tillmart.operators.frames import spread, union_all, with_costly_columns
 from tillmart.sources.storage import materialize
@@ -82,11 +82,11 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, sizes: Sizes = Sizes()
     )
 
     def kept(start: str, end: str) -> str:
-        parts = f"(start, end) -> string(substring(content, int({start}) + 1, int({end} - {start})))"
+        parts = f"(start, end) -> string(substring(bytes, int({start}) + 1, int({end} - {start})))"
         gaps = "array_prepend(removed.end, 0L), array_append(removed.start, bigint(length(content)))"
-        return f"array_join(zip_with({gaps}, {parts}), '')"
+        return f"transform(array(content), bytes -> array_join(zip_with({gaps}, {parts}), ''))[0]"
 
-    opens_character = "place -> substring(content, int(place) + 1, 1) NOT BETWEEN X'80' AND X'BF'"
+    opens_character = "place -> substring(bytes, int(place) + 1, 1) NOT BETWEEN X'80' AND X'BF'"
     next_character = f"array_min(filter(sequence(start, start + 3), {opens_character}))"
     last_character = f"array_max(filter(sequence(greatest(end - 3, 0), end), {opens_character}))"
     return unboxed(
@@ -125,25 +125,27 @@ def _repeated_ranges(docs: DataFrame, min_length: int, sizes: Sizes) -> DataFram
 
 
 def _search_shards(docs: DataFrame, min_length: int, sizes: Sizes) -> DataFrame:
-    """The findings of all shards. Both passes over the shards read the same shuffle."""
+    """The findings of all shards. Routes are stored first, which frees the anchors' shuffle before the search."""
     texts = docs.select(*identity(), F.expr("binary(string(text)) AS content"))
     texts = texts.where(F.length("content") >= min_length)
     count = parts_for(texts.agg(F.sum(F.length("content"))).first()[0], sizes.shard_bytes)
-    starts = f"sequence(0, length(content) - {min_length}, {sizes.chunk_bytes})"
-    chunk = f"substring(content, start + 1, {sizes.chunk_bytes + min_length - 1})"
-    chunks = texts.selectExpr(*IDENTITY, f"inline(transform({starts}, start -> (start, {chunk}))) AS (start, content)")
-    shard = F.expr(f"coalesce(pmod(xxhash64(doc, version, start), {count}), 0)")
-    shards = spread(chunks.withColumn("shard", shard), "shard")
-
-    list_anchors = partial(_list_anchors, min_length=min_length, buckets=parts_for(count, sizes.shards_per_bucket))
-    listed = map_groups(
-        shards, ["shard"], list_anchors, "bucket long, shard long, anchors binary, stretches binary, uses binary"
+    slices = byte_slices("content", sizes.chunk_bytes, sizes.chunk_bytes + min_length - 1, shortest=min_length)
+    chunks = texts.select(*IDENTITY, F.posexplode(slices).alias("chunk", "content"))
+    chunks = chunks.selectExpr(*IDENTITY, f"chunk * {sizes.chunk_bytes}L AS start", "content")
+    chunks = chunks.withColumn("shard", F.expr(f"pmod(xxhash64(doc, version, start), {count})"))
+    # Repeated rows would all fall into one shard.
+    shards = spread(chunks, "shard").dropDuplicates(["shard", *IDENTITY, "start"])
+
+    prepare_workers(docs.sparkSession)
+    listed = shards.groupBy("shard").applyInArrow(
+        lambda rows: _list_anchors(rows, min_length, buckets=parts_for(count, sizes.shards_per_bucket)),
+        "bucket long, shard long, anchors binary, stretches binary, uses binary",
     )
     assign_routes = partial(_assign_routes, uses_per_route=sizes.uses_per_route)
     routes = map_groups(listed, ["bucket"], assign_routes, "asker long, anchors binary, routes binary")
     return (
         shards.groupBy("shard")
-        .cogroup(spread(routes, "asker").groupBy("asker"))
+        .cogroup(spread(settle(routes, "routes"), "asker").groupBy("asker"))
         .applyInArrow(lambda rows, answers: _search_shard(rows, answers, min_length, sizes), FINDINGS)
     )
 
