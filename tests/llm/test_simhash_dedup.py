@@ -16,16 +16,16 @@ from tillmart.llm import queries, simhash_dedup
 from tillmart.llm.components import smallest_reachable
 
 
-def simhash(features: list[bytes], weights: list[int]) -> int:
+def simhash(features: list[bytes]) -> int:
     hashes = np.array([xxhash.xxh64_intdigest(feature, 42) for feature in features], np.uint64)
-    votes = np.array(weights) @ (hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1)
-    return sum(1 << bit for bit in range(64) if 2 * votes[bit] > sum(weights))
+    votes = (hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1).sum(axis=0)
+    return sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(features))
 
 
 def fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[start : start + 4]) for start in range(max(len(words) - 3, 1)) if words]
-    return simhash(shingles, [1] * len(shingles))
+    return simhash(shingles)
 
 
 def close_groups(prints: set[int], max_bits: int) -> dict[int, set[int]]:

@@ -1,27 +1,59 @@
-"""SimHash fingerprints (Charikar 2002) as a plain Spark aggregate."""
+"""SimHash fingerprints (Charikar 2002) as a plain Spark aggregate.
+
+Counting votes for 64 bits is the costly part, and two devices make it cheap. Features are taken seven to a row, and
+their bits are added up with bitwise adders. And each 64-bit sum counts the votes for two bits, in its two halves.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# One 64-bit sum counts the votes for two bits, in its two halves. No text has enough words to fill a half.
+_PER_ROW = 7
 _BOTH_HALVES = 1 << 32 | 1
-_LOW_HALF = (1 << 32) - 1
+
+# No text has 2**30 features.
+_VOTE_BITS = 30
+
+
+def _full_adder(a: str, b: str, c: str) -> tuple[str, str]:
+    """The sum and the carry of three values, for all their bits at once."""
+    return f"({a} ^ {b} ^ {c})", f"(({a} & {b}) | ({c} & ({a} ^ {b})))"
 
 
-def fingerprints(features: DataFrame, keys: Sequence[str], **others: Column) -> DataFrame:
-    """Per ``keys``, the ``fingerprint`` of rows (hash, weight), and the aggregates ``others``.
+def _bit_counts(hashes: Sequence[str]) -> list[str]:
+    """For each bit, how many of seven hashes have it, as the binary digits ``ones``, ``twos`` and ``fours``."""
+    (first, first_carry), (second, second_carry) = _full_adder(*hashes[:3]), _full_adder(*hashes[3:6])
+    ones, last_carry = _full_adder(first, second, hashes[6])
+    twos, fours = _full_adder(first_carry, second_carry, last_carry)
+    return [f"{ones} AS ones", f"{twos} AS twos", f"{fours} AS fours"]
 
-    A bit is set if the hashes that have it hold over half of the weight.
+
+def fingerprints(rows: DataFrame, keys: Sequence[str], places: str, feature: Callable[[str], str]) -> DataFrame:
+    """Per ``keys``, the number of ``features`` and their ``fingerprint``: the bits that over half their XXH64 have.
+
+    A row has the number of ``places`` that this SQL expression gives. ``feature`` turns the SQL for a place into
+    that for the text there, which is null where there is none, also beyond the last place.
     """
-    votes = [
-        F.expr(f"sum((shiftrightunsigned(hash, {bit}) & {_BOTH_HALVES}) * weight) AS votes_{bit}") for bit in range(32)
-    ]
-    tallies = [f"(votes_{bit} & {_LOW_HALF})" for bit in range(32)] + [f"(votes_{bit} >> 32)" for bit in range(32)]
-    winners = (f"shiftleft(bigint({tally} > half), {bit})" for bit, tally in enumerate(tallies))
-    named = [column.alias(name) for name, column in others.items()]
-    counted = features.groupBy(*keys).agg(F.expr("sum(weight) DIV 2 AS half"), *votes, *named)
-    return counted.selectExpr(*keys, f"{' | '.join(winners)} AS fingerprint", *others)
+    names = [f"feature_{number}" for number in range(_PER_ROW)]
+    present = " | ".join(f"if({name} IS NULL, 0, {1 << number})" for number, name in enumerate(names))
+    hashes = (f"if({name} IS NULL, 0L, xxhash64({name})) AS {name}" for name in names)
+    counted = (
+        rows.selectExpr("*", f"explode(sequence(0, greatest({places} - 1, 0), {_PER_ROW})) AS place")
+        .selectExpr(*keys, *(f"{feature(f'(place + {number})')} AS {name}" for number, name in enumerate(names)))
+        .selectExpr(*keys, f"bit_count({present}) AS present", *hashes)
+        .selectExpr(*keys, "present", *_bit_counts(names))
+    )
+
+    def votes(bit: int) -> str:
+        digits = enumerate(("ones", "twos", "fours"))
+        return " | ".join(f"shiftleft(shiftright({digit}, {bit}) & {_BOTH_HALVES}, {n})" for n, digit in digits)
+
+    sums = (F.expr(f"coalesce(sum({votes(bit)}), 0) AS votes_{bit}") for bit in range(32))
+    totals = counted.groupBy(*keys).agg(F.expr("coalesce(sum(present), 0) AS features"), *sums)
+    # With this much more, a count reaches 2**30 exactly if it is a majority.
+    boost = F.expr(f"({(1 << _VOTE_BITS) - 1} - shiftright(features, 1)) * {_BOTH_HALVES}")
+    bits = (f"shiftleft(shiftright(votes_{bit} + boost, {_VOTE_BITS}) & {_BOTH_HALVES}, {bit})" for bit in range(32))
+    return totals.withColumn("boost", boost).selectExpr(*keys, "features", f"{' | '.join(bits)} AS fingerprint")

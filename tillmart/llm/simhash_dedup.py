@@ -72,15 +72,14 @@ def drop_near_duplicates(
 def document_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Each document's SimHash over the XXH64 of its word shingles, repeats included, with A-Z in lower case."""
     folded = F.translate(F.col("text").cast("string"), string.ascii_uppercase, string.ascii_lowercase)
-    shingles = f"greatest(size(words) - {shingle_words - 1}, 1)"
-    names = [f"word_{place}" for place in range(shingle_words)]
-    shifted = ", ".join(f"slice(words, {place + 1}, {shingles})" for place in range(shingle_words))
-    features = (
-        docs.select(*identity(), "doc_id", F.regexp_extract_all(folded, F.lit(WORD), 0).alias("words"))
-        .select(*IDENTITY, "doc_id", F.inline_outer(F.expr(f"arrays_zip({shifted})")).alias(*names))
-        .withColumns({"hash": F.xxhash64(F.concat_ws(" ", *names)), "weight": F.expr("bigint(word_0 IS NOT NULL)")})
-    )
-    return fingerprints(features, IDENTITY, doc_id=F.min("doc_id"))
+    rows = docs.select(*identity(), "doc_id", F.regexp_extract_all(folded, F.lit(WORD), 0).alias("words"))
+    rows = rows.withColumn("shingles", F.expr(f"greatest(size(words) - {shingle_words - 1}, int(size(words) > 0), 0)"))
+
+    def shingle(place: str) -> str:
+        words = ", ".join(f"get(words, {place} + {number})" for number in range(shingle_words))
+        return f"if({place} < shingles, concat_ws(' ', {words}), NULL)"
+
+    return fingerprints(rows, [*IDENTITY, "doc_id"], "shingles", shingle).drop("features")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, residents_per_pack: int) -> DataFrame:
