@@ -208,3 +208,4 @@ def test_a_keyed_table_reads_the_same_after_folding_and_repeats(spark, tmp_path,
     for batch_id in (1, 1, 2, 3, 3, 4, 4):
         table.write(frame(spark, schema, [(None, batch_id)]), batch_id)
     assert bag(table.read()) == bag([(None, expected), ("a", 0)])
+    assert sorted(path.name for path in tmp_path.glob("changes/*")) == ["batch_id=2", "batch_id=3", "batch_id=4"]

@@ -145,6 +145,26 @@ def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
         system.delete(location, True)
 
 
+class OwnFolders:
+    """Folders that were new when this object made them, and that it may therefore remove again."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._made: list[str] = []
+
+    def make(self, path: str) -> str:
+        """Make ``path`` unless it is there. A folder that was there already is never removed."""
+        if not exists(self.spark, path):
+            make_folder(self.spark, path)
+            self._made.append(path)
+        return path
+
+    def remove(self) -> None:
+        while self._made:
+            system, location = _locate(self.spark, self._made.pop())
+            system.delete(location, True)
+
+
 def overwrite(frame: DataFrame, path: str, *partition_by: str) -> None:
     """Store ``frame`` as Parquet in place of all partitions of an earlier table, whatever the session prefers."""
     frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,6 @@ from pyspark.sql.types import StructType
 
 from tillmart.sources.storage import scratch_scope
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-
 # A query takes its settings from the session at the moment when it starts.
 _starting = Lock()
 
@@ -43,8 +42,8 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    # The class that keeps the job's state, if not the session's.
-    state_store: str | None = None
+    # Session settings that hold for this job's query alone.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -73,12 +72,16 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         with _starting:
-            usual = self.spark.conf.get(STATE_STORE_SETTING)
-            self.spark.conf.set(STATE_STORE_SETTING, self.state_store or usual)
+            usual = {name: self.spark.conf.get(name) for name in self.settings}
+            self._configure(self.settings)
             try:
                 return writer.start()
             finally:
-                self.spark.conf.set(STATE_STORE_SETTING, usual)
+                self._configure(usual)
+
+    def _configure(self, settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            self.spark.conf.set(name, value)
 
     def _write_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark, "batch"):

@@ -12,6 +12,8 @@ from tillmart.schema import ORDER_ITEMS, ORDERS
 from tillmart.streaming.job import StreamJob
 from tillmart.streaming.sinks import AppendTable
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _PAIRS = f"{ORDER_ITEMS.schema}, customer_id bigint, invoice_date timestamp_ntz"
 
 
@@ -32,17 +34,29 @@ class OrdersWithItems(StreamJob):
     """Append each distinct item with each distinct header of its invoice, once both have arrived.
 
     The join is salted: an invoice's items are spread over ``salts`` state partitions, and its header
-    goes to each of them. ``salts`` must not change while a checkpoint is in use.
+    goes to each of them. ``salts`` must not change while a checkpoint is in use. ``state_partitions``
+    is fixed at the first start, by default at one per core.
 
     By default either side may come any time after the other, so all rows stay in the state store, on disk.
     With ``patience`` (say, "60 days") both streams need a timestamp ``arrived_at``; rows then pair
     only if they arrive that close together, and are forgotten afterwards.
     """
 
-    state_store = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-    def __init__(self, spark: SparkSession, folder: str, salts: int = 16, patience: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        salts: int = 16,
+        patience: str | None = None,
+        state_partitions: int | None = None,
+    ):
         super().__init__(spark, folder)
+        self.settings = {
+            "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+            # One store per partition for the join, instead of four.
+            "spark.sql.streaming.join.stateFormatVersion": "3",
+            "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+        }
         self.salts = salts
         self.patience = patience
         self.pairs = AppendTable(spark, f"{folder}/pairs", _PAIRS)

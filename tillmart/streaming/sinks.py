@@ -19,13 +19,16 @@ class AppendTable:
         self.schema = schema
         storage.make_folder(spark, folder)
 
+    def folder_of(self, batch_id: int) -> str:
+        return f"{self.folder}/batch_id={batch_id}"
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(f"{self.folder}/batch_id={batch_id}", mode="overwrite")
+        rows.write.parquet(self.folder_of(batch_id), mode="overwrite")
 
     def with_batch_ids(self, first: int = 0) -> DataFrame:
         """The rows of the batches from ``first`` on. The folders of earlier ones are not even listed."""
         batches = storage.numbered_entries(self.spark, self.folder, "batch_id=")
-        folders = [f"{self.folder}/batch_id={batch}" for batch in batches if batch >= first]
+        folders = [self.folder_of(batch) for batch in batches if batch >= first]
         reader = self.spark.read.schema(f"{self.schema}, batch_id bigint").option("basePath", self.folder)
         return reader.parquet(*folders) if folders else reader.parquet(self.folder).limit(0)
 
@@ -43,7 +46,8 @@ class KeyedTable:
 
     Reading applies ``combine`` to the stored values of each key: by default the newest wins, which
     makes a write an upsert. After every ``fold_every`` batches the result is stored as a new base,
-    so a read never combines more batches than that.
+    so a read never combines more batches than that. What a base replaces is kept for readers until the next
+    base, and then removed if this run wrote it.
     """
 
     def __init__(
@@ -61,12 +65,17 @@ class KeyedTable:
         self.combine = combine
         self.fold_every = fold_every
         self.changes = AppendTable(spark, f"{folder}/changes", schema)
+        self._replaced, self._current = storage.OwnFolders(spark), storage.OwnFolders(spark)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        self._current.make(self.changes.folder_of(batch_id))
         self.changes.write(rows, batch_id)
         if batch_id - self._folded_through() >= self.fold_every:
-            self.read().write.parquet(f"{self.folder}/base-{batch_id}", mode="overwrite")
+            following = storage.OwnFolders(self.spark)
+            self.read().write.parquet(following.make(f"{self.folder}/base-{batch_id}"), mode="overwrite")
             storage.write_marker(self.spark, f"{self.folder}/_folded-{batch_id}")
+            self._replaced.remove()
+            self._replaced, self._current = self._current, following
 
     def read(self) -> DataFrame:
         folded = self._folded_through()
