@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.llm.arrays import flat_bytes, ranges
@@ -26,6 +26,9 @@ UNDETERMINED = "und"
 
 LETTER = r"\p{L}"
 
+# With this many strata for each wanted passage, few texts of a rare language fall into the same one.
+STRATA_PER_PASSAGE = 8
+
 # A text is parsed in segments of this many bytes, all side by side. Each starts a new phrase in every language.
 SEGMENT_BYTES = 256
 
@@ -113,16 +116,17 @@ def train(
     hash. Rows without a language or a letter teach nothing, nor do those labelled ``und``.
     """
     place = f"int(pmod(lot, greatest(length(text) - {passage_chars}, 0) + 1)) + 1"
-    by_lot = Window.partitionBy("lang").orderBy("lot", "passage")
     passages = (
         labelled.selectExpr("string(lang) AS lang", "string(text) AS text", "xxhash64(text) AS lot")
         .where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(LETTER))
         .selectExpr("lang", "lot", f"substring(text, {place}, {passage_chars}) AS passage")
-        .distinct()
-        .withColumn("turn", F.row_number().over(by_lot))
-        .where(F.col("turn") <= passages_per_language)
+        # The least lot of each stratum goes on, which spreads a dominant language and bounds what reaches its task.
+        .groupBy("lang", F.pmod("lot", F.lit(STRATA_PER_PASSAGE * passages_per_language)))
+        .agg(F.min(F.struct("lot", "passage")).alias("drawn"))
+        .select("lang", "drawn.*")
     )
-    learned = map_groups(passages, ["lang"], _learn_language, "lang string, sample_bytes long, edges binary")
+    learn = partial(_learn_language, passages=passages_per_language)
+    learned = map_groups(passages, ["lang"], learn, "lang string, sample_bytes long, edges binary")
     rows = learned.orderBy("lang").limit(max_languages + 1).collect()
     if len(rows) > max_languages:
         raise ValueError(f"More than {max_languages} languages")
@@ -162,8 +166,8 @@ def _letters(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     return data[~surplus[:-1]], borders - np.searchsorted(np.flatnonzero(surplus), borders)
 
 
-def _learn_language(rows: pa.Table) -> pa.Table:
-    sample, _ = _letters(pa.array([" ".join(rows.sort_by("turn")["passage"].to_pylist())]))
+def _learn_language(rows: pa.Table, passages: int) -> pa.Table:
+    sample, _ = _letters(pa.array([" ".join(rows.sort_by("lot")["passage"][:passages].to_pylist())]))
     edges = suffix_automaton(sample.tobytes())
     return pa.table({"lang": rows["lang"][:1], "sample_bytes": [len(sample)], "edges": [edges.tobytes()]})
 
