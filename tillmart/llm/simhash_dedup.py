@@ -71,7 +71,10 @@ def drop_near_duplicates(
 
 def document_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Each document's SimHash over the XXH64 of its word shingles, repeats included, with A-Z in lower case."""
-    folded = F.translate(F.col("text").cast("string"), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.col("text").cast("string")
+    # On ASCII text, lower does the same as translate, and much faster.
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    folded = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
     rows = docs.select(*identity(), "doc_id", F.regexp_extract_all(folded, F.lit(WORD), 0).alias("words"))
     rows = rows.withColumn("shingles", F.expr(f"greatest(size(words) - {shingle_words - 1}, int(size(words) > 0), 0)"))
 
