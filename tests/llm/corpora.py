@@ -23,7 +23,7 @@ ODD_TEXTS = [
     " \t\n ",
     "one",
     "Straße İSTANBUL ΟΔΟΣ café 日本語のテキスト 🙂🙂",
-    "it's  two\xa0 spaces   here ́x\r\n\r\n\x0bnul\x00byte \x1f\x85 end  ",
+    "it's  two\xa0 spaces\u2003\u2003 here \u0301x\r\n\r\n\x0bnul\x00byte \x1f\x85 end  ",
     "a\n\n<|endoftext|> b <|endoftext|><|startoftext|> <|ENDOFTEXT|> <b",
     "12345 3.14 --- 'll 'LL",
     "a" * 3000,

@@ -22,7 +22,7 @@ from tillmart.llm.tokens import WordwiseEncoder, library_encoder, pack_ids, toke
 BYTE_LEVEL = tokenizer_path(queries.BYTE_VOCABULARY)
 WORD_LEVEL = tokenizer_path(queries.WORD_VOCABULARY)
 
-TRICKY = st.sampled_from([" ", " ", "\n", "\t", "\xa0", "　", "\x85", "'s", "<", "<|endoftext|>", "the", "́"])
+TRICKY = st.sampled_from([" ", " ", "\n", "\t", "\xa0", "\u3000", "\x85", "'s", "<", "<|endoftext|>", "the", "\u0301"])
 TEXTS = st.lists(TRICKY | st.text(max_size=3), max_size=12).map("".join)
 
 

@@ -28,7 +28,7 @@ from tillmart.llm.arrays import binary_column, offsets_of, scramble
 from tillmart.llm.bpe import codec
 from tillmart.llm.corpus import IDENTITY, byte_slices, identity
 from tillmart.llm.packing import joined_in_order
-from tillmart.llm.runtime import batch_function, map_batches, parts_for, release_shuffles
+from tillmart.llm.runtime import batch_function, map_batches, release_shuffles
 from tillmart.operators.frames import shuffle_partitions
 from tillmart.sources import storage
 
