@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -256,3 +257,13 @@ def test_a_sample_is_a_tenth_of_the_customers_with_all_that_is_theirs(spark, lar
     assert bag(drawn["products"]) == bag(sold)
     fewer = sample.write_sample(mart | {"customers": mart["customers"].where("country > 'M'")}, f"{tmp_path}/part")
     assert bag(fewer["customers"]) == bag(drawn["customers"].where("country > 'M'"))
+
+
+def test_a_large_segment_is_sorted_by_several_tasks(spark, tmp_path):
+    customers = spark.range(2_100_000).selectExpr("-id AS customer_id", "'Aa' AS country")
+    warehouse = Warehouse.from_tables(spark, f"{tmp_path}/large", {"customers": customers})
+    assert [segment.rows for segment in warehouse.segments("customers")] == [2_100_000]
+    files = (tmp_path / "large" / "customers").rglob("*.parquet")
+    keys = sorted((pq.ParquetFile(path).read()["customer_id"].to_pylist() for path in files), key=min)
+    assert len(keys) == 3 and all(len(part) < 1_000_000 and part == sorted(part) for part in keys)
+    assert all(part[-1] < following[0] for part, following in pairwise(keys))
