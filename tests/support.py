@@ -5,7 +5,9 @@ from __future__ import annotations
 import csv
 import io
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -75,3 +77,23 @@ def csv_records(content: bytes) -> Iterator[tuple]:
         if len(fields) <= len(header):
             values = (dict(enumerate(fields)).get(header.index(name)) for name in RAW_COLUMNS)
             yield number, *(None if value in MISSING_MARKERS else value for value in values)
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that ``action`` writes in a local session, including those it frees again."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in blocks.localDirs()]
+
+    def files() -> set[Path]:
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    earlier, sizes = files(), {}
+    with ThreadPoolExecutor(1) as pool:
+        running = {job := pool.submit(action)}
+        while running:
+            running = wait(running, timeout=0.1).not_done
+            for path in files() - earlier - sizes.keys():
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+    job.result()
+    return sum(sizes.values())
