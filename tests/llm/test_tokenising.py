@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import tracemalloc
 from functools import cache
 from pathlib import Path
 
@@ -87,3 +88,15 @@ def test_the_corpus_digests_equal_the_library_s(spark, small_shop):
 
     expected = [(doc_id, *digests(text)) for doc_id, text in table_rows(small_shop, "documents", "doc_id", "text")]
     assert bag(queries.bpe_round_trip(spark, small_shop)) == bag(expected)
+
+
+def test_a_batch_of_many_distinct_words_is_merged_in_little_memory():
+    texts, encoder = [prose(seed, 1000) for seed in range(400)], bpe.codec(BYTE_LEVEL).encoder
+    tracemalloc.start()
+    try:
+        encoded = encoder(pa.array(texts))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 << 20
+    assert list(map(unpack_ids, encoded.to_pylist())) == [library_ids(BYTE_LEVEL, text) for text in texts]

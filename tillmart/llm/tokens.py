@@ -11,6 +11,7 @@ import os
 import struct
 from collections.abc import Callable, Sequence
 from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,12 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from tillmart.llm.arrays import binary_column, flat_bytes, offsets_of
+from tillmart.llm.arrays import binary_column, flat_bytes, offsets_of, run_borders
 from tillmart.llm.merges import MERGED_AWAY, Merges
 from tillmart.llm.runtime import batch_function
 
 ID_TYPE = np.dtype("<u4")
 
+# Words are merged about so many bytes at a time, since each byte takes some eighty in working arrays.
+MERGE_BYTES = 1 << 19
+
 ASCII_SPACES = b" \t\n\x0b\x0c\r"
 
 # First UTF-8 bytes of the other white space characters.
@@ -119,9 +123,14 @@ class WordwiseEncoder:
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_column(data, cuts).view(pa.string()).dictionary_encode()
-        packed, word_borders = flat_bytes(self.encode_words(words.dictionary).take(words.indices))
+        packed, word_borders = flat_bytes(self._encode_in_parts(words.dictionary).take(words.indices))
         return packed.view(ID_TYPE), word_borders[np.searchsorted(cuts, borders)] // ID_TYPE.itemsize
 
+    def _encode_in_parts(self, words: pa.Array) -> pa.Array:
+        starts = flat_bytes(words)[1][:-1]
+        parts = [self.encode_words(words[first:end]) for first, end in pairwise(run_borders(starts // MERGE_BYTES))]
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
     def __call__(self, texts: pa.Array) -> pa.Array:
         return binary_column(*self.encode(texts))
 
