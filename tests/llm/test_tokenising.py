@@ -100,3 +100,9 @@ def test_a_batch_of_many_distinct_words_is_merged_in_little_memory():
         tracemalloc.stop()
     assert peak < 100 << 20
     assert list(map(unpack_ids, encoded.to_pylist())) == [library_ids(BYTE_LEVEL, text) for text in texts]
+
+
+def test_white_space_at_the_end_of_a_text_is_encoded_whatever_follows():
+    texts = ["", "\n\n", "the", "end\n\n", None, "x"]
+    encoded = bpe.codec(BYTE_LEVEL).encoder(pa.array(texts)).to_pylist()
+    assert list(map(unpack_ids, encoded)) == [library_ids(BYTE_LEVEL, text) for text in texts]

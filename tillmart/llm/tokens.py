@@ -120,6 +120,8 @@ class WordwiseEncoder:
         spaces, visible = (np.frombuffer(content.translate(table), bool) for table in (self.is_space, self.is_visible))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = spaces[:-1] & visible[1:]
+        # The start of the next text must not split the white space that ends this one.
+        is_cut[borders[borders > 0] - 1] = False
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_column(data, cuts).view(pa.string()).dictionary_encode()
