@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import duck, frame, tables
-from tillmart.learning import anomalies, forecast, queries, segments
+from tests.support import bag, duck, frame, tables
+from tillmart.learning import anomalies, forecast, queries, recommendations, segments
 from tillmart.sources.dataset import read_mart
 
 
@@ -118,6 +118,26 @@ def test_customers_who_own_nearly_everything_get_all_that_is_left(spark, dirty_s
     assert min(sizes.values()) < 10 == max(sizes.values())
 
 
+@pytest.fixture
+def neighbourly_purchases(spark):
+    """Made-up baskets, each of three products with neighbouring numbers."""
+    rows = [(n % 70, f"basket-{n}", f"P{(n + step) % 30}") for n in range(210) for step in range(3)]
+    return frame(spark, "customer_id bigint, invoice_no string, stock_code string", rows)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_candidates_are_cut_to_the_best_before_they_are_shuffled_again(neighbourly_purchases):
+    plan = recommendations.recommend(neighbourly_purchases)._jdf.queryExecution().executedPlan().toString()
+    from_sums_to_cut = plan[plan.rindex("WindowGroupLimit") : plan.index("partial_sum")]
+    assert "HashAggregate" in from_sums_to_cut and "Exchange" not in from_sums_to_cut
+
+
+def test_dealing_a_customer_into_lanes_changes_no_recommendation(neighbourly_purchases, monkeypatch):
+    whole = bag(recommendations.recommend(neighbourly_purchases))
+    monkeypatch.setattr(recommendations, "_OWNED_PER_LANE", 2)
+    assert whole.total() == 700 and bag(recommendations.recommend(neighbourly_purchases)) == whole
+
+
 def test_recommendations_hit_about_as_often_as_best_sellers_but_are_more_varied(spark, dataset):
     owned, later = purchases(dataset)
     buyers = Counter(code for codes in owned.values() for code in codes)

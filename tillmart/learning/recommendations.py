@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.analytics.baskets import basket_pairs
-from tillmart.operators.frames import concurrently, spread, union_all
+from tillmart.operators.frames import concurrently, shuffle_partitions, spread, union_all
 from tillmart.operators.joins import lookup
 from tillmart.operators.ordered import Slices
 from tillmart.sources.storage import materialize
@@ -29,6 +29,11 @@ COMING_PURCHASES = 6
 # A customer's popularity ranks are listed in runs of this length, which can go to different tasks.
 _RANKS_PER_RUN = 10_000
 
+# A customer's candidates are dealt into one lane for so many owned products. Lanes can go to different tasks.
+_OWNED_PER_LANE = 2_000
+
+_SCORES_PER_TASK = 1_000_000
+
 
 def association_rules(purchases: DataFrame) -> DataFrame:
     """Rows (owned, stock_code, gain): by how much ``owned`` raises the chance of ``stock_code`` in a basket."""
@@ -46,10 +51,12 @@ def association_rules(purchases: DataFrame) -> DataFrame:
 
 
 def _habits(purchases: DataFrame) -> DataFrame:
-    """Each product that a customer owns, with its ``share`` of their purchases."""
+    """Each product that a customer owns, with its ``share`` of their purchases and their number of ``lanes``."""
     bought = purchases.groupBy("customer_id", "stock_code").agg(F.count("*").alias("times"))
-    totals = bought.groupBy("customer_id").agg(F.sum("times").alias("total"))
-    return lookup(bought, totals, "customer_id").selectExpr("customer_id", "stock_code", "times / total AS share")
+    lanes = F.ceil(F.count("*") / _OWNED_PER_LANE).alias("lanes")
+    totals = bought.groupBy("customer_id").agg(F.sum("times").alias("total"), lanes)
+    habits = lookup(bought, totals, "customer_id")
+    return habits.selectExpr("customer_id", "stock_code", "times / total AS share", "lanes")
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
@@ -60,12 +67,49 @@ def _popularity(owned: DataFrame) -> DataFrame:
     return ranking.select("stock_code", "place", (-F.col("descending") / customers).alias("popularity"))
 
 
+def _lane(code: str) -> str:
+    return f"int(pmod(xxhash64({code}), lanes))"
+
+
 def _places_to_try(owned: DataFrame, count: int) -> DataFrame:
     """For a customer who owns n products, the places 1 to n + ``count``, of which ``count`` must be unowned."""
-    depths = owned.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
+    depths = owned.groupBy("customer_id", "lanes").agg((F.count("*") + count).alias("depth"))
     runs = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_RUN))))
     places = F.sequence("first", F.least("depth", F.col("first") + _RANKS_PER_RUN - 1))
-    return spread(runs, "customer_id", "first").select("customer_id", F.explode(places).alias("place"))
+    return spread(runs, "customer_id", "first").select("customer_id", "lanes", F.explode(places).alias("place"))
+
+
+def _leads(owned: DataFrame, rules: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Per owned product and lane, the targets of its rules. Plain lists are far smaller than a row for each."""
+    lists = (
+        rules.join(popularity, "stock_code")
+        .groupBy(F.col("owned").alias("product"))
+        .agg(F.collect_list(F.struct("stock_code", "popularity", "gain")).alias("rules"))
+    )
+    # Whole billionths add up to the same sum in any order, so equal scores stay equal from run to run.
+    pulls = "transform(targets.gain, gain -> int(floor(share * gain * 1e9))) AS pulls"
+    lane = _lane("rule.stock_code")
+    return (
+        lookup(owned.withColumnRenamed("stock_code", "product"), lists, "product")
+        .selectExpr("*", f"explode(if(lanes = 1, array(0), array_distinct(transform(rules, rule -> {lane})))) AS lane")
+        .selectExpr("*", f"if(lanes = 1, rules, filter(rules, rule -> {lane} = lane)) AS targets")
+        .selectExpr("customer_id", "lane", "targets.stock_code AS codes", "targets.popularity AS popularities", pulls)
+    )
+
+
+def _mentions(products: DataFrame, popularity: str) -> DataFrame:
+    """Rows like those of ``_leads`` that only name a product."""
+    lists = ("array(stock_code) AS codes", f"array({popularity}) AS popularities", "array(0) AS pulls")
+    return products.selectExpr("customer_id", f"{_lane('stock_code')} AS lane", *lists)
+
+
+def _scoring_tasks(owned: DataFrame, rules: DataFrame) -> int:
+    """Enough tasks for each to add up its scores in memory."""
+    reach = rules.groupBy(F.col("owned").alias("stock_code")).agg(F.count("*").alias("targets"))
+    products = owned.groupBy("stock_code").count().join(reach, "stock_code", "left")
+    # An owned product also brings itself and one popular product.
+    scores = products.selectExpr("sum(count * (zeroifnull(targets) + 2))").first()[0] or 0
+    return max(shuffle_partitions(owned), scores // _SCORES_PER_TASK)
 
 
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
@@ -76,19 +120,19 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     rules, popularity = concurrently(owned.sparkSession, lambda name: materialize(parts[name](), name), parts).values()
     evidence = union_all(
         [
-            owned.withColumn("is_owned", F.lit(True)),
-            owned.withColumnRenamed("stock_code", "owned").join(rules, "owned"),
-            _places_to_try(owned, count).join(popularity.select("place", "stock_code"), "place"),
+            _mentions(owned, "0D").withColumn("is_owned", F.lit(True)),
+            _leads(owned, rules, popularity),
+            _mentions(_places_to_try(owned, count).join(popularity, "place"), "popularity"),
         ]
     )
-    # Whole billionths add up to the same sum in any order, so equal scores stay equal from run to run.
-    pull = F.sum(F.floor(F.col("share") * F.col("gain") * 1e9)) / 1e9
+    # Targets bring their popularity along, so they are scored and cut to the best in the task that receives them.
     scored = (
-        evidence.groupBy("customer_id", "stock_code")
-        .agg(pull.alias("pull"), F.count("is_owned").alias("is_owned"))
-        .where("is_owned = 0")
-        .join(popularity, "stock_code")
-        .withColumn("score", F.col("popularity") + COMING_PURCHASES * F.zeroifnull("pull"))
+        evidence.repartition(_scoring_tasks(owned, rules), "customer_id", "lane")
+        .selectExpr("*", "inline(arrays_zip(codes, popularities, pulls)) AS (stock_code, popularity, pull)")
+        .groupBy("customer_id", "lane", "stock_code")
+        .agg(F.sum("pull").alias("pull"), F.max("popularity").alias("popularity"), F.count("is_owned").alias("owned"))
+        .where("owned = 0 AND stock_code IS NOT NULL")
+        .withColumn("score", F.col("popularity") + COMING_PURCHASES * (F.col("pull") / 1e9))
     )
     # The rank limit is applied before the shuffle too, so a customer keeps ``count`` rows per task.
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code"))
