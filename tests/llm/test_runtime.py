@@ -17,6 +17,7 @@ flags = "-XX:+UseG1GC -XX:InitialHeapSize=800m"
 spark = build_session("memory", "local[1]", {"spark.driver.memory": "1g", "spark.driver.extraJavaOptions": flags})
 jvm = spark._jvm
 live = jvm.java.nio.ByteBuffer.allocate(150 << 20)
+spark.sparkContext._gateway.detach(jvm.java.nio.ByteBuffer.allocate(400 << 20))
 release_shuffles(spark)
 management = jvm.java.lang.management.ManagementFactory
 heap = management.getMemoryMXBean().getHeapMemoryUsage()
