@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmart.analytics.reports import Reports
 from tillmart.feed.cleaning import TimeReader, clean
 from tillmart.functions.parsing import day_first_time
+from tillmart.operators.frames import small_splits
 from tillmart.plans.history import StageCounts, recorded_run
 from tillmart.plans.transform import model_and_gate, publish, take_in
 from tillmart.schema import LINE_COLUMNS, Tables, require_columns
@@ -53,7 +54,8 @@ def run_end_to_end(feed: DataFrame, warehouse: LoadTarget, output: str, *, by_ma
     feed = require_columns(feed, _FEED_COLUMNS).select(*_FEED_COLUMNS)
     with recorded_run(warehouse) as counts, scratch_scope(warehouse.spark, "run"):
         counts.note("read", {"lines": feed.count()})
-        sales = materialize(clean(feed), "clean-lines")
+        with small_splits(warehouse.spark):
+            sales = materialize(clean(feed), "clean-lines")
         counts.note("clean", {"lines": sales.count()})
         tables = model_and_gate(sales, ["line_id"])
         counts.note("processed", write_processed(warehouse.spark, tables, f"{output}/processed"))

@@ -12,6 +12,7 @@ from tillmart.feed.cleaning import TimeReader
 from tillmart.feed.intake import Intake
 from tillmart.feed.modelling import Model
 from tillmart.functions.parsing import day_first_time
+from tillmart.operators.frames import small_splits
 from tillmart.quality.gate import enforce
 from tillmart.schema import TABLES, Tables, stack_tables
 from tillmart.sources.processed import read_processed, write_processed
@@ -26,8 +27,9 @@ PREVIEW_ROWS = 3
 def model_and_gate(sales: DataFrame, position: Sequence[str]) -> Tables:
     """The four tables of ``sales``, computed once, so that the gate passes the very rows that are published."""
     spark = sales.sparkSession
-    tables = write_tables(spark, Model(sales, position).tables(), scratch_folder(spark, "model"))
-    enforce(tables)
+    with small_splits(spark):
+        tables = write_tables(spark, Model(sales, position).tables(), scratch_folder(spark, "model"))
+        enforce(tables)
     return tables
 
 
@@ -42,7 +44,9 @@ def _preview(tables: Tables, row_counts: dict[str, int]) -> DataFrame:
 
 def take_in(spark: SparkSession, source: str, read_time: TimeReader, *, strict: bool) -> Intake:
     """Read and clean the raw files once. With ``strict``, a refused file raises."""
-    intake = Intake.store(RawScan.of_folder(spark, source), f"{scratch_folder(spark, 'intake')}/rows", read_time)
+    scan = RawScan.of_folder(spark, source)
+    with small_splits(spark):
+        intake = Intake.store(scan, f"{scratch_folder(spark, 'intake')}/rows", read_time)
     if strict:
         RawScan(intake.rows).require_all_files()
     return intake
