@@ -59,6 +59,12 @@ def test_a_stored_feed_is_modelled_in_small_splits(feed, warehouse, lines_per_ta
     assert_whole_in_small_splits(warehouse.read("order_items"), lines_per_task)
 
 
+def test_raw_files_are_modelled_in_small_splits(spark, feed, lines_per_task, tmp_path):
+    drop = str(tmp_path / "drop")
+    feed.select(*LINE_COLUMNS).toDF(*RAW_COLUMNS).write.csv(drop, header=True)
+    assert_whole_in_small_splits(run_transform(spark, drop, str(tmp_path / "output"))["order_items"], lines_per_task)
+
+
 @pytest.mark.parametrize(("usual", "within"), [("1g", str(16 << 20)), ("1m", "1m")])
 def test_splits_are_only_made_smaller_and_only_for_the_block(spark, settings, usual, within):
     settings({SPLIT_BYTES: usual})
