@@ -65,6 +65,11 @@ def test_raw_files_are_modelled_in_small_splits(spark, feed, lines_per_task, tmp
     assert_whole_in_small_splits(run_transform(spark, drop, str(tmp_path / "output"))["order_items"], lines_per_task)
 
 
+def test_a_backfill_is_modelled_in_small_splits(feed, warehouse, lines_per_task, tmp_path):
+    replay(MartLoad(warehouse, str(tmp_path / "stream")), feed, waves=1)
+    assert_whole_in_small_splits(warehouse.read("order_items"), lines_per_task)
+
+
 @pytest.mark.parametrize(("usual", "within"), [("1g", str(16 << 20)), ("1m", "1m")])
 def test_splits_are_only_made_smaller_and_only_for_the_block(spark, settings, usual, within):
     settings({SPLIT_BYTES: usual})

@@ -12,7 +12,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.operators.frames import concurrently
+from tillmart.operators.frames import concurrently, small_splits
 from tillmart.sources import archive, storage
 from tillmart.streaming.csv_ingest import CsvIngest
 from tillmart.streaming.job import StreamJob, watch_parquet
@@ -57,13 +57,15 @@ def replay(job: StreamJob, *tables: DataFrame, schedule: Schedule = in_delivery_
     """Stream all rows of ``tables``, one stream each, through ``job``; return its result."""
     spark = job.spark
     inputs = {f"{job.folder}/input-{index}": rows for index, rows in enumerate(tables)}
-    for folder, rows in inputs.items():
-        _prepare_waves(rows, schedule(rows, waves), folder)
-    for wave in range(waves):
-        for folder in inputs:
-            storage.publish(spark, f"{folder}/waiting/wave-{wave}", f"{folder}/inbox/wave-{wave}")
-        streams = (watch_parquet(spark, f"{folder}/inbox", rows.schema) for folder, rows in inputs.items())
-        job.start(*streams).awaitTermination()
+    # A wave grows with the history, but a task's share of it must not.
+    with small_splits(spark):
+        for folder, rows in inputs.items():
+            _prepare_waves(rows, schedule(rows, waves), folder)
+        for wave in range(waves):
+            for folder in inputs:
+                storage.publish(spark, f"{folder}/waiting/wave-{wave}", f"{folder}/inbox/wave-{wave}")
+            streams = (watch_parquet(spark, f"{folder}/inbox", rows.schema) for folder, rows in inputs.items())
+            job.start(*streams).awaitTermination()
     return job.result()
 
 
