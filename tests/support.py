@@ -12,6 +12,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.functions.text import MISSING_MARKERS
@@ -49,6 +50,18 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that goes up whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 def plan(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import HEADER, arrow_table, bag, duck, files_under, frame
+from tests.support import HEADER, arrow_table, bag, duck, files_under, frame, tables
 from tillmart import cli
 from tillmart.feed.cleaning import clean, with_whole_numbers
 from tillmart.schema import FEED_SCHEMA, ORDER_ITEMS, ORDERS, SUMMED_QUANTITY, stack_tables
@@ -26,7 +26,8 @@ from tillmart.streaming.queries import stream_csv_ingest
 from tillmart.streaming.resent import DropResentLines
 from tillmart.streaming.sinks import KeyedTable, newest
 from tillmart.streaming.totals import DailyRevenue, LatestProducts, QualityMonitor, TopProducts
-from tillmart.warehouse.tables import working_copy
+from tillmart.warehouse.ledger import Ledger
+from tillmart.warehouse.tables import Warehouse, working_copy
 
 # The dirty shop's feed in two parts, cut between deliveries.
 PARTS = ("delivered_on < '2023-02-02'", "delivered_on >= '2023-02-02'")
@@ -105,6 +106,67 @@ def test_a_streaming_load_that_stops_between_tables_loses_and_doubles_nothing(
     assert {row.outcome for row in job.ledger().quarantined("order_items").collect()} == {"unfit", "orphan"}
 
 
+def load_sales(spark, folder, sales: list[tuple], kind: type[Warehouse] = Warehouse) -> MartLoad:
+    """Load (delivery day, invoice, product, description, customer, country) as one batch into a small warehouse."""
+    stored = tables(spark, customers=[(1, "Aa")], products=[("A", "mug", None)], orders=[("old", 1, None)])
+    job = MartLoad(kind.from_tables(spark, f"{folder}/mart", stored), f"{folder}/stream")
+    lines = [
+        (place, day and date(2023, 2, day), invoice, code, description, 1, "1/2/2023 9:00", "2", customer, country)
+        for place, (day, invoice, code, description, customer, country) in enumerate(sales)
+    ]
+    job.write_batch(frame(spark, FEED_SCHEMA, lines), 0)
+    return job
+
+
+def by_day(rows, *columns: str):
+    return bag(rows.select(F.day("delivered_on"), *columns))
+
+
+def test_streamed_rows_are_judged_without_reading_their_loaded_parents(spark, tmp_path, monkeypatch):
+    files, record = {}, Ledger.record
+
+    def noting_files(ledger, name, verdicts):
+        files[name] = [path for path in verdicts.inputFiles() if f"/{name}/" not in path]
+        return record(ledger, name, verdicts)
+
+    monkeypatch.setattr(Ledger, "record", noting_files)
+    sales = [(1, "old", "A", "mug", 1, "Aa"), (1, "new", "B", "jug", 2, "Bb"), (1, "new", "C", "x" * 256, 2, "Bb")]
+    job = load_sales(spark, tmp_path, sales)
+    assert bag(job.target.read("order_items")) == bag([("old", "A", 1), ("new", "B", 1)])
+    assert not files["orders"] and all("/products/load=0/fate=quarantined/" in path for path in files["order_items"])
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_streamed_rows_are_orphans_just_as_long_as_their_parent_is_refused(spark, tmp_path):
+    wide = "x" * 256
+    stored_parents = [(1, "old", "A", wide, 1, wide), (2, "old", "A", None, 3, wide)]
+    late_customer = [(day, "late", "A", None, 2, country) for day, country in [(1, wide), (2, wide), (3, None)]]
+    late_product = [(1, "a", "B", wide, 1, None), *[(2, "b", "B", None, 1, None)] * 2, (3, "c", "B", wide, 1, None)]
+    never = [(1, "a", "N", wide, 1, None), (4, "a", "N", wide, 1, None), (4, "a", None, None, 1, None)]
+    undated = [(None, "d", "A", None, 1, None)]
+    ledger = load_sales(spark, tmp_path, stored_parents + late_customer + late_product + never + undated).ledger()
+    inserted = [(1, "old", "A", 1), (3, "late", "A", 1), (2, "b", "B", 2), (3, "c", "B", 1)]
+    assert by_day(ledger.inserted("order_items"), *ORDER_ITEMS.columns) == bag(inserted)
+    assert by_day(ledger.quarantined("orders"), "invoice_no") == bag([(1, "late"), (2, "late"), (None, "d")])
+    orphans = [(day, invoice, "A", "unknown_order") for day, invoice in [(1, "late"), (2, "late"), (None, "d")]]
+    orphans += [(day, "a", code, "unknown_product") for day, code in [(1, "B"), (1, "N"), (4, "N")]]
+    assert by_day(ledger.quarantined("order_items"), *ORDER_ITEMS.key, "reason") == bag(orphans)
+
+
+def test_a_parent_that_the_target_refuses_is_missing_in_later_deliveries_too(spark, tmp_path):
+    class NoNewProducts(Warehouse):
+        def apply_own_rules(self, name, verdicts):
+            return verdicts.replace("inserted", "unfit", "outcome") if name == "products" else verdicts
+
+    job = load_sales(spark, tmp_path, [(1, "a", "B", "jug", 1, "Aa"), (2, "b", "B", "jug", 1, "Aa")], NoNewProducts)
+    orphans = job.ledger().quarantined("order_items")
+    assert by_day(orphans, "reason") == bag([(1, "unknown_product"), (2, "unknown_product")])
+
+
+def test_a_streamed_batch_without_sales_inserts_nothing(spark, tmp_path):
+    assert load_sales(spark, tmp_path, [(1, None, None, None, None, None)]).result().isEmpty()
+
+
 def test_a_dropped_copy_renews_the_period_and_old_lines_are_forgotten(spark, tmp_path):
     job = DropResentLines(spark, str(tmp_path))
     for batch_id, days in enumerate([[0, 0], [30], [60], [91]]):

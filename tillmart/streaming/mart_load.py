stream_load_job: stop re-reading a batch and its parents to judge it

Symptom: Each batch was scanned once per table just to find its stored segments, and every order and item was joined to all stored and new parents.
Evidence: On 4.64 million lines the four parallel lookups raced to fill the cache and read 7.15 million; judging the items shuffled 342 MB.
Fix: One pass places a batch's keys for all tables, in batch loads too. Streamed rows join only the parents that went into quarantine, since no other can be missing.
Effect: at 1 GB of input CPU 2744 -> 2414 s, shuffle 7.43 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 22.68 -> 13.31 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 12748 -> 9762 s, shuffle 56.50 -> 44.72 GB, spill 0.05 -> 0.00 GB, read 139.36 -> 82.47 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2787 -> 2838 s, shuffle 7.67 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 24.04 -> 14.00 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +13,19 @@ from tillmart.functions.parsing import day_first_time
 from tillmart.functions.rules import first_that_holds
 from tillmart.operators.frames import cached, concurrently, union_all
 from tillmart.quality.screening import too_long
-from tillmart.schema import LOAD_STEPS, TABLES, Tables, stack_tables
+from tillmart.schema import LOAD_STEPS, TABLES, ForeignKey, stack_tables
 from tillmart.sources import storage
 from tillmart.streaming.job import StreamJob
 from tillmart.warehouse.ledger import Ledger
 from tillmart.warehouse.target import LoadTarget
 
-# The delivery day that stands for "loaded before this batch".
-_BEFORE_ALL = "DATE '0001-01-01'"
+# The delivery day that stands for "to the end of this batch".
+_LAST_DAY = "DATE '9999-12-31'"
+
+_PARENTS = {link.parent for table in TABLES.values() for link in table.foreign_keys}
+
+# Per table, the number of rows with each outcome.
+_Counts = dict[str, dict[str, int]]
 
 
 class MartLoad(StreamJob):
@@ -52,15 +59,18 @@ class MartLoad(StreamJob):
         """All rows that the stream has inserted."""
         return stack_tables({name: self.ledger().inserted(name).drop("delivered_on") for name in TABLES})
 
-    def _record_verdicts(self, batch: DataFrame, ledger: Ledger) -> dict[str, dict[str, int]]:
+    def _record_verdicts(self, batch: DataFrame, ledger: Ledger) -> _Counts:
         counts = {}
         with cached(clean(batch, self.read_time)) as sales:
             tables = Model(sales, per=["delivered_on"]).tables()
-            stored = concurrently(self.spark, lambda name: self.target.keys_near(name, sales), TABLES)
+            keys = self.target.locate(TABLES, sales)
+            stored = concurrently(self.spark, lambda name: self.target.keys_near(name, keys), TABLES)
+
+            def record(name: str) -> dict[str, int]:
+                return ledger.record(name, self._judge(name, tables[name], stored[name], ledger, counts))
+
             for step in LOAD_STEPS:
-                counts |= concurrently(
-                    self.spark, lambda name: ledger.record(name, self._judge(name, tables[name], stored, ledger)), step
-                )
+                counts |= concurrently(self.spark, record, step)
         return counts
 
     def _insert(self, name: str, rows: DataFrame, repeated: bool) -> None:
@@ -71,29 +81,45 @@ class MartLoad(StreamJob):
                 return
         self.target.append(name, rows.select(*TABLES[name].columns))
 
-    def _judge(self, name: str, offered: DataFrame, stored: Tables, ledger: Ledger) -> DataFrame:
-        """Give each delivery's row of each key its outcome. The earliest admissible one is inserted."""
-        table = self.target.definition(name)
+    def _judge(self, name: str, offered: DataFrame, stored: DataFrame, ledger: Ledger, counts: _Counts) -> DataFrame:
+        """Give each delivery's row of each key its outcome. The earliest admissible one is inserted.
+
+        A row's parents are modelled from the same lines, and so are offered with the same delivery.
+        Only those that went into quarantine can be missing, and the others need not be read.
+        """
+        table, day = self.target.definition(name), F.col("delivered_on")
         rows = table.conform(offered, "delivered_on")
         defects = {"too_long": too_long(table)}
         for link in table.foreign_keys:
-            parents = union_all(
-                [
-                    stored[link.parent].withColumn("delivered_on", F.expr(_BEFORE_ALL)),
-                    ledger.inserted(link.parent).select(link.column, "delivered_on"),
-                ]
-            )
-            rows = rows.join(parents.toDF(link.column, f"{link.parent}_since"), link.column, "left")
-            defects[link.violation] = F.expr(f"({link.parent}_since <= delivered_on) IS NOT TRUE")
-        rows = rows.join(stored[name].withColumn("known", F.lit(True)), list(table.key), "left")
+            # Without a delivery day, no parent is known to have come in time.
+            defects[link.violation] = day.isNull()
+            if counts[link.parent]["unfit"] or counts[link.parent]["orphan"]:
+                rows = rows.join(_missing_parents(ledger, link), link.column, "left")
+                defects[link.violation] |= day <= F.col(f"{link.parent}_missing_through")
+        rows = rows.join(stored.withColumn("known", F.lit(True)), list(table.key), "left")
         # A key has at most one row per delivery day, and the window reuses the partitioning of that join.
-        admitted_on = F.min(F.expr("IF(reason IS NULL, delivered_on, NULL)")).over(Window.partitionBy(*table.key))
+        same_key = Window.partitionBy(*table.key)
+        rows = rows.withColumn("reason", first_that_holds(defects)).select(
+            "*",
+            F.min(day).over(same_key).alias("offered_on"),
+            F.min(F.when(F.col("reason").isNull(), day)).over(same_key).alias("admitted_on"),
+        )
         outcomes = {
             "unfit": F.col("reason") == "too_long",
-            "present": F.col("known") | (F.col("delivered_on") > admitted_on),
+            "present": F.col("known") | (day > F.col("admitted_on")),
             "orphan": F.col("reason").isNotNull(),
         }
-        verdicts = rows.withColumn("reason", first_that_holds(defects)).select(
-            *table.columns, "delivered_on", first_that_holds(outcomes).otherwise("inserted").alias("outcome"), "reason"
-        )
-        return self.target.apply_own_rules(name, verdicts)
+        columns = [*table.columns, day, first_that_holds(outcomes).otherwise("inserted").alias("outcome"), "reason"]
+        if name in _PARENTS:
+            # On the first row of a new key: the last day without that key, should the row go into quarantine.
+            through = F.expr(f"IF(admitted_on > offered_on, date_sub(admitted_on, 1), {_LAST_DAY})")
+            is_first = F.col("known").isNull() & (day == F.col("offered_on"))
+            columns.append(F.when(is_first, through).alias("missing_through"))
+        return self.target.apply_own_rules(name, rows.select(*columns))
+
+
+def _missing_parents(ledger: Ledger, link: ForeignKey) -> DataFrame:
+    """One row per parent that a batch refused at first, with the last delivery day on which it is not loaded."""
+    refused = replace(ledger, more_columns=("missing_through date",)).quarantined(link.parent)
+    missing = refused.where("missing_through IS NOT NULL")
+    return missing.select(link.column, F.col("missing_through").alias(f"{link.parent}_missing_through"))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.schema import TABLES, Table, Tables
+from tillmart.warehouse.segments import Keys
 
 
 class LoadTarget(ABC):
@@ -40,11 +42,15 @@ class LoadTarget(ABC):
     def latest_order_time(self) -> str | None:
         """The greatest ``invoice_date`` as text, without reading the orders into Spark."""
 
-    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
+    def locate(self, names: Iterable[str], rows: DataFrame) -> Keys:
+        """What to pass for ``rows`` when reading near them in several tables, so that the lookups share their work."""
+        return rows
+
+    def read_near(self, name: str, rows: Keys) -> DataFrame:
         """At least those rows of a table that share a value of its leading key column with ``rows``."""
         return self.read(name)
 
-    def keys_near(self, name: str, rows: DataFrame) -> DataFrame:
+    def keys_near(self, name: str, rows: Keys) -> DataFrame:
         """The primary keys of ``read_near``."""
         return self.read_near(name, rows).select(*TABLES[name].key)
 
