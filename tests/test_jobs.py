@@ -9,7 +9,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import HEADER, arrow_table, bag, csv_records, duck, files_under, tables
+from tests.support import HEADER, arrow_table, bag, csv_records, duck, files_under, frame, metered, tables
 from tillmart import cli
 from tillmart.feed.modelling import Model
 from tillmart.plans import queries
@@ -162,6 +162,22 @@ def test_a_second_end_to_end_run_inserts_nothing_and_reports_the_same(spark, dir
     assert inserted[0] > 0 and inserted[1] == 0
 
 
+def line_counts(warehouse: Warehouse) -> dict[str, int]:
+    return dict(run_history(warehouse).where("table_name = 'lines'").select("stage", "row_count").collect())
+
+
+@pytest.mark.parametrize(("sales", "others"), [(2, 3), (0, 0)])
+def test_one_pass_over_the_feed_cleans_it_and_counts_its_lines(spark, tmp_path, sales, others):
+    # Made-up lines: a sale that is repeated with its id, and one of nothing but nulls.
+    sale, blank = (1, date(2023, 2, 2), "1", "A", "mug", 2, "1/2/2023 9:00", "1.50", 17, "Aa"), (None,) * 10
+    feed, reads = metered(frame(spark, FEED_SCHEMA, [sale] * sales + [blank] * others))
+    warehouse = Warehouse(spark, f"{tmp_path}/mart")
+    report = run_end_to_end(feed, warehouse, f"{tmp_path}/out")
+    assert bag(report) == bag([("Aa", 6)] if sales else [])
+    assert line_counts(warehouse) == {"read": sales + others, "clean": sales}
+    assert reads.value == sales + others
+
+
 def test_the_history_keeps_the_counts_of_every_run(spark, dirty_shop):
     rows = queries.run_history_job(spark, dirty_shop).collect()
     counts = {row[:3]: row.row_count for row in rows}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillmart.analytics.reports import Reports
@@ -53,16 +53,22 @@ def run_end_to_end(feed: DataFrame, warehouse: LoadTarget, output: str, *, by_ma
     """
     feed = require_columns(feed, _FEED_COLUMNS).select(*_FEED_COLUMNS)
     with recorded_run(warehouse) as counts, scratch_scope(warehouse.spark, "run"):
-        counts.note("read", {"lines": feed.count()})
-        with small_splits(warehouse.spark):
-            sales = materialize(clean(feed), "clean-lines")
-        counts.note("clean", {"lines": sales.count()})
-        tables = model_and_gate(sales, ["line_id"])
+        tables = model_and_gate(_store_sales(feed, counts), ["line_id"])
         counts.note("processed", write_processed(warehouse.spark, tables, f"{output}/processed"))
         _load(warehouse, tables, by_mark, counts)
     return write_table(Reports(warehouse.snapshot()).revenue_by_country(), f"{output}/revenue_by_country")
 
 
+def _store_sales(feed: DataFrame, counts: StageCounts) -> DataFrame:
+    """Clean the feed into a scratch table. The same pass counts the lines that go in and those that come out."""
+    read, kept, lines = Observation(), Observation(), F.count("*").alias("lines")
+    with small_splits(feed.sparkSession):
+        sales = materialize(clean(feed.observe(read, lines)).observe(kept, lines), "clean-lines")
+    counts.note("read", read.get)
+    counts.note("clean", kept.get)
+    return sales
+
+
 def _load(warehouse: LoadTarget, tables: Tables, by_mark: bool, counts: StageCounts) -> None:
     loaded = load_batch(warehouse, tables, by_mark=by_mark, gated=True).counts
     for outcome in OUTCOMES:
