@@ -11,14 +11,16 @@ import pytest
 
 from tests.support import HEADER, arrow_table, bag, csv_records, duck, files_under, frame, metered, tables
 from tillmart import cli
+from tillmart.feed import intake
 from tillmart.feed.modelling import Model
 from tillmart.plans import queries
-from tillmart.plans.end_to_end import run_end_to_end
+from tillmart.plans.end_to_end import run_end_to_end, run_from_files
 from tillmart.plans.history import run_history
 from tillmart.quality.gate import QualityGateError
 from tillmart.schema import FEED_SCHEMA, RAW_COLUMNS, SUMMED_QUANTITY, TABLES, MissingColumnsError
 from tillmart.sources.dataset import read_feed
 from tillmart.sources.processed import read_processed
+from tillmart.sources.storage import write_table
 from tillmart.statements import statement
 from tillmart.warehouse.ledger import OUTCOMES
 from tillmart.warehouse.tables import Warehouse, working_copy
@@ -178,6 +180,32 @@ def test_one_pass_over_the_feed_cleans_it_and_counts_its_lines(spark, tmp_path,
     assert reads.value == sales + others
 
 
+def test_records_are_counted_without_a_pass_of_their_own(spark, drop, tmp_path, monkeypatch, caplog):
+    meters = []
+
+    def write_metered(rows, path):
+        stored, reads = metered(write_table(rows, path))
+        meters.append(reads)
+        return stored
+
+    monkeypatch.setattr(intake, "write_table", write_metered)
+    # Made-up files: the first export again with a record of nulls and an over-long one, and nothing at all.
+    (drop / "again.csv").write_text(f"{FIRST_EXPORT}{',' * 7}\n{',' * 8}\n", encoding="latin-1")
+    (drop / "empty.csv").touch()
+    warehouse = Warehouse(spark, f"{tmp_path}/mart")
+    run_from_files(str(drop), warehouse, f"{tmp_path}/out")
+    assert line_counts(warehouse) == {"read": 9, "clean": 4} and "Refused 2 files and records" in caplog.text
+    outputs = (*TABLES, "rejected_lines", "quarantine")
+    assert [reads.value for reads in meters] == [(9 + 2) * len(outputs)]
+
+
+def test_a_run_without_records_counts_none(spark, drop, tmp_path):
+    (drop / "first.csv").write_text(f"{HEADER}\n")
+    warehouse = Warehouse(spark, f"{tmp_path}/mart")
+    run_from_files(str(drop), warehouse, f"{tmp_path}/out")
+    assert bag(run_history(warehouse).select("row_count")) == {(0,): 30}
+
+
 def test_the_history_keeps_the_counts_of_every_run(spark, dirty_shop):
     rows = queries.run_history_job(spark, dirty_shop).collect()
     counts = {row[:3]: row.row_count for row in rows}

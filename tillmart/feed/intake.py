@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillmart.feed.cleaning import TimeReader, typed_with_rejection, with_whole_numbers
@@ -15,13 +15,24 @@ from tillmart.sources.storage import write_table
 
 @dataclass(frozen=True)
 class Intake:
-    """The stored rows of a scan, each of which is a sale, a rejected line or in quarantine."""
+    """The stored rows of a scan, each of which is a sale, a rejected line or in quarantine, and their numbers."""
 
     rows: DataFrame
+    sale_count: int
+    rejected_count: int
+    quarantine_count: int
 
     @classmethod
     def store(cls, scan: RawScan, path: str, read_time: TimeReader = day_first_time) -> Intake:
-        return cls(write_table(typed_with_rejection(with_whole_numbers(scan.rows), read_time), path))
+        counts = Observation()
+        rows = typed_with_rejection(with_whole_numbers(scan.rows), read_time).observe(
+            counts,
+            F.expr("count_if(reason IS NULL AND rejection IS NULL) AS sale_count"),
+            F.expr("count_if(reason IS NULL AND rejection IS NOT NULL) AS rejected_count"),
+            F.count("reason").alias("quarantine_count"),
+        )
+        stored = write_table(rows, path)
+        return cls(stored, **counts.get)
 
     @property
     def sales(self) -> DataFrame:

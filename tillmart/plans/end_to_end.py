@@ -37,9 +37,8 @@ def run_from_files(
     """
     with recorded_run(warehouse) as counts, scratch_scope(warehouse.spark, "run"):
         intake = take_in(warehouse.spark, source, read_time, strict=strict)
-        read, rejected = intake.rows.where("reason IS NULL").agg(F.count("*"), F.count("rejection")).first()
-        counts.note("read", {"lines": read})
-        counts.note("clean", {"lines": read - rejected})
+        counts.note("read", {"lines": intake.sale_count + intake.rejected_count})
+        counts.note("clean", {"lines": intake.sale_count})
         tables = model_and_gate(intake.sales, RECORD_POSITION)
         counts.note("processed", publish(intake, tables, f"{output}/processed"))
         _load(warehouse, tables, by_mark, counts)

@@ -57,8 +57,9 @@ def publish(intake: Intake, tables: Tables, output: str) -> dict[str, int]:
     spark = intake.rows.sparkSession
     written = write_processed(spark, tables, output)
     records = {"preview": _preview(tables, written), "rejected_lines": intake.rejected, "quarantine": intake.quarantine}
-    if quarantined := write_tables(spark, records, output)["quarantine"].count():
-        log.warning("Refused %d files and records; see %s/quarantine", quarantined, output)
+    write_tables(spark, records, output)
+    if intake.quarantine_count:
+        log.warning("Refused %d files and records; see %s/quarantine", intake.quarantine_count, output)
     return written
 
 
